@@ -54,6 +54,11 @@ def unix_time(time: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(clock_seconds(time)), zone))
 
 
+def occurs_in(time: Column, zone: str = LOCAL_ZONE) -> Column:
+    """Whether a zone's wall clock ever shows a time, which it does not when clocks go forward."""
+    return clock_seconds(local_clock(unix_time(time, zone), zone)) == clock_seconds(time)
+
+
 def day_bounds(day: Column, zone: str) -> tuple[Column, Column]:
     """The first and last Unix second of a date in a named zone or at a fixed offset."""
     first = unix_time(day.cast("timestamp_ntz"), zone)

@@ -12,7 +12,7 @@ from hazeline.functions.json_text import (
     strict_options,
 )
 from hazeline.operators.constraints import all_present
-from hazeline.schema import COMPONENTS, DOCUMENT, ELEMENT, SITE, struct_of
+from hazeline.schema import COMPONENTS, DOCUMENT, ELEMENT, MEASURES, SITE, struct_of
 
 
 def evaluated_once(value: Column) -> Column:
@@ -83,3 +83,14 @@ def flat_readings(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
 def placed_readings(documents: DataFrame) -> DataFrame:
     """The flat readings that have an instant and both coordinates."""
     return flat_readings(documents).where(all_present("dt", *SITE))
+
+
+def scan_responses(responses: DataFrame) -> DataFrame:
+    """The uncleaned readings in each body with status 200; a corrupt body gives one null row."""
+    bodies = responses.where("http_status = 200").select("response_id", "body")
+    readings = flat_readings(parse_documents(bodies, "body"), keep_empty=True)
+    return (
+        readings.where("corrupt OR item_no IS NOT NULL")
+        .fillna({"item_no": 0})
+        .select("response_id", "item_no", "corrupt", *SITE, "dt", *MEASURES)
+    )

@@ -1,0 +1,86 @@
+"""Exact quantiles of groups that are too large to be sorted inside one task."""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hazeline.operators.skew import join_lookup
+
+SKETCH_ACCURACY = 10_000
+
+
+class Rank(NamedTuple):
+    """A place among sorted values: ``position(n)`` counts from 1, within 1 of ``share * n``."""
+
+    share: float
+    position: Callable[[Column], Column]
+
+
+def nearest_rank(percent: int) -> Rank:
+    """The position ``n * percent / 100``, rounded up."""
+    return Rank(percent / 100, lambda n: F.ceil(n * percent / 100))
+
+
+MIDDLE_RANKS = {"lower": nearest_rank(50), "upper": Rank(0.5, lambda n: F.floor(n / 2) + 1)}
+
+
+def values_at_ranks(
+    values: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, Rank],
+    spread_by: str,
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per group, ``n_values`` and the exact non-null ``value`` at each named rank.
+
+    A sketch with a guaranteed rank error first brackets each wanted value. Clamping all values
+    to the bracket keeps their order and leaves the wanted one alone, but merges all those outside
+    into two. Only the distinct values inside, about one in a thousand, are then sorted.
+    """
+    margin = 4 / accuracy
+    edges = [
+        min(max(rank.share + side * margin, 0.0), 1.0)
+        for rank in ranks.values()
+        for side in (-1, 1)
+    ]
+    sketched = values.groupBy(*keys).agg(
+        F.count("*").alias("n_values"), F.percentile_approx("value", edges, accuracy).alias("edges")
+    )
+    # In a small group the margin is less than one value wide, so its bracket stays open.
+    unbounded = F.lit([-math.inf, math.inf] * len(ranks))
+    brackets = sketched.withColumn(
+        "edges", F.when(F.col("n_values") >= accuracy, F.col("edges")).otherwise(unbounded)
+    )
+    edge = F.col("edges")
+    clamped = [
+        F.least(F.greatest("value", edge[2 * i]), edge[2 * i + 1]) for i in range(len(ranks))
+    ]
+    counts = (
+        join_lookup(values, brackets, keys, spread_by)
+        .select(*keys, "n_values", F.posexplode(F.array(*clamped)).alias("target", "value"))
+        .groupBy(*keys, "n_values", "target", "value")
+        .agg(F.count("*").alias("copies"))
+    )
+    ascending = Window.partitionBy(*keys, "target").orderBy("value")
+    running = counts.withColumn("so_far", F.sum("copies").over(ascending))
+
+    def pick(target: int, rank: Rank) -> Column:
+        reached = F.col("so_far") >= rank.position(F.col("n_values"))
+        return F.min(F.when((F.col("target") == target) & reached, F.col("value")))
+
+    return running.groupBy(*keys, "n_values").agg(
+        *[pick(target, rank).alias(name) for target, (name, rank) in enumerate(ranks.items())]
+    )
+
+
+def with_median(
+    rows: DataFrame, keys: Sequence[str], of: Column, name: str, spread_by: str
+) -> DataFrame:
+    """Add each group's exact median of a non-null expression to all its rows."""
+    values = rows.select(*keys, spread_by, of.alias("value"))
+    middle = values_at_ranks(values, keys, MIDDLE_RANKS, spread_by)
+    medians = middle.select(*keys, (F.col("lower") / 2 + F.col("upper") / 2).alias(name))
+    return join_lookup(rows, medians, keys, spread_by)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import hour_number
 from hazeline.functions.values import is_valid_amount, valid_amount, valid_aqi
-from hazeline.schema import SITE
+from hazeline.schema import POLLUTANTS, SITE
 
 SITE_DAY = (*SITE, "local_date")
 
@@ -69,3 +69,9 @@ def daily_figures() -> list[Column]:
 def streak_id(keys: Sequence[str], step: Column) -> Column:
     """Equal for the rows of a key whose distinct, whole-numbered steps follow without a gap."""
     return step - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
+
+
+def valid_amounts_long(readings: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """One row per reading and ``pollutant`` that has a valid ``value``."""
+    long = readings.unpivot(list(ids), list(POLLUTANTS), "pollutant", "value")
+    return long.where(is_valid_amount("value"))

@@ -133,8 +133,7 @@ def compact_processed_runs(spark: SparkSession, snapshot: str) -> DataFrame:
 def reading_revision_history(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write and return the versions that each reading went through over the runs."""
     box = Sandbox(spark, snapshot)
-    history = upkeep.save_revision_history(box.table("processed_readings"), box.folder / "history")
-    return history.read().drop("local_date")
+    return upkeep.save_revision_history(box.table("processed_readings"), box.folder / "history")
 
 
 def reclean_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -16,7 +16,7 @@ from hazeline.operators.dedup import first_per_key, precedence
 from hazeline.operators.series import SITE_DAY, daily_figures, with_local_date
 from hazeline.schema import KEY, RUN, SITE
 from hazeline.sources.processed import ProcessedLayer
-from hazeline.sources.table import ParquetTable, save_partitioned
+from hazeline.sources.table import ParquetTable, save_by_month
 from hazeline.sources.warehouse import Warehouse
 
 
@@ -37,9 +37,9 @@ def reclean_table(target: Warehouse) -> DataFrame:
     return changed.select(*KEY)
 
 
-def save_revision_history(runs: DataFrame, path: str) -> ParquetTable:
-    """Write every version of every reading as a table partitioned by local date."""
-    return save_partitioned(with_local_date(revision_history(runs)), path, "local_date")
+def save_revision_history(runs: DataFrame, path: str) -> DataFrame:
+    """Write every version of every reading as a table, and return it."""
+    return save_by_month(revision_history(runs), path, "ts_local")
 
 
 class DailySummary:

@@ -38,3 +38,8 @@ TABLES = {
 def read_table(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     """One table of a snapshot, with its declared schema."""
     return spark.read.schema(TABLES[table]).parquet(f"{snapshot}/{table}.parquet")
+
+
+def stored_readings(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The snapshot's keyed table."""
+    return read_table(spark, snapshot, "warehouse_readings")

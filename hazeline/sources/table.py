@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazeline.lineage import local_frame
@@ -171,8 +172,9 @@ def day_partitions(days: Iterable[object]) -> set[Partition]:
     return {(str(day),) for day in days}
 
 
-def save_partitioned(rows: DataFrame, path: str, column: str) -> ParquetTable:
-    """Write a result as a table partitioned by one column, replacing the partitions it has."""
-    table = ParquetTable(rows.sparkSession, path, rows.schema, [column])
-    table.overwrite(rows)
-    return table
+def save_by_month(rows: DataFrame, path: str, time_column: str) -> DataFrame:
+    """Write a derived table, replacing the months that it covers, and return it as stored."""
+    filed = rows.withColumn("month", F.trunc(F.col(time_column).cast("date"), "month"))
+    table = ParquetTable(rows.sparkSession, path, filed.schema, ["month"], [time_column])
+    table.overwrite(filed)
+    return table.read().drop("month")
