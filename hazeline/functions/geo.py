@@ -1,8 +1,4 @@
-"""Distances and grid cells on a spherical Earth.
-
-Cells are cubes in the space around the Earth's centre. Unlike cells of latitude and longitude
-they have the same size everywhere and need no care at the poles or the 180th meridian.
-"""
+"""Distances, positions and map cells on a spherical Earth."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,11 +32,6 @@ def position_km() -> dict[str, Column]:
     }
 
 
-def home_cell(size_km: Column | float) -> Column:
-    """The cube of a given edge length that holds the point at ``x``, ``y`` and ``z``."""
-    return F.struct(*[F.floor(F.col(axis) / size_km).alias(axis) for axis in AXES])
-
-
 def map_cell(name: str, cells_per_degree: Column | int) -> Column:
     """The row or column of a degree grid that holds the named coordinate."""
     return F.floor(F.col(name) * cells_per_degree).cast("int")
