@@ -1,9 +1,10 @@
 """From response text to typed documents, and from documents to flat readings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hazeline.functions.evaluation import evaluated_once
 from hazeline.functions.json_text import (
     fits_frame,
     framed_object,
@@ -15,11 +16,6 @@ from hazeline.operators.constraints import all_present
 from hazeline.schema import COMPONENTS, DOCUMENT, ELEMENT, MEASURES, SITE, struct_of
 
 
-def evaluated_once(value: Column) -> Column:
-    """Put a costly value behind a generator, so that filters on it do not each get a copy."""
-    return F.explode(F.array(value))
-
-
 def parse_documents(
     rows: DataFrame, text_column: str, schema: T.StructType = DOCUMENT, non_finite: bool = False
 ) -> DataFrame:

@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.evaluation import evaluated_once
 from hazeline.functions.values import valid_amount
 from hazeline.lineage import checkpoint
-from hazeline.operators.documents import evaluated_once
 from hazeline.operators.order_statistics import nearest_rank, values_at_ranks, with_median
 from hazeline.operators.series import valid_amounts_long
 from hazeline.operators.skew import GROUP_ROWS, join_lookup, split_heavy

@@ -6,12 +6,12 @@ from hazeline.schema import POLLUTANTS
 _PM25 = valid("pm25_ugm3")
 _SHORT_NAMES = [name.removesuffix("_ugm3") for name in POLLUTANTS]
 
-_CELL_ROWS = f"""
+CELL_ROWS = f"""
 SELECT ts_local, lat, lon, aqi, unnest({list(POLLUTANTS)}) AS pollutant,
        unnest(range(8)) AS position, unnest([{AMOUNTS}]) AS v
 FROM warehouse_readings"""
 
-VALID_CELL_ROWS = f"SELECT * FROM ({_CELL_ROWS}) WHERE {valid('v')} IS NOT NULL"
+VALID_CELL_ROWS = f"SELECT * FROM ({CELL_ROWS}) WHERE {valid('v')} IS NOT NULL"
 
 HOURLY_PM25_ROWS = f"""
 SELECT lat, lon, date_trunc('hour', ts_local) AS hour_start, avg({_PM25}) AS v
@@ -62,7 +62,7 @@ SELECT lat, lon, pollutant, min(ts_local) AS first_ts, max(ts_local) AS last_ts,
        count(*) AS n_readings, v AS stuck_value
 FROM (SELECT *, row_number() OVER (PARTITION BY lat, lon, pollutant ORDER BY ts_local)
               - row_number() OVER (PARTITION BY lat, lon, pollutant, v ORDER BY ts_local) AS run
-      FROM ({_CELL_ROWS}))
+      FROM ({CELL_ROWS}))
 WHERE isfinite(v) AND v > 0
 GROUP BY lat, lon, pollutant, v, run HAVING count(*) >= 6"""
 
