@@ -2,11 +2,11 @@
 
 from hazeline.operators.sql import (
     AMOUNTS,
-    FLAT_ROWS,
+    FLAT_READINGS_SQL,
     HAS_KEY,
     IS_OBJECT,
     PLACED_ROWS,
-    PREPARED_ROWS,
+    PREPARED_RUNS_SQL,
     READING_TIME,
     REQUEST_DAY,
     each,
@@ -67,7 +67,7 @@ WITH cells AS (
            v IS NULL AS missing
     FROM (SELECT batch_day, lat, lon, unnest({list(_FIELDS)}) AS field_name,
                  unnest([{", ".join(_FIELDS.values())}]) AS v
-          FROM ({FLAT_ROWS})))
+          FROM ({FLAT_READINGS_SQL})))
 SELECT batch_day, field_name, count(*) FILTER (missing) AS n_missing,
        count(*) FILTER (invalid) AS n_invalid, count(*) FILTER (NOT invalid) AS n_kept,
        count(DISTINCT (lat, lon)) FILTER (invalid AND {_HAS_SITE}) AS n_sites_invalid,
@@ -87,7 +87,7 @@ BATCH_DAY_SPILL_SQL = f"""
 SELECT batch_day, local_date, CAST(local_date - batch_day AS INTEGER) AS days_off,
        count(*) AS n_readings, count(DISTINCT (lat, lon)) FILTER ({_HAS_SITE}) AS n_sites,
        count(*) FILTER (dt - epoch(batch_day) NOT BETWEEN -10800 AND 75599) AS n_outside_window
-FROM (SELECT *, CAST({kyiv_clock("dt")} AS DATE) AS local_date FROM ({FLAT_ROWS}))
+FROM (SELECT *, CAST({kyiv_clock("dt")} AS DATE) AS local_date FROM ({FLAT_READINGS_SQL}))
 WHERE dt IS NOT NULL GROUP BY batch_day, local_date"""
 
 CONSTRAINT_VIOLATIONS_SQL = f"""
@@ -100,7 +100,7 @@ UNPIVOT (
            count(*) FILTER (length(aqi_category) > 16) AS category_too_long,
            count(*) FILTER (day_local <> strftime(ts_local, '%Y-%m-%d')) AS wrong_day,
            count(*) FILTER (ts_local_str <> strftime(ts_local, '%Y-%m-%d %H:%M:%S')) AS wrong_time
-    FROM ({PREPARED_ROWS}) GROUP BY batch_day)
+    FROM ({PREPARED_RUNS_SQL}) GROUP BY batch_day)
 ON COLUMNS(* EXCLUDE (batch_day)) INTO NAME rule_name VALUE n_rows"""
 
 CAST_FAILURES_SQL = f"""

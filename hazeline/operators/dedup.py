@@ -35,6 +35,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
+def newest_first() -> list[Column]:
+    """The order of a key's rows: latest batch day, latest run, then the lowest values."""
+    return precedence(["batch_day", "run_tag"], NON_KEY_COLUMNS)
+
+
 def newest_per_key(runs: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Per key, the row of the latest batch day and run; the lowest values settle a tie."""
-    return first_per_key(runs, key, precedence(["batch_day", "run_tag"], NON_KEY_COLUMNS))
+    """Per key, the row that a load stores."""
+    return first_per_key(runs, key, newest_first())

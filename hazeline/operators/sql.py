@@ -110,17 +110,20 @@ REJECTION = """CASE
 
 YEAR_ROWS = "SELECT DATE '2025-09-05' + CAST(n AS INTEGER) AS batch_day FROM range(365) AS t(n)"
 
-FLAT_ROWS = f"""
-SELECT batch_day, landed_at, coord.lat AS lat, coord.lon AS lon, e.dt AS dt, e.main.aqi AS aqi,
+FLAT_READINGS_SQL = f"""
+SELECT batch_day, landed_at, item_no, coord.lat AS lat, coord.lon AS lon, e.dt AS dt,
+       e.main.aqi AS aqi,
        {", ".join(f'e.components."{field}" AS {name}' for field, name in COMPONENTS.items())}
-FROM (SELECT batch_day, landed_at, coord, unnest(list) AS e FROM raw_documents)"""
+FROM (SELECT batch_day, landed_at, coord, unnest(list) AS e,
+             CAST(generate_subscripts(list, 1) AS INTEGER) AS item_no
+      FROM raw_documents)"""
 
-CLEAN_ROWS = cleaned(FLAT_ROWS)
+CLEAN_ROWS = cleaned(FLAT_READINGS_SQL)
 PLACED_ROWS = f"SELECT * FROM ({CLEAN_ROWS}) WHERE {HAS_KEY}"
-PREPARED_ROWS = repaired("SELECT * FROM processed_readings")
+PREPARED_RUNS_SQL = repaired("SELECT * FROM processed_readings")
 
 WINNING_ROWS = f"""
-SELECT {COLUMNS} FROM ({PREPARED_ROWS}) WHERE {REJECTION} IS NULL
+SELECT {COLUMNS} FROM ({PREPARED_RUNS_SQL}) WHERE {REJECTION} IS NULL
 QUALIFY row_number() OVER (PARTITION BY ts_local, lat, lon ORDER BY {NEWEST_FIRST}) = 1"""
 
 CAST_DRIFTED_SQL = f"""
@@ -130,3 +133,45 @@ SELECT batch_day, run_tag, day_local, ts_local_str,
        TRY_CAST(round({number("aqi")}) AS INTEGER) AS aqi, aqi_category,
        {each(number("#") + " AS #")}
 FROM drifted_readings"""
+
+DISTINCT_READINGS_SQL = f"SELECT DISTINCT batch_day, {COLUMNS} FROM ({CLEAN_ROWS})"
+
+RANKED_RUNS_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY batch_day, ts_local, lat, lon ORDER BY {NEWEST_FIRST})
+               AS INTEGER) AS place
+FROM ({PREPARED_RUNS_SQL})"""
+
+FIRST_RANKED_SQL = f"SELECT * EXCLUDE (place) FROM ({RANKED_RUNS_SQL}) WHERE place = 1"
+
+REQUEST_PLAN_SQL = f"""
+SELECT lat, lon, batch_day, CAST(epoch(batch_day) AS BIGINT) - 10800 AS start_ts,
+       start_ts + 86399 AS end_ts, {kyiv_seconds("batch_day")} AS local_start_ts,
+       {kyiv_seconds("batch_day + 1")} - 1 AS local_end_ts, 'raw/' || batch_day AS raw_folder,
+       concat('lat=', lat, '&lon=', lon, '&start=', start_ts, '&end=', end_ts) AS request
+FROM (SELECT lat, lon, DATE '2025-09-05' + CAST(unnest(range(365)) AS INTEGER) AS batch_day
+      FROM (SELECT DISTINCT lat, lon FROM locations WHERE {ON_EARTH}))"""
+
+_ANSWERED = "SELECT response_id, body FROM api_responses WHERE http_status = 200"
+
+SCANNED_RESPONSES_SQL = f"""
+WITH well_formed AS MATERIALIZED ({_ANSWERED} AND {IS_OBJECT})
+SELECT response_id, item_no, false AS corrupt, lat, lon, dt, aqi, {AMOUNTS}
+FROM ({body_readings("FROM well_formed")})
+UNION ALL BY NAME
+SELECT response_id, 0 AS item_no, true AS corrupt FROM ({_ANSWERED} AND NOT {IS_OBJECT})"""
+
+SITE_ZONE_READINGS_SQL = f"""
+WITH zones AS (
+    SELECT lat, lon, time_zone AS listed FROM locations
+    QUALIFY location_id = min(location_id) OVER (PARTITION BY lat, lon)
+        AND listed IN (SELECT name FROM pg_timezone_names())),
+readings AS (
+    SELECT * EXCLUDE (ts_local, day_local) FROM ({PLACED_ROWS})
+    QUALIFY row_number() OVER (
+        PARTITION BY lat, lon, dt ORDER BY landed_at DESC, {LOWEST_VALUES}) = 1)
+SELECT lat, lon, dt, coalesce(listed, 'Europe/Kyiv') AS time_zone,
+       timezone(time_zone, to_timestamp(dt)) AS ts_local,
+       strftime(ts_local, '%Y-%m-%d') AS day_local,
+       CAST((epoch(ts_local) - dt) / 60 AS INTEGER) AS offset_minutes,
+       CAST(aqi AS INTEGER) AS aqi, {AMOUNTS}
+FROM readings LEFT JOIN zones USING (lat, lon)"""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.lineage import checkpoint
+from hazeline.operators.documents import scan_responses
+from hazeline.operators.requests import plan_requests
 from hazeline.plans import load, runs, upkeep
 from hazeline.plans.clean import clean_days, new_run_tag
-from hazeline.plans.ingest import count_landed_readings, ingest
+from hazeline.plans.ingest import count_landed_readings, fetch_with_retries, ingest
 from hazeline.schema import KEY, READING_COLUMNS
 from hazeline.sources.database import SqlTable, embedded_database
 from hazeline.sources.quarantine import Quarantine
@@ -20,6 +22,17 @@ from hazeline.sources.snapshot import RECORDED_DAYS, REPORTING_YEAR, read_table
 AUTUMN_CLOCK_CHANGE = date(2025, 10, 26)
 
 
+def http_json_source(
+    spark: SparkSession, snapshot: str, span: tuple[date, date] = RECORDED_DAYS
+) -> DataFrame:
+    """Fetch with retries but land nothing; the uncleaned readings of every good answer."""
+    box = Sandbox(spark, snapshot)
+    requests = plan_requests(box.table("locations"), *span)
+    transport = RecordedTransport(box.table("api_responses"))
+    answers, _ = fetch_with_retries(requests, transport, box.folder)
+    return scan_responses(answers).drop("corrupt")
+
+
 def ingest_raw(
     spark: SparkSession, snapshot: str, span: tuple[date, date] = RECORDED_DAYS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from hazeline.operators.sql import (
     CAST_DRIFTED_SQL,
     CLEAN_ROWS,
     COLUMNS,
+    DISTINCT_READINGS_SQL,
     HAS_KEY,
     IS_OBJECT,
     LABEL,
@@ -65,6 +66,11 @@ SELECT {COLUMNS} FROM warehouse_readings
 ANTI JOIN incoming USING (ts_local, lat, lon)
 ANTI JOIN accepted ON day_local = CAST(batch_day AS VARCHAR)"""
 
+FETCHED_READINGS_SQL = f"""
+WITH {_ANSWERS}
+SELECT response_id, item_no, lat, lon, dt, aqi, {AMOUNTS}
+FROM ({body_readings("SELECT response_id, body FROM answers")})"""
+
 INGEST_RECEIPTS_SQL = f"""
 WITH {_ANSWERS}
 SELECT batch_day, lat, lon, response_id, attempt, landed,
@@ -72,7 +78,7 @@ SELECT batch_day, lat, lon, response_id, attempt, landed,
            AS n_readings
 FROM answers"""
 
-CLEAN_READINGS_SQL = f"SELECT DISTINCT batch_day, {COLUMNS} FROM ({CLEAN_ROWS})"
+CLEAN_READINGS_SQL = DISTINCT_READINGS_SQL
 
 LOADED_TABLE_SQL = f"""
 WITH {_accepted(f"SELECT * FROM processed_readings UNION ALL BY NAME {CAST_DRIFTED_SQL}")}

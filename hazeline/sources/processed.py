@@ -118,14 +118,14 @@ class ProcessedLayer:
             if file.layout is not Layout.RUN_FILE or file.run not in written
         ]
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """All runs of the days as one table, matched by column name and cast tolerantly.
+    def read(self, days: Collection[date], columns: T.StructType = PROCESSED_READING) -> DataFrame:
+        """All runs of the days as one table, with ``columns`` matched by name and cast tolerantly.
 
         One footer is read per write, and there is one scan per distinct schema.
         """
         files = self.files(days)
         if not files:
-            return local_frame(self.spark, [], PROCESSED_ROW)
+            return local_frame(self.spark, [], struct_of(RUN, columns))
         samples = {file.write_id: self.folder / file.entry for file in files}
         footers = concurrently(self.spark, self._stored_schema, samples.values())
         schemas = dict(zip(samples, footers, strict=True))
@@ -134,7 +134,7 @@ class ProcessedLayer:
         for (layout, schema), group in groups.items():
             scan = self._scan(self.spark.read.format("parquet"), schema, group)
             scans.append(_without_reruns(scan, files) if layout is Layout.COMPACTED else scan)
-        return union_conformed(scans, PROCESSED_READING)
+        return union_conformed(scans, columns)
 
     def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """Rows of run folders as their files arrive, with the declared schema."""
