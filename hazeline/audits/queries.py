@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.audits import layers, raw, responses
+from hazeline.audits import layers, raw, responses, volumes
+from hazeline.lineage import Scratch
 from hazeline.operators.conform import repair_times
 from hazeline.operators.constraints import count_violations
 from hazeline.sources.snapshot import read_table
@@ -52,3 +53,15 @@ def reconcile_layers(spark: SparkSession, snapshot: str) -> DataFrame:
     """The keys of each local date that did not reach the next layer."""
     tables = ("raw_documents", "processed_readings", "warehouse_readings")
     return layers.reconcile_layers(*[read_table(spark, snapshot, table) for table in tables])
+
+
+def approx_distinct_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store a small summary of each batch day, and count sites and keys from these alone."""
+    counts = volumes.DistinctCounts(spark, Scratch(spark, "distinct-counts").path)
+    counts.summarise(read_table(spark, snapshot, "raw_documents"))
+    return counts.by_period()
+
+
+def approx_heavy_sites(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The sites that flood a processed batch, which shows over-polling before the load."""
+    return volumes.heavy_sites(read_table(spark, snapshot, "processed_readings"))

@@ -13,13 +13,6 @@ def precedence(latest: Sequence[str], lowest: Sequence[str] = ()) -> list[Column
     return [*map(F.desc_nulls_last, latest), *map(F.asc_nulls_last, lowest)]
 
 
-def rank_within_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], name: str = "place"
-) -> DataFrame:
-    """Number the rows of each key from 1."""
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-
-
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, name: str = "place"
 ) -> DataFrame:
@@ -27,7 +20,8 @@ def top_per_key(
 
     Spark applies the limit before the shuffle too, so a hot key sends at most ``n`` rows per task.
     """
-    return rank_within_key(rows, key, order, name).where(F.col(name) <= n)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= n)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -43,3 +37,15 @@ def newest_first() -> list[Column]:
 def newest_per_key(runs: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Per key, the row that a load stores."""
     return first_per_key(runs, key, newest_first())
+
+
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the ``seen`` ones, nulls comparing equal.
+
+    ``subtract`` would send all copies of a row to one task; one grouping combines them first.
+    """
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(
+        seen.select(*rows.columns, F.lit(True).alias("_seen"))
+    )
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return distinct.where("NOT _seen").drop("_seen")

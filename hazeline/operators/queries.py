@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import cleaning, conform, dedup, documents, requests, zones
+from hazeline.operators import cleaning, conform, dedup, documents, ranking, requests, zones
 from hazeline.schema import KEY
 from hazeline.sources.snapshot import REPORTING_YEAR, read_table
 
@@ -51,7 +51,7 @@ def repair_timestamp(spark: SparkSession, snapshot: str) -> DataFrame:
 def rank_within_key(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every processed row with its ``place`` among those of its batch day and key."""
     rows = repair_timestamp(spark, snapshot)
-    return dedup.rank_within_key(rows, ["batch_day", *KEY], dedup.newest_first())
+    return ranking.rank_within_key(rows, ["batch_day", *KEY], dedup.newest_first(), "pm25_ugm3")
 
 
 def keep_first_rank(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -137,8 +137,9 @@ FROM drifted_readings"""
 DISTINCT_READINGS_SQL = f"SELECT DISTINCT batch_day, {COLUMNS} FROM ({CLEAN_ROWS})"
 
 RANKED_RUNS_SQL = f"""
-SELECT *, CAST(row_number() OVER (PARTITION BY batch_day, ts_local, lat, lon ORDER BY {NEWEST_FIRST})
-               AS INTEGER) AS place
+SELECT *,
+       row_number() OVER (PARTITION BY batch_day, ts_local, lat, lon ORDER BY {NEWEST_FIRST})
+           AS place
 FROM ({PREPARED_RUNS_SQL})"""
 
 FIRST_RANKED_SQL = f"SELECT * EXCLUDE (place) FROM ({RANKED_RUNS_SQL}) WHERE place = 1"

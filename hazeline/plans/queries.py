@@ -14,7 +14,6 @@ from hazeline.plans.ingest import count_landed_readings, fetch_with_retries, ing
 from hazeline.schema import KEY, READING_COLUMNS
 from hazeline.sources.database import SqlTable, embedded_database
 from hazeline.sources.quarantine import Quarantine
-from hazeline.sources.raw import RawLayer
 from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.service import RecordedTransport
 from hazeline.sources.snapshot import RECORDED_DAYS, REPORTING_YEAR, read_table
@@ -29,7 +28,7 @@ def http_json_source(
     box = Sandbox(spark, snapshot)
     requests = plan_requests(box.table("locations"), *span)
     transport = RecordedTransport(box.table("api_responses"))
-    answers, _ = fetch_with_retries(requests, transport, box.folder)
+    answers, _ = fetch_with_retries(requests, transport, box.scratch)
     return scan_responses(answers).drop("corrupt")
 
 
@@ -38,9 +37,8 @@ def ingest_raw(
 ) -> DataFrame:
     """Fetch every site's days from the recorded exchanges and land them; one row per request."""
     box = Sandbox(spark, snapshot)
-    raw = RawLayer(spark, box.folder / "landed")
     transport = RecordedTransport(box.table("api_responses"))
-    return count_landed_readings(ingest(box.table("locations"), *span, raw, transport), raw)
+    return count_landed_readings(ingest(box.table("locations"), *span, box.raw, transport), box.raw)
 
 
 def clean_readings(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -77,10 +75,10 @@ def api_to_warehouse(
 ) -> DataFrame:
     """Run all three stages from the recorded exchanges, and return the new keyed table."""
     box = Sandbox(spark, snapshot)
-    raw, target = RawLayer(spark, box.folder / "landed"), box.catalogued_warehouse()
+    target = box.catalogued_warehouse()
     transport = RecordedTransport(box.table("api_responses"))
     runs.run_all_stages(
-        box.table("locations"), *span, new_run_tag(), transport, raw, box.processed, target
+        box.table("locations"), *span, new_run_tag(), transport, box.raw, box.processed, target
     )
     return target.read()
 
@@ -106,16 +104,15 @@ def backfill_pending_days(
 def reload_fetch_windows(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reload every batch by its fetch window, and return the keyed table."""
     box = Sandbox(spark, snapshot, "processed_readings", "warehouse_readings")
-    quarantine = Quarantine(spark, box.folder / "quarantine")
-    load.reload_windows(box.days_of("processed_readings"), box.processed, box.warehouse, quarantine)
+    days = box.days_of("processed_readings")
+    load.reload_windows(days, box.processed, box.warehouse, box.quarantine)
     return box.warehouse.read()
 
 
 def upsert_corrections(spark: SparkSession, snapshot: str) -> DataFrame:
     """Merge the runs by key, and return the keyed table with each row's ``outcome``."""
     box = Sandbox(spark, snapshot, "warehouse_readings")
-    quarantine = Quarantine(spark, box.folder / "quarantine")
-    changed = load.merge_corrections(box.table("processed_readings"), box.warehouse, quarantine)
+    changed = load.merge_corrections(box.table("processed_readings"), box.warehouse, box.quarantine)
     table = box.warehouse.read().join(changed, list(KEY), "left")
     return table.select(*READING_COLUMNS, "outcome").fillna({"outcome": "unchanged"})
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.lineage import Scratch
 from hazeline.reports import compliance, coverage, distributions, summaries, timelines, trends
+from hazeline.reports.quantiles import pollutant_quantiles
 from hazeline.sources.snapshot import read_table, stored_readings
 from hazeline.sources.table import save_by_month
 
@@ -77,6 +78,11 @@ def monthly_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:
     return distributions.monthly_percentiles(stored_readings(spark, snapshot))
 
 
+def approx_pollutant_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Estimated network-wide quantiles of every pollutant, per month and overall."""
+    return pollutant_quantiles(stored_readings(spark, snapshot))
+
+
 def spike_outliers(spark: SparkSession, snapshot: str) -> DataFrame:
     """The values that are implausibly high for their site and month."""
     return distributions.spike_outliers(stored_readings(spark, snapshot))

@@ -6,8 +6,20 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.util import inheritable_thread_target
 
+from hazeline.schema import struct_of
+
+# The rows of Spark's binaryFile source, which opens a file only if its content is selected.
+BINARY_FILE = struct_of(
+    path=T.StringType(),
+    modificationTime=T.TimestampType(),
+    length=T.LongType(),
+    content=T.BinaryType(),
+)
+
 _CONCURRENT_CALLS = 8
 
 
@@ -16,6 +28,17 @@ def any_of(values: Iterable[object]) -> str:
     return "{" + ",".join(map(str, values)) + "}"
 
 
+def file_stream(spark: SparkSession, max_bytes_per_trigger: int | None) -> DataStreamReader:
+    """A reader of arriving files that also takes those with an old modification time.
+
+    By default Spark skips a file that is a week older than the newest, such as a restored one.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Overlap small independent jobs, whose time is mostly spent waiting on storage."""
     with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from hazeline.lineage import local_frame
 from hazeline.operators.conform import union_conformed
 from hazeline.schema import PROCESSED_READING, RUN, SITE, struct_of
-from hazeline.sources.files import Folder, any_of, concurrently
+from hazeline.sources.files import BINARY_FILE, Folder, any_of, concurrently, file_stream
 from hazeline.sources.table import ParquetTable, day_partitions
 
 PROCESSED_ROW = struct_of(RUN, PROCESSED_READING)
@@ -25,12 +25,6 @@ PROCESSED_ROW = struct_of(RUN, PROCESSED_READING)
 # A Parquet file without rows is only a footer, and so is smaller than this.
 SMALL_FILE_BYTES = 256 * 1024
 
-_BINARY_FILE = struct_of(
-    path=T.StringType(),
-    modificationTime=T.TimestampType(),
-    length=T.LongType(),
-    content=T.BinaryType(),
-)
 _TAG_SHAPE = re.compile(r"[0-9A-Za-z_.-]+")
 _SPARK_FILE_NAME = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
@@ -139,11 +133,12 @@ class ProcessedLayer:
     def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """Rows of run folders as their files arrive, with the declared schema."""
         self.folder.create()
-        reader = self.spark.readStream.schema(struct_of(PROCESSED_READING, RUN))
-        if max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-        reader = reader.option("basePath", self.folder.path)
-        rows = reader.parquet(self.folder / "batch_day=*/run_tag=*")
+        rows = (
+            file_stream(self.spark, max_bytes_per_trigger)
+            .schema(struct_of(PROCESSED_READING, RUN))
+            .option("basePath", self.folder.path)
+            .parquet(self.folder / "batch_day=*/run_tag=*")
+        )
         return rows.select(*PROCESSED_ROW.names).fillna({"run_tag": ""})
 
     def readiness(self, days: Collection[date]) -> DataFrame:
@@ -187,7 +182,7 @@ class ProcessedLayer:
             .drop("file_name")
         )
         small = (
-            self._scan(self.spark.read.format("binaryFile"), _BINARY_FILE, files)
+            self._scan(self.spark.read.format("binaryFile"), BINARY_FILE, files)
             .where(F.col("length") <= SMALL_FILE_BYTES)
             .select(*RUN.names, _footer_row_count("content").alias("n_rows"))
         )

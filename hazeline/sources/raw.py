@@ -12,12 +12,13 @@ from hazeline.functions.json_text import is_json_object, on_one_line, with_json_
 from hazeline.lineage import local_frame
 from hazeline.operators.documents import parse_documents
 from hazeline.schema import DOCUMENT, struct_of
-from hazeline.sources.files import Folder, any_of
+from hazeline.sources.files import BINARY_FILE, Folder, any_of, file_stream
 
 # The one field that landing adds to a document: when it landed, and for which request.
 _NOTE = "_landing"
 _NOTE_FIELDS = struct_of(landed_at=T.StringType(), lat=T.DoubleType(), lon=T.DoubleType())
 _LANDED_DOCUMENT = struct_of(DOCUMENT, **{_NOTE: _NOTE_FIELDS})
+_ANY_DAY = "{batch_day=,}????-??-??"
 _LINE = struct_of(
     batch_day=T.DateType(),
     value=T.StringType(),
@@ -68,11 +69,14 @@ class RawLayer:
 
     def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """Documents as their files arrive. A correction must come under a new file name."""
-        reader = self.spark.readStream.options(**self._text_options)
-        if max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-        text = reader.format("text").load(self.folder / "{batch_day=,}????-??-??")
-        return self._documents(_with_origin(text))
+        reader = file_stream(self.spark, max_bytes_per_trigger).options(**self._text_options)
+        return self._documents(_with_origin(reader.format("text").load(self.folder / _ANY_DAY)))
+
+    def arrivals(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
+        """The ``batch_day`` of each file as it arrives; no file is opened."""
+        reader = file_stream(self.spark, max_bytes_per_trigger).option("recursiveFileLookup", True)
+        files = reader.format("binaryFile").schema(BINARY_FILE).load(self.folder / _ANY_DAY)
+        return files.select(_folder_day(F.col("path")))
 
     def landed_requests(self, days: Collection[date]) -> DataFrame:
         """For each landed answer, the point that was asked for and its ``n_readings``."""
@@ -115,11 +119,15 @@ class RawLayer:
         return parsed.select("batch_day", F.inline(F.array(checked)))
 
 
+def _folder_day(file: Column) -> Column:
+    folder = F.substring_index(F.substring_index(file, "/", -2), "/", 1)
+    return F.right(folder, F.lit(10)).cast("date").alias("batch_day")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     file = F.col("_metadata.file_path")
-    folder_end = F.substring_index(F.substring_index(file, "/", -2), "/", 1)
     return text.select(
-        F.right(folder_end, F.lit(10)).cast("date").alias("batch_day"),
+        _folder_day(file),
         "value",
         file.alias("file"),
         utc_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),

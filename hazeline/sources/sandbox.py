@@ -1,4 +1,4 @@
-"""A private set of layers in shared storage, where jobs can run against a snapshot."""
+"""A private lake in shared storage, where jobs can be rehearsed against a snapshot."""
 
 from datetime import date
 
@@ -7,27 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.lineage import Scratch
 from hazeline.operators.calendar import distinct_days
 from hazeline.sources.files import concurrently
-from hazeline.sources.processed import ProcessedLayer
-from hazeline.sources.raw import RawLayer
-from hazeline.sources.run_log import RunLog
+from hazeline.sources.lake import Lake
 from hazeline.sources.snapshot import read_table
 from hazeline.sources.warehouse import Warehouse
 
 
-class Sandbox:
+class Sandbox(Lake):
     """New, empty layers, into which the snapshot's ``tables`` are copied row for row.
 
     The snapshot is never written to. The folder is left in place, as results are read from it.
     """
 
     def __init__(self, spark: SparkSession, snapshot: str, *tables: str):
-        self.spark = spark
         self.snapshot = snapshot
-        self.folder = Scratch(spark, "sandbox")
-        self.raw = RawLayer(spark, self.folder / "raw", non_finite=True)
-        self.processed = ProcessedLayer(spark, self.folder / "processed")
-        self.warehouse = Warehouse(spark, self.folder / "warehouse")
-        self.run_log = RunLog(spark, self.folder / "run_log")
+        self.scratch = Scratch(spark, "sandbox")
+        super().__init__(spark, self.scratch.path, non_finite=True)
         concurrently(spark, self._copy, tables)
 
     def table(self, name: str) -> DataFrame:
@@ -40,7 +34,7 @@ class Sandbox:
 
     def catalogued_warehouse(self) -> Warehouse:
         """The keyed table under a catalog name, in a schema that lies inside the sandbox."""
-        schema = self.folder.name.replace("-", "_")
+        schema = self.scratch.name.replace("-", "_")
         self.spark.sql(f"CREATE SCHEMA {schema} LOCATION {{path}}", path=self.folder / "schema")
         return Warehouse(self.spark, self.warehouse.table.folder.path, f"{schema}.air_quality")
 

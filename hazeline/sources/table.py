@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazeline.lineage import local_frame
+from hazeline.operators.dedup import unseen_rows
 from hazeline.sources.files import Folder, OwnFolder, any_of, concurrently
 
 # A partition's values as they stand in its path: ISO dates, integers or plain tags.
@@ -64,7 +65,7 @@ class ParquetTable:
         """Add the distinct rows that are not stored yet, so that a replay adds nothing."""
         touched = self.partitions_of(rows)
         if touched:
-            self.append(rows.select(*self.schema.names).subtract(self.read(touched)))
+            self.append(unseen_rows(rows.select(*self.schema.names), self.read(touched)))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions of ``rows``, which must not have been read from this table.

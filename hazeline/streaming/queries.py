@@ -5,13 +5,14 @@ the reruns. The stream stops after each delivery and resumes from its checkpoint
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.audits.raw import landed_late
-from hazeline.sources.quarantine import Quarantine
+from hazeline.plans.clean import new_run_tag
 from hazeline.sources.sandbox import Sandbox
 from hazeline.streaming import stages
 from hazeline.streaming.alerts import PoorAirAlerts
@@ -21,34 +22,42 @@ from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
 
 
+def incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Clean and load each day whenever one of its files arrives, and return the new table."""
+    box = Sandbox(spark, snapshot)
+    follow = partial(stages.follow_days, box.raw, box.processed, box.warehouse, new_run_tag())
+    _replay(box, [_documents], follow)
+    return box.warehouse.read()
+
+
 def stream_clean_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean documents as they arrive, and return the processed layer."""
     box = Sandbox(spark, snapshot)
-    _replay(box, [_documents], lambda s: stages.follow_cleaning(box.raw, box.processed, s))
+    _replay(box, [_documents], partial(stages.follow_cleaning, box.raw, box.processed))
     return box.processed.read(box.days_of("raw_documents")).drop("run_tag")
 
 
 def stream_load_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load run files as they arrive, and return the keyed table."""
     box = Sandbox(spark, snapshot, "warehouse_readings")
-    rejects = Quarantine(spark, box.folder / "quarantine")
-    _replay(box, [_runs], lambda s: stages.follow_loading(box.processed, box.warehouse, rejects, s))
+    follow = partial(stages.follow_loading, box.processed, box.warehouse, box.quarantine)
+    _replay(box, [_runs], follow)
     return box.warehouse.read()
 
 
 def stream_raw_to_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
     """Carry arriving documents straight into a new keyed table, and return it."""
     box = Sandbox(spark, snapshot)
-    target, rejects = box.warehouse, Quarantine(spark, box.folder / "quarantine")
-    _replay(box, [_documents], lambda s: stages.follow_raw_into_table(box.raw, target, rejects, s))
-    return target.read()
+    follow = partial(stages.follow_raw_into_table, box.raw, box.warehouse, box.quarantine)
+    _replay(box, [_documents], follow)
+    return box.warehouse.read()
 
 
 def stream_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
     """The daily figures per site once every document has arrived."""
     box = Sandbox(spark, snapshot)
     means = DailyMeans(spark, box.folder / "daily_means")
-    _replay(box, [_documents], lambda settings: means.follow(box.raw, settings))
+    _replay(box, [_documents], partial(means.follow, box.raw))
     return means.read()
 
 
@@ -56,7 +65,7 @@ def stream_latest_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """The current-conditions board once every document has arrived."""
     box = Sandbox(spark, snapshot)
     board = ConditionsBoard(spark, box.folder / "board")
-    _replay(box, [_documents], lambda settings: board.follow(box.raw, settings))
+    _replay(box, [_documents], partial(board.follow, box.raw))
     return board.read()
 
 
@@ -64,7 +73,7 @@ def stream_poor_air_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The alerts for lasting poor air once every document has arrived."""
     box = Sandbox(spark, snapshot)
     alerts = PoorAirAlerts(spark, box.folder / "alerts")
-    _replay(box, [_documents], lambda settings: alerts.follow(box.raw, settings))
+    _replay(box, [_documents], partial(alerts.follow, box.raw))
     return alerts.read()
 
 
@@ -72,7 +81,7 @@ def stream_stage_progress(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each site day's progress once both layers have arrived."""
     box = Sandbox(spark, snapshot)
     progress = StageProgress(spark, box.folder / "progress")
-    _replay(box, [_documents, _runs], lambda s: progress.follow(box.raw, box.processed, s))
+    _replay(box, [_documents, _runs], partial(progress.follow, box.raw, box.processed))
     return progress.read()
 
 

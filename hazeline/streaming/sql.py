@@ -1,15 +1,36 @@
 """What each stream must end with, as one batch statement in plain SQL (DuckDB dialect)."""
 
 from hazeline.operators.sql import (
+    CLEAN_ROWS,
     COLUMNS,
+    HAS_KEY,
     LABEL,
     LOWEST_VALUES,
     PLACED_ROWS,
     WINNING_ROWS,
+    kyiv_seconds,
     valid,
 )
 from hazeline.plans.sql import DAYS_REPLACED_ROWS
 
+_LATE = f"epoch_us(landed_at) // 1000000 > {kyiv_seconds('batch_day + INTERVAL 29 HOUR')} + 21600"
+
+FOLLOWED_DAYS_TABLE_SQL = f"""
+WITH readings AS (SELECT * REPLACE (CAST(aqi AS INTEGER) AS aqi) FROM ({CLEAN_ROWS})),
+on_time AS (SELECT * FROM readings WHERE NOT ({_LATE})),
+reloaded AS (
+    SELECT batch_day FROM raw_documents WHERE {_LATE}
+    EXCEPT SELECT batch_day FROM readings WHERE NOT ({HAS_KEY})),
+offered AS (
+    SELECT *, 2 AS delivery FROM readings SEMI JOIN reloaded USING (batch_day)
+    UNION ALL
+    SELECT *, 1 FROM on_time
+    WHERE batch_day NOT IN (SELECT batch_day FROM on_time WHERE NOT ({HAS_KEY}))
+      AND CAST(ts_local AS DATE) NOT IN (SELECT batch_day FROM reloaded))
+SELECT {COLUMNS} FROM offered
+QUALIFY row_number() OVER (
+    PARTITION BY ts_local, lat, lon ORDER BY delivery DESC, batch_day DESC, {LOWEST_VALUES}) = 1"""
+
 STREAMED_RUNS_TABLE_SQL = f"""
 WITH incoming AS ({WINNING_ROWS}), accepted AS (SELECT DISTINCT batch_day FROM processed_readings)
 {DAYS_REPLACED_ROWS}"""

@@ -8,7 +8,10 @@ from hazeline.operators.calendar import distinct_days
 from hazeline.operators.cleaning import local_readings, with_texts
 from hazeline.operators.conform import prepare
 from hazeline.operators.constraints import rejected_rows, usable_rows
+from hazeline.operators.dedup import unseen_rows
 from hazeline.plans.clean import new_run_tag
+from hazeline.plans.load import KeyedTable
+from hazeline.plans.runs import clean_and_load
 from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, RUN
 from hazeline.sources.processed import PROCESSED_ROW, ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
@@ -17,6 +20,26 @@ from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming.control import StreamSettings
 
 
+def follow_days(
+    raw: RawLayer,
+    processed: ProcessedLayer,
+    target: KeyedTable,
+    run_tag: str,
+    settings: StreamSettings,
+    zone: str = LOCAL_ZONE,
+) -> StreamingQuery:
+    """Make the scheduled run for a day whenever one of its raw files arrives.
+
+    A micro-batch is not a whole day, so the stream only tells which days changed, and these are
+    read again in full. A day that is unreadable or refused waits for its next file.
+    """
+
+    def apply(arrivals: DataFrame, _: int) -> None:
+        clean_and_load(distinct_days(arrivals), run_tag, raw, processed, target, zone)
+
+    return settings.start(raw.arrivals(settings.max_bytes_per_trigger), apply)
+
+
 def follow_cleaning(
     raw: RawLayer, processed: ProcessedLayer, settings: StreamSettings, zone: str = LOCAL_ZONE
 ) -> StreamingQuery:
@@ -25,8 +48,8 @@ def follow_cleaning(
     documents = raw.read_stream(settings.max_bytes_per_trigger)
 
     def apply(readings: DataFrame, _: int) -> None:
-        known = processed.read(distinct_days(readings)).select(*identity)
-        new = with_texts(readings.subtract(known)).withColumn("run_tag", F.lit(new_run_tag()))
+        unseen = unseen_rows(readings, processed.read(distinct_days(readings)))
+        new = with_texts(unseen).withColumn("run_tag", F.lit(new_run_tag()))
         processed.append_runs(new.select(*PROCESSED_ROW.names))
 
     return settings.start(local_readings(documents, zone).select(*identity), apply)
