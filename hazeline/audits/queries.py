@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.audits import layers, raw, responses, volumes
+from hazeline.audits import layers, raw, responses, runs, volumes
 from hazeline.lineage import Scratch
-from hazeline.operators.conform import repair_times
 from hazeline.operators.constraints import count_violations
 from hazeline.sources.snapshot import read_table
 
@@ -41,7 +40,7 @@ def batch_day_spill(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, snapshot: str) -> DataFrame:
     """How many rows of each batch break each of the table's key, width and time rules."""
-    return count_violations(repair_times(read_table(spark, snapshot, "processed_readings")))
+    return count_violations(read_table(spark, snapshot, "processed_readings"))
 
 
 def cast_failure_audit(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -49,6 +48,11 @@ def cast_failure_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     return layers.cast_failures(read_table(spark, snapshot, "drifted_readings"))
 
 
+def rerun_differences(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What each rerun added, dropped or revised, which shows a faulty one before it is loaded."""
+    return runs.rerun_differences(read_table(spark, snapshot, "processed_readings"))
+
+
 def reconcile_layers(spark: SparkSession, snapshot: str) -> DataFrame:
     """The keys of each local date that did not reach the next layer."""
     tables = ("raw_documents", "processed_readings", "warehouse_readings")

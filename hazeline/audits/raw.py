@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import HOUR, clock_seconds, day_bounds, local_date, unix_time
+from hazeline.functions.clock import HOUR, clock_seconds, local_date, unix_time
 from hazeline.functions.values import null_if_negative, valid_aqi
 from hazeline.operators.cleaning import local_readings
 from hazeline.operators.constraints import all_present
 from hazeline.operators.documents import flat_readings
+from hazeline.operators.requests import with_fetch_window
 from hazeline.schema import COMPONENTS, FETCH_ZONE, KEY, LOCAL_ZONE, MEASURES, SITE
 
 # A batch is due at this local hour of the next day, and is waited for this long.
@@ -75,27 +76,27 @@ def cleaning_audit(documents: DataFrame) -> DataFrame:
 def key_conflicts(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The keys with several readings, and whether they are repeats, conflicts or a clock change.
 
-    Both groupings combine before they shuffle. The only sets hold batch days, and a wall-clock
-    time has two instants at most, so a key may have any number of copies and variants.
+    Each key is reduced to one row per batch day and one per variant, and these are counted. Both
+    steps combine before they shuffle, so a key may have any number of copies and variants. A
+    wall-clock time has two instants at most.
     """
-    variants = (
+    parts = (
         local_readings(documents, zone)
         .where(all_present(*KEY))
-        .groupBy(*KEY, *MEASURES)
+        .groupingSets([[*KEY, "batch_day"], [*KEY, *MEASURES]], *KEY, "batch_day", *MEASURES)
         .agg(
+            (F.grouping("batch_day") == 1).alias("is_variant"),
             F.count("*").alias("copies"),
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
-            F.collect_set("batch_day").alias("days"),
         )
     )
-    by_day = variants.select("*", F.posexplode("days").alias("position", "batch_day"))
-    once = F.col("position") == 0
-    keys = by_day.groupBy(*KEY).agg(
-        F.sum(F.when(once, F.col("copies"))).alias("n_readings"),
+    is_variant = F.col("is_variant")
+    keys = parts.groupBy(*KEY).agg(
+        F.sum(F.when(is_variant, F.col("copies"))).alias("n_readings"),
         ((F.max("last_dt") > F.min("first_dt")).cast("long") + 1).alias("n_instants"),
-        F.size(F.collect_set("batch_day")).cast("long").alias("n_batches"),
-        F.count_if(once).alias("n_variants"),
+        F.count_if(~is_variant).alias("n_batches"),
+        F.count_if(is_variant).alias("n_variants"),
     )
     cause = (
         F.when(F.col("n_instants") > 1, "clock_change")
@@ -109,8 +110,7 @@ def batch_day_spill(
     documents: DataFrame, window_zone: str = FETCH_ZONE, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """The local dates that each batch really holds, and its readings outside the fetch window."""
-    start, end = day_bounds(F.col("batch_day"), window_zone)
-    readings = flat_readings(documents.withColumns({"start_ts": start, "end_ts": end}))
+    readings = flat_readings(with_fetch_window(documents, window_zone))
     outside = ~F.col("dt").between(F.col("start_ts"), F.col("end_ts"))
     sites = (
         readings.where("dt IS NOT NULL")

@@ -25,7 +25,7 @@ def _epoch() -> Column:
 
 def from_clock_seconds(seconds: Column) -> Column:
     """The zoneless timestamp that lies ``seconds`` after the start of 1970."""
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    return _epoch() + seconds.cast("interval second")
 
 
 def clock_seconds(time: Column) -> Column:
@@ -56,7 +56,8 @@ def unix_time(time: Column, zone: str = LOCAL_ZONE) -> Column:
 
 def occurs_in(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """Whether a zone's wall clock ever shows a time, which it does not when clocks go forward."""
-    return clock_seconds(local_clock(unix_time(time, zone), zone)) == clock_seconds(time)
+    shown = F.timestamp_seconds(clock_seconds(time))
+    return F.from_utc_timestamp(F.to_utc_timestamp(shown, zone), zone) == shown
 
 
 def day_bounds(day: Column, zone: str) -> tuple[Column, Column]:
@@ -73,7 +74,7 @@ def hour_number(time: Column) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The timestamp at which a numbered clock hour begins."""
-    return F.timestamp_add("HOUR", number, _epoch())
+    return _epoch() + number.cast("interval hour")
 
 
 def format_time(time: Column) -> Column:

@@ -26,7 +26,8 @@ _MIN_VARIANCE = 1e-4
 def _split(rows: DataFrame, actual: str) -> tuple[DataFrame, DataFrame]:
     """The training rows, and the rows to predict with their ``row_kind``."""
     held_out = F.dayofmonth("ts_local") % HOLDOUT_EVERY_DAYS == 0
-    kinds = rows.withColumn("row_kind", F.when(F.isnull(actual), "missing").when(held_out, "holdout"))
+    kind = F.when(F.isnull(actual), "missing").when(held_out, "holdout")
+    kinds = rows.withColumn("row_kind", kind)
     return kinds.where("row_kind IS NULL"), kinds.where("row_kind IS NOT NULL")
 
 
@@ -46,17 +47,30 @@ def impute_pm25(readings: DataFrame) -> DataFrame:
     return wanted.select(*KEY, "row_kind", "actual_pm25", imputed.alias("imputed_pm25"))
 
 
+def _pattern() -> Column:
+    """Which predictors a row has, as the bits of a number."""
+    return F.expr(" + ".join(f"IF({p} IS NULL, 0, {1 << i})" for i, p in enumerate(_PREDICTORS)))
+
+
 def _pairwise_moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Means and covariances of the predictors and the target, each from all rows that have it."""
-    names = [*_PREDICTORS, _TARGET]
-    pairs = [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2)]
-    found = training.selectExpr(*[f"avg({name})" for name in names], *pairs).first()
-    mean, upper = np.split(np.nan_to_num(np.array(found, float)), [len(names)])
-    covariance = np.zeros((len(names), len(names)))
-    covariance[np.triu_indices(len(names))] = upper
+    """Means and covariances of the predictors and the target, each from all rows that have it.
+
+    Products are added up for each of the 128 patterns, which keeps the aggregate narrow.
+    """
+    terms = ["1", *_PREDICTORS, _TARGET]
+    products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(terms, 2)]
+    found = [row[1:] for row in sorted(training.groupBy(_pattern()).agg(*products).collect())]
+    sums = np.zeros((len(found), len(terms), len(terms)))
+    rows, columns = np.triu_indices(len(terms))
+    sums[:, rows, columns] = sums[:, columns, rows] = np.array(found, float).reshape(-1, len(rows))
+
+    both = ~np.isnan(sums[:, 1:, 1:])
+    n = np.maximum((sums[:, :1, :1] * both).sum(axis=0), 1)
+    means = np.nansum(sums[:, 1:, :1] * both, axis=0) / n
+    covariance = np.nansum(sums[:, 1:, 1:], axis=0) / n - means * means.T
     # Entries from different rows need not form a valid matrix; raising its eigenvalues mends it.
-    variances, axes = np.linalg.eigh(covariance, UPLO="U")
-    return mean, axes * np.maximum(variances, _MIN_VARIANCE) @ axes.T
+    variances, axes = np.linalg.eigh(covariance)
+    return np.diag(means), axes * np.maximum(variances, _MIN_VARIANCE) @ axes.T
 
 
 def _conditional_mean(mean: np.ndarray, covariance: np.ndarray) -> Column:
@@ -67,10 +81,9 @@ def _conditional_mean(mean: np.ndarray, covariance: np.ndarray) -> Column:
         known = [i for i in range(size) if pattern >> i & 1]
         weights[known] = np.linalg.solve(covariance[np.ix_(known, known)], covariance[known, -1])
         weights[-1] = mean[-1] - weights[known] @ mean[known]
-    bits = [f"IF({name} IS NULL, 0, {1 << i})" for i, name in enumerate(_PREDICTORS)]
-    pattern = F.expr(" + ".join(bits))
     inputs = [*[F.coalesce(name, F.lit(0.0)) for name in _PREDICTORS], F.lit(1.0)]
-    return sum(x * literal_vector(column)[pattern] for x, column in zip(inputs, table.T, strict=True))
+    looked_up = [literal_vector(column)[_pattern()] for column in table.T]
+    return sum(value * weight for value, weight in zip(inputs, looked_up, strict=True))
 
 
 def predict_missing_aqi(readings: DataFrame) -> DataFrame:
@@ -86,6 +99,7 @@ def predict_missing_aqi(readings: DataFrame) -> DataFrame:
         tree = DecisionTreeClassifier(
             labelCol="actual_aqi", maxDepth=7, maxBins=128, minInstancesPerNode=5, seed=0
         )
-        predicted = tree.fit(training).setProbabilityCol("").setRawPredictionCol("").transform(wanted)
+        model = tree.fit(training).setProbabilityCol("").setRawPredictionCol("")
+        predicted = model.transform(wanted)
     level = F.col("prediction").cast("int").alias("predicted_aqi")
     return predicted.select(*KEY, "row_kind", "actual_aqi", level)

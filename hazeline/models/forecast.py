@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import hour_start
+from hazeline.functions.clock import hour_number, hour_start
 from hazeline.models.moments import from_log_amount
 from hazeline.operators.series import hourly_values
 from hazeline.schema import SITE
@@ -54,7 +54,15 @@ def backtest(readings: DataFrame, first_day: date) -> DataFrame:
     start = F.lit(first_day).cast("timestamp_ntz")
     first_issued = F.timestamp_add("HOUR", F.lit(-HORIZON_HOURS), start)
     model = DayAheadModel.fit(readings.where(F.col("ts_local") < first_issued))
-    return model.predict(readings).where((F.col("hour_start") >= start) & F.isnotnull("actual_pm25"))
+    judged = (F.col("hour_start") >= start) & F.isnotnull("actual_pm25")
+    return model.predict(readings).where(judged)
+
+
+def forecast_next_day(readings: DataFrame) -> DataFrame:
+    """Forecasts for the hours after the latest reading, by a model of all readings."""
+    latest = readings.agg(hour_number(F.max("ts_local"))).first()[0] or 0
+    forecasts = DayAheadModel.fit(readings).predict(readings)
+    return forecasts.where(F.col("hour_start") > hour_start(F.lit(latest))).drop("actual_pm25")
 
 
 def _examples(readings: DataFrame) -> DataFrame:

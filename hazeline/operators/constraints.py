@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import format_day, format_time
+from hazeline.operators.conform import repair_times
 from hazeline.schema import KEY, TEXT_WIDTHS
 
 _MISSING_RULES = {"no_time": "ts_local", "no_lat": "lat", "no_lon": "lon"}
@@ -39,15 +40,15 @@ def rejected_rows(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
 
 
-def count_violations(prepared: DataFrame) -> DataFrame:
-    """Per batch day and rule, the number of rows that break it; a row may break several."""
+def count_violations(runs: DataFrame) -> DataFrame:
+    """Per batch day and rule, the rows that break it after time repair; a row may break several."""
     time = F.col("ts_local")
     row_rules = {
         **_too_wide(),
         "wrong_day": F.col("day_local") != format_day(time),
         "wrong_time": F.col("ts_local_str") != format_time(time),
     }
-    per_key = prepared.groupBy("batch_day", *KEY).agg(
+    per_key = repair_times(runs).groupBy("batch_day", *KEY).agg(
         F.count("*").alias("n"),
         *[F.count_if(broken).alias(rule) for rule, broken in row_rules.items()],
     )

@@ -27,6 +27,12 @@ def explode_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     return documents.flat_readings(read_table(spark, snapshot, "raw_documents"))
 
 
+def to_local_time(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Every element with its local time, cleaned values and label, traceable to its document."""
+    readings = cleaning.local_readings(read_table(spark, snapshot, "raw_documents"))
+    return cleaning.with_texts(readings)
+
+
 def distinct_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """The distinct cleaned readings that the clean stage would write."""
     return cleaning.clean_documents(read_table(spark, snapshot, "raw_documents"))

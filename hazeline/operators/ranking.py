@@ -1,6 +1,6 @@
-"""Number all rows of each key, also of a key that is too large for one task."""
+"""Places and exact quantiles within keys that may be too large to be sorted inside one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,37 @@ from pyspark.sql import functions as F
 from hazeline.lineage import checkpoint
 from hazeline.operators.skew import GROUP_ROWS, split_heavy
 
-_SLICE = ["_key", "_slice"]
+# From the number of values to a position among them, counted from 1.
+Rank = Callable[[Column], Column]
+
+
+def running_total(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], amount: Column
+) -> DataFrame:
+    """Add the sum of ``amount`` over a key's rows ``so_far``, and over all of them as ``total``.
+
+    The sorted rows are cut into slices, and each slice starts from the sum of those before it.
+    The task that read a row breaks ties, so that even exact copies are spread over slices.
+    """
+    tagged = rows.withColumn("_slice", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*key, *order, "_slice")
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    piece = F.struct(*key, "_slice").alias("_piece")
+
+    of_key = Window.partitionBy(*key)
+    sums = sliced.groupBy(*key, "_slice").agg(F.sum(amount).alias("_sum"))
+    starts = sums.select(
+        piece,
+        (F.sum("_sum").over(of_key.orderBy("_slice")) - F.col("_sum")).alias("_start"),
+        F.sum("_sum").over(of_key).alias("total"),
+    )
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    within = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        sliced.select(*rows.columns, piece, within.alias("_within"))
+        .join(starts, "_piece")
+        .select(*rows.columns, F.expr("_start + _within AS so_far"), "total")
+    )
 
 
 def rank_within_key(
@@ -22,29 +52,41 @@ def rank_within_key(
 
     To keep only the first rows use ``top_per_key``, which is cheaper.
     """
-    keyed = rows.withColumn("_key", F.struct(*key))
-    light, heavy = split_heavy(keyed, ["_key"], spread_by, group_rows)
-    ranked = light.withColumn("place", _place_within(key, order))
-    if heavy is not None:
-        ranked = ranked.unionByName(_rank_across_tasks(heavy, order))
-    return ranked.select(*rows.columns, "place")
+    keyed = rows.withColumn("_group", F.struct(*key))
+    light, heavy = split_heavy(keyed, ["_group"], spread_by, group_rows)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    ranked = light.select(*rows.columns, place.cast("long").alias("place"))
+    if heavy is None:
+        return ranked
+    counted = running_total(heavy.select(*rows.columns), key, order, F.lit(1))
+    return ranked.union(counted.select(*rows.columns, "so_far"))
 
 
-def _place_within(key: Sequence[str], order: Sequence[Column | str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*key).orderBy(*order)).cast("long")
+def nearest_rank(percent: int) -> Rank:
+    """The position ``n * percent / 100``, rounded up."""
+    return lambda n: F.ceil(n * percent / 100)
 
 
-def _rank_across_tasks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the sorted rows into slices, number each, and add the sizes of the slices before it.
+def count_values(values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's distinct ``value`` with its ``copies``, which is all that a quantile needs."""
+    return checkpoint(values.groupBy(*key, "value").agg(F.count("*").alias("copies")))
 
-    The task that read a row breaks ties, so that even exact copies are spread over slices.
-    """
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        "_key", *order, "_slice"
+
+def values_at_ranks(counts: DataFrame, key: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """From counted values, each key's ``n_values`` and the exact value at each named rank."""
+    running = running_total(counts, key, ["value"], F.col("copies"))
+
+    def value_at(rank: Rank) -> Column:
+        return F.min(F.when(F.col("so_far") >= rank(F.col("total")), F.col("value")))
+
+    return running.groupBy(*key).agg(
+        F.max("total").alias("n_values"),
+        *[value_at(rank).alias(name) for name, rank in ranks.items()],
     )
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    so_far = F.sum("count").over(Window.partitionBy("_key").orderBy("_slice"))
-    sizes = sliced.groupBy(*_SLICE).count()
-    offsets = sizes.select(*_SLICE, (so_far - F.col("count")).alias("_offset"))
-    numbered = sliced.withColumn("place", _place_within(_SLICE, order)).join(offsets, _SLICE)
-    return numbered.select(*rows.columns, (F.col("place") + F.col("_offset")).alias("place"))
+
+
+def medians(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """From counted values, each key's ``n_values`` and exact ``median``."""
+    middle = {"lower": nearest_rank(50), "upper": lambda n: F.floor(n / 2) + 1}
+    found = values_at_ranks(counts, key, middle)
+    return found.select(*key, "n_values", F.expr("lower / 2 + upper / 2 AS median"))

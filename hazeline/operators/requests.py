@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import day_bounds
 from hazeline.functions.geo import on_earth
 from hazeline.operators.calendar import each_day
+from hazeline.operators.skew import spread
 from hazeline.schema import FETCH_ZONE, LOCAL_ZONE, SITE
 
 REQUEST_KEY = (*SITE, "start_ts", "end_ts")
 
+# Over more days than this, a short site list makes too many requests for a few tasks.
+_FEW_DAYS = 31
+
 
 def _plain_number(name: str) -> Column:
     """A coordinate without the exponent that Spark writes for values close to zero."""
@@ -37,10 +41,16 @@ def plan_requests(
 
     A fixed offset gives 24 hours in every season; a named zone gives the true local day.
     """
-    start, end = day_bounds(F.col("batch_day"), window_zone)
     sites = locations.where(on_earth()).select(*SITE).distinct()
-    site_days = sites.select(*SITE, each_day(first_day, last_day))
-    return site_days.withColumns({"start_ts": start, "end_ts": end})
+    if (last_day - first_day).days > _FEW_DAYS:
+        sites = spread(sites, *SITE)
+    return with_fetch_window(sites.select(*SITE, each_day(first_day, last_day)), window_zone)
+
+
+def with_fetch_window(batches: DataFrame, window_zone: str = FETCH_ZONE) -> DataFrame:
+    """Add the first and last Unix second of ``batch_day`` as ``start_ts`` and ``end_ts``."""
+    start, end = day_bounds(F.col("batch_day"), window_zone)
+    return batches.withColumns({"start_ts": start, "end_ts": end})
 
 
 def describe_requests(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -40,6 +40,13 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share out rows that are small but cause much work, which Spark would pack into few tasks."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
+
+
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], spread_by: str, group_rows: int = GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -134,6 +134,8 @@ SELECT batch_day, run_tag, day_local, ts_local_str,
        {each(number("#") + " AS #")}
 FROM drifted_readings"""
 
+LOCAL_READINGS_SQL = CLEAN_ROWS
+
 DISTINCT_READINGS_SQL = f"SELECT DISTINCT batch_day, {COLUMNS} FROM ({CLEAN_ROWS})"
 
 RANKED_RUNS_SQL = f"""

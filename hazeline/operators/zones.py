@@ -35,9 +35,9 @@ def zone_names(spark: SparkSession) -> list[str]:
 
 
 def clean_in_site_zones(
-    documents: DataFrame, locations: DataFrame, default_zone: str = LOCAL_ZONE
+    documents: DataFrame, locations: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """One cleaned reading per site and instant, with the wall clock of the site's zone."""
+    """One cleaned reading per site and instant, on the site's listed clock or else on ``zone``."""
     names = ", ".join(f"'{name}'" for name in zone_names(documents.sparkSession))
     zones = first_listing(locations, "time_zone").where(f"time_zone IN ({names})")
     readings = first_per_key(
@@ -47,7 +47,7 @@ def clean_in_site_zones(
     )
     zoned = (
         join_lookup(readings, zones, SITE, "dt", "left")
-        .fillna({"time_zone": default_zone})
+        .fillna({"time_zone": zone})
         .withColumn("rules", F.col("time_zone"))
         .replace(_UNLISTED_ALIASES, subset=["rules"])
         .withColumn("ts_local", local_clock(F.col("dt"), F.col("rules")))

@@ -41,7 +41,7 @@ def clean_ready_days(
     zone: str = LOCAL_ZONE,
 ) -> list[DayOutcome]:
     """Clean the days whose raw input is there and readable, and report the others."""
-    ready, waiting = split_ready(raw.readiness(days), "n_corrupt", "raw")
+    ready, waiting = split_ready(raw.readiness(days), "raw")
     if ready:
         clean_days(ready, run_tag, raw, processed, zone)
     return sorted(waiting + [DayOutcome(day, Status.CLEANED) for day in ready])

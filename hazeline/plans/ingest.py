@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import Scratch, checkpoint
-from hazeline.operators.calendar import distinct_days
+from hazeline.operators.calendar import days_between, distinct_days
 from hazeline.operators.requests import plan_requests
-from hazeline.plans.outcomes import log
+from hazeline.plans.outcomes import DayOutcome, Status, left_out
 from hazeline.schema import FETCH_ZONE, SITE
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.service import MAX_ATTEMPTS, Transport, is_good_answer
@@ -33,10 +33,7 @@ def ingest(
     requests = plan_requests(locations, first_day, last_day, window_zone)
     with Scratch(raw.spark, "ingest") as scratch:
         answers, failed = fetch_with_retries(requests, transport, scratch, retry_pause_seconds)
-        failed_days = distinct_days(failed)
-        for day in failed_days:
-            log.warning("%s: not landed, since some requests got no good answer", day)
-        landed = ~F.col("batch_day").isin(failed_days)
+        landed = ~F.col("batch_day").isin(distinct_days(failed))
         raw.land(answers.where(landed))
         receipts = answers.unionByName(failed, allowMissingColumns=True)
         return checkpoint(
@@ -44,6 +41,28 @@ def ingest(
         )
 
 
+def ingest_days(
+    locations: DataFrame,
+    first_day: date,
+    last_day: date,
+    raw: RawLayer,
+    transport: Transport,
+    window_zone: str = FETCH_ZONE,
+    retry_pause_seconds: float = 0.0,
+) -> list[DayOutcome]:
+    """Ingest the days, and report for each whether it landed."""
+    receipts = ingest(
+        locations, first_day, last_day, raw, transport, window_zone, retry_pause_seconds
+    )
+    landed = dict(receipts.select("batch_day", "landed").distinct().collect())
+    return [
+        DayOutcome(day, Status.LANDED)
+        if landed.get(day)
+        else left_out(day, Status.NO_INPUT, ["unanswered_request" if day in landed else "no_sites"])
+        for day in days_between(first_day, last_day)
+    ]
+
+
 def fetch_with_retries(
     requests: DataFrame, transport: Transport, scratch: Scratch, pause_seconds: float = 0.0
 ) -> tuple[DataFrame, DataFrame]:

@@ -42,7 +42,7 @@ def load_days(
     A day that is not ready or is refused changes nothing. Loading twice equals loading once.
     """
     target.ensure()
-    ready, waiting = split_ready(processed.readiness(days), "n_broken", "processed")
+    ready, waiting = split_ready(processed.readiness(days), "processed")
     offered = prepare(processed.read(ready))
     refused = find_refusals(offered)
     accepted = sorted(set(ready) - {outcome.batch_day for outcome in refused})
@@ -79,7 +79,7 @@ def reload_windows(
     hour, which belongs to the next batch.
     """
     target.ensure()
-    ready, waiting = split_ready(processed.readiness(days), "n_broken", "processed")
+    ready, waiting = split_ready(processed.readiness(days), "processed")
     if ready:
         offered = prepare(processed.read(ready))
         quarantine.replace_days(rejected_rows(offered), ready)
@@ -87,6 +87,15 @@ def reload_windows(
     return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
 
 
+def merge_days(
+    days: Collection[date], processed: ProcessedLayer, target: Warehouse, quarantine: Quarantine
+) -> list[DayOutcome]:
+    """Merge all runs of the ready days as corrections."""
+    ready, waiting = split_ready(processed.readiness(days), "processed")
+    merge_corrections(processed.read(ready), target, quarantine)
+    return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
+
+
 def merge_corrections(runs: DataFrame, target: Warehouse, quarantine: Quarantine) -> DataFrame:
     """Add or update readings by key, deleting nothing; return the keys with their ``outcome``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.lineage import checkpoint
 from hazeline.operators.documents import scan_responses
 from hazeline.operators.requests import plan_requests
-from hazeline.plans import load, runs, upkeep
+from hazeline.plans import load, refill, runs, upkeep
 from hazeline.plans.clean import clean_days, new_run_tag
 from hazeline.plans.ingest import count_landed_readings, fetch_with_retries, ingest
 from hazeline.schema import KEY, READING_COLUMNS
@@ -101,6 +101,24 @@ def backfill_pending_days(
     return runs.describe_outcomes(spark, outcomes, box.processed, box.warehouse.read())
 
 
+def replace_day(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Replace each batch's date by its usable rows, refusing no day; return the keyed table."""
+    box = Sandbox(spark, snapshot, "warehouse_readings")
+    offered = box.table("processed_readings")
+    quarantine = Quarantine(spark, box.folder / "quarantine", offered.schema)
+    load.load_usable_rows(offered, box.warehouse, quarantine)
+    return box.warehouse.read()
+
+
+def refill_missing_hours(
+    spark: SparkSession, snapshot: str, span: tuple[date, date] = RECORDED_DAYS
+) -> DataFrame:
+    """Fetch the keyed table's incomplete site days again, and return the readings it gained."""
+    box = Sandbox(spark, snapshot, "warehouse_readings")
+    transport = RecordedTransport(box.table("api_responses"))
+    return refill.refill_missing_hours(*span, transport, box.warehouse)
+
+
 def reload_fetch_windows(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reload every batch by its fetch window, and return the keyed table."""
     box = Sandbox(spark, snapshot, "processed_readings", "warehouse_readings")

@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 
 from hazeline.functions.clock import parse_day
 from hazeline.lineage import local_frame
-from hazeline.operators.calendar import days_between, distinct_days
+from hazeline.operators.calendar import days_between
 from hazeline.operators.conform import repair_times
 from hazeline.plans.clean import clean_ready_days
-from hazeline.plans.ingest import ingest
+from hazeline.plans.ingest import ingest_days
 from hazeline.plans.load import KeyedTable, load_days
 from hazeline.plans.outcomes import DayOutcome, Status, days_with
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, struct_of
@@ -50,14 +50,12 @@ def run_all_stages(
     retry_pause_seconds: float = 0.0,
 ) -> list[DayOutcome]:
     """Ingest, clean and load a range of days, from the site list to the keyed table."""
-    receipts = ingest(
+    landing = ingest_days(
         locations, first_day, last_day, raw, transport, window_zone, retry_pause_seconds
     )
-    unanswered = distinct_days(receipts.where("NOT landed"))
-    others = [day for day in days_between(first_day, last_day) if day not in unanswered]
-    outcomes = clean_and_load(others, run_tag, raw, processed, target, zone)
-    failed = [DayOutcome(day, Status.NO_INPUT, ("unanswered_request",)) for day in unanswered]
-    return sorted(outcomes + failed)
+    landed = days_with(landing, Status.LANDED)
+    outcomes = clean_and_load(landed, run_tag, raw, processed, target, zone)
+    return sorted(outcomes + [day for day in landing if day.status is not Status.LANDED])
 
 
 def backfill(

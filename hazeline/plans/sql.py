@@ -26,21 +26,23 @@ from hazeline.operators.sql import (
     repaired,
     valid,
 )
+from hazeline.reports.sql import REFETCH_PLAN_SQL
 from hazeline.schema import NON_KEY_COLUMNS, READING_COLUMNS
 
 _STORED_COLUMNS = COLUMNS.replace("aqi,", "CAST(aqi AS INTEGER) AS aqi,")
 _DIFFERS = each("n.# IS DISTINCT FROM s.#", NON_KEY_COLUMNS, " OR ")
 
+_GOOD_ANSWER_ROWS = f"""
+SELECT * FROM api_responses
+WHERE attempt BETWEEN 1 AND 4 AND http_status = 200 AND end_ts = start_ts + 86399 AND {IS_OBJECT}
+QUALIFY row_number() OVER (PARTITION BY lat, lon, start_ts ORDER BY attempt, response_id) = 1"""
+
 _ANSWERS = f"""
 requests AS (
     SELECT lat, lon, batch_day, CAST(epoch(batch_day) AS BIGINT) - 10800 AS start_ts
     FROM (SELECT lat, lon, DATE '2025-10-23' + CAST(unnest(range(6)) AS INTEGER) AS batch_day
           FROM (SELECT DISTINCT lat, lon FROM locations WHERE {ON_EARTH}))),
-good AS (
-    SELECT * FROM api_responses
-    WHERE attempt BETWEEN 1 AND 4 AND http_status = 200 AND end_ts = start_ts + 86399
-      AND {IS_OBJECT}
-    QUALIFY row_number() OVER (PARTITION BY lat, lon, start_ts ORDER BY attempt, response_id) = 1),
+good AS ({_GOOD_ANSWER_ROWS}),
 answers AS MATERIALIZED (
     SELECT batch_day, lat, lon, response_id, attempt, body,
            bool_and(response_id IS NOT NULL) OVER (PARTITION BY batch_day) AS landed
@@ -59,7 +61,7 @@ def _accepted(runs: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY ts_local, lat, lon ORDER BY batch_day DESC) = 1)"""
 
 
-DAYS_REPLACED_ROWS = f"""
+_DAYS_REPLACED_ROWS = f"""
 SELECT {COLUMNS} FROM incoming
 UNION ALL
 SELECT {COLUMNS} FROM warehouse_readings
@@ -82,7 +84,7 @@ CLEAN_READINGS_SQL = DISTINCT_READINGS_SQL
 
 LOADED_TABLE_SQL = f"""
 WITH {_accepted(f"SELECT * FROM processed_readings UNION ALL BY NAME {CAST_DRIFTED_SQL}")}
-{DAYS_REPLACED_ROWS}"""
+{_DAYS_REPLACED_ROWS}"""
 
 LOADED_DATABASE_SQL = f"WITH {_accepted('SELECT * FROM processed_readings')} SELECT * FROM incoming"
 
@@ -102,7 +104,7 @@ accepted AS (
 incoming AS (
     SELECT {_STORED_COLUMNS} FROM readings SEMI JOIN accepted USING (batch_day)
     QUALIFY row_number() OVER (PARTITION BY ts_local, lat, lon ORDER BY {LOWEST_VALUES}) = 1)
-{DAYS_REPLACED_ROWS}"""
+{_DAYS_REPLACED_ROWS}"""
 
 BACKFILL_REPORT_SQL = f"""
 WITH readings AS ({CLEAN_ROWS}),
@@ -119,13 +121,32 @@ days AS (
 accepted AS (SELECT batch_day FROM days WHERE status = 'loaded'),
 loaded AS (SELECT * FROM readings SEMI JOIN accepted USING (batch_day)),
 incoming AS (SELECT DISTINCT ON (ts_local, lat, lon) * FROM loaded),
-final AS ({DAYS_REPLACED_ROWS})
+final AS ({_DAYS_REPLACED_ROWS})
 SELECT batch_day, status,
        (SELECT count(DISTINCT (ts_local, lat, lon)) FROM loaded WHERE batch_day = days.batch_day)
            AS n_keys,
        (SELECT count(*) FROM final WHERE day_local = CAST(days.batch_day AS VARCHAR)) AS n_stored
 FROM days"""
 
+REPLACED_DAYS_SQL = f"""
+WITH incoming AS ({WINNING_ROWS}), accepted AS (SELECT DISTINCT batch_day FROM processed_readings)
+{_DAYS_REPLACED_ROWS}"""
+
+_RECORDED = "CAST(ts_local AS DATE) BETWEEN '2025-10-23' AND '2025-10-28'"
+
+REFILLED_READINGS_SQL = f"""
+WITH warehouse_readings AS (SELECT * FROM main.warehouse_readings WHERE {_RECORDED}),
+answers AS MATERIALIZED (
+    SELECT start_ts, body FROM ({_GOOD_ANSWER_ROWS}) a
+    SEMI JOIN ({REFETCH_PLAN_SQL}) d
+    ON a.lat = d.lat AND a.lon = d.lon AND a.start_ts <= d.end_ts AND a.end_ts >= d.start_ts
+    WHERE (start_ts + 10800) % 86400 = 0)
+SELECT {_STORED_COLUMNS} FROM ({cleaned(body_readings("FROM answers"))})
+ANTI JOIN (FROM warehouse_readings WHERE aqi BETWEEN 1 AND 5) USING (ts_local, lat, lon)
+WHERE {HAS_KEY} AND {_RECORDED} AND aqi IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY ts_local, lat, lon ORDER BY start_ts DESC, {LOWEST_VALUES}) = 1"""
+
 RELOADED_WINDOWS_SQL = f"""
 WITH incoming AS ({WINNING_ROWS}),
 windows AS (

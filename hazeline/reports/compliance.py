@@ -31,7 +31,6 @@ def limit_exceedances(readings: DataFrame, bands: DataFrame) -> DataFrame:
         .withColumn("limit_ugm3", limit)
         .where("limit_ugm3 IS NOT NULL")
         .withColumn("is_over", F.round("day_mean", 6) >= F.col("limit_ugm3"))
-        .repartition(*SITE, "pollutant")
     )
     series = [*SITE, "pollutant", "limit_ugm3"]
     streaks = (

@@ -1,8 +1,8 @@
 """Exact percentiles, spikes and background levels of each site.
 
 These need all values of a group, or many passes over them. Groups are counted first: those that
-fit into a task are shuffled once and finished there, and the few that do not are worked on by
-distributed aggregations, with the same result.
+fit into a task are shuffled once and finished there. The few that do not are reduced to counts of
+their distinct values and worked on across tasks, with the same result.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.evaluation import evaluated_once
 from hazeline.functions.values import valid_amount
 from hazeline.lineage import checkpoint
-from hazeline.operators.order_statistics import nearest_rank, values_at_ranks, with_median
+from hazeline.operators.ranking import count_values, medians, nearest_rank, values_at_ranks
 from hazeline.operators.series import valid_amounts_long
 from hazeline.operators.skew import GROUP_ROWS, join_lookup, split_heavy
 from hazeline.schema import KEY, POLLUTANTS, SITE
@@ -63,9 +63,9 @@ def monthly_percentiles(readings: DataFrame, group_rows: int = GROUP_ROWS) -> Da
     )
     if heavy is None:
         return result
-    values = valid_amounts_long(heavy, [*_SITE_MONTH, "ts_local"])
     keys = [*_SITE_MONTH, "pollutant"]
-    return result.unionByName(values_at_ranks(values, keys, ranks, "ts_local"))
+    counts = count_values(valid_amounts_long(heavy, _SITE_MONTH), keys)
+    return result.unionByName(values_at_ranks(counts, keys, ranks))
 
 
 def spike_outliers(readings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -118,11 +118,14 @@ def _spreads_across_tasks(readings: DataFrame) -> DataFrame:
     """The same for groups of any size."""
     keys = [*_SITE_MONTH, "pollutant"]
     values = valid_amounts_long(readings, [*_SITE_MONTH, "ts_local"])
-    enough = values.groupBy(*keys).count().where(F.col("count") >= MIN_VALUES).select(*keys)
-    judged = checkpoint(join_lookup(values, enough, keys, "ts_local", "left_semi"))
-    centred = with_median(judged, keys, F.col("value"), "group_median", "ts_local")
-    deviation = F.abs(F.col("value") - F.col("group_median"))
-    return with_median(centred, keys, deviation, "mad", "ts_local").drop("month_start")
+    counts = count_values(values, keys)
+    judged = medians(counts, keys).where(F.col("n_values") >= MIN_VALUES)
+    centres = judged.select(*keys, F.col("median").alias("group_median"))
+    deviations = join_lookup(counts, centres, keys, "value").withColumn(
+        "value", F.abs(F.col("value") - F.col("group_median"))
+    )
+    spreads = medians(deviations, centres.columns).withColumnRenamed("median", "mad")
+    return join_lookup(values, spreads, keys, "ts_local").drop("month_start", "n_values")
 
 
 def clipped_baselines(readings: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
@@ -159,28 +162,33 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
 
 
 def _clip_across_tasks(readings: DataFrame) -> DataFrame:
-    """The kept values always form an interval, so each pass is one aggregate over its bounds."""
+    """The kept values always form an interval, so each pass is one aggregate over its bounds.
+
+    Sums are taken around the group's median, which keeps the variance accurate.
+    """
     keys = [*SITE, "pollutant"]
-    amounts = valid_amounts_long(readings, SITE)
-    values = checkpoint(amounts)
-    state = values.groupBy(*keys).agg(F.count("*").alias("n_values"))
-    state = state.where(F.col("n_values") >= MIN_VALUES).withColumns(
-        {"n_rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    counts = count_values(valid_amounts_long(readings, SITE), keys)
+    state = (
+        medians(counts, keys)
+        .where(F.col("n_values") >= MIN_VALUES)
+        .withColumns({"n_rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
     )
     carried = state.columns
+    copies, offset = F.col("copies"), F.col("value") - F.col("median")
+    n, total, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
     reach = CLIP_DEVIATIONS * F.col("deviation") + CLIP_TOLERANCE
     low, high = F.col("baseline") - reach, F.col("baseline") + reach
     clips = ~F.isnan(reach) & ((F.col("min_kept") < low) | (F.col("max_kept") > high))
 
     for passes in range(MAX_CLIP_PASSES + 1):
-        kept = join_lookup(values, state, keys, "value").where("value BETWEEN low AND high")
+        kept = join_lookup(counts, state, keys, "value").where("value BETWEEN low AND high")
         summary = checkpoint(
             kept.groupBy(*carried).agg(
-                F.count("*").alias("n_kept"),
-                F.avg("value").alias("baseline"),
+                n.alias("n_kept"),
+                (F.col("median") + total / n).alias("baseline"),
                 F.max("value").alias("max_kept"),
                 F.min("value").alias("min_kept"),
-                F.stddev_samp("value").alias("deviation"),
+                F.sqrt(F.try_divide(squares - total * total / n, n - 1)).alias("deviation"),
             )
         )
         if passes == MAX_CLIP_PASSES or summary.where(clips).isEmpty():
@@ -191,4 +199,4 @@ def _clip_across_tasks(readings: DataFrame) -> DataFrame:
             "high": F.least("high", F.when(clips, high)),
         }
         state = summary.withColumns(narrowed).select(*carried)
-    return summary.drop("low", "high", "min_kept", "deviation")
+    return summary.drop("median", "low", "high", "min_kept", "deviation")

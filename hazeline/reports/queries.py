@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.lineage import Scratch
-from hazeline.reports import compliance, coverage, distributions, summaries, timelines, trends
-from hazeline.reports.quantiles import pollutant_quantiles
+from hazeline.reports import (
+    compliance,
+    coverage,
+    distributions,
+    exposure,
+    network,
+    quantiles,
+    summaries,
+    timelines,
+    trends,
+)
 from hazeline.sources.snapshot import read_table, stored_readings
 from hazeline.sources.table import save_by_month
 
@@ -24,6 +33,16 @@ def stuck_values(spark: SparkSession, snapshot: str) -> DataFrame:
     return coverage.stuck_values(stored_readings(spark, snapshot))
 
 
+def regional_outages(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The stretches in which most sites of a region were silent together."""
+    return network.regional_outages(stored_readings(spark, snapshot))
+
+
+def daily_value_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How far each day's values lie from those of the two weeks before, across the network."""
+    return network.daily_value_drift(stored_readings(spark, snapshot))
+
+
 def daily_site_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write and return the dashboard's daily table."""
     summary = summaries.daily_site_summary(stored_readings(spark, snapshot))
@@ -61,6 +80,16 @@ def poor_air_episodes(spark: SparkSession, snapshot: str) -> DataFrame:
     return timelines.poor_air_episodes(stored_readings(spark, snapshot))
 
 
+def ozone_daily_peaks(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each site day's highest 8-hour mean of ozone."""
+    return exposure.ozone_daily_peaks(stored_readings(spark, snapshot))
+
+
+def nowcast_pm25(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each site hour's fine particles, smoothed less the faster they are changing."""
+    return exposure.nowcast_pm25(stored_readings(spark, snapshot))
+
+
 def limit_exceedances(spark: SparkSession, snapshot: str) -> DataFrame:
     """The days on which each site reached each pollutant's limit."""
     bands = read_table(spark, snapshot, "pollutant_bands")
@@ -80,7 +109,7 @@ def monthly_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def approx_pollutant_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimated network-wide quantiles of every pollutant, per month and overall."""
-    return pollutant_quantiles(stored_readings(spark, snapshot))
+    return quantiles.pollutant_quantiles(stored_readings(spark, snapshot))
 
 
 def spike_outliers(spark: SparkSession, snapshot: str) -> DataFrame:

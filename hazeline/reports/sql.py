@@ -1,6 +1,15 @@
 """The reports restated in plain SQL (DuckDB dialect), written for clarity and not for scale."""
 
-from hazeline.operators.sql import AMOUNTS, LABEL, VALID_AQI, each, kyiv_clock, kyiv_seconds, valid
+from hazeline.operators.sql import (
+    AMOUNTS,
+    LABEL,
+    ON_EARTH,
+    VALID_AQI,
+    each,
+    kyiv_clock,
+    kyiv_seconds,
+    valid,
+)
 from hazeline.schema import POLLUTANTS
 
 _PM25 = valid("pm25_ugm3")
@@ -213,3 +222,62 @@ splits AS (
 SELECT *, n_before * n_after / (n_before + n_after) * pow(mean_after - mean_before, 2) AS gain
 FROM splits WHERE n_before >= 5 AND n_after >= 5
 QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY round(gain, 6) DESC, shift_date) = 1"""
+
+REGIONAL_OUTAGES_SQL = f"""
+WITH heard AS (
+    SELECT DISTINCT lat, lon, date_trunc('hour', ts_local) AS h, true AS seen
+    FROM warehouse_readings WHERE {ON_EARTH}),
+failing AS (
+    SELECT CAST(floor(lat) AS INTEGER) AS cell_y, CAST(floor(lon) AS INTEGER) AS cell_x, h,
+           count(*) AS active, count(*) - count(seen) AS silent
+    FROM (SELECT lat, lon, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h
+          FROM heard GROUP BY lat, lon)
+    LEFT JOIN heard USING (lat, lon, h)
+    WHERE {kyiv_clock(kyiv_seconds("h"))} = h
+    GROUP BY ALL HAVING silent >= 3 AND 2 * silent > active)
+SELECT cell_y, cell_x, min(h) AS first_hour, max(h) AS last_hour, max(active) AS n_sites,
+       CAST(sum(silent) AS BIGINT) AS n_silent_hours
+FROM (SELECT *, epoch(h) / 3600 - rank() OVER (PARTITION BY cell_y, cell_x ORDER BY h) AS outage
+      FROM failing)
+GROUP BY cell_y, cell_x, outage"""
+
+VALUE_DRIFT_SQL = f"""
+WITH days AS (
+    SELECT lat, lon, CAST(ts_local AS DATE) AS d, pollutant, log2(1 + avg(v)) AS level
+    FROM ({VALID_CELL_ROWS}) GROUP BY ALL),
+samples AS (
+    SELECT a.d AS local_date, pollutant, level, a.d = b.d AS own
+    FROM (SELECT DISTINCT d, pollutant FROM days) a JOIN days b USING (pollutant)
+    WHERE b.d BETWEEN a.d - 14 AND a.d)
+SELECT local_date, pollutant, count(*) FILTER (own) AS n_sites,
+       count(*) FILTER (NOT own) AS n_baseline, max(abs(now - before)) AS distance,
+       pow(2, avg(level) FILTER (own) - avg(level) FILTER (NOT own)) AS level_ratio
+FROM (SELECT *, count(*) FILTER (own) OVER below / count(*) FILTER (own) OVER whole AS now,
+             count(*) FILTER (NOT own) OVER below / count(*) FILTER (NOT own) OVER whole AS before
+      FROM samples
+      WINDOW whole AS (PARTITION BY local_date, pollutant),
+             below AS (PARTITION BY local_date, pollutant ORDER BY floor(level * 8)))
+GROUP BY ALL HAVING n_baseline > 0"""
+
+OZONE_PEAKS_SQL = f"""
+WITH hours AS (
+    SELECT lat, lon, date_trunc('hour', ts_local) AS h, avg({valid("o3_ugm3")}) AS v
+    FROM warehouse_readings GROUP BY ALL),
+means AS (
+    SELECT lat, lon, last_hour, avg(v) AS mean
+    FROM (SELECT *, h + to_hours(unnest(range(8))) AS last_hour FROM hours)
+    GROUP BY ALL HAVING count(v) >= 6)
+SELECT lat, lon, CAST(last_hour AS DATE) AS local_date, count(*) AS n_means,
+       max(mean) AS peak_o3_8h, count(*) >= 18 AS complete
+FROM means GROUP BY ALL"""
+
+NOWCAST_SQL = f"""
+WITH hours AS ({HOURLY_PM25_ROWS}),
+recent AS (
+    SELECT lat, lon, a.hour_start, a.v AS pm25, b.v,
+           date_diff('hour', b.hour_start, a.hour_start) AS age,
+           greatest(coalesce(min(b.v) OVER past / nullif(max(b.v) OVER past, 0), 1), 0.5) AS weight
+    FROM hours a JOIN hours b USING (lat, lon) WHERE age BETWEEN 0 AND 11
+    WINDOW past AS (PARTITION BY lat, lon, a.hour_start))
+SELECT lat, lon, hour_start, pm25, weight, weighted_avg(v, pow(weight, age)) AS nowcast_pm25
+FROM recent GROUP BY 1, 2, 3, 4, 5 HAVING count(*) FILTER (age <= 2) >= 2"""

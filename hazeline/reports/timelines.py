@@ -1,6 +1,6 @@
 """Rolling means, regular hourly series and episodes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import hour_number, hour_start
@@ -29,31 +29,36 @@ def rolling_means(readings: DataFrame) -> DataFrame:
         for name, hours in ROLLING_HOURS.items()
     ]
     stacked = f"stack({len(copies)}, {', '.join(copies)}) AS (own, ts_local, {', '.join(names)})"
-    rows = with_local_date(valid.selectExpr(*SITE, stacked)).repartition(*SITE_DAY)
-
-    def block(name: str) -> Window:
-        return Window.partitionBy(*SITE_DAY, F.floor(F.hour("ts_local") / ROLLING_HOURS[name]))
-
-    def totals(name: str, part: str, value: F.Column, order: list) -> dict:
-        frame = block(name).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return {
-            f"{name}_{part}_n": F.count(value).over(frame),
-            f"{name}_{part}_sum": F.sum(F.coalesce(value, F.lit(0.0))).over(frame),
-        }
+    rows = with_local_date(valid.selectExpr(*SITE, stacked))
 
+    so_far = Window.partitionBy(*SITE_DAY).rowsBetween(Window.unboundedPreceding, 0)
     # Latest first, and a reading before the value carried to its own time, which is too old.
-    backwards = [F.desc("ts_local"), F.desc("own")]
-    for name in names:
-        carried = F.when(~F.col("own"), F.col(name))
-        rows = rows.withColumns(totals(name, "before", carried, backwards)).where(carried.isNull())
-    rows = rows.where("own")
+    backwards = so_far.orderBy(F.desc("ts_local"), F.desc("own"))
+    before = {
+        f"{name}_before": _block_totals(F.when(~F.col("own"), F.col(name)), hours, backwards)
+        for name, hours in ROLLING_HOURS.items()
+    }
+    within = {
+        f"{name}_within": _block_totals(F.col(name), hours, so_far.orderBy("ts_local"))
+        for name, hours in ROLLING_HOURS.items()
+    }
     results = []
     for name, hours in ROLLING_HOURS.items():
-        rows = rows.withColumns(totals(name, "within", F.col(name), ["ts_local"]))
-        count = F.col(f"{name}_before_n") + F.col(f"{name}_within_n")
-        total = F.col(f"{name}_before_sum") + F.col(f"{name}_within_sum")
+        count, total = (F.expr(f"{name}_before.{f} + {name}_within.{f}") for f in ("n", "sum"))
         results += [count.alias(f"n_{name}"), F.try_divide(total, count).alias(f"{name}_{hours}h")]
-    return rows.select(*KEY, *results)
+    timed = rows.withColumn("hour", F.hour("ts_local"))
+    return timed.withColumns(before).where("own").withColumns(within).select(*KEY, *results)
+
+
+def _block_totals(value: Column, hours: int, frame: WindowSpec) -> Column:
+    """The ``n`` and ``sum`` of those values in a frame that lie in the row's own block of hours."""
+    totals = []
+    for first in range(0, 24, hours):
+        inside = F.col("hour").between(first, first + hours - 1)
+        n, total = (function(F.when(inside, value)).over(frame) for function in (F.count, F.sum))
+        pair = F.struct(n.alias("n"), F.coalesce(total, F.lit(0.0)).alias("sum"))
+        totals.append(F.when(inside, pair))
+    return F.coalesce(*totals)
 
 
 def fill_hourly_series(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.dedup import first_per_key
 from hazeline.operators.series import daily_values
+from hazeline.operators.skew import spread
 from hazeline.schema import SITE
 
 # Two daily values that are closer than this count as level.
@@ -42,7 +43,7 @@ def site_trends(readings: DataFrame, min_days: int = 7) -> DataFrame:
         .agg(F.count("*").alias("n_days"), F.sort_array(F.collect_list(day)).alias("days"))
         .where(F.col("n_days") >= min_days)
     )
-    fitted = sites.withColumn("trend", _theil_sen()("days.day", "days.value"))
+    fitted = spread(sites, *SITE).withColumn("trend", _theil_sen()("days.day", "days.value"))
     return fitted.select(*SITE, "n_days", "trend.*")
 
 

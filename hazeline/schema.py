@@ -60,4 +60,5 @@ NON_KEY_COLUMNS = tuple(name for name in READING_COLUMNS if name not in KEY)
 
 # The processed layer keeps the index as the service sent it, in 64 bits.
 PROCESSED_READING = struct_of(READING, aqi=T.LongType())
+TEXT_READING = struct_of(**dict.fromkeys(READING_COLUMNS, T.StringType()))
 RUN = struct_of(batch_day=T.DateType(), run_tag=T.StringType())

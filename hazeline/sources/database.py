@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from hazeline.operators.dedup import newest_per_key
 from hazeline.schema import KEY, POLLUTANTS, READING_COLUMNS, SITE, TEXT_WIDTHS
 
+DEFAULT_NAME = "ods.air_quality"
+
 _IDENTIFIER = re.compile(r"[A-Za-z][0-9A-Za-z_]*")
 _DOUBLES = [*SITE, *POLLUTANTS]
 
@@ -60,7 +62,7 @@ class SqlTable:
         self,
         spark: SparkSession,
         url: str,
-        name: str = "ods.air_quality",
+        name: str = DEFAULT_NAME,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):

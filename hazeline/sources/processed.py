@@ -18,7 +18,7 @@ from hazeline.lineage import local_frame
 from hazeline.operators.conform import union_conformed
 from hazeline.schema import PROCESSED_READING, RUN, SITE, struct_of
 from hazeline.sources.files import BINARY_FILE, Folder, any_of, concurrently, file_stream
-from hazeline.sources.table import ParquetTable, day_partitions
+from hazeline.sources.table import FEW_PARTITIONS, ParquetTable, day_partitions
 
 PROCESSED_ROW = struct_of(RUN, PROCESSED_READING)
 
@@ -84,7 +84,7 @@ class ProcessedLayer:
         self._whole_days.recover()
         tagged = readings.withColumn("run_tag", F.lit(run_tag))
         runs = {(str(day), run_tag) for day in days}
-        self._table(PROCESSED_ROW, RUN.names).overwrite(tagged, runs)
+        self._table(PROCESSED_ROW, RUN.names).overwrite(tagged, runs, len(runs) > FEW_PARTITIONS)
 
     def append_runs(self, rows: DataFrame) -> None:
         """Add rows that carry ``batch_day`` and ``run_tag``, in whatever schema they have."""

@@ -1,8 +1,9 @@
-"""Round trips of a snapshot's tables through the file layers, which must lose nothing."""
+"""Round trips of a snapshot's tables through the layers, which must lose nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators.documents import flat_readings
+from hazeline.schema import READING_COLUMNS
 from hazeline.sources.sandbox import Sandbox
 
 
@@ -16,3 +17,12 @@ def parquet_zstd_sink(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write the processed rows as Parquet by day and run, and return what is read back."""
     box = Sandbox(spark, snapshot, "processed_readings")
     return box.processed.read(box.days_of("processed_readings"))
+
+
+def ensure_table(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Create the keyed table in the catalog, fill it and return what SQL users see in it."""
+    box = Sandbox(spark, snapshot)
+    target = box.catalogued_warehouse()
+    target.ensure()
+    target.restore(box.table("warehouse_readings"))
+    return spark.table(target.name).select(*READING_COLUMNS)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hazeline.schema import DOCUMENT, READING, READING_COLUMNS, RUN, struct_of
+from hazeline.schema import DOCUMENT, READING, RUN, TEXT_READING, struct_of
 from hazeline.sources.processed import PROCESSED_ROW
 from hazeline.sources.run_log import RUN_RECORD
 
@@ -26,9 +26,7 @@ TABLES = {
         struct_of(batch_day=T.DateType(), landed_at=T.TimestampNTZType()), DOCUMENT
     ),
     "processed_readings": PROCESSED_ROW,
-    "drifted_readings": struct_of(
-        RUN, **dict.fromkeys([*READING_COLUMNS, "source_note"], T.StringType())
-    ),
+    "drifted_readings": struct_of(RUN, TEXT_READING, source_note=T.StringType()),
     "warehouse_readings": READING,
     "run_log": RUN_RECORD,
     "pollutant_bands": "pollutant STRING, aqi_level INT, lower_ugm3 DOUBLE",

@@ -5,3 +5,5 @@ from hazeline.operators.sql import FLAT_READINGS_SQL
 RAW_ROUND_TRIP_SQL = FLAT_READINGS_SQL
 
 PROCESSED_ROUND_TRIP_SQL = "SELECT * FROM processed_readings"
+
+CATALOG_ROUND_TRIP_SQL = "SELECT * FROM warehouse_readings"

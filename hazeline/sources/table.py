@@ -16,6 +16,9 @@ Partition = tuple[str, ...]
 
 _STAGING = "_staging"
 
+# A shuffle's output for up to this many partitions makes good files without being shuffled again.
+FEW_PARTITIONS = 4
+
 
 class ParquetTable:
     """Plain ``column=value`` folders of ZSTD Parquet, for one writer at a time.
@@ -67,14 +70,16 @@ class ParquetTable:
         if touched:
             self.append(unseen_rows(rows.select(*self.schema.names), self.read(touched)))
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), rebalance: bool = True
+    ) -> None:
         """Replace the partitions of ``rows``, which must not have been read from this table.
 
         Each of ``partitions`` that gets no rows is left with one readable, empty file.
         """
         before = set(self._find(partitions, "/*.parquet"))
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
+        writer = self._writer(rows, rebalance).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         new_files = set(self._find(partitions, "/*.parquet")) - before
         self._write_empty(set(partitions) - {self._partition_at(file) for file in new_files})
 
@@ -85,9 +90,9 @@ class ParquetTable:
         nowhere else. They are therefore staged first, and ``recover`` finishes a swap that was
         cut short. Call ``recover`` before reading the content to rewrite.
         """
-        present = self.partitions(partitions)
+        present, rebalance = self.partitions(partitions), len(partitions) > FEW_PARTITIONS
         if not present:
-            self.overwrite(rows)
+            self.overwrite(rows, rebalance=rebalance)
             return
         stage = OwnFolder(self.spark, self.folder / _STAGING, "swap")
         try:
@@ -98,7 +103,7 @@ class ParquetTable:
             raise
         marker = OwnFolder(self.spark, stage.path, "pending")
         marker.write("ready", b"")
-        self._publish(stage)
+        self._publish(stage, rebalance)
         marker.remove()
         stage.remove()
 
@@ -126,17 +131,17 @@ class ParquetTable:
         kept = self.read(touched).join(rows, list(key), "left_anti")
         self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
-    def _publish(self, stage: Folder) -> None:
+    def _publish(self, stage: Folder, rebalance: bool = True) -> None:
         partitions = {tuple(values) for values in json.loads(stage.read("partitions.json"))}
-        self.overwrite(self.spark.read.schema(self.schema).parquet(stage / "rows"), partitions)
+        staged = self.spark.read.schema(self.schema).parquet(stage / "rows")
+        self.overwrite(staged, partitions, rebalance)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gathers small partitions and splits large ones into evenly sized files."""
-        arranged = (
-            rows.select(*self.schema.names)
-            .hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-        )
+        rows = rows.select(*self.schema.names)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        arranged = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return arranged.write.partitionBy(*self.partition_by).option("compression", "zstd")
 
     def _write_empty(self, partitions: Collection[Partition]) -> None:

@@ -116,6 +116,7 @@ class Warehouse:
         self.table.recover()
         dates = set(map(str, reading_dates(rows)))
         touched = {p for p in self.table.partitions() if p[0] in dates or may_drop_from(p)}
+        touched |= {(day, day) for day in dates}
         stored = _versioned(self.table.read(touched)).withColumn("_incoming", F.lit(False))
         kept = stored if dropped is None else stored.where(~dropped)
         candidates = kept.unionByName(_versioned(rows).withColumn("_incoming", F.lit(True)))

@@ -11,7 +11,7 @@ from hazeline.operators.sql import (
     kyiv_seconds,
     valid,
 )
-from hazeline.plans.sql import DAYS_REPLACED_ROWS
+from hazeline.plans.sql import CLEAN_READINGS_SQL, REPLACED_DAYS_SQL
 
 _LATE = f"epoch_us(landed_at) // 1000000 > {kyiv_seconds('batch_day + INTERVAL 29 HOUR')} + 21600"
 
@@ -31,9 +31,9 @@ SELECT {COLUMNS} FROM offered
 QUALIFY row_number() OVER (
     PARTITION BY ts_local, lat, lon ORDER BY delivery DESC, batch_day DESC, {LOWEST_VALUES}) = 1"""
 
-STREAMED_RUNS_TABLE_SQL = f"""
-WITH incoming AS ({WINNING_ROWS}), accepted AS (SELECT DISTINCT batch_day FROM processed_readings)
-{DAYS_REPLACED_ROWS}"""
+STREAMED_READINGS_SQL = CLEAN_READINGS_SQL
+
+STREAMED_RUNS_TABLE_SQL = REPLACED_DAYS_SQL
 
 STREAMED_DOCUMENTS_TABLE_SQL = f"""
 SELECT {COLUMNS} FROM (SELECT * REPLACE (CAST(aqi AS INTEGER) AS aqi) FROM ({PLACED_ROWS}))
