@@ -108,6 +108,6 @@ class Context:
             raise UsageError(f"this command needs --{option}")
         if not path.endswith(".csv"):
             return self.spark.read.parquet(path)
-        texts = self.spark.read.csv(path, header=True)
-        fields = [field for field in T.DataType.fromDDL(TABLES[like]) if field.name in texts.columns]
+        texts, declared = self.spark.read.csv(path, header=True), T.DataType.fromDDL(TABLES[like])
+        fields = [field for field in declared if field.name in texts.columns]
         return texts.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])

@@ -5,12 +5,17 @@ exactly one object, it is framed as the first of two array items: the closing it
 in second place if the text ended where its object did.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazeline.schema import struct_of
 
+# Names the frame and its closing item. It is random, so that no text can imitate them.
+_MARK = f"_{secrets.token_hex(8)}"
+
 
 def strict_options(non_finite: bool = False) -> dict[str, str]:
     """Parser options for standard JSON; ``non_finite`` also admits NaN and Infinity."""
@@ -19,22 +24,22 @@ def strict_options(non_finite: bool = False) -> dict[str, str]:
 
 def parse_framed(text: Column, schema: T.StructType, non_finite: bool = False) -> Column:
     """Parse a text inside its frame; read the result with ``fits_frame`` and ``framed_object``."""
-    item = struct_of(schema, _frame_end=T.BooleanType())
+    item = struct_of(schema, **{_MARK: T.BooleanType()})
     return F.from_json(
-        F.concat(F.lit('{"_frame":['), text, F.lit(',{"_frame_end":true}]}')),
-        struct_of(_frame=T.ArrayType(item), _misfit=T.StringType()),
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        struct_of(**{_MARK: T.ArrayType(item)}, _misfit=T.StringType()),
         {**strict_options(non_finite), "columnNameOfCorruptRecord": "_misfit"},
     )
 
 
 def framed_object(frame: Column) -> Column:
     """The object that was parsed inside a frame."""
-    return F.get(frame["_frame"], 0)
+    return F.get(frame[_MARK], 0)
 
 
 def fits_frame(frame: Column) -> Column:
     """Whether the framed text was exactly one object whose fields all had the declared types."""
-    closed = (F.size(frame["_frame"]) == 2) & F.get(frame["_frame"], 1)["_frame_end"]
+    closed = (F.size(frame[_MARK]) == 2) & F.get(frame[_MARK], 1)[_MARK]
     return frame["_misfit"].isNull() & framed_object(frame).isNotNull() & closed.eqNullSafe(True)
 
 

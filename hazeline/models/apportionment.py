@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import valid_amount
+from hazeline.functions.values import null_outside
 from hazeline.lineage import checkpoint
 from hazeline.models.moments import literal_vector
 from hazeline.schema import POLLUTANTS, SITE
@@ -25,6 +25,9 @@ TRACERS = {
     "photochemical": ("o3_ugm3",),
 }
 
+# What a cubic metre of air itself weighs. A greater amount is no measurement.
+AIR_UGM3 = 1.2e9
+
 MAX_PASSES = 30
 
 # Fitting ends when a pass explains less than this share of the total more than the one before.
@@ -44,7 +47,7 @@ def apportion_sources(
     month = F.trunc(F.col("ts_local").cast("date"), "month")
     cells = checkpoint(
         readings.groupBy(*SITE, month, F.hour("ts_local"))
-        .agg(*[F.avg(valid_amount(name)).alias(name) for name in POLLUTANTS])
+        .agg(*[F.avg(null_outside(F.col(p), 0, AIR_UGM3)).alias(p) for p in POLLUTANTS])
         .select(*SITE, *POLLUTANTS)
         .dropna("all", subset=list(POLLUTANTS))
     )
@@ -52,7 +55,7 @@ def apportion_sources(
     units = np.array([mean or 1.0 for mean in cells.select(*map(F.avg, POLLUTANTS)).first()])
     scaled = cells.withColumns({p: F.col(p) / u for p, u in zip(POLLUTANTS, units, strict=True)})
     start = np.array([[0.05 + (p in marks) for p in POLLUTANTS] for marks in tracers.values()])
-    profiles = fit_profiles(scaled.select(*POLLUTANTS), start)
+    profiles = fit_profiles(_with_even_weight(scaled), start)
 
     sources = range(len(tracers))
     sites = (
@@ -80,6 +83,12 @@ def apportion_sources(
     )
 
 
+def _with_even_weight(amounts: DataFrame) -> DataFrame:
+    """Scale each row to a greatest amount of one, so that a spike cannot claim a source."""
+    greatest = F.greatest(*POLLUTANTS)
+    return amounts.select(*[F.try_divide(name, greatest).alias(name) for name in POLLUTANTS])
+
+
 def fit_profiles(amounts: DataFrame, profiles: np.ndarray) -> np.ndarray:
     """Improve source profiles by alternating least squares, skipping null amounts.
 

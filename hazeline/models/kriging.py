@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import AXES, EARTH_RADIUS_KM, map_cell, on_earth, position_km
+from hazeline.functions.values import is_valid_amount
 from hazeline.lineage import checkpoint
 from hazeline.models.moments import from_log_amount
 from hazeline.operators.series import daily_values
+from hazeline.operators.skew import spread
 from hazeline.schema import SITE
 
 CELLS_PER_DEGREE = 8
@@ -44,8 +46,8 @@ class Variogram:
         bins = np.array(sorted(_semivariances(cells).collect()), float).reshape(-1, 4)
         distance, nugget_share, semivariance, pairs = bins.T
         if len(bins) < 3:
-            spread = max(cells.agg(F.var_pop("level")).first()[0] or 0.0, _MIN_VARIANCE)
-            return cls(spread / 2, spread / 2, 50.0)
+            variance = max(cells.agg(F.var_pop("level")).first()[0] or 0.0, _MIN_VARIANCE)
+            return cls(variance / 2, variance / 2, 50.0)
 
         def trial(range_km: float) -> tuple[float, float, float, float]:
             basis = np.column_stack([nugget_share, -np.expm1(-distance / range_km)])
@@ -72,6 +74,7 @@ def cell_levels(readings: DataFrame) -> DataFrame:
     row, column = (map_cell(name, CELLS_PER_DEGREE) for name in SITE)
     return (
         daily_values(readings.where(on_earth()))
+        .where(is_valid_amount("value"))
         .withColumns({"level": F.log1p("value"), "cell_y": row, "cell_x": column, **position_km()})
         .groupBy(*_DAY_CELL)
         .agg(
@@ -95,7 +98,9 @@ def interpolate(cells: DataFrame, variogram: Variogram) -> DataFrame:
             F.flatten(F.sort_array(F.collect_list(F.array(*AXES, "n", "level")))).alias("seen"),
         )
     )
-    solved = tiles.withColumn("field", _solve_tile(variogram))
+    solved = spread(tiles, "local_date", "tile_y", "tile_x").withColumn(
+        "field", _solve_tile(variogram)
+    )
     nodes = solved.select("*", F.posexplode("field.level").alias("node", "level"))
     level, margin = F.col("level"), 1.96 * F.col("field.deviation")[F.col("node")]
     row = F.col("tile_y") * TILE_CELLS + F.floor(F.col("node") / TILE_CELLS)
@@ -120,8 +125,9 @@ def _semivariances(cells: DataFrame) -> DataFrame:
     steps = [(y * lag, x * lag) for lag in LAGS for y, x in ((0, 1), (1, 0), (1, 1), (1, -1))]
     shifted = ", ".join(f"cell_y + {y}, cell_x + {x}" for y, x in steps)
     packed = cells.select(*_DAY_CELL, F.struct("n", "level", *AXES).alias("b"))
+    partners = f"stack({len(steps)}, {shifted}) AS (cell_y, cell_x)"
     between = (
-        packed.selectExpr("local_date", "b AS a", f"stack({len(steps)}, {shifted}) AS (cell_y, cell_x)")
+        packed.selectExpr("local_date", "b AS a", partners)
         .join(packed, _DAY_CELL)
         .selectExpr(
             f"sqrt({' + '.join(f'pow(a.{axis} - b.{axis}, 2)' for axis in AXES)}) AS distance",

@@ -81,8 +81,8 @@ def unusual_mixtures(readings: DataFrame, min_readings: int = 100) -> DataFrame:
     joined = join_lookup(logs, sites, SITE, "ts_local")
     centred = joined.withColumns({p: F.col(p) - F.col("mean")[i] for i, p in enumerate(POLLUTANTS)})
     whitened = [
-        " + ".join(f"whitening[{row * (row + 1) // 2 + i}] * {POLLUTANTS[i]}" for i in range(row + 1))
-        for row in range(_SIZE)
+        " + ".join(f"whitening[{n * (n - 1) // 2 + i}] * {POLLUTANTS[i]}" for i in range(n))
+        for n in range(1, _SIZE + 1)
     ]
     score = F.expr(" + ".join(f"pow({value}, 2)" for value in whitened))
     scored = centred.select(*KEY, "n_fitted", evaluated_once(score).alias("score"))

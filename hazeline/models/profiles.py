@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.values import is_valid_amount
 from hazeline.lineage import checkpoint
 from hazeline.operators.series import valid_values
 from hazeline.operators.skew import join_lookup
@@ -30,12 +31,14 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
     level = F.col("level_pm25")
     profile = F.transform("hours.value", lambda value: value / level).alias("profile")
-    return sites.where((F.size("hours") == _HOURS) & (level > 0)).select(*SITE, level, profile)
+    complete = (F.size("hours") == _HOURS) & (level > 0) & is_valid_amount("level_pm25")
+    return sites.where(complete).select(*SITE, level, profile)
 
 
 def cluster_profiles(readings: DataFrame, kinds: int = 4) -> DataFrame:
     """Each site's cluster, and its profile's distance from the mean profile of that cluster."""
-    profiles = checkpoint(daily_profiles(readings)).withColumn("features", array_to_vector("profile"))
+    profiles = checkpoint(daily_profiles(readings))
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=kinds, seed=seed, maxIter=50, predictionCol="cluster_no").fit(profiles)

@@ -1,4 +1,4 @@
-"""Connected components of a graph, by contracting it piece by piece."""
+"""Connected components of a graph, by shrinking it piece by piece."""
 
 import itertools
 from collections.abc import Callable, Iterator
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> Da
     for seed in itertools.count():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         pieces = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a")
-        roots = checkpoint(pieces.mapInArrow(_contract(seed, piece_edges), "node LONG, root LONG"))
+        roots = checkpoint(pieces.mapInArrow(_shrinker(seed, piece_edges), "node LONG, root LONG"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         steps.append(chosen)
         links = roots.join(chosen, "node").where("root <> component")
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> Da
     return labels
 
 
-def _contract(seed: int, piece_edges: int) -> Callable[[Iterator], Iterator]:
+def _shrinker(seed: int, piece_edges: int) -> Callable[[Iterator], Iterator]:
     multiplier = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * 2 + 1
 
     def roots_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -62,7 +62,7 @@ def _contract(seed: int, piece_edges: int) -> Callable[[Iterator], Iterator]:
             pairs = pairs[:, pairs[0] != pairs[1]]
         return pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = []
         for batch in batches:
             piece.append(batch)
@@ -72,4 +72,4 @@ def _contract(seed: int, piece_edges: int) -> Callable[[Iterator], Iterator]:
         if piece:
             yield roots_of(piece)
 
-    return contract
+    return shrink

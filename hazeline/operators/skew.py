@@ -41,10 +41,13 @@ def join_lookup(
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share out rows that are small but cause much work, which Spark would pack into few tasks."""
+    """Share out rows that are small but cause much work, which Spark would pack into few tasks.
+
+    The columns are hashed here, or Spark would drop the step after a grouping by the same ones.
+    """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), F.xxhash64(*columns))
 
 
 def split_heavy(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import HOUR, day_bounds, local_clock, occurs_in, unix_time
+from hazeline.functions.clock import HOUR, day_bounds, occurs_in, unix_time
 from hazeline.functions.values import valid_amount, valid_aqi
 from hazeline.operators.series import SITE_DAY, with_local_date
 from hazeline.schema import LOCAL_ZONE, POLLUTANTS, SITE

@@ -8,9 +8,11 @@ their distinct values and worked on across tasks, with the same result.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hazeline.functions.evaluation import evaluated_once
 from hazeline.functions.values import valid_amount
@@ -56,7 +58,7 @@ def monthly_percentiles(readings: DataFrame, group_rows: int = GROUP_ROWS) -> Da
             "pollutant",
             n_values.alias("n_values"),
             *[
-                F.element_at("sorted", rank.position(n_values).cast("int")).alias(name)
+                F.element_at("sorted", rank(n_values).cast("int")).alias(name)
                 for name, rank in ranks.items()
             ],
         )
@@ -137,10 +139,16 @@ def clipped_baselines(readings: DataFrame, group_rows: int = GROUP_ROWS) -> Data
 
 
 def _clip_in_tasks(readings: DataFrame) -> DataFrame:
-    def clip(site: tuple, amounts: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+    schema = T.DataType.fromDDL(
+        "lat DOUBLE, lon DOUBLE, pollutant STRING, n_values BIGINT, n_rounds INT, n_kept BIGINT,"
+        " baseline DOUBLE, max_kept DOUBLE"
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def clip(key: tuple, amounts: pa.Table) -> pa.Table:
+        site, rows = [coordinate.as_py() for coordinate in key], []
         for name in POLLUTANTS:
-            values = amounts[name].to_numpy(float)
+            values = amounts[name].to_numpy()
             kept = values = values[~np.isnan(values)]
             if len(values) < MIN_VALUES:
                 continue
@@ -152,13 +160,10 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
                     break
                 kept, passes = kept[~outside], passes + 1
             rows.append((*site, name, len(values), passes, len(kept), kept.mean(), kept.max()))
-        return pd.DataFrame(rows)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return pa.Table.from_pylist(records, arrow_schema)
 
-    schema = (
-        "lat DOUBLE, lon DOUBLE, pollutant STRING, n_values BIGINT, n_rounds INT, n_kept BIGINT,"
-        " baseline DOUBLE, max_kept DOUBLE"
-    )
-    return readings.drop("ts_local").groupBy(*SITE).applyInPandas(clip, schema)
+    return readings.drop("ts_local").groupBy(*SITE).applyInArrow(clip, schema)
 
 
 def _clip_across_tasks(readings: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ GROUP BY ALL HAVING n_hours >= 18"""
 
 REFETCH_PLAN_SQL = f"""
 WITH dates AS (
-    SELECT lat, lon, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS local_date
+    SELECT lat, lon,
+           CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS local_date
     FROM (SELECT lat, lon, CAST(min(ts_local) AS DATE) AS first, CAST(max(ts_local) AS DATE) AS last
           FROM warehouse_readings GROUP BY ALL)),
 hours AS (
@@ -83,11 +84,13 @@ SELECT lat, lon, CAST(ts_local AS DATE) AS local_date, count(*) AS n_readings,
        {each(f"avg({valid('#_ugm3')}) AS mean_#", _SHORT_NAMES)}
 FROM warehouse_readings GROUP BY ALL"""
 
+_AREA_NAME = "coalesce(nullif(lower(trim(#, ' ')), ''), 'unknown') AS #"
+
 CATEGORY_ROLLUP_SQL = f"""
 WITH places AS (
     SELECT * FROM locations QUALIFY location_id = min(location_id) OVER (PARTITION BY lat, lon)),
 placed AS (
-    SELECT {each("coalesce(nullif(lower(trim(#, ' ')), ''), 'unknown') AS #", ["province", "town"])},
+    SELECT {each(_AREA_NAME, ["province", "town"])},
            coalesce({LABEL}, 'Missing') AS category
     FROM warehouse_readings LEFT JOIN places USING (lat, lon)),
 counts AS (

@@ -21,6 +21,7 @@ DEFAULT_NAME = "ods.air_quality"
 
 _IDENTIFIER = re.compile(r"[A-Za-z][0-9A-Za-z_]*")
 _DOUBLES = [*SITE, *POLLUTANTS]
+_TIME_FIELDS = ("year", "month", "day", "hour", "minute", "second")
 
 # Not every database takes a null text from Spark's writer, so staging spells it like this.
 # It is longer than any text that the table accepts.
@@ -32,16 +33,18 @@ class Dialect:
     """What differs between databases. The defaults are standard SQL, as PostgreSQL speaks it."""
 
     delete_keys: str = "DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})"
-    time_as_text: str = "CAST(ts_local AS VARCHAR(32))"
+    time_from_text: str = "CAST({} AS TIMESTAMP)"
+    time_field: str = "CAST(EXTRACT({} FROM ts_local) AS DOUBLE PRECISION)"
     units_per_character: int = 1
     stand_ins: Mapping[float, float] = field(default_factory=dict)
 
 
-# Derby measures text in UTF-16 units, prints timestamps through the JVM's zone and has no NaN or
+# Derby measures text in UTF-16 units, casts timestamps through the JVM's zone and has no NaN or
 # infinity, which are stored as the outermost finite numbers.
 DERBY = Dialect(
     delete_keys="MERGE INTO {table} t USING {stage} s ON {match} WHEN MATCHED THEN DELETE",
-    time_as_text="CAST(ts_local AS VARCHAR(32))",
+    time_from_text="TIMESTAMP({})",
+    time_field="{}(ts_local)",
     units_per_character=2,
     stand_ins={
         -math.inf: -sys.float_info.max,
@@ -91,9 +94,10 @@ class SqlTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Delete the days and the incoming keys, and insert each key's newest row, atomically."""
-        match = "t.ts_local = CAST(s.ts_local AS TIMESTAMP) AND t.lat = s.lat AND t.lon = s.lon"
+        staged_time = self.dialect.time_from_text.format("s.ts_local")
+        match = f"t.ts_local = {staged_time} AND t.lat = s.lat AND t.lon = s.lon"
         restored = {name: f"NULLIF({name}, '{_NULL_TEXT}')" for name in TEXT_WIDTHS}
-        restored["ts_local"] = "CAST(ts_local AS TIMESTAMP)"
+        restored["ts_local"] = staged_time
         values = ", ".join(restored.get(name, name) for name in READING_COLUMNS)
         named = ", ".join(f"'{day.isoformat()}'" for day in days)
 
@@ -106,20 +110,21 @@ class SqlTable:
             _execute(
                 connection,
                 f"INSERT INTO {self.name} ({', '.join(READING_COLUMNS)})"
-                f" SELECT DISTINCT {values} FROM {stage}",
+                f" SELECT DISTINCT {values} FROM {stage} s",
             )
 
     def read(self) -> DataFrame:
         """The table, fetched in parallel by ranges of the primary key."""
-        columns = ", ".join(READING_COLUMNS)
-        query = f"(SELECT {columns}, {self.dialect.time_as_text} AS ts_text FROM {self.name}) t"
+        fields = [f"{self.dialect.time_field.format(name)} AS ts_{name}" for name in _TIME_FIELDS]
+        query = f"(SELECT {', '.join([*READING_COLUMNS, *fields])} FROM {self.name}) t"
         rows = self.spark.read.jdbc(
             self.url,
             query,
             predicates=self._time_ranges(),
             properties={"fetchsize": "10000", **self.properties},
         )
-        timed = rows.withColumn("ts_local", F.col("ts_text").cast("timestamp_ntz"))
+        time = F.make_timestamp_ntz(*[F.col(f"ts_{name}") for name in _TIME_FIELDS])
+        timed = rows.withColumn("ts_local", time)
         readings = timed.select(*READING_COLUMNS).toDF(*READING_COLUMNS)
         originals = {stored: value for value, stored in self.dialect.stand_ins.items()}
         return readings.replace(originals, subset=_DOUBLES) if originals else readings
@@ -135,7 +140,7 @@ class SqlTable:
         first, last = map(date.fromisoformat, ends)
         steps = range(1, self.connections)
         days = sorted({first + (last - first) * n // self.connections for n in steps})
-        cuts = [f"CAST('{day} 00:00:00' AS TIMESTAMP)" for day in days]
+        cuts = [self.dialect.time_from_text.format(f"'{day} 00:00:00'") for day in days]
         between = [f"ts_local >= {low} AND ts_local < {high}" for low, high in pairwise(cuts)]
         return [f"ts_local < {cuts[0]}", *between, f"ts_local >= {cuts[-1]}"]
 

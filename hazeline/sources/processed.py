@@ -50,7 +50,7 @@ class RunFile(NamedTuple):
         """Read the day and tag off a path below the layer's root."""
         day, second = entry.split("/")[:2]
         tags = {
-            Layout.RUN_FOLDER: unquote(second.removeprefix("run_tag=")),
+            Layout.RUN_FOLDER: unquote(second.removeprefix("run_tag="), "latin-1"),
             Layout.RUN_FILE: second.removeprefix("data_").removesuffix(".parquet"),
         }
         tag = tags.get(layout)

@@ -46,7 +46,7 @@ def match_sites(readings: DataFrame, locations: DataFrame, within_km: float = 0.
             F.min(F.when(near, F.struct(F.round(distance, 6), "location_id", kind))).alias("best"),
         )
     )
-    best = matches.select(*SITE, "n_readings", "n_candidates", "best.location_id", "best.match_kind")
+    best = matches.select("*", "best.location_id", "best.match_kind").drop("best")
     return best.fillna({"match_kind": "none"})
 
 
@@ -68,7 +68,9 @@ def merge_nearby(locations: DataFrame, within_km: float = 0.5) -> DataFrame:
     groups = labelled.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("n").alias("group_size")
     )
-    cell_groups = join_lookup(labelled, groups, ["component"], "node").drop("component", "node", "n")
+    cell_groups = join_lookup(labelled, groups, ["component"], "node").select(
+        *CELL, "group_id", "group_size"
+    )
     grouped = join_lookup(with_home_cell(placed, size), cell_groups, CELL, "location_id")
     alone = locations.where(~on_earth().eqNullSafe(True)).selectExpr(
         "location_id", "location_id AS group_id", "1L AS group_size"

@@ -87,7 +87,8 @@ def _with_sure_radius(points: DataFrame, count: int) -> DataFrame:
     )
     along = Window.partitionBy("stretch").orderBy("curve", *SITE)
     steps = [step for step in range(-count, count + 1) if step]
-    beside = {f"beside{i}": F.lead(F.struct(*SITE), step).over(along) for i, step in enumerate(steps)}
+    point = F.struct(*SITE)
+    beside = {f"beside{i}": F.lead(point, step).over(along) for i, step in enumerate(steps)}
     farthest = math.pi * EARTH_RADIUS_KM
     distances = [
         F.when(F.isnull(name), farthest).otherwise(distance_km(*SITE, f"{name}.lat", f"{name}.lon"))

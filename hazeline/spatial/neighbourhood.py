@@ -89,7 +89,7 @@ def _weighted_sums(within_km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
         present, values = np.zeros((2, len(giving), 31))
         site, day, value = flattened(giving)
-        present[site, day], values[site, day] = 1, value
+        present[site, day], values[site, day] = 1, np.nan_to_num(value)
         site, day, value = flattened(asking)
         return pd.DataFrame(
             {

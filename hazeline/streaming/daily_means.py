@@ -48,6 +48,9 @@ class DailyMeans:
         return self._figures.read()
 
     def _apply(self, readings: DataFrame, _: int) -> None:
-        order = precedence(["landed_at"], ["aqi", "pm25_ugm3"])
-        dates = self._instants.merge(readings, lambda rows: first_per_key(rows, [*SITE, "dt"], order))
+        dates = self._instants.merge(readings, _latest_per_instant)
         self._figures.overwrite(self._instants.read(dates).groupBy(*SITE_DAY).agg(*daily_figures()))
+
+
+def _latest_per_instant(readings: DataFrame) -> DataFrame:
+    return first_per_key(readings, [*SITE, "dt"], precedence(["landed_at"], ["aqi", "pm25_ugm3"]))

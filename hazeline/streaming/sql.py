@@ -7,7 +7,6 @@ from hazeline.operators.sql import (
     LABEL,
     LOWEST_VALUES,
     PLACED_ROWS,
-    WINNING_ROWS,
     kyiv_seconds,
     valid,
 )

@@ -2,28 +2,44 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from hazeline.session import build_session
+from hazeline.sources.lake import Lake
+from tests.awkward import awkward_tables, write_snapshot
 
+# Every example runs Spark jobs, so there are few of them and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=3,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session in a zone with its own clock changes, which no result may depend on."""
-    home = tmp_path_factory.mktemp("spark")
+    """A session and a JVM in a zone with its own clock changes, which no result may depend on."""
+    home, zone = tmp_path_factory.mktemp("spark"), "America/New_York"
     session = build_session(
         "hazeline-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone={zone}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.session.timeZone": zone,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.warehouse.dir": str(home / "catalog"),
-            "spark.checkpoint.dir": str(home / "shared"),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     yield session
     session.stop()
 
@@ -31,3 +47,32 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshot() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_snapshot(spark, tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(spark, tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["snapshot", "awkward_snapshot"])
+def any_snapshot(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "the lake"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over several tasks, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
