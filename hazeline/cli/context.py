@@ -64,7 +64,8 @@ class Context:
         key = os.environ.get("HAZELINE_API_KEY")
         if not (self.options.endpoint and key):
             raise UsageError("give --endpoint and set HAZELINE_API_KEY, or give --recorded")
-        return HttpTransport(self.options.endpoint, key, connections=self.options.connections)
+        limits = {"connections": self.options.connections, "requests_per_second": self.options.rate}
+        return HttpTransport(self.options.endpoint, key, **limits)
 
     def locations(self) -> DataFrame:
         """The points given by ``--site``, or else the location list."""

@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -97,6 +98,7 @@ def _service_options(option: Callable) -> None:
     option("--endpoint", help="the history service's URL; the key comes from HAZELINE_API_KEY")
     option("--recorded", help="replay this Parquet table of exchanges instead")
     option("--connections", type=int, default=8, help="requests at once (%(default)s)")
+    option("--rate", type=float, default=math.inf, help="requests per second at most")
     option("--retry-pause", type=float, default=60, help="seconds between attempts (%(default)s)")
 
 

@@ -15,7 +15,7 @@ DAY = 24 * HOUR
 
 # Unix times whose wall clock has a four-digit year in every zone.
 _WRITABLE_SECONDS = (-62135510400, 253402214399)
-_DATE_SHAPE = r"\A\d{4}-\d\d-\d\d"
+_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _TIME_SHAPE = r"\d\d:\d\d:\d\d\z"
 
 

@@ -17,10 +17,11 @@ from hazeline.models.moments import from_log_amount, literal_vector
 from hazeline.schema import AQI_LABELS, KEY, POLLUTANTS
 
 HOLDOUT_EVERY_DAYS = 5
+MIN_ROWS_PER_PREDICTOR = 10
 
 _TARGET = "pm25_ugm3"
 _PREDICTORS = [name for name in POLLUTANTS if name != _TARGET]
-_MIN_VARIANCE = 1e-4
+_TERMS = ["1", *_PREDICTORS, _TARGET]
 
 
 def _split(rows: DataFrame, actual: str) -> tuple[DataFrame, DataFrame]:
@@ -34,8 +35,8 @@ def _split(rows: DataFrame, actual: str) -> tuple[DataFrame, DataFrame]:
 def impute_pm25(readings: DataFrame) -> DataFrame:
     """Fine particles by regression on whichever other pollutants a reading has.
 
-    The log amounts are modelled as jointly normal. One pass finds their covariances, from which
-    follows a regression for every combination of missing predictors.
+    Each of the 128 patterns of present predictors has its own regression on log amounts, fitted
+    to all rows that have at least these. One narrow aggregate holds what all of them need.
     """
     logs = readings.select(
         *KEY,
@@ -43,7 +44,7 @@ def impute_pm25(readings: DataFrame) -> DataFrame:
         *[F.log1p(valid_amount(name)).alias(name) for name in POLLUTANTS],
     )
     training, wanted = _split(logs, "actual_pm25")
-    imputed = from_log_amount(_conditional_mean(*_pairwise_moments(training)))
+    imputed = from_log_amount(_estimate(_fit_regressions(training)))
     return wanted.select(*KEY, "row_kind", "actual_pm25", imputed.alias("imputed_pm25"))
 
 
@@ -52,37 +53,37 @@ def _pattern() -> Column:
     return F.expr(" + ".join(f"IF({p} IS NULL, 0, {1 << i})" for i, p in enumerate(_PREDICTORS)))
 
 
-def _pairwise_moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Means and covariances of the predictors and the target, each from all rows that have it.
-
-    Products are added up for each of the 128 patterns, which keeps the aggregate narrow.
-    """
-    terms = ["1", *_PREDICTORS, _TARGET]
-    products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(terms, 2)]
-    found = [row[1:] for row in sorted(training.groupBy(_pattern()).agg(*products).collect())]
-    sums = np.zeros((len(found), len(terms), len(terms)))
-    rows, columns = np.triu_indices(len(terms))
-    sums[:, rows, columns] = sums[:, columns, rows] = np.array(found, float).reshape(-1, len(rows))
-
-    both = ~np.isnan(sums[:, 1:, 1:])
-    n = np.maximum((sums[:, :1, :1] * both).sum(axis=0), 1)
-    means = np.nansum(sums[:, 1:, :1] * both, axis=0) / n
-    covariance = np.nansum(sums[:, 1:, 1:], axis=0) / n - means * means.T
-    # Entries from different rows need not form a valid matrix; raising its eigenvalues mends it.
-    variances, axes = np.linalg.eigh(covariance)
-    return np.diag(means), axes * np.maximum(variances, _MIN_VARIANCE) @ axes.T
-
-
-def _conditional_mean(mean: np.ndarray, covariance: np.ndarray) -> Column:
-    """A linear estimate whose weights and intercept are looked up by the predictors present."""
-    size = len(_PREDICTORS)
-    table = np.zeros((2**size, size + 1))
-    for pattern, weights in enumerate(table):
-        known = [i for i in range(size) if pattern >> i & 1]
-        weights[known] = np.linalg.solve(covariance[np.ix_(known, known)], covariance[known, -1])
-        weights[-1] = mean[-1] - weights[known] @ mean[known]
-    inputs = [*[F.coalesce(name, F.lit(0.0)) for name in _PREDICTORS], F.lit(1.0)]
-    looked_up = [literal_vector(column)[_pattern()] for column in table.T]
+def _product_sums(training: DataFrame) -> np.ndarray:
+    """Per pattern, the matrix of its rows' summed products of every two terms."""
+    products = [f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(_TERMS, 2)]
+    sums = np.zeros((2 ** len(_PREDICTORS), len(_TERMS), len(_TERMS)))
+    rows, columns = np.triu_indices(len(_TERMS))
+    for pattern, *found in training.groupBy(_pattern()).agg(*map(F.expr, products)).collect():
+        sums[pattern, rows, columns] = sums[pattern, columns, rows] = found
+    return sums
+
+
+def _fit_regressions(training: DataFrame) -> np.ndarray:
+    """Per pattern, the intercept and weights; one with too few rows does without a predictor."""
+    sums = _product_sums(training)
+    patterns = np.arange(len(sums))
+    weights = np.zeros((len(sums), len(_TERMS) - 1))
+    for pattern in patterns:
+        present = [i for i in range(len(_PREDICTORS)) if pattern >> i & 1]
+        used = [0, *[i + 1 for i in present]]
+        equations = sums[patterns & pattern == pattern].sum(axis=0)[used]
+        if equations[0, 0] >= MIN_ROWS_PER_PREDICTOR * len(present):
+            weights[pattern, used] = np.linalg.lstsq(equations[:, used], equations[:, -1], 1e-9)[0]
+        else:
+            simpler = [weights[pattern - (1 << i)] for i in present]
+            weights[pattern] = max(simpler, key=np.count_nonzero)
+    return weights
+
+
+def _estimate(weights: np.ndarray) -> Column:
+    """A linear estimate whose intercept and weights are looked up by the row's pattern."""
+    inputs = [F.expr(f"coalesce({term}, 0)") for term in _TERMS[:-1]]
+    looked_up = [literal_vector(column)[_pattern()] for column in weights.T]
     return sum(value * weight for value, weight in zip(inputs, looked_up, strict=True))
 
 

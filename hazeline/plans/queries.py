@@ -36,7 +36,7 @@ def ingest_raw(
     spark: SparkSession, snapshot: str, span: tuple[date, date] = RECORDED_DAYS
 ) -> DataFrame:
     """Fetch every site's days from the recorded exchanges and land them; one row per request."""
-    box = Sandbox(spark, snapshot)
+    box = Sandbox(spark, snapshot, non_finite=False)
     transport = RecordedTransport(box.table("api_responses"))
     return count_landed_readings(ingest(box.table("locations"), *span, box.raw, transport), box.raw)
 
@@ -74,7 +74,7 @@ def api_to_warehouse(
     spark: SparkSession, snapshot: str, span: tuple[date, date] = RECORDED_DAYS
 ) -> DataFrame:
     """Run all three stages from the recorded exchanges, and return the new keyed table."""
-    box = Sandbox(spark, snapshot)
+    box = Sandbox(spark, snapshot, non_finite=False)
     target = box.catalogued_warehouse()
     transport = RecordedTransport(box.table("api_responses"))
     runs.run_all_stages(

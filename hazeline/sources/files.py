@@ -59,6 +59,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the directory is there."""
+        return self._file_system.exists(self._hadoop_path(self.path))
+
     def create(self) -> None:
         """Make the directory if it is absent."""
         self._file_system.mkdirs(self._hadoop_path(self.path))

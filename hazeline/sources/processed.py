@@ -68,6 +68,11 @@ class RunFile(NamedTuple):
         named = _SPARK_FILE_NAME.search(self.entry)
         return named[1] if named else self.entry
 
+    @property
+    def siblings(self) -> str:
+        """A glob for all of that write's files in this folder, so a scan need not name each."""
+        return _SPARK_FILE_NAME.sub(r"/part-*-\1*.parquet", self.entry)
+
 
 class ProcessedLayer:
     """Run outputs that may differ in their columns, column order and types."""
@@ -142,8 +147,12 @@ class ProcessedLayer:
         return rows.select(*PROCESSED_ROW.names).fillna({"run_tag": ""})
 
     def readiness(self, days: Collection[date]) -> DataFrame:
-        """Per expected day, its runs, the broken ones, their rows and whether it is ``ready``."""
-        files = self.files(days)
+        """Per expected day, its runs, the broken ones, their rows and whether it is ``ready``.
+
+        A day in the middle of its compaction counts as having no runs.
+        """
+        compacting = self._whole_days.partitions_in_swap()
+        files = self.files([day for day in days if (str(day),) not in compacting])
         listed = [(*run, n) for run, n in Counter(file.run for file in files).items()]
         expected = local_frame(
             self.spark,
@@ -192,7 +201,7 @@ class ProcessedLayer:
         self, reader: DataFrameReader, schema: T.StructType, files: list[RunFile]
     ) -> DataFrame:
         """Scan files of one layout, adding the batch day and run tag that their paths hold."""
-        paths = [self.folder / file.entry for file in files]
+        paths = sorted({self.folder / file.siblings for file in files})
         layout = files[0].layout
         if layout is Layout.RUN_FILE:
             day, tag = (

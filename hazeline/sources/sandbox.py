@@ -16,12 +16,13 @@ class Sandbox(Lake):
     """New, empty layers, into which the snapshot's ``tables`` are copied row for row.
 
     The snapshot is never written to. The folder is left in place, as results are read from it.
+    Copied documents may hold NaN; turn ``non_finite`` off to land the service's own answers.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: str, *tables: str):
+    def __init__(self, spark: SparkSession, snapshot: str, *tables: str, non_finite: bool = True):
         self.snapshot = snapshot
         self.scratch = Scratch(spark, "sandbox")
-        super().__init__(spark, self.scratch.path, non_finite=True)
+        super().__init__(spark, self.scratch.path, non_finite=non_finite)
         concurrently(spark, self._copy, tables)
 
     def table(self, name: str) -> DataFrame:

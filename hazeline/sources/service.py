@@ -1,5 +1,7 @@
 """Ways to get a request answered: over HTTP, or from recorded exchanges."""
 
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -49,7 +51,7 @@ class RecordedTransport:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Calls the service from the executors, over at most ``connections`` at once.
+    """Calls the service from the executors, within ``connections`` and ``requests_per_second``.
 
     The key joins the URL inside the task only. Errors become a status and are never raised, since
     their text may quote the URL, and a body that echoes the key has it masked.
@@ -59,6 +61,7 @@ class HttpTransport:
     api_key: str = field(repr=False)
     key_parameter: str = "appid"
     connections: int = 8
+    requests_per_second: float = math.inf
     timeout_seconds: float = 30.0
     opener: Callable = urlopen
 
@@ -68,6 +71,7 @@ class HttpTransport:
         sent_key = quote(self.api_key, safe="")
         credential = f"{self.key_parameter}={sent_key}"
         secrets = {self.api_key, sent_key} - {""}
+        pace = self.connections / self.requests_per_second
 
         def get(query: str) -> tuple[int | None, str | None]:
             try:
@@ -83,9 +87,11 @@ class HttpTransport:
 
         @F.pandas_udf("http_status INT, body STRING, fetched_at TIMESTAMP_NTZ")
         def fetch(queries: pd.Series) -> pd.DataFrame:
-            answers = [
-                (*get(query), datetime.now(timezone.utc).replace(tzinfo=None)) for query in queries
-            ]
+            answers = []
+            for query in queries:
+                next_turn = time.monotonic() + pace
+                answers.append((*get(query), datetime.now(timezone.utc).replace(tzinfo=None)))
+                time.sleep(max(next_turn - time.monotonic(), 0))
             return pd.DataFrame(answers, columns=["http_status", "body", "fetched_at"])
 
         spread = requests.repartition(self.connections, *REQUEST_KEY)

@@ -45,6 +45,12 @@ class ParquetTable:
         """The partitions that exist, optionally only those ``among`` the given ones."""
         return {self._partition_at(entry) for entry in self._find(among)}
 
+    def partitions_with(self, column: str, values: Collection[object]) -> set[Partition]:
+        """The existing partitions that have one of the values in one partition column."""
+        levels = [any_of(values) if name == column else "*" for name in self.partition_by]
+        found = self.folder.find(self._entry(levels)) if values else []
+        return {self._partition_at(entry) for entry in found}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that some rows belong to."""
         values = rows.select(*self.partition_by).distinct().collect()
@@ -52,13 +58,14 @@ class ParquetTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table or some partitions; what does not exist yet reads as empty."""
-        present = sorted(self.partitions(partitions))
-        if not present:
+        if partitions is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = [self.folder / entry for entry in self._find(partitions)]
+        if not paths:
             return local_frame(self.spark, [], self.schema)
-        paths = [self.folder / self._entry(partition) for partition in present]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        scan = reader.parquet(self.folder.path) if partitions is None else reader.parquet(*paths)
-        return scan.select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
@@ -109,11 +116,13 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Finish the swap of an earlier run that stopped midway; its staged files stay in place."""
-        for marker in self.folder.find(f"{_STAGING}/*/pending-*/ready"):
-            stage = Folder(self.spark, self.folder / marker.rsplit("/", 2)[0])
-            if not stage.find("recovered"):
-                self._publish(stage)
-                stage.write("recovered", b"")
+        for stage in self._unfinished_swaps():
+            self._publish(stage)
+            stage.write("recovered", b"")
+
+    def partitions_in_swap(self) -> set[Partition]:
+        """The partitions that may be incomplete, since their swap is under way or was cut short."""
+        return set().union(*map(_staged_partitions, self._unfinished_swaps()))
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> set[Partition]:
         """Rewrite the partitions of ``rows`` as ``settle`` of old and new rows; return them."""
@@ -131,10 +140,14 @@ class ParquetTable:
         kept = self.read(touched).join(rows, list(key), "left_anti")
         self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
+    def _unfinished_swaps(self) -> list[Folder]:
+        markers = self.folder.find(f"{_STAGING}/*/pending-*/ready")
+        stages = [Folder(self.spark, self.folder / marker.rsplit("/", 2)[0]) for marker in markers]
+        return [stage for stage in stages if not stage.find("recovered")]
+
     def _publish(self, stage: Folder, rebalance: bool = True) -> None:
-        partitions = {tuple(values) for values in json.loads(stage.read("partitions.json"))}
         staged = self.spark.read.schema(self.schema).parquet(stage / "rows")
-        self.overwrite(staged, partitions, rebalance)
+        self.overwrite(staged, _staged_partitions(stage), rebalance)
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gathers small partitions and splits large ones into evenly sized files."""
@@ -173,6 +186,10 @@ class ParquetTable:
         return tuple(level.partition("=")[2] for level in levels)
 
 
+def _staged_partitions(stage: Folder) -> set[Partition]:
+    return {tuple(values) for values in json.loads(stage.read("partitions.json"))}
+
+
 def day_partitions(days: Iterable[object]) -> set[Partition]:
     """The partitions of some days in a table that is partitioned by one date column."""
     return {(str(day),) for day in days}

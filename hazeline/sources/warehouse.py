@@ -1,6 +1,6 @@
 """The keyed table as partitioned Parquet: one row per local time and site."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from hazeline.schema import (
     SITE,
     struct_of,
 )
-from hazeline.sources.table import ParquetTable, Partition
+from hazeline.sources.table import ParquetTable
 
 # Each row remembers the run or landing that brought it, so a late arrival can be ranked.
 VERSIONED_READING = struct_of(READING, RUN, landed_at=T.TimestampNTZType())
@@ -56,8 +56,7 @@ class Warehouse:
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows whose ``ts_local`` lies on one of the dates."""
-        wanted = set(map(str, dates))
-        partitions = {found for found in self.table.partitions() if found[0] in wanted}
+        partitions = self.table.partitions_with("local_date", dates)
         return self.table.read(partitions).select(*READING_COLUMNS)
 
     def restore(self, readings: DataFrame) -> None:
@@ -73,8 +72,7 @@ class Warehouse:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Drop the stored rows whose ``day_local`` names one of the days, then upsert."""
-        texts = set(map(str, days))
-        self._load(rows, names_day(days), lambda partition: partition[1] in texts)
+        self._load(rows, names_day(days), named_days=days)
 
     def replace_windows(
         self,
@@ -89,9 +87,9 @@ class Warehouse:
         frame = local_frame(self.spark, zip(sorted(days)), struct_of(day=T.DateType()))
         windows = frame.select(*bounds).collect()
         spans = [days_between(first.date(), last.date()) for first, last, _ in windows]
-        dates = {str(day) for span in spans for day in span}
+        dates = {day for span in spans for day in span}
         inside = _within([(first, following) for first, _, following in windows])
-        self._load(rows, inside, lambda partition: partition[0] in dates)
+        self._load(rows, inside, local_dates=dates)
 
     def merge_versions(
         self, rows: DataFrame, version: Sequence[str], days: Collection[date] = ()
@@ -101,22 +99,28 @@ class Warehouse:
         Stored rows without a version lose to any other, and are dropped if they name one of
         the ``days``. Versioned rows stay, since a neighbouring batch may have brought them.
         """
-        texts = set(map(str, days))
         unversioned = F.isnull(version[0]) & names_day(days)
-        self._load(rows, unversioned, lambda partition: partition[1] in texts, version)
+        self._load(rows, unversioned, named_days=days, version=version)
 
     def _load(
         self,
         rows: DataFrame,
         dropped: Column | None = None,
-        may_drop_from: Callable[[Partition], bool] = lambda _: False,
+        local_dates: Collection[date] = (),
+        named_days: Collection[date] = (),
         version: Sequence[str] = ("_incoming", *RUN.names),
     ) -> None:
-        """Settle repeats among the new rows and against the stored ones in a single shuffle."""
+        """Settle repeats among the new rows and against the stored ones in a single shuffle.
+
+        The stored rows that are ``dropped`` all lie under ``local_dates`` or ``named_days``.
+        """
         self.table.recover()
-        dates = set(map(str, reading_dates(rows)))
-        touched = {p for p in self.table.partitions() if p[0] in dates or may_drop_from(p)}
-        touched |= {(day, day) for day in dates}
+        dates = {*reading_dates(rows), *local_dates}
+        touched = (
+            {(str(day), str(day)) for day in dates}
+            | self.table.partitions_with("local_date", dates)
+            | self.table.partitions_with("named_day", named_days)
+        )
         stored = _versioned(self.table.read(touched)).withColumn("_incoming", F.lit(False))
         kept = stored if dropped is None else stored.where(~dropped)
         candidates = kept.unionByName(_versioned(rows).withColumn("_incoming", F.lit(True)))

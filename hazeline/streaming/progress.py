@@ -52,8 +52,8 @@ class StageProgress:
         )
         self._tallies.overwrite(tallies.withColumn("micro_batch", F.lit(batch_id).cast("long")))
 
-        days = set(map(str, distinct_days(events)))
-        so_far = self._tallies.read({p for p in self._tallies.partitions() if p[0] in days})
+        days = distinct_days(events)
+        so_far = self._tallies.read(self._tallies.partitions_with("batch_day", days))
         totals = so_far.groupBy("batch_day", *SITE).agg(
             F.sum("n_documents").alias("n_documents"),
             F.max("landed_at").alias("last_landed_at"),

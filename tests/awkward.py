@@ -39,6 +39,8 @@ IRREGULAR_BODIES = [
     '{"list": "n/a", "coord": 5}',
     '{"list": {"dt": 1}, "Coord": {"lat": 1, "lon": 2}}',
     '{"extra": [[1, {"deep": true}], [], "}"], "list": []}',
+    """{"coord": {"lat": 3, "lon": 3},
+        "list": [{"dt": 1761426000, "components": {"co": "NaN", "no": "n/a", "o3": 1}}]}""",
 ]
 MISTYPED_BODY = """{"list": [null, 5, "x", [1], {"dt": 1761426000.5, "main": {"aqi": 2.0}},
     {"dt": "1761426000", "main": "n/a", "components": {"co": "1.5", "no": 2, "o3": "NaN"}},
@@ -90,7 +92,7 @@ class _Maker(random.Random):
     def reading(self, site: tuple, time: datetime) -> dict:
         text, eve = str(time)[:19], str(time.date() - timedelta(1))
         return {
-            "day_local": self.mostly(text[:10], [None, eve, "", "2025-1-2"], 0.05),
+            "day_local": self.mostly(text[:10], [None, eve, "", "2025-1-2", "0000-01-01"], 0.05),
             "ts_local_str": self.mostly(text, [None, "", f"{eve} 00:00:00"], 0.05),
             "ts_local": time,
             "lat": site[0],

@@ -45,8 +45,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def snapshots() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def snapshot(snapshots) -> str:
+    return str(snapshots / "sf0.01")
 
 
 @pytest.fixture(scope="session")

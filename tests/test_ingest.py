@@ -1,5 +1,6 @@
 import io
 import json
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from urllib.error import HTTPError
@@ -71,6 +72,13 @@ def test_a_rerun_replaces_its_day_and_a_failed_one_leaves_it(lake, tmp_path):
     assert landed == [(SUMMER_DAY, 1), (SUMMER_DAY, 2), (NEXT_DAY, 3)]
 
 
+def test_requests_are_paced(tmp_path):
+    transport = replace(service(tmp_path), connections=1, requests_per_second=5)
+    answers = transport.send(plan_requests(sites(1, 2, 3, 4), SUMMER_DAY, SUMMER_DAY), 1)
+    times = values_of(answers, "fetched_at")
+    assert times[-1] - times[0] > timedelta(seconds=0.4)
+
+
 def test_a_coordinate_near_zero_is_sent_without_an_exponent():
     planned = plan_requests(sites(0.0005), SUMMER_DAY, SUMMER_DAY)
     request = describe_requests(planned).first().request

@@ -13,6 +13,7 @@ from hazeline.plans.outcomes import DayOutcome, Status
 from hazeline.plans.upkeep import compact_days
 from hazeline.sources.processed import SMALL_FILE_BYTES
 from hazeline.sources.raw import RawLayer
+from hazeline.sources.table import ParquetTable
 from tests.builders import SUMMER_DAY, data_files, document, frame, run_row, values_of
 
 DAYS = [SUMMER_DAY + timedelta(n) for n in range(5)]
@@ -133,3 +134,18 @@ def test_a_compacted_day_is_one_file_and_still_takes_reruns(lake):
     lake.processed.write_run(rerun, "a", [SUMMER_DAY])
     assert values_of(lake.processed.read([SUMMER_DAY]), "run_tag", "aqi") == [("a", 5), ("b", 3)]
     assert lake.processed.readiness([SUMMER_DAY]).first().ready
+
+
+def test_a_day_is_not_ready_until_its_interrupted_compaction_is_finished(lake, monkeypatch):
+    lake.processed.append_runs(frame("processed_readings", [run_row(SUMMER_DAY)] * 2))
+
+    def crash(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ParquetTable, "overwrite", crash)
+        compact_days([SUMMER_DAY], lake.processed)
+    assert not lake.processed.readiness([SUMMER_DAY]).first().ready
+
+    compact_days([SUMMER_DAY], lake.processed)
+    assert values_of(lake.processed.readiness([SUMMER_DAY]), "n_rows", "ready") == [(1, True)]

@@ -95,7 +95,9 @@ def test_the_next_day_is_forecast_hour_by_hour():
     assert found == [(hour, pytest.approx(8)) for hour in hours[72:]]
 
 
-def test_imputation_halves_the_error_of_the_mean(spark, snapshot):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_imputation_halves_the_error_of_the_mean(spark, snapshots, size):
+    snapshot = str(snapshots / size)
     table, found = valid_table(snapshot), local(queries.impute_pm25(spark, snapshot))
     training = table.pm25_ugm3[table.ts_local.dt.day % 5 != 0].dropna()
     held_out = found[found.row_kind == "holdout"]
