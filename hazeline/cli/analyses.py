@@ -16,7 +16,7 @@ from hazeline.reports import (
     timelines,
     trends,
 )
-from hazeline.spatial import locations, maps, nearest, neighbourhood
+from hazeline.spatial import locations, maps, neighbourhood, stand_ins
 
 _RAW, _RUNS, _TABLE = Context.documents, Context.runs, Context.readings
 
@@ -62,7 +62,8 @@ ANALYSES = {
     "smog_events": (maps.smog_events, _TABLE),
     "match_sites_to_locations": (locations.match_sites, _TABLE, Context.locations),
     "merge_nearby_locations": (locations.merge_nearby, Context.locations),
-    "nearest_sites": (nearest.nearest_sites, _TABLE),
+    "nearest_sites": (stand_ins.nearest_sites, _TABLE),
+    "fill_from_neighbours": (stand_ins.fill_from_neighbours, _TABLE),
     "neighbour_check": (neighbourhood.neighbour_check, _TABLE),
     "pollutant_correlations": (mixtures.pollutant_correlations, _TABLE),
     "pollutant_components": (mixtures.principal_components, _TABLE),

@@ -9,17 +9,20 @@ from hazeline.plans import runs, upkeep
 from hazeline.plans.clean import clean_ready_days
 from hazeline.plans.ingest import ingest_days
 from hazeline.plans.load import load_days, merge_days, reload_windows
+from hazeline.plans.mirror import mirror_dates
 from hazeline.plans.outcomes import DayOutcome, Status, split_ready
 from hazeline.plans.refill import refill_missing_hours
+from hazeline.plans.salvage import salvage_rows
 from hazeline.streaming import stages
 from hazeline.streaming.alerts import PoorAirAlerts
 from hazeline.streaming.board import ConditionsBoard
 from hazeline.streaming.control import StreamSettings
 from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
+from hazeline.streaming.volumes import LandingVolumes
 
 LOAD_MODES = ("days", "windows", "keys")
-STREAMS = ("days", "clean", "load", "merge", "daily_means", "board", "alerts", "progress")
+STREAMS = ("days", "clean", "load", "merge", "means", "board", "alerts", "progress", "volumes")
 
 
 def ingest(context: Context) -> list[DayOutcome]:
@@ -45,13 +48,12 @@ def load(context: Context) -> list[DayOutcome]:
     lake, options, days = context.lake, context.options, context.days()
     if options.replace == "days":
         return load_days(days, lake.processed, context.target())
+    if options.replace == "windows":
+        clocks = options.window_zone, options.zone
+        return reload_windows(days, lake.processed, context.target(), lake.quarantine, *clocks)
     if options.jdbc_url:
-        raise UsageError("a database is loaded by whole days only")
-    if options.replace == "keys":
-        return merge_days(days, lake.processed, lake.warehouse, lake.quarantine)
-    return reload_windows(
-        days, lake.processed, lake.warehouse, lake.quarantine, options.window_zone, options.zone
-    )
+        raise UsageError("merge by key in the lake, and then mirror it to the database")
+    return merge_days(days, lake.processed, lake.warehouse, lake.quarantine)
 
 
 def run(context: Context) -> list[DayOutcome]:
@@ -102,6 +104,23 @@ def refill(context: Context) -> None:
     )
 
 
+def salvage(context: Context) -> None:
+    """Mend the days' quarantined rows, and add those that the keyed table lacks."""
+    salvage_rows(context.lake.quarantine.read(context.days()), context.lake.warehouse)
+
+
+def mirror(context: Context) -> None:
+    """Copy the dates on which they differ from the lake's keyed table to a database, or back."""
+    if not context.options.jdbc_url:
+        raise UsageError("this command needs --jdbc-url")
+    source, copy = context.lake.warehouse, context.target()
+    if context.options.from_database:
+        source, copy = copy, source
+    elif not source.is_complete():
+        raise UsageError("the lake has no keyed table, or its last load has not finished")
+    mirror_dates(context.days(), source, copy)
+
+
 def compact(context: Context) -> None:
     """Fold the days' run files into few files, without repeated and superseded rows."""
     upkeep.compact_days(context.days(), context.lake.processed)
@@ -125,10 +144,11 @@ def follow(context: Context) -> None:
         "clean": partial(stages.follow_cleaning, raw, processed, zone=zone),
         "load": partial(stages.follow_loading, processed, target, rejects),
         "merge": partial(stages.follow_raw_into_table, raw, target, rejects, zone=zone),
-        "daily_means": partial(DailyMeans(spark, tables, zone).follow, raw),
+        "means": partial(DailyMeans(spark, tables, zone).follow, raw),
         "board": partial(ConditionsBoard(spark, tables, zone).follow, raw),
         "alerts": partial(PoorAirAlerts(spark, tables).follow, raw),
         "progress": partial(StageProgress(spark, tables).follow, raw, processed),
+        "volumes": partial(LandingVolumes(spark, tables).follow, raw),
     }
     settings = StreamSettings(f"{home}/checkpoint", options.interval, options.max_bytes)
     streams[options.stream](settings).awaitTermination()

@@ -58,6 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.ready, _day_options)
     option("layer", choices=("raw", "processed"))
     command(commands.refill, _day_options, _service_options)
+    command(commands.salvage, _day_options)
+    option = command(commands.mirror, _day_options, _database_options)
+    option("--from-database", action="store_true", help="make the lake equal to the database")
     command(commands.compact, _day_options)
     command(commands.reclean)
     option = command(commands.follow, _run_options, _database_options)

@@ -15,8 +15,8 @@ DAY = 24 * HOUR
 
 # Unix times whose wall clock has a four-digit year in every zone.
 _WRITABLE_SECONDS = (-62135510400, 253402214399)
-_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_TIME_SHAPE = r"\d\d:\d\d:\d\d\z"
+_DATE_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME_SHAPE = r"\d\d:\d\d:\d\d"
 
 
 def _epoch() -> Column:
@@ -89,10 +89,15 @@ def format_day(time: Column) -> Column:
 
 def parse_time(text: Column, separators: str = " ") -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss``, with one of ``separators`` in the middle; else null."""
-    shape = f"{_DATE_SHAPE}[{separators}]{_TIME_SHAPE}"
+    shape = rf"\A{_DATE_SHAPE}[{separators}]{_TIME_SHAPE}\z"
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
+def find_time(text: Column) -> Column:
+    """The first full date and time inside a text, whatever stands around it; else null."""
+    return parse_time(F.regexp_extract(text, f"{_DATE_SHAPE}[ T]{_TIME_SHAPE}", 0), " T")
+
+
 def parse_day(text: Column) -> Column:
     """The date that a text names by being exactly its ``yyyy-MM-dd``; else null."""
-    return F.when(text.rlike(_DATE_SHAPE + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))

@@ -17,6 +17,7 @@ from hazeline.operators.changes import compare_with_stored, names_day
 from hazeline.operators.conform import conform, prepare, repair_times
 from hazeline.operators.constraints import rejected_rows, usable_rows
 from hazeline.operators.dedup import newest_per_key
+from hazeline.operators.spans import Span, fetch_spans
 from hazeline.plans.outcomes import DayOutcome, Status, left_out, split_ready
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE
 from hazeline.sources.processed import ProcessedLayer
@@ -33,6 +34,12 @@ class KeyedTable(Protocol):
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Drop the days and store the newest of the rows for each key."""
 
+    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+        """The same for spans of ``ts_local``."""
+
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows whose ``ts_local`` lies on one of the dates."""
+
 
 def load_days(
     days: Collection[date], processed: ProcessedLayer, target: KeyedTable
@@ -68,7 +75,7 @@ def find_refusals(offered: DataFrame) -> list[DayOutcome]:
 def reload_windows(
     days: Collection[date],
     processed: ProcessedLayer,
-    target: Warehouse,
+    target: KeyedTable,
     quarantine: Quarantine,
     window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
@@ -83,7 +90,8 @@ def reload_windows(
     if ready:
         offered = prepare(processed.read(ready))
         quarantine.replace_days(rejected_rows(offered), ready)
-        target.replace_windows(usable_rows(offered), ready, window_zone, zone)
+        windows = fetch_spans(processed.spark, ready, window_zone, zone)
+        target.replace_spans(usable_rows(offered), windows)
     return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.lineage import checkpoint
+from hazeline.operators.calendar import reading_dates
 from hazeline.operators.documents import scan_responses
 from hazeline.operators.requests import plan_requests
-from hazeline.plans import load, refill, runs, upkeep
+from hazeline.plans import load, mirror, refill, runs, salvage, upkeep
 from hazeline.plans.clean import clean_days, new_run_tag
 from hazeline.plans.ingest import count_landed_readings, fetch_with_retries, ingest
 from hazeline.schema import KEY, READING_COLUMNS
@@ -17,6 +18,7 @@ from hazeline.sources.quarantine import Quarantine
 from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.service import RecordedTransport
 from hazeline.sources.snapshot import RECORDED_DAYS, REPORTING_YEAR, read_table
+from hazeline.sources.warehouse import Warehouse
 
 AUTUMN_CLOCK_CHANGE = date(2025, 10, 26)
 
@@ -104,9 +106,7 @@ def backfill_pending_days(
 def replace_day(spark: SparkSession, snapshot: str) -> DataFrame:
     """Replace each batch's date by its usable rows, refusing no day; return the keyed table."""
     box = Sandbox(spark, snapshot, "warehouse_readings")
-    offered = box.table("processed_readings")
-    quarantine = Quarantine(spark, box.folder / "quarantine", offered.schema)
-    load.load_usable_rows(offered, box.warehouse, quarantine)
+    _load_usable_rows(box, "processed_readings")
     return box.warehouse.read()
 
 
@@ -137,11 +137,22 @@ def upsert_corrections(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the usable rows of the drifted runs, and return the quarantine of the others."""
+    return _load_usable_rows(Sandbox(spark, snapshot), "drifted_readings").read()
+
+
+def salvage_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load the drifted runs, mend what was quarantined, and return the readings gained by that."""
     box = Sandbox(spark, snapshot)
-    drifted = box.table("drifted_readings")
-    quarantine = Quarantine(spark, box.folder / "quarantine", drifted.schema)
-    load.load_usable_rows(drifted, box.warehouse, quarantine)
-    return quarantine.read()
+    return salvage.salvage_rows(_load_usable_rows(box, "drifted_readings").read(), box.warehouse)
+
+
+def mirror_changed_dates(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load the runs, update a copy of the table as it was before, and return their comparison."""
+    box = Sandbox(spark, snapshot, "warehouse_readings")
+    copy = Warehouse(spark, box.folder / "copy")
+    copy.restore(box.table("warehouse_readings"))
+    load.merge_corrections(box.table("processed_readings"), box.warehouse, box.quarantine)
+    return mirror.mirror_dates(reading_dates(box.warehouse.read()), box.warehouse, copy)
 
 
 def load_change_feed(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -179,3 +190,10 @@ def refresh_daily_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     summary.build(box.table("warehouse_readings"))
     summary.refresh(box.table("warehouse_readings"), box.table("processed_readings"))
     return summary.read()
+
+
+def _load_usable_rows(box: Sandbox, table: str) -> Quarantine:
+    offered = box.table(table)
+    quarantine = Quarantine(box.spark, box.folder / "quarantine", offered.schema)
+    load.load_usable_rows(offered, box.warehouse, quarantine)
+    return quarantine

@@ -73,67 +73,64 @@ def refetch_plan(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def stuck_values(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The runs of successive readings in which a site repeats one positive pollutant value.
 
-    Runs are found within each site day, so a busy site is spread over many tasks. Only the
-    pieces that touch a day's first or last reading then meet again to be joined up.
+    A reading that repeats the one before it is a link, and a run is a chain of links. Chains are
+    joined up within each site day first, so a busy site is spread over many tasks. Only the
+    pieces that touch a day's first or last reading then meet again.
     """
-    pieces = _runs_within_days(readings).where(
-        F.col("at_edge") | (F.col("n_readings") >= min_readings)
+    repeated = {
+        name: F.when(F.col(name) == F.col(f"previous.{name}"), F.col(name)) for name in POLLUTANTS
+    }
+    ids = [*SITE_DAY, "at_edge", "first_ts", "last_ts", "links"]
+    links = (
+        _with_previous(readings)
+        .withColumns({**repeated, "first_ts": F.col("previous.ts_local"), "links": F.lit(1)})
+        .withColumnRenamed("ts_local", "last_ts")
+        .dropna("all", subset=list(POLLUTANTS))
+        .unpivot(ids, list(POLLUTANTS), "pollutant", "stuck_value")
+        .where("stuck_value IS NOT NULL")
     )
-    chains = pieces.withColumn("chain", F.when(~F.col("at_edge"), F.col("first_ts")))
-    series = [*SITE, "pollutant", "chain"]
-    in_time = Window.partitionBy(*series).orderBy("first_ts")
-    continues = F.col("opens_day") & (F.col("stuck_value") == F.lag("stuck_value").over(in_time))
-    numbered = chains.withColumn("starts", ~continues.eqNullSafe(True)).withColumn(
-        "run", F.count_if("starts").over(in_time)
-    )
-    runs = numbered.groupBy(*series, "run").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_readings").alias("n_readings"),
-        F.max("stuck_value").alias("stuck_value"),
+    long_enough = F.col("links") + 1 >= min_readings
+    pieces = _joined_up(links, "local_date").where(F.col("at_edge") | long_enough)
+    apart = pieces.withColumn("inside_day", F.when(~F.col("at_edge"), F.col("local_date")))
+    runs = _joined_up(apart, "inside_day").where(long_enough)
+    return runs.selectExpr(
+        *SITE, "pollutant", "first_ts", "last_ts", "links + 1 AS n_readings", "stuck_value"
     )
-    long_enough = F.col("stuck_value").isNotNull() & (F.col("n_readings") >= min_readings)
-    return runs.where(long_enough).drop("chain", "run")
 
 
-def _runs_within_days(readings: DataFrame) -> DataFrame:
-    """Every run of equal values in a site day, for all pollutants from one sort.
-
-    Values that cannot be stuck are null, and form runs too, which keeps the real ones apart.
-    """
-    values = {name: F.nullif(valid_amount(name), F.lit(0.0)) for name in POLLUTANTS}
-    day = f"PARTITION BY {', '.join(SITE_DAY)} ORDER BY ts_local"
-    marked = with_local_date(readings).withColumns(values).selectExpr(
-        *SITE_DAY,
-        "ts_local",
-        *POLLUTANTS,
-        f"row_number() OVER ({day}) AS place",
-        f"lead(ts_local) OVER ({day}) IS NULL AS closes_day",
-        *[f"NOT {p} <=> lag({p}, 1, -1D) OVER ({day}) AS starts_{p}" for p in POLLUTANTS],
-        *[f"NOT {p} <=> lead({p}, 1, -1D) OVER ({day}) AS ends_{p}" for p in POLLUTANTS],
-    )
-    so_far = f"{day} ROWS UNBOUNDED PRECEDING"
-    begun = marked.selectExpr(
-        "*",
-        *[f"max(IF(starts_{p}, place, NULL)) OVER ({so_far}) AS place_{p}" for p in POLLUTANTS],
-        *[f"max(IF(starts_{p}, ts_local, NULL)) OVER ({so_far}) AS ts_{p}" for p in POLLUTANTS],
-    )
-    stacked = ", ".join(f"'{p}', {p}, ends_{p}, place_{p}, ts_{p}" for p in POLLUTANTS)
-    long = begun.selectExpr(
-        *SITE,
-        "ts_local",
-        "place",
-        "closes_day",
-        f"stack({len(POLLUTANTS)}, {stacked})"
-        " AS (pollutant, stuck_value, ends, first_place, first_ts)",
+def _with_previous(readings: DataFrame) -> DataFrame:
+    """Positive amounts beside those of the site's ``previous`` reading, whatever its day."""
+    amounts = {name: F.nullif(valid_amount(name), F.lit(0.0)) for name in POLLUTANTS}
+    reading = F.struct("ts_local", *POLLUTANTS)
+    in_day = Window.partitionBy(*SITE_DAY).orderBy("ts_local")
+    rows = with_local_date(readings).withColumns(amounts).select(*SITE_DAY, "ts_local", *POLLUTANTS)
+    marked = rows.withColumns(
+        {
+            "previous": F.lag(reading).over(in_day),
+            "at_edge": F.lead("ts_local").over(in_day).isNull(),
+        }
+    ).withColumn("opens_day", F.isnull("previous"))
+    edges = marked.where("opens_day OR at_edge").withColumns(
+        {
+            "previous": F.lag(reading).over(Window.partitionBy(*SITE).orderBy("ts_local")),
+            "at_edge": F.lit(True),
+        }
     )
-    return long.where("ends").selectExpr(
-        *SITE,
-        "pollutant",
-        "stuck_value",
-        "first_ts",
-        "ts_local AS last_ts",
-        "place - first_place + 1 AS n_readings",
-        "first_place = 1 AS opens_day",
-        "first_place = 1 OR closes_day AS at_edge",
+    return marked.where("NOT opens_day").unionByName(edges.where("opens_day"))
+
+
+def _joined_up(chains: DataFrame, within: str) -> DataFrame:
+    """Merge each chain with the one that ends at its first reading."""
+    series = [*SITE, "pollutant", within]
+    in_time = Window.partitionBy(*series).orderBy("first_ts")
+    breaks = F.col("first_ts") != F.lag("last_ts").over(in_time)
+    return (
+        chains.withColumn("run", F.count_if(breaks).over(in_time))
+        .groupBy(*series, "run", "stuck_value")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("links").alias("links"),
+            F.bool_or("at_edge").alias("at_edge"),
+        )
     )

@@ -8,14 +8,25 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.calendar import days_between
+from hazeline.operators.conform import conform
 from hazeline.operators.dedup import newest_per_key
-from hazeline.schema import KEY, POLLUTANTS, READING_COLUMNS, SITE, TEXT_WIDTHS
+from hazeline.operators.spans import Span, date_spans
+from hazeline.schema import (
+    KEY,
+    POLLUTANTS,
+    READING,
+    READING_COLUMNS,
+    RUN,
+    SITE,
+    TEXT_WIDTHS,
+    struct_of,
+)
 
 DEFAULT_NAME = "ods.air_quality"
 
@@ -94,16 +105,48 @@ class SqlTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Delete the days and the incoming keys, and insert each key's newest row, atomically."""
+        named = ", ".join(f"'{day.isoformat()}'" for day in days)
+        self._replace(rows, [f"day_local IN ({named})"] if days else [])
+
+    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+        """The same for spans of ``ts_local``, which the primary key finds without a scan."""
+        self._replace(rows, [self._within(span) for span in spans])
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        ends = []
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            for end in ("MIN", "MAX"):
+                query = f"SELECT CAST({end}(ts_local) AS DATE) AS edge FROM {self.name}"
+                ends += _column_of(statement.executeQuery(query), "edge")
+        return self.read_dates([] if None in ends else days_between(*map(date.fromisoformat, ends)))
+
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows whose ``ts_local`` lies on one of the dates, fetched in parallel by date."""
+        fields = [f"{self.dialect.time_field.format(name)} AS ts_{name}" for name in _TIME_FIELDS]
+        rows = self.spark.read.jdbc(
+            self.url,
+            f"(SELECT {', '.join([*READING_COLUMNS, *fields])} FROM {self.name}) t",
+            predicates=[self._within(*date_spans([day])) for day in set(dates)] or ["1 = 0"],
+            properties={"fetchsize": "10000", **self.properties},
+        )
+        time = F.make_timestamp_ntz(*[F.col(f"ts_{name}") for name in _TIME_FIELDS])
+        timed = rows.coalesce(self.connections).withColumn("ts_local", time)
+        readings = timed.select(*READING_COLUMNS).toDF(*READING_COLUMNS)
+        originals = {stored: value for value, stored in self.dialect.stand_ins.items()}
+        return readings.replace(originals, subset=_DOUBLES) if originals else readings
+
+    def _replace(self, rows: DataFrame, deletions: list[str]) -> None:
         staged_time = self.dialect.time_from_text.format("s.ts_local")
         match = f"t.ts_local = {staged_time} AND t.lat = s.lat AND t.lon = s.lon"
         restored = {name: f"NULLIF({name}, '{_NULL_TEXT}')" for name in TEXT_WIDTHS}
         restored["ts_local"] = staged_time
         values = ", ".join(restored.get(name, name) for name in READING_COLUMNS)
-        named = ", ".join(f"'{day.isoformat()}'" for day in days)
+        winners = newest_per_key(conform(rows, struct_of(RUN, READING), keep=()))
 
-        with self._staged(newest_per_key(rows)) as stage, self._transaction() as connection:
-            if days:
-                _execute(connection, f"DELETE FROM {self.name} WHERE day_local IN ({named})")
+        with self._staged(winners) as stage, self._transaction() as connection:
+            for condition in deletions:
+                _execute(connection, f"DELETE FROM {self.name} WHERE {condition}")
             delete_keys = self.dialect.delete_keys.format(table=self.name, stage=stage, match=match)
             _execute(connection, delete_keys)
             # A task that is retried after its commit stages its rows twice.
@@ -113,36 +156,9 @@ class SqlTable:
                 f" SELECT DISTINCT {values} FROM {stage} s",
             )
 
-    def read(self) -> DataFrame:
-        """The table, fetched in parallel by ranges of the primary key."""
-        fields = [f"{self.dialect.time_field.format(name)} AS ts_{name}" for name in _TIME_FIELDS]
-        query = f"(SELECT {', '.join([*READING_COLUMNS, *fields])} FROM {self.name}) t"
-        rows = self.spark.read.jdbc(
-            self.url,
-            query,
-            predicates=self._time_ranges(),
-            properties={"fetchsize": "10000", **self.properties},
-        )
-        time = F.make_timestamp_ntz(*[F.col(f"ts_{name}") for name in _TIME_FIELDS])
-        timed = rows.withColumn("ts_local", time)
-        readings = timed.select(*READING_COLUMNS).toDF(*READING_COLUMNS)
-        originals = {stored: value for value, stored in self.dialect.stand_ins.items()}
-        return readings.replace(originals, subset=_DOUBLES) if originals else readings
-
-    def _time_ranges(self) -> list[str]:
-        ends = []
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            for end in ("MIN", "MAX"):
-                query = f"SELECT CAST({end}(ts_local) AS DATE) AS edge FROM {self.name}"
-                ends += _column_of(statement.executeQuery(query), "edge")
-        if None in ends or self.connections == 1:
-            return ["1 = 1"]
-        first, last = map(date.fromisoformat, ends)
-        steps = range(1, self.connections)
-        days = sorted({first + (last - first) * n // self.connections for n in steps})
-        cuts = [self.dialect.time_from_text.format(f"'{day} 00:00:00'") for day in days]
-        between = [f"ts_local >= {low} AND ts_local < {high}" for low, high in pairwise(cuts)]
-        return [f"ts_local < {cuts[0]}", *between, f"ts_local >= {cuts[-1]}"]
+    def _within(self, span: Span) -> str:
+        start, end = (self.dialect.time_from_text.format(f"'{time}'") for time in span)
+        return f"ts_local >= {start} AND ts_local < {end}"
 
     def _column_types(self) -> dict[str, str]:
         units = self.dialect.units_per_character

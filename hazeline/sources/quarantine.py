@@ -25,6 +25,6 @@ class Quarantine:
         """Keep each distinct row once, however often it is delivered."""
         self.table.append_missing(rejected)
 
-    def read(self) -> DataFrame:
-        """Everything that was set aside."""
-        return self.table.read()
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """What was set aside, from all batch days or from some."""
+        return self.table.read(None if days is None else day_partitions(days))

@@ -7,22 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazeline.functions.clock import day_bounds, local_clock, parse_day
-from hazeline.lineage import local_frame
-from hazeline.operators.calendar import days_between, reading_dates
+from hazeline.functions.clock import parse_day
+from hazeline.operators.calendar import reading_dates
 from hazeline.operators.changes import names_day
+from hazeline.operators.conform import conform
 from hazeline.operators.dedup import first_per_key, precedence
-from hazeline.schema import (
-    FETCH_ZONE,
-    KEY,
-    LOCAL_ZONE,
-    NON_KEY_COLUMNS,
-    READING,
-    READING_COLUMNS,
-    RUN,
-    SITE,
-    struct_of,
-)
+from hazeline.operators.spans import Span, within
+from hazeline.schema import KEY, NON_KEY_COLUMNS, READING, READING_COLUMNS, RUN, SITE, struct_of
 from hazeline.sources.table import ParquetTable
 
 # Each row remembers the run or landing that brought it, so a late arrival can be ranked.
@@ -50,6 +41,10 @@ class Warehouse:
         self.table.recover()
         self._declare()
 
+    def is_complete(self) -> bool:
+        """Whether the table exists and no load is halfway through its swap."""
+        return self.table.folder.exists() and not self.table.partitions_in_swap()
+
     def read(self) -> DataFrame:
         """The fifteen reading columns of the whole table."""
         return self.table.read().select(*READING_COLUMNS)
@@ -74,22 +69,9 @@ class Warehouse:
         """Drop the stored rows whose ``day_local`` names one of the days, then upsert."""
         self._load(rows, names_day(days), named_days=days)
 
-    def replace_windows(
-        self,
-        rows: DataFrame,
-        days: Collection[date],
-        window_zone: str = FETCH_ZONE,
-        zone: str = LOCAL_ZONE,
-    ) -> None:
-        """Drop the stored rows inside the days' fetch windows, then upsert."""
-        start, end = day_bounds(F.col("day"), window_zone)
-        bounds = [local_clock(second, zone) for second in (start, end, end + 1)]
-        frame = local_frame(self.spark, zip(sorted(days)), struct_of(day=T.DateType()))
-        windows = frame.select(*bounds).collect()
-        spans = [days_between(first.date(), last.date()) for first, last, _ in windows]
-        dates = {day for span in spans for day in span}
-        inside = _within([(first, following) for first, _, following in windows])
-        self._load(rows, inside, local_dates=dates)
+    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+        """Drop the stored rows whose ``ts_local`` lies in one of the spans, then upsert."""
+        self._load(rows, within(spans), local_dates={day for span in spans for day in span.dates()})
 
     def merge_versions(
         self, rows: DataFrame, version: Sequence[str], days: Collection[date] = ()
@@ -121,9 +103,10 @@ class Warehouse:
             | self.table.partitions_with("local_date", dates)
             | self.table.partitions_with("named_day", named_days)
         )
-        stored = _versioned(self.table.read(touched)).withColumn("_incoming", F.lit(False))
+        stored = self.table.read(touched).drop(*_PARTITIONS.names)
         kept = stored if dropped is None else stored.where(~dropped)
-        candidates = kept.unionByName(_versioned(rows).withColumn("_incoming", F.lit(True)))
+        incoming = _versioned(rows).withColumn("_incoming", F.lit(True))
+        candidates = kept.unionByName(incoming, allowMissingColumns=True)
         winners = first_per_key(candidates, KEY, precedence(version, NON_KEY_COLUMNS))
         self.table.rewrite(_with_partitions(winners), touched)
         self._declare()
@@ -153,32 +136,10 @@ class Warehouse:
 
 
 def _versioned(rows: DataFrame) -> DataFrame:
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"CAST({field.name if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in VERSIONED_READING
-        ]
-    )
+    return conform(rows, VERSIONED_READING, keep=())
 
 
 def _with_partitions(rows: DataFrame) -> DataFrame:
     local_date = F.col("ts_local").cast("date")
     named_day = F.coalesce(parse_day(F.col("day_local")), local_date)
     return rows.withColumns({"local_date": local_date, "named_day": named_day})
-
-
-def _within(windows: list[tuple]) -> Column:
-    """Whether ``ts_local`` lies in one of the sorted half-open windows; adjacent ones merge."""
-    spans: list[list] = []
-    for start, end in windows:
-        if spans and spans[-1][1] == start:
-            spans[-1][1] = end
-        else:
-            spans.append([start, end])
-    cases = [
-        f"WHEN ts_local < TIMESTAMP_NTZ '{end}' THEN ts_local >= TIMESTAMP_NTZ '{start}'"
-        for start, end in spans
-    ]
-    return F.expr(f"CASE {' '.join(cases)} ELSE false END") if cases else F.lit(False)

@@ -5,43 +5,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, on_earth, position_km
+from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
 from hazeline.lineage import checkpoint
 from hazeline.operators.dedup import top_per_key
-from hazeline.operators.series import hourly_values
 from hazeline.schema import SITE
 from hazeline.spatial.cells import CELL, with_cells_in_reach, with_home_cell
 
-_OTHER = ("other_lat", "other_lon")
+OTHER = ("other_lat", "other_lon")
 _CURVE_BITS = 31
 
 # Distances are compared to the millimetre, so a search must reach a little beyond its bound.
 _TIE_KM = 2e-6
 
 
-def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
-    """Each site's nearest sites, and how closely their hourly fine particles track its own."""
-    placed = readings.where(on_earth())
-    pairs = checkpoint(nearest_neighbours(placed.select(*SITE).distinct(), count))
-    own = hourly_values(placed)
-    others = own.toDF(*_OTHER, "hour", "other_value")
-    tracking = (
-        pairs.select(*SITE, *_OTHER)
-        .join(own, list(SITE))
-        .join(others, [*_OTHER, "hour"])
-        .groupBy(*SITE, *_OTHER)
-        .agg(
-            F.count("*").alias("n_shared_hours"),
-            F.avg(F.abs(F.col("value") - F.col("other_value"))).alias("mean_abs_difference"),
-        )
-    )
-    return (
-        pairs.join(tracking, [*SITE, *_OTHER], "left")
-        .select(*pairs.columns, "n_shared_hours", "mean_abs_difference")
-        .fillna({"n_shared_hours": 0})
-    )
-
-
 def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """The exact nearest neighbours among distinct points, in a single join.
 
@@ -67,15 +43,15 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
         "level",
         *CELL,
         F.pmod(F.hash(*SITE), salts).alias("salt"),
-        *[F.col(name).alias(other) for name, other in zip(SITE, _OTHER, strict=True)],
+        *[F.col(name).alias(other) for name, other in zip(SITE, OTHER, strict=True)],
     )
     candidates = (
         found.join(searches, ["level", *CELL, "salt"])
-        .withColumn("distance_km", distance_km(*SITE, *_OTHER))
+        .withColumn("distance_km", distance_km(*SITE, *OTHER))
         .where("distance_km <= radius AND (lat <> other_lat OR lon <> other_lon)")
     )
-    nearest = top_per_key(candidates, SITE, [F.round("distance_km", 6), *_OTHER], count)
-    return nearest.select(*SITE, "place", *_OTHER, "distance_km")
+    nearest = top_per_key(candidates, SITE, [F.round("distance_km", 6), *OTHER], count)
+    return nearest.select(*SITE, "place", *OTHER, "distance_km")
 
 
 def _with_sure_radius(points: DataFrame, count: int) -> DataFrame:

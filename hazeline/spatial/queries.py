@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.snapshot import read_table, stored_readings
-from hazeline.spatial import locations, maps, nearest, neighbourhood
+from hazeline.spatial import locations, maps, neighbourhood, stand_ins
 
 
 def daily_grid_map(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -29,7 +29,12 @@ def merge_nearby_locations(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def nearest_sites(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each site's three nearest sites, as stand-ins during an outage."""
-    return nearest.nearest_sites(stored_readings(spark, snapshot))
+    return stand_ins.nearest_sites(stored_readings(spark, snapshot))
+
+
+def fill_from_neighbours(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Fine particles for the hours that a site missed, estimated from its nearest sites."""
+    return stand_ins.fill_from_neighbours(stored_readings(spark, snapshot))
 
 
 def neighbour_check(spark: SparkSession, snapshot: str) -> DataFrame:

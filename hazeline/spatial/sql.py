@@ -73,6 +73,21 @@ FROM pairs LEFT JOIN hourly h USING (lat, lon)
 LEFT JOIN hourly o ON o.lat = other_lat AND o.lon = other_lon AND o.hour_start = h.hour_start
 GROUP BY ALL"""
 
+STAND_IN_VALUES_SQL = f"""
+WITH hourly AS (SELECT * REPLACE (ln(1 + v) AS v) FROM ({HOURLY_PM25_ROWS})),
+fits AS (
+    SELECT p.lat, p.lon, other_lat, other_lon, avg(h.v - o.v) AS shift,
+           1 / (var_pop(h.v - o.v) + 1e-6) AS weight, min(h.hour_start) AS since,
+           max(h.hour_start) AS until
+    FROM ({NEAREST_SITES_SQL}) p JOIN hourly h USING (lat, lon)
+    JOIN hourly o ON o.lat = other_lat AND o.lon = other_lon AND o.hour_start = h.hour_start
+    WHERE n_shared_hours >= 24 GROUP BY ALL)
+SELECT f.lat, f.lon, o.hour_start, count(*) AS n_stand_ins,
+       greatest(exp(weighted_avg(o.v + shift, weight)) - 1, 0) AS pm25
+FROM fits f JOIN hourly o ON o.lat = other_lat AND o.lon = other_lon
+ANTI JOIN hourly h ON h.lat = f.lat AND h.lon = f.lon AND h.hour_start = o.hour_start
+WHERE o.hour_start BETWEEN since AND until GROUP BY ALL"""
+
 NEIGHBOUR_CHECK_SQL = f"""
 WITH days AS (SELECT * FROM ({DAILY_PM25_ROWS}) WHERE {ON_EARTH})
 SELECT a.lat, a.lon, a.local_date, a.v AS own_pm25, count(b.v) AS n_neighbours,

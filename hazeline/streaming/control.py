@@ -20,7 +20,9 @@ class StreamSettings:
     interval: str | None = None
     max_bytes_per_trigger: int | None = None
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``apply`` with each micro-batch and its number.
 
         The micro-batch is first written to shared storage, so its files are parsed only once
@@ -32,5 +34,5 @@ class StreamSettings:
                 apply(scratch.keep(batch), batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(handle).start()

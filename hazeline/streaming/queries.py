@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.audits.raw import landed_late
+from hazeline.functions.clock import clock_seconds
 from hazeline.plans.clean import new_run_tag
 from hazeline.sources.sandbox import Sandbox
 from hazeline.streaming import stages
@@ -20,6 +21,7 @@ from hazeline.streaming.board import ConditionsBoard
 from hazeline.streaming.control import StreamSettings
 from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
+from hazeline.streaming.volumes import LandingVolumes
 
 
 def incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -85,6 +87,14 @@ def stream_stage_progress(spark: SparkSession, snapshot: str) -> DataFrame:
     return progress.read()
 
 
+def stream_landing_volumes(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What each site landed per hour, with the documents delivered in their order of landing."""
+    box = Sandbox(spark, snapshot)
+    volumes = LandingVolumes(spark, box.folder / "volumes")
+    _replay(box, [_documents_in_order], partial(volumes.follow, box.raw))
+    return volumes.read()
+
+
 def _replay(
     box: Sandbox,
     deliveries: list[Callable[[Sandbox, bool], None]],
@@ -101,6 +111,12 @@ def _documents(box: Sandbox, late: bool) -> None:
     box.raw.write_documents(box.table("raw_documents").where(landed_late() == late), append=True)
 
 
+def _documents_in_order(box: Sandbox, late: bool) -> None:
+    documents, landed = box.table("raw_documents"), clock_seconds(F.col("landed_at"))
+    middle = documents.agg((F.min(landed) + F.max(landed)) / 2).first()[0]
+    box.raw.write_documents(documents.where((landed > middle) == late), append=True)
+
+
 def _runs(box: Sandbox, late: bool) -> None:
     own_date = F.replace(F.col("batch_day").cast("string"), F.lit("-"))
     rerun = ~F.col("run_tag").startswith(own_date)

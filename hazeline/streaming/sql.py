@@ -79,3 +79,9 @@ FROM (SELECT batch_day, coord.lat AS lat, coord.lon AS lon, count(*) AS document
 FULL JOIN (SELECT batch_day, lat, lon, count(DISTINCT run_tag) AS runs, max(run_tag) AS last_run_tag
            FROM processed_readings GROUP BY ALL) USING (batch_day, lat, lon)
 WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+
+LANDING_VOLUMES_SQL = """
+SELECT coord.lat AS lat, coord.lon AS lon, date_trunc('hour', landed_at) AS landing_hour,
+       count(*) AS n_documents, CAST(coalesce(sum(len(list)), 0) AS BIGINT) AS n_readings,
+       min(batch_day) AS oldest_batch_day
+FROM raw_documents WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL"""

@@ -8,7 +8,9 @@ from py4j.protocol import Py4JJavaError
 
 from hazeline.plans import load, runs, upkeep
 from hazeline.plans.clean import clean_days
+from hazeline.plans.mirror import mirror_dates
 from hazeline.plans.outcomes import DayOutcome, Status, days_with
+from hazeline.plans.salvage import salvage_rows
 from hazeline.schema import READING_COLUMNS
 from hazeline.sources.database import SqlTable, embedded_database
 from hazeline.sources.lake import Lake
@@ -149,6 +151,61 @@ def test_reloading_a_winter_window_keeps_the_next_batchs_first_hour(lake):
     assert untouched and untouched < data_files(lake.warehouse.table.folder.path)
 
 
+def test_a_database_is_reloaded_by_window_too(lake, database):
+    database.ensure()
+    times = ["2026-01-14 22:00", "2026-01-14 23:00", "2026-01-15 22:59:59.5", "2026-01-15 23:00"]
+    database.replace_days(runs_of(*[run_row(time, aqi=n) for n, time in enumerate(times)]), [])
+    lake.processed.append_runs(runs_of(run_row("2026-01-15 12:00", aqi=5)))
+    load.reload_windows([WINTER_DAY], lake.processed, database, lake.quarantine)
+    assert values_of(database.read(), "aqi") == [0, 3, 5]
+
+
+def test_only_differing_dates_are_mirrored_and_either_way(lake, database):
+    same = reading(DAYS[0], co_ugm3=math.nan)
+    in_lake = [same, reading(DAYS[1], co_ugm3=1.0), reading(DAYS[2])]
+    lake.warehouse.restore(frame("warehouse_readings", in_lake))
+    database.ensure()
+    database.replace_days(runs_of(same, reading(DAYS[1], no_ugm3=1.0), reading(DAYS[3])), [])
+
+    compared = mirror_dates(DAYS, lake.warehouse, database)
+    assert values_of(compared.where("differs"), "local_date") == DAYS[1:]
+    assert_same_rows(database.read(), lake.warehouse.read())
+
+    database.replace_days(runs_of(reading(DAYS[2], aqi=5)), [])
+    compared = mirror_dates(DAYS, database, lake.warehouse)
+    assert values_of(compared.where("differs"), "local_date") == [DAYS[2]]
+    assert_same_rows(lake.warehouse.read(), database.read())
+
+
+def test_salvage_adds_mended_rows_of_known_sites_and_replaces_nothing(lake):
+    lake.warehouse.restore(frame("warehouse_readings", [reading("2025-09-05 01:00", aqi=1)]))
+    row = {"batch_day": SUMMER_DAY, "run_tag": "a", "lat": "50,45", "lon": "30.52", "aqi": "4"}
+    # These damaged texts are made up.
+    damage = [
+        {"ts_local_str": "2025-09-05 01:00:00 local"},
+        {"ts_local": "at 2025-09-05T02:00:00", "aqi_category": "x" * 30},
+        {"ts_local": "2025-09-05 03:00:00", "lat": "12,5"},
+        {"ts_local": "2025"},
+    ]
+    quarantined = frame("drifted_readings", [row | fault for fault in damage])
+    added = salvage_rows(quarantined, lake.warehouse)
+    assert values_of(added, "ts_local_str", "aqi_category") == [("2025-09-05 02:00:00", "Poor")]
+    assert values_of(lake.warehouse.read(), "aqi") == [1, 4]
+
+
+def test_refreshing_the_summary_twice_equals_once_and_spares_other_weeks(spark, tmp_path):
+    times = ["2025-09-05 01:00", "2025-09-05 02:00", "2026-01-15 01:00"]
+    stored = frame("warehouse_readings", [reading(time, pm25_ugm3=2.0) for time in times])
+    summary = upkeep.DailySummary(spark, str(tmp_path))
+    summary.build(stored)
+    other_week = data_files(tmp_path, "week_start=2026-*")
+    for _ in range(2):
+        summary.refresh(stored, runs_of(run_row(times[0], pm25_ugm3=6.0)))
+        found = values_of(summary.read(), "n_readings", "mean_pm25", "refreshed")
+        assert found == [(1, 2.0, False), (2, 4.0, True)]
+    assert other_week and other_week < data_files(tmp_path)
+
+
 def test_merging_the_same_corrections_again_rewrites_nothing(lake):
     stored = [reading(f"2025-09-05 0{hour}:00", co_ugm3=math.nan) for hour in (1, 2, 3)]
     lake.warehouse.restore(frame("warehouse_readings", stored))

@@ -3,10 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from hazeline.reports.timelines import fill_hourly_series
 from hazeline.sources.snapshot import stored_readings
 from hazeline.spatial import queries, sql
 from hazeline.spatial.neighbourhood import neighbour_check
+from hazeline.spatial.stand_ins import fill_from_neighbours
 from tests.awkward import write_snapshot
 from tests.builders import reading
 from tests.compare import assert_matches_sql
@@ -49,3 +52,14 @@ def test_search_matches_brute_force(spark, crowded, many_tasks, query, statement
 def test_neighbours_are_the_same_when_crowded_cells_are_cut_into_blocks(spark, crowded):
     result = neighbour_check(stored_readings(spark, crowded), block_sites=50)
     assert_matches_sql(result, sql.NEIGHBOUR_CHECK_SQL, crowded)
+
+
+def test_stand_ins_bridge_held_out_days_better_than_a_straight_line(spark, snapshot):
+    readings = stored_readings(spark, snapshot)
+    kept = readings.where("pmod(hash(lat, lon, date(ts_local)), 10) > 0")
+    key = ["lat", "lon", "hour_start"]
+    actual = fill_hourly_series(readings, 0).select(*key, F.col("pm25").alias("actual"))
+    line = fill_hourly_series(kept, 1000).select(*key, F.col("pm25").alias("line"))
+    filled = fill_from_neighbours(kept).join(actual, key).join(line, key)
+    errors = filled.selectExpr("avg(abs(pm25 - actual))", "avg(abs(line - actual))").first()
+    assert errors[0] < errors[1]

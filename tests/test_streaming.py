@@ -13,6 +13,7 @@ from hazeline.streaming.board import ConditionsBoard
 from hazeline.streaming.control import StreamSettings
 from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
+from hazeline.streaming.volumes import LandingVolumes
 from tests.builders import (
     SUMMER_DAY,
     WINTER_DAY,
@@ -28,12 +29,12 @@ from tests.builders import (
 class CrashingSettings(StreamSettings):
     """Fails after a micro-batch is applied but before it is committed, so it will be replayed."""
 
-    def start(self, stream, apply):
+    def start(self, stream, apply, *mode):
         def apply_and_crash(batch, number):
             apply(batch, number)
             raise RuntimeError("made-up crash")
 
-        return super().start(stream, apply_and_crash)
+        return super().start(stream, apply_and_crash, *mode)
 
 
 @pytest.fixture
@@ -151,3 +152,13 @@ def test_progress_counts_replayed_documents_once_whichever_layer_is_first(spark,
     land(lake, document(SUMMER_DAY), document(SUMMER_DAY), document(SUMMER_DAY, site=(1.0, 1.0)))
     catch_up(follow, settings, replayed=True)
     assert values_of(progress.read(), "progress", "n_documents") == [("cleaned", 2), ("waiting", 1)]
+
+
+def test_an_hours_volume_grows_over_restarts(spark, lake, settings):
+    volumes = LandingVolumes(spark, lake.folder / "volumes")
+    land(lake, document(WINTER_DAY))
+    catch_up(partial(volumes.follow, lake.raw), settings)
+    land(lake, document(SUMMER_DAY, [1]), document(SUMMER_DAY, [], landed=2))
+    catch_up(partial(volumes.follow, lake.raw), settings, replayed=True)
+    found = values_of(volumes.read(), "n_documents", "n_readings", "oldest_batch_day")
+    assert found == [(1, 0, SUMMER_DAY), (2, 25, SUMMER_DAY)]
