@@ -14,7 +14,12 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # A group up to this many rows may be worked on inside one task.
 GROUP_ROWS = 200_000
 
-SALTS = 16
+# In a many-to-many join, a task meets about this many of one side's rows of a key.
+BLOCK_ROWS = 1000
+
+# So many of a join's largest keys can be cut up, which bounds their list for a broadcast. Any
+# further key is joined whole, and holds less than a hundred-thousandth of the rows.
+MAX_CUT_KEYS = 100_000
 
 
 def join_lookup(
@@ -24,30 +29,31 @@ def join_lookup(
     spread_by: str,
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, as an inner, left, semi or anti join.
 
-    The lookup is computed once and measured. A small one is broadcast. A large one is repeated
-    for each of a few salts, and the rows pick theirs from the column ``spread_by``. That spreads
-    a hot key, and leaves a join whose partitions Spark may split further at run time.
+    The lookup is computed once and measured. A small one is broadcast. Otherwise both sides are
+    shuffled, and a hot key's rows are shared out among tasks by their column ``spread_by``.
     """
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(_row_bytes(lookup.schema))).first()[0] or 0
-    if size <= broadcast_bytes:
+    row_bytes = _size_in_memory(F.struct(*lookup.columns), lookup.schema)
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
+    cut, repeated = _with_blocks(rows, lookup, on, F.hash(spread_by), group_rows)
+    return cut.join(repeated.hint("merge"), [*on, "_block"], how).drop("_block")
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share out rows that are small but cause much work, which Spark would pack into few tasks.
 
-    The columns are hashed here, or Spark would drop the step after a grouping by the same ones.
-    """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), F.xxhash64(*columns))
+def join_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """An inner or left join in which both sides may have many distinct rows of one key."""
+    cut, repeated = _with_blocks(right, left, on, F.hash(*right.columns), block_rows)
+    return repeated.join(cut.hint("merge"), [*on, "_block"], how).drop("_block")
 
 
 def split_heavy(
@@ -64,12 +70,44 @@ def split_heavy(
     )
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    """About how much memory a row of numbers, texts and arrays of numbers takes."""
-    size = F.lit(8 * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share out rows that are small but cause much work, which Spark would pack into few tasks.
+
+    The columns are hashed here, or Spark would drop the step after a grouping by the same ones.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), F.xxhash64(*columns))
+
+
+def _with_blocks(
+    cut: DataFrame, repeated: DataFrame, on: Sequence[str], row_hash: Column, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Salt a join: ``cut`` rows go to one ``_block`` of their key, ``repeated`` rows to each.
+
+    A key gets as many blocks as its size calls for, so rows of ordinary keys are not repeated.
+    """
+    sizes = cut.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded = checkpoint(sizes.where("_blocks > 1").sort(F.desc("_blocks")).limit(MAX_CUT_KEYS))
+    blocks = F.coalesce("_blocks", F.lit(1))
+
+    def with_block(rows: DataFrame, block: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(crowded), list(on), "left")
+        return counted.withColumn("_block", block).drop("_blocks")
+
+    return (
+        with_block(cut, F.pmod(row_hash, blocks)),
+        with_block(repeated, F.explode(F.sequence(F.lit(0), blocks - 1))),
+    )
+
+
+def _size_in_memory(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a number, a text, an array of numbers or a struct of these takes."""
+    size = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        return size + 8 * F.coalesce(F.array_size(value), F.lit(0))
     return size

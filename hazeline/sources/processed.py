@@ -100,6 +100,8 @@ class ProcessedLayer:
         self, days: Collection[date], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace all files of the days by few, evenly sized ones that hold the changed rows."""
+        if days and self.folder.find(Layout.RUN_FILE.value.format(days=any_of(days))):
+            raise ValueError("days with single run files of another writer cannot be rewritten")
         self._whole_days.recover()
         self._whole_days.rewrite(change(self.read(days)), day_partitions(days))
 

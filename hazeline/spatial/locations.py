@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, on_earth, position_km
 from hazeline.lineage import checkpoint
 from hazeline.operators.components import connected_components
-from hazeline.operators.skew import join_lookup
+from hazeline.operators.skew import join_in_blocks, join_lookup
 from hazeline.schema import SITE
 from hazeline.spatial.cells import CELL, SLACK_KM, with_cells_in_reach, with_home_cell
 
@@ -38,8 +38,7 @@ def match_sites(readings: DataFrame, locations: DataFrame, within_km: float = 0.
     near = F.col("listings").isNotNull() & (distance <= within_km)
     kind = F.expr("IF(lat = listed_lat AND lon = listed_lon, 'exact', 'near') AS match_kind")
     matches = (
-        with_cells_in_reach(sites, within_km, 2 * within_km)
-        .join(listed, list(CELL), "left")
+        join_in_blocks(with_cells_in_reach(sites, within_km, 2 * within_km), listed, CELL, "left")
         .groupBy(*SITE, "n_readings")
         .agg(
             F.sum(F.when(near, F.col("listings")).otherwise(0)).alias("n_candidates"),

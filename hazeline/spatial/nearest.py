@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
 from hazeline.lineage import checkpoint
 from hazeline.operators.dedup import top_per_key
+from hazeline.operators.skew import join_in_blocks
 from hazeline.schema import SITE
 from hazeline.spatial.cells import CELL, with_cells_in_reach, with_home_cell
 
@@ -33,20 +34,12 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     )
     levels = [row.level for row in searching.select("level").distinct().collect()]
 
-    # The widest cells hold most points but are searched by few, so their points are salted.
-    salts = F.pow(4, F.greatest(F.least(level - 7, F.lit(5)), F.lit(0))).cast("int")
-    searches = with_cells_in_reach(searching, F.col("radius"), size).select(
-        "level", *CELL, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), *SITE, "radius"
-    )
+    cell = ["level", *CELL]
+    searches = with_cells_in_reach(searching, F.col("radius"), size).select(*cell, *SITE, "radius")
     at_each_level = searching.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-    found = with_home_cell(at_each_level, size).select(
-        "level",
-        *CELL,
-        F.pmod(F.hash(*SITE), salts).alias("salt"),
-        *[F.col(name).alias(other) for name, other in zip(SITE, OTHER, strict=True)],
-    )
+    found = with_home_cell(at_each_level, size).select(*cell, *SITE).toDF(*cell, *OTHER)
     candidates = (
-        found.join(searches, ["level", *CELL, "salt"])
+        join_in_blocks(searches, found, cell)
         .withColumn("distance_km", distance_km(*SITE, *OTHER))
         .where("distance_km <= radius AND (lat <> other_lat OR lon <> other_lon)")
     )

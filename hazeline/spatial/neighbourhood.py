@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.geo import EARTH_RADIUS_KM, on_earth, position_km
+from hazeline.functions.geo import AXES, EARTH_RADIUS_KM, on_earth, position_km
 from hazeline.lineage import checkpoint
 from hazeline.operators.series import SITE_DAY, daily_values
 from hazeline.operators.skew import join_lookup
@@ -39,8 +39,9 @@ def neighbour_check(
         .agg(F.collect_list(day).alias("series"))
     )
     placed = checkpoint(months).withColumns(position_km())
+    at_home = is_home_cell(2 * within_km).alias("at_home")
     members = with_cells_in_reach(placed, within_km, 2 * within_km).select(
-        *_AREA, *SITE, "series.day", "series.value", is_home_cell(2 * within_km).alias("at_home")
+        *_AREA, *SITE, *AXES, "series.day", "series.value", at_home
     )
     blocks = F.ceil(F.count("*") / block_sites).alias("blocks")
     crowded = members.groupBy(*_AREA).agg(blocks).where("blocks > 1")
@@ -53,7 +54,7 @@ def neighbour_check(
         .where("at_home OR NOT asks")
         .drop("at_home", "blocks", "own", "other")
     )
-    sums = meetings.groupBy(*_AREA, "asking", "giving").applyInPandas(
+    sums = meetings.groupBy(*_AREA, "asking", "giving").applyInArrow(
         _weighted_sums(within_km),
         "lat DOUBLE, lon DOUBLE, month DATE, day INT, own_pm25 DOUBLE,"
         " n BIGINT, weight DOUBLE, weighted DOUBLE",
@@ -69,33 +70,32 @@ def neighbour_check(
     return estimates.withColumn("ratio", F.try_divide("own_pm25", "estimate_pm25"))
 
 
-def _weighted_sums(within_km: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def flattened(sites: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        site = np.repeat(np.arange(len(sites)), [len(days) for days in sites["day"]])
-        return site, np.concatenate(sites["day"].tolist()), np.concatenate(sites["value"].tolist())
-
-    def weighted_sums(meeting: pd.DataFrame) -> pd.DataFrame:
-        asking, giving = meeting[meeting["asks"]], meeting[~meeting["asks"]]
-        if asking.empty or giving.empty:
-            return pd.DataFrame()
-        lat, lon = (asking[name].to_numpy()[:, None] for name in SITE)
-        other_lat, other_lon = (giving[name].to_numpy() for name in SITE)
-        north, east = np.radians(other_lat - lat), np.radians(other_lon - lon)
-        narrowing = np.cos(np.radians(lat)) * np.cos(np.radians(other_lat))
-        haversine = np.sin(north / 2) ** 2 + narrowing * np.sin(east / 2) ** 2
-        distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
-        near = (distance <= within_km) & ((lat != other_lat) | (lon != other_lon))
+def _weighted_sums(within_km: float) -> Callable[[pa.Table], pa.Table]:
+    def daily_entries(sites: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each daily value: its site's row number, its day of the month, and itself."""
+        days, values = (sites[name].combine_chunks() for name in ("day", "value"))
+        entries = days.value_parent_indices(), days.flatten(), values.flatten()
+        return tuple(part.to_numpy() for part in entries)
+
+    def weighted_sums(meeting: pa.Table) -> pa.Table:
+        asks = meeting["asks"].to_numpy()
+        asking, giving = meeting.filter(asks), meeting.filter(~asks)
+
+        def differences(name: str) -> np.ndarray:
+            return asking[name].to_numpy()[:, None] - giving[name].to_numpy()
+
+        chord = np.sqrt(sum(differences(axis) ** 2 for axis in AXES))
+        distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_KM), 1))
+        near = (distance <= within_km) & ((differences("lat") != 0) | (differences("lon") != 0))
         weights = near / np.maximum(distance, MIN_DISTANCE_KM) ** 2
 
         present, values = np.zeros((2, len(giving), 31))
-        site, day, value = flattened(giving)
+        site, day, value = daily_entries(giving)
         present[site, day], values[site, day] = 1, np.nan_to_num(value)
-        site, day, value = flattened(asking)
-        return pd.DataFrame(
+        site, day, value = daily_entries(asking)
+        return pa.table(
             {
-                "lat": lat[site, 0],
-                "lon": lon[site, 0],
-                "month": meeting["month"].iloc[0],
+                **{name: asking[name].take(site) for name in (*SITE, "month")},
                 "day": day,
                 "own_pm25": value,
                 "n": (near @ present)[site, day].astype(np.int64),

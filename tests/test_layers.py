@@ -98,6 +98,8 @@ def test_single_files_with_drifted_schemas_are_read_beside_run_folders(lake):
         ("3", None, None, 4),
         ("4", time, None, 2),
     ]
+    with pytest.raises(ValueError, match="another writer"):
+        compact_days([SUMMER_DAY], lake.processed)
 
 
 def test_processed_readiness_tells_empty_files_from_broken_ones(lake):

@@ -10,7 +10,7 @@ from hazeline.operators.conform import prepare
 from hazeline.operators.constraints import rejected_rows
 from hazeline.operators.dedup import newest_per_key, unseen_rows
 from hazeline.operators.ranking import count_values, medians, rank_within_key
-from hazeline.operators.skew import join_lookup
+from hazeline.operators.skew import join_in_blocks, join_lookup
 from tests.builders import SUMMER_DAY, document, element, frame, run_row, values_of
 from tests.compare import assert_same_rows
 
@@ -75,10 +75,18 @@ def test_unseen_rows_compare_nulls_as_equal():
 def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
     rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, nullif(id % 7, 6)) AS key")
     lookup = frame("key BIGINT, label STRING", [(0, "hot"), (1, None), (9, "unused")])
-    salted = join_lookup(rows, lookup, ["key"], "id", how, broadcast_bytes=0)
+    salted = join_lookup(rows, lookup, ["key"], "id", how, broadcast_bytes=0, group_rows=40)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_crowded_key_joins_the_same_in_blocks(spark, how):
+    left = spark.range(30).selectExpr("id AS a", "nullif(id % 6, 5) AS key")
+    right = spark.range(600).selectExpr("id AS b", "IF(id < 590, 0, id % 3) AS key")
+    in_blocks = join_in_blocks(left, right, ["key"], how, block_rows=100)
+    assert_same_rows(in_blocks, left.join(right, "key", how))
+
+
 def test_hot_keys_are_ranked_across_tasks(spark, many_tasks):
     key = "CASE WHEN id < 400 THEN 0 WHEN id > 700 THEN id % 40 END AS key"
     rows = spark.range(900, numPartitions=5).selectExpr(key, "IF(id % 2 = 0, 7, id % 91) AS value")

@@ -13,6 +13,7 @@ from hazeline.reports.coverage import stuck_values
 from hazeline.reports.quantiles import QUANTILES
 from hazeline.reports.timelines import rolling_means
 from hazeline.sources.snapshot import stored_readings
+from tests.awkward import write_snapshot
 from tests.builders import SUMMER_DAY, WINTER_DAY, document, frame, reading, values_of
 from tests.compare import assert_matches_sql, run_sql
 
@@ -33,6 +34,24 @@ def test_groups_too_large_for_a_task_give_the_same(spark, awkward_snapshot, repo
     assert_matches_sql(result, statement, awkward_snapshot)
 
 
+def test_trends_of_tied_flat_and_spiky_series_match_all_pairs(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    shapes = [
+        lambda days: chance.integers(0, 3, len(days)),
+        lambda days: 0 * days + 5,
+        lambda days: 0.1 * days,
+        lambda days: days // 3 + chance.integers(0, 2, len(days)),
+        lambda days: chance.lognormal(2, 1, len(days)) + 1e12 * (chance.random(len(days)) < 0.1),
+    ]
+    rows = []
+    for site in range(100):
+        days = chance.choice(60, chance.integers(6, 40), replace=False)
+        for day, value in zip(days.tolist(), shapes[site % len(shapes)](days), strict=True):
+            rows.append(reading(START + timedelta(day), (0.0, site), pm25_ugm3=float(value)))
+    folder = write_snapshot(tmp_path, {"warehouse_readings": rows})
+    assert_matches_sql(queries.site_trends(spark, folder), sql.SITE_TRENDS_SQL, folder)
+
+
 def test_a_huge_value_leaves_no_trace_once_it_is_out_of_the_window():
     amounts = {0: 1e300, 23: 1.0, 24: 3.0}
     rows = [reading(START + timedelta(hours=h), pm25_ugm3=value) for h, value in amounts.items()]
