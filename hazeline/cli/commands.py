@@ -3,6 +3,7 @@
 import inspect
 from functools import partial
 
+from hazeline.audits.volumes import DistinctCounts
 from hazeline.cli.analyses import ANALYSES
 from hazeline.cli.context import Context, UsageError
 from hazeline.plans import runs, upkeep
@@ -65,7 +66,7 @@ def run(context: Context) -> list[DayOutcome]:
         context.transport(),
         context.lake.raw,
         context.lake.processed,
-        context.target(),
+        context.day_target(),
         context.options.window_zone,
         context.options.zone,
         context.options.retry_pause,
@@ -79,7 +80,7 @@ def backfill(context: Context) -> list[DayOutcome]:
         context.run_tag(),
         context.lake.raw,
         context.lake.processed,
-        context.target(),
+        context.day_target(),
         context.lake.run_log,
         context.options.zone,
     )
@@ -131,6 +132,19 @@ def reclean(context: Context) -> None:
     upkeep.reclean_table(context.lake.warehouse)
 
 
+def summarise(context: Context) -> None:
+    """Bring a table in the lake's summaries/ up to date with the days' runs or raw documents."""
+    name = context.options.summary
+    path = context.lake.folder / f"summaries/{name}"
+    if name == "distinct_counts":
+        DistinctCounts(context.spark, path).summarise(context.documents())
+        return
+    summary = upkeep.DailySummary(context.spark, path)
+    if not summary.table.partitions():
+        summary.build(context.whole_table())
+    summary.refresh(context.whole_table(), context.runs())
+
+
 def follow(context: Context) -> None:
     """Start or resume a stream; its checkpoint and its own tables lie in the lake's streams/."""
     spark, lake, options = context.spark, context.lake, context.options
@@ -139,8 +153,9 @@ def follow(context: Context) -> None:
     home, zone = lake.folder / f"streams/{options.stream}", options.zone
     raw, processed, tables = lake.raw, lake.processed, f"{home}/tables"
     target, rejects = context.target(), lake.quarantine
+    clocks = {"window_zone": options.window_zone, "zone": zone}
     streams = {
-        "days": partial(stages.follow_days, raw, processed, target, context.run_tag(), zone=zone),
+        "days": partial(stages.follow_days, raw, processed, target, context.run_tag(), **clocks),
         "clean": partial(stages.follow_cleaning, raw, processed, zone=zone),
         "load": partial(stages.follow_loading, processed, target, rejects),
         "merge": partial(stages.follow_raw_into_table, raw, target, rejects, zone=zone),

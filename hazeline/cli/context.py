@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from hazeline.lineage import local_frame
 from hazeline.operators.calendar import days_between
 from hazeline.plans.clean import new_run_tag
-from hazeline.plans.load import KeyedTable
+from hazeline.plans.targets import ByFetchWindow, DayTarget, KeyedTable
 from hazeline.schema import TEXT_READING, struct_of
 from hazeline.sources.database import DEFAULT_NAME, SqlTable
 from hazeline.sources.lake import Lake
@@ -57,6 +57,12 @@ class Context:
         name = self.options.table_name or DEFAULT_NAME
         return SqlTable(self.spark, self.options.jdbc_url, name, login)
 
+    def day_target(self) -> DayTarget:
+        """That table, with days replaced by their date or by their fetch window."""
+        if self.options.replace == "days":
+            return self.target()
+        return ByFetchWindow(self.target(), self.options.window_zone, self.options.zone)
+
     def transport(self) -> Transport:
         """The recorded exchanges if there are any, else the service."""
         if self.options.recorded:
@@ -100,7 +106,7 @@ class Context:
 
     def whole_table(self) -> DataFrame:
         """The keyed table's rows on all dates."""
-        return self.lake.warehouse.read()
+        return self.lake.warehouse.read_partitioned()
 
     def _table(self, option: str, like: str) -> DataFrame:
         """A Parquet table, or a CSV file with a header that is typed like a snapshot's table."""

@@ -51,10 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.clean, _day_options, _run_options)
     option = command(commands.load, _day_options, _database_options)
     option("--replace", choices=commands.LOAD_MODES, default="days", help="default: %(default)s")
-    command(
-        commands.run, _day_options, _site_options, _service_options, _run_options, _database_options
-    )
-    command(commands.backfill, _day_options, _run_options, _database_options)
+    chained = (_day_options, _run_options, _database_options, _replace_options)
+    command(commands.run, *chained, _site_options, _service_options)
+    command(commands.backfill, *chained)
     option = command(commands.ready, _day_options)
     option("layer", choices=("raw", "processed"))
     command(commands.refill, _day_options, _service_options)
@@ -63,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--from-database", action="store_true", help="make the lake equal to the database")
     command(commands.compact, _day_options)
     command(commands.reclean)
+    option = command(commands.summarise, _day_options)
+    option("summary", choices=("site_days", "distinct_counts"))
     option = command(commands.follow, _run_options, _database_options)
     option("stream", choices=commands.STREAMS)
     option("--interval", help='keep running, with a micro-batch every "5 minutes" or the like')
@@ -92,6 +93,10 @@ def _run_options(option: Callable) -> None:
     option("--run-tag", help="names the cleaned output; default: the present UTC time")
 
 
+def _replace_options(option: Callable) -> None:
+    option("--replace", choices=("days", "windows"), default="days", help="default: %(default)s")
+
+
 def _site_options(option: Callable) -> None:
     option("--locations", help="a Parquet or CSV table with lat and lon")
     option("--site", nargs=2, type=float, action="append", metavar=("LAT", "LON"))

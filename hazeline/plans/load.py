@@ -6,43 +6,26 @@ unusable rows aside in a quarantine and take the rest.
 
 from collections.abc import Collection
 from datetime import date
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import checkpoint
 from hazeline.operators.calendar import distinct_days, reading_dates
-from hazeline.operators.changes import compare_with_stored, names_day
+from hazeline.operators.changes import compare_with_stored
 from hazeline.operators.conform import conform, prepare, repair_times
 from hazeline.operators.constraints import rejected_rows, usable_rows
 from hazeline.operators.dedup import newest_per_key
-from hazeline.operators.spans import Span, fetch_spans
 from hazeline.plans.outcomes import DayOutcome, Status, left_out, split_ready
+from hazeline.plans.targets import ByFetchWindow, DayTarget, KeyedTable
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
-from hazeline.sources.warehouse import Warehouse
-
-
-class KeyedTable(Protocol):
-    """A load's target: ``Warehouse`` for Parquet, ``SqlTable`` for a database."""
-
-    def ensure(self) -> None:
-        """Create the schema and table if they are absent."""
-
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Drop the days and store the newest of the rows for each key."""
-
-    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
-        """The same for spans of ``ts_local``."""
-
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows whose ``ts_local`` lies on one of the dates."""
+from hazeline.sources.warehouse import Warehouse, with_partitions
 
 
 def load_days(
-    days: Collection[date], processed: ProcessedLayer, target: KeyedTable
+    days: Collection[date], processed: ProcessedLayer, target: DayTarget
 ) -> list[DayOutcome]:
     """Replace the days that are ready and acceptable by all of their runs, in one pass.
 
@@ -80,18 +63,13 @@ def reload_windows(
     window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
 ) -> list[DayOutcome]:
-    """Replace each ready batch's fetch window instead of its date.
-
-    In winter a batch runs from 23:00 to 23:00, so replacing its date would also delete the last
-    hour, which belongs to the next batch.
-    """
+    """Replace each ready batch's fetch window by its usable rows, and quarantine the others."""
     target.ensure()
     ready, waiting = split_ready(processed.readiness(days), "processed")
     if ready:
         offered = prepare(processed.read(ready))
         quarantine.replace_days(rejected_rows(offered), ready)
-        windows = fetch_spans(processed.spark, ready, window_zone, zone)
-        target.replace_spans(usable_rows(offered), windows)
+        ByFetchWindow(target, window_zone, zone).replace_days(usable_rows(offered), ready)
     return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
 
 
@@ -120,7 +98,7 @@ def merge_corrections(runs: DataFrame, target: Warehouse, quarantine: Quarantine
     return changes.select(*KEY, outcome.alias("outcome"))
 
 
-def load_usable_rows(runs: DataFrame, target: KeyedTable, quarantine: Quarantine) -> None:
+def load_usable_rows(runs: DataFrame, target: DayTarget, quarantine: Quarantine) -> None:
     """Replace the runs' days by their usable rows, and quarantine the others as they came."""
     target.ensure()
     days = distinct_days(runs)
@@ -133,6 +111,8 @@ def load_usable_rows(runs: DataFrame, target: KeyedTable, quarantine: Quarantine
 def preview_load(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that replacing the runs' days would insert, update or delete; nothing is written."""
     days, usable = distinct_days(runs), usable_rows(prepare(runs))
-    in_reach = F.col("ts_local").cast("date").isin(reading_dates(usable)) | names_day(days)
-    changes = compare_with_stored(newest_per_key(usable), stored.where(in_reach), days)
+    in_reach = with_partitions(stored).where(
+        F.col("local_date").isin(reading_dates(usable)) | F.col("named_day").isin(days)
+    )
+    changes = compare_with_stored(newest_per_key(usable), in_reach, days)
     return changes.select(*KEY, "change_type", "changed_columns")

@@ -10,7 +10,7 @@ from hazeline.lineage import checkpoint
 from hazeline.operators.calendar import distinct_days
 from hazeline.operators.series import with_local_date
 from hazeline.operators.spans import date_spans
-from hazeline.plans.load import KeyedTable
+from hazeline.plans.targets import KeyedTable
 from hazeline.schema import READING_COLUMNS
 
 

@@ -13,8 +13,9 @@ from hazeline.operators.calendar import days_between
 from hazeline.operators.conform import repair_times
 from hazeline.plans.clean import clean_ready_days
 from hazeline.plans.ingest import ingest_days
-from hazeline.plans.load import KeyedTable, load_days
+from hazeline.plans.load import load_days
 from hazeline.plans.outcomes import DayOutcome, Status, days_with
+from hazeline.plans.targets import DayTarget
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, struct_of
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.raw import RawLayer
@@ -27,7 +28,7 @@ def clean_and_load(
     run_tag: str,
     raw: RawLayer,
     processed: ProcessedLayer,
-    target: KeyedTable,
+    target: DayTarget,
     zone: str = LOCAL_ZONE,
 ) -> list[DayOutcome]:
     """The scheduled run: clean the days whose raw input is readable and replace them."""
@@ -44,7 +45,7 @@ def run_all_stages(
     transport: Transport,
     raw: RawLayer,
     processed: ProcessedLayer,
-    target: KeyedTable,
+    target: DayTarget,
     window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
     retry_pause_seconds: float = 0.0,
@@ -64,7 +65,7 @@ def backfill(
     run_tag: str,
     raw: RawLayer,
     processed: ProcessedLayer,
-    target: KeyedTable,
+    target: DayTarget,
     run_log: RunLog,
     zone: str = LOCAL_ZONE,
 ) -> list[DayOutcome]:

@@ -17,7 +17,7 @@ from hazeline.operators.series import SITE_DAY, daily_figures, with_local_date
 from hazeline.schema import KEY, RUN, SITE
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.table import ParquetTable, save_by_month
-from hazeline.sources.warehouse import Warehouse
+from hazeline.sources.warehouse import Warehouse, with_partitions
 
 
 def compact_days(days: Collection[date], processed: ProcessedLayer) -> None:
@@ -61,14 +61,15 @@ class DailySummary:
         """Recompute the site days that corrections touch, and merge them into the summary.
 
         ``readings`` is the keyed table, before or after these corrections were merged into it.
-        Only its rows on the corrected dates are shuffled.
+        Only its rows on the corrected dates are used.
         """
         measured = [*KEY, "aqi", "pm25_ugm3"]
         timed = corrections.withColumn("ts_local", reading_time())
         incoming = timed.where(all_present(*KEY)).select(*measured, *RUN.names)
         touched = with_local_date(incoming).select(*SITE_DAY).distinct()
         stored = (
-            with_local_date(readings.select(*measured))
+            with_partitions(readings)
+            .select(*measured, "local_date")
             .where(F.col("local_date").isin(reading_dates(incoming)))
             .join(touched, list(SITE_DAY), "left_semi")
         )

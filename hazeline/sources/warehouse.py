@@ -49,6 +49,10 @@ class Warehouse:
         """The fifteen reading columns of the whole table."""
         return self.table.read().select(*READING_COLUMNS)
 
+    def read_partitioned(self) -> DataFrame:
+        """The same with the partition columns, for a job that picks its own dates."""
+        return self.table.read().select(*READING_COLUMNS, *_PARTITIONS.names)
+
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows whose ``ts_local`` lies on one of the dates."""
         partitions = self.table.partitions_with("local_date", dates)
@@ -58,7 +62,7 @@ class Warehouse:
         """Fill an empty table from an export whose keys are already unique."""
         if self.table.partitions():
             raise ValueError(f"{self.table.folder.path} already holds readings")
-        self.table.append(_with_partitions(_versioned(readings)))
+        self.table.append(with_partitions(_versioned(readings)))
         self._declare()
 
     def upsert(self, rows: DataFrame) -> None:
@@ -108,7 +112,7 @@ class Warehouse:
         incoming = _versioned(rows).withColumn("_incoming", F.lit(True))
         candidates = kept.unionByName(incoming, allowMissingColumns=True)
         winners = first_per_key(candidates, KEY, precedence(version, NON_KEY_COLUMNS))
-        self.table.rewrite(_with_partitions(winners), touched)
+        self.table.rewrite(with_partitions(winners), touched)
         self._declare()
 
     def _declare(self) -> None:
@@ -139,7 +143,10 @@ def _versioned(rows: DataFrame) -> DataFrame:
     return conform(rows, VERSIONED_READING, keep=())
 
 
-def _with_partitions(rows: DataFrame) -> DataFrame:
+def with_partitions(rows: DataFrame) -> DataFrame:
+    """Add ``local_date`` and ``named_day``; stored ones are kept, so that filters prune by them."""
+    if set(_PARTITIONS.names) <= set(rows.columns):
+        return rows
     local_date = F.col("ts_local").cast("date")
     named_day = F.coalesce(parse_day(F.col("day_local")), local_date)
     return rows.withColumns({"local_date": local_date, "named_day": named_day})

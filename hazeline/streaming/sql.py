@@ -24,8 +24,8 @@ offered AS (
     SELECT *, 2 AS delivery FROM readings SEMI JOIN reloaded USING (batch_day)
     UNION ALL
     SELECT *, 1 FROM on_time
-    WHERE batch_day NOT IN (SELECT batch_day FROM on_time WHERE NOT ({HAS_KEY}))
-      AND CAST(ts_local AS DATE) NOT IN (SELECT batch_day FROM reloaded))
+    ANTI JOIN reloaded r ON dt - epoch(r.batch_day) BETWEEN -10800 AND 75599
+    WHERE on_time.batch_day NOT IN (SELECT batch_day FROM on_time WHERE NOT ({HAS_KEY})))
 SELECT {COLUMNS} FROM offered
 QUALIFY row_number() OVER (
     PARTITION BY ts_local, lat, lon ORDER BY delivery DESC, batch_day DESC, {LOWEST_VALUES}) = 1"""

@@ -10,9 +10,9 @@ from hazeline.operators.conform import prepare
 from hazeline.operators.constraints import rejected_rows, usable_rows
 from hazeline.operators.dedup import unseen_rows
 from hazeline.plans.clean import new_run_tag
-from hazeline.plans.load import KeyedTable
 from hazeline.plans.runs import clean_and_load
-from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, RUN
+from hazeline.plans.targets import ByFetchWindow, KeyedTable
+from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, MEASURES, RUN
 from hazeline.sources.processed import PROCESSED_ROW, ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
 from hazeline.sources.raw import RawLayer
@@ -26,16 +26,19 @@ def follow_days(
     target: KeyedTable,
     run_tag: str,
     settings: StreamSettings,
+    window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
 ) -> StreamingQuery:
     """Make the scheduled run for a day whenever one of its raw files arrives.
 
     A micro-batch is not a whole day, so the stream only tells which days changed, and these are
-    read again in full. A day that is unreadable or refused waits for its next file.
+    read again in full. Each replaces its own fetch window, so a late file spares the next batch.
+    A day that is unreadable or refused waits for its next file.
     """
+    windows = ByFetchWindow(target, window_zone, zone)
 
     def apply(arrivals: DataFrame, _: int) -> None:
-        clean_and_load(distinct_days(arrivals), run_tag, raw, processed, target, zone)
+        clean_and_load(distinct_days(arrivals), run_tag, raw, processed, windows, zone)
 
     return settings.start(raw.arrivals(settings.max_bytes_per_trigger), apply)
 

@@ -53,11 +53,25 @@ def test_a_run_on_another_clock_reports_its_unanswered_day(lake, hazeline, recor
 def test_a_backfill_into_a_database(spark, lake, hazeline):
     lake.raw.write_documents(frame("raw_documents", [document(SUMMER_DAY)]))
     with embedded_database(spark) as url:
-        assert hazeline("backfill", *DAY, "--jdbc-url", url) == (0, ["loaded"])
-        assert hazeline("backfill", *DAY, "--jdbc-url", url) == (0, ["done"])
+        options = [*DAY, "--jdbc-url", url, "--replace", "windows"]
+        assert hazeline("backfill", *options) == (0, ["loaded"])
+        assert hazeline("backfill", *options) == (0, ["done"])
         assert SqlTable(spark, url).read().count() == 24
 
 
+def test_upkeep_commands(spark, lake, hazeline):
+    rows = [run_row("2025-09-05 01:00"), run_row("2025-09-05 02:00", aqi_category="x" * 17)]
+    lake.processed.append_runs(frame("processed_readings", rows * 2))
+    assert hazeline("compact", *DAY) == (0, [])
+    assert hazeline("load", *DAY, "--replace", "windows") == (0, ["loaded"])
+    assert hazeline("salvage", *DAY) == hazeline("reclean") == (0, [])
+    assert hazeline("summarise", "site_days", *DAY) == (0, [])
+    assert values_of(spark.read.parquet(lake.folder / "summaries/site_days"), "n_readings") == [2]
+    with embedded_database(spark) as url:
+        assert hazeline("mirror", *DAY, "--jdbc-url", url) == (0, [])
+        assert values_of(SqlTable(spark, url).read(), "aqi_category") == ["Fair", "Fair"]
+
+
 def test_a_stream_waits_for_its_layer_and_resumes(lake, hazeline):
     assert hazeline("follow", "clean") == hazeline("follow", "load") == (0, [])
     lake.processed.append_runs(frame("processed_readings", [run_row(SUMMER_DAY)]))
@@ -71,6 +85,7 @@ def test_a_stream_waits_for_its_layer_and_resumes(lake, hazeline):
         ["ingest", *DAY, "--site", *SITE],
         ["clean", *DAY, "--last-day", "2020-01-01"],
         ["load", *DAY, "--replace", "keys", "--jdbc-url", "jdbc:unused"],
+        ["mirror", *DAY, "--jdbc-url", "jdbc:unused"],
     ],
 )
 def test_options_that_do_not_fit_together_are_refused(hazeline, arguments):

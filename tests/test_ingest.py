@@ -7,9 +7,11 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 from hazeline.operators.requests import describe_requests, plan_requests
+from hazeline.plans.clean import clean_days
 from hazeline.plans.ingest import ingest, ingest_days
 from hazeline.plans.outcomes import DayOutcome, Status
 from hazeline.plans.refill import refill_missing_hours
+from hazeline.plans.runs import run_all_stages
 from hazeline.sources.service import HttpTransport
 from tests.builders import SITE, SUMMER_DAY, WINTER_DAY, frame, reading, values_of
 
@@ -72,6 +74,18 @@ def test_a_rerun_replaces_its_day_and_a_failed_one_leaves_it(lake, tmp_path):
     assert landed == [(SUMMER_DAY, 1), (SUMMER_DAY, 2), (NEXT_DAY, 3)]
 
 
+def test_a_run_that_is_restarted_after_any_stage_ends_with_the_same_table(lake, tmp_path):
+    request, transport = (sites(1, 2), SUMMER_DAY, SUMMER_DAY), service(tmp_path)
+    ingest(*request, lake.raw, transport)
+    clean_days([SUMMER_DAY], "a", lake.raw, lake.processed)
+    tables = []
+    for tag in "ab":
+        run_all_stages(*request, tag, transport, lake.raw, lake.processed, lake.warehouse)
+        tables.append(values_of(lake.warehouse.read()))
+    assert len(tables[0]) == 48
+    assert tables[0] == tables[1]
+
+
 def test_requests_are_paced(tmp_path):
     transport = replace(service(tmp_path), connections=1, requests_per_second=5)
     answers = transport.send(plan_requests(sites(1, 2, 3, 4), SUMMER_DAY, SUMMER_DAY), 1)

@@ -9,9 +9,10 @@ import pytest
 from hazeline.audits import queries as audits
 from hazeline.operators import queries as operators
 from hazeline.operators.cleaning import clean_documents
+from hazeline.plans.load import preview_load
 from hazeline.reports import queries as reports
 from hazeline.spatial import queries as spatial
-from tests.builders import SUMMER_DAY, WINTER_DAY, document, frame, reading
+from tests.builders import SUMMER_DAY, WINTER_DAY, document, frame, reading, run_row
 
 SHUFFLES = {
     operators.scan_raw_json: 0,
@@ -66,3 +67,10 @@ def test_one_date_of_the_keyed_table_is_read_from_its_own_files(lake):
     lake.warehouse.restore(frame("warehouse_readings", map(reading, (SUMMER_DAY, WINTER_DAY))))
     files = lake.warehouse.read_dates([WINTER_DAY]).inputFiles()
     assert [str(WINTER_DAY) in file for file in files] == [True]
+
+
+def test_a_preview_prunes_the_dates_out_of_its_reach(lake):
+    lake.warehouse.restore(frame("warehouse_readings", map(reading, (SUMMER_DAY, WINTER_DAY))))
+    runs = frame("processed_readings", [run_row(WINTER_DAY)])
+    plan = plan_of(preview_load(runs, lake.warehouse.read_partitioned()), "formatted")
+    assert re.search(r"PartitionFilters: \[.*local_date.* OR .*named_day", plan)

@@ -55,15 +55,16 @@ def land(lake, *documents: dict) -> None:
 
 def test_a_day_is_loaded_whole_each_time_that_a_file_of_it_arrives(lake, settings):
     follow = partial(stages.follow_days, lake.raw, lake.processed, lake.warehouse, "a")
-    land(lake, document(SUMMER_DAY, [0]))
+    next_batchs_first_hour = document(WINTER_DAY + timedelta(1), [0], aqi=1)
+    land(lake, document(WINTER_DAY, [0]), next_batchs_first_hour)
     catch_up(follow, settings)
-    land(lake, document(SUMMER_DAY, [1]))
+    land(lake, document(WINTER_DAY, [1]))
     catch_up(follow, settings)
-    assert lake.warehouse.read().count() == 2
+    assert values_of(lake.warehouse.read(), "aqi") == [1, 2, 2]
 
-    lake.raw.write_documents(frame("raw_documents", [document(SUMMER_DAY, [7], aqi=5)]))
+    lake.raw.write_documents(frame("raw_documents", [document(WINTER_DAY, [7], aqi=5)]))
     catch_up(follow, settings)
-    assert values_of(lake.warehouse.read(), "aqi") == [5]
+    assert values_of(lake.warehouse.read(), "aqi") == [1, 5]
 
 
 def test_cleaning_doubles_no_reading_across_micro_batches_and_replays(lake, settings):
