@@ -11,7 +11,7 @@ from hazeline.operators.calendar import distinct_days
 from hazeline.operators.documents import placed_readings
 from hazeline.schema import POOR_LEVELS, SITE
 from hazeline.sources.raw import RawLayer
-from hazeline.sources.table import ParquetTable
+from hazeline.sources.table import ParquetTable, day_partitions
 from hazeline.streaming.control import StreamSettings
 
 # Bad instants at most this far apart form a spell, which is an alert once it lasts long enough.
@@ -45,23 +45,27 @@ class PoorAirAlerts:
         return self._alerts.read().drop("end_date")
 
     def _apply(self, bad: DataFrame, _: int) -> None:
-        """Rebuild the alerts that end on or after the eve of the earliest arrival.
+        """Rebuild the alerts that come within a day of an arrival; no other can have changed.
 
-        Earlier alerts are out of any new instant's reach. The others are rebuilt from their
-        first instant, and a spell that is no alert yet began less than a day before its end.
+        A spell that reaches further than that was an alert already, so the stored alerts tell
+        which dates' instants are needed.
         """
-        dates = distinct_days(bad, "utc_date")
-        if not dates:
+        arrived = distinct_days(bad, "utc_date")
+        if not arrived:
             return
         self._instants.merge(bad, _worst_per_instant)
         self._alerts.recover()
-        horizon = dates[0] - timedelta(1)
-        reachable = {p for p in self._alerts.partitions() if p[0] >= str(horizon)}
-        began = self._alerts.read(reachable).agg(F.min(_utc_date("first_dt"))).first()[0]
-        since = min(horizon - timedelta(1), began or horizon)
-        recent = self._instants.read({p for p in self._instants.partitions() if p[0] >= str(since)})
-        alerts = find_alerts(recent).withColumn("end_date", _utc_date("last_dt"))
-        self._alerts.rewrite(alerts.where(F.col("end_date") >= horizon), reachable)
+
+        near = sorted({day + timedelta(step) for day in arrived for step in (-1, 0, 1)})
+        own_dates = F.sequence(_utc_date("first_dt"), "end_date")
+        affected = F.arrays_overlap(own_dates, F.lit(near))
+        not_over = self._alerts.read({p for p in self._alerts.partitions() if p[0] >= str(near[0])})
+        spanned = not_over.where(affected).select(F.explode(own_dates).alias("day"))
+        dates = day_partitions(near + distinct_days(spanned, "day"))
+
+        found = find_alerts(self._instants.read(dates)).withColumn("end_date", _utc_date("last_dt"))
+        kept = self._alerts.read(dates).where(~affected)
+        self._alerts.rewrite(kept.unionByName(found.where(affected)), dates)
 
 
 def find_alerts(instants: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hazeline.functions.clock import local_clock
 from hazeline.functions.values import aqi_category, valid_aqi
 from hazeline.operators.dedup import precedence, top_per_key
 from hazeline.operators.documents import placed_readings
-from hazeline.schema import LOCAL_ZONE, SITE
+from hazeline.schema import AQI_LABELS, LOCAL_ZONE, SITE
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.table import ParquetTable
 from hazeline.streaming.control import StreamSettings
@@ -27,16 +27,14 @@ class ConditionsBoard:
     def follow(self, raw: RawLayer, settings: StreamSettings) -> StreamingQuery:
         """Start or resume the stream."""
         row, column = ((F.col(name) % 360 / _REGION_DEGREES).try_cast("int") for name in SITE)
-        entries = placed_readings(raw.read_stream(settings.max_bytes_per_trigger)).select(
+        entries = _contenders(raw.read_stream(settings.max_bytes_per_trigger)).select(
             *SITE,
             "dt",
             "landed_at",
-            valid_aqi().cast("int").alias("aqi"),
+            F.col("aqi").cast("int"),
             F.coalesce(row * 100 + column, F.lit(0)).alias("region"),
         )
-        return settings.start(
-            entries.where("aqi IS NOT NULL"), lambda batch, _: self._entries.merge(batch, _last_two)
-        )
+        return settings.start(entries, lambda batch, _: self._entries.merge(batch, _last_two))
 
     def read(self) -> DataFrame:
         """One row per site."""
@@ -55,6 +53,14 @@ class ConditionsBoard:
         )
 
 
+def _contenders(documents: DataFrame) -> DataFrame:
+    """The readings with a valid index at their document's two greatest such instants."""
+    valid = F.filter("list", lambda element: element["main"]["aqi"].isin(*AQI_LABELS))
+    second = F.get(F.sort_array(F.array_distinct(valid["dt"]), asc=False), 1)
+    readings = placed_readings(documents.withColumn("second_dt", second))
+    return readings.where(valid_aqi().isNotNull() & F.expr("dt >= coalesce(second_dt, dt)"))
+
+
 def _last_two(entries: DataFrame) -> DataFrame:
     """Per site, the winning entries of its two greatest instants."""
     winner = F.max_by("aqi", F.struct("landed_at", -F.col("aqi")))

@@ -1,10 +1,11 @@
 """Compare a Spark result with the same result stated in SQL."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 
 from hazeline.sources.snapshot import TABLES
@@ -32,25 +33,27 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; floats may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
-    return sorted(rows, key=lambda row: [_rank(value) for value in row])
-
-
-def _rank(value) -> tuple:
-    if isinstance(value, float):
-        return (1,) if math.isnan(value) else (0, round(value, 7))
-    if isinstance(value, (dict, list)):
-        return (0, repr(value))
-    return (2,) if value is None else (0, value)
-
-
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
-    return repr(got) == repr(wanted)
+    got, wanted = _sorted(actual), _sorted(expected)
+    for name in got.column_names:
+        differing = np.flatnonzero(~_same(got[name], wanted[name]))[:1]
+        rows = [table.take(differing).to_pylist() for table in (got, wanted)]
+        assert not differing.size, f"{name} differs: {rows[0]} != {rows[1]}"
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    def key(column: pa.ChunkedArray):
+        if not pa.types.is_floating(column.type):
+            return column
+        return pa.array(column.to_numpy().round(7) + 0.0, mask=column.is_null().to_numpy())
+
+    keys = pa.table([key(column) for column in table.columns], table.column_names)
+    return table.take(compute.sort_indices(keys, [(n, "ascending") for n in keys.column_names]))
+
+
+def _same(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        a, b = got.to_numpy(), wanted.to_numpy()
+        equal = np.isclose(a, b, 1e-8, 0, equal_nan=True) | np.isclose(a, b, 0, 1e-9)
+    else:
+        equal = compute.equal(got, wanted).fill_null(True).to_numpy()
+    return equal & (got.is_null().to_numpy() == wanted.is_null().to_numpy())

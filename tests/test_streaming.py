@@ -135,13 +135,13 @@ def test_a_late_reading_can_only_take_second_place_on_the_board(spark, lake, set
 
 def test_a_late_reading_joins_two_alerts_that_each_span_days(spark, lake, settings):
     alerts = PoorAirAlerts(spark, lake.folder / "alerts")
-    spells = [range(-200, -197), range(100), range(101, 150), [160, 161]]
+    spells = [range(-200, -197), range(100), range(101, 150), [160, 161], range(163, 167)]
     land(lake, *[document(SUMMER_DAY, hours, aqi=4) for hours in spells])
     catch_up(partial(alerts.follow, lake.raw), settings)
-    assert values_of(alerts.read(), "n_instants") == [3, 49, 100]
+    assert values_of(alerts.read(), "n_instants") == [3, 4, 49, 100]
     land(lake, document(SUMMER_DAY, [100], aqi=5))
     catch_up(partial(alerts.follow, lake.raw), settings, replayed=True)
-    assert values_of(alerts.read(), "n_instants", "peak_aqi") == [(3, 4), (150, 5)]
+    assert values_of(alerts.read(), "n_instants", "peak_aqi") == [(3, 4), (4, 4), (150, 5)]
 
 
 def test_progress_counts_replayed_documents_once_whichever_layer_is_first(spark, lake, settings):
