@@ -123,8 +123,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         def slide(state: Column, position: Column) -> Column:
             counts, entering = state["counts"], symbols[position]
             leaving = F.coalesce(F.get(symbols, position - window), F.lit(-1))
-            change = rise[counts[entering]] - F.coalesce(rise[F.get(counts, leaving) - 1], F.lit(0))
-            total = state["total"] + F.when(entering == leaving, 0).otherwise(change)
+            fall = F.when(leaving < 0, 0).otherwise(rise[counts[leaving] - 1])
+            change = F.when(entering == leaving, 0).otherwise(rise[counts[entering]] - fall)
+            total = state["total"] + change
             moved = F.transform(
                 counts, lambda n, s: n + (s == entering).cast("int") - (s == leaving).cast("int")
             )
