@@ -112,7 +112,7 @@ class _Searcher:
         # One pattern for each number of edits, so that the first to match has the fewest.
         self.patterns = [
             [
-                regex.compile(rf"(?<= )(?:{regex.escape(wording)}){{e<={edits}}}(?= )")
+                regex.compile(f"(?:{regex.escape(wording)}){{e<={edits}}}")
                 for edits in range(notice.max_edits + 1)
             ]
             for notice, wording in zip(notices, self.wordings, strict=True)
@@ -150,13 +150,20 @@ class _Searcher:
         }
         taken = defaultdict(int)
         for start, index in sorted(expected):
-            slack = self.notices[index].max_edits
-            end = start + len(self.wordings[index]) + slack + 1
-            around = max(start - slack, taken[index]), end
-            if not self.patterns[index][-1].search(spaced, *around):
-                continue
-            for edits, pattern in enumerate(self.patterns[index]):
-                if match := pattern.search(spaced, *around):
-                    taken[index] = match.end()
-                    yield match.start(), index, match.end(), edits
-                    break
+            if match := self._verify(spaced, index, start, taken[index]):
+                taken[index] = match.end()
+                yield match.start(), index, match.end(), sum(match.fuzzy_counts)
+
+    def _verify(self, spaced: str, index: int, start: int, earliest: int) -> regex.Match | None:
+        """The match with the fewest edits among the runs of whole words near a seed's place."""
+        slack, end = self.notices[index].max_edits, start + len(self.wordings[index])
+
+        def spaces_near(place: int) -> list[int]:
+            reach = range(max(place - slack, earliest), min(place + slack + 1, len(spaced)))
+            return [position for position in reach if spaced[position] == " "]
+
+        runs = list(itertools.product(spaces_near(start - 1), spaces_near(end)))
+        for pattern, (before, after) in itertools.product(self.patterns[index], runs):
+            if match := before < after and pattern.fullmatch(spaced, before + 1, after):
+                return match
+        return None
