@@ -2,7 +2,8 @@
 
 import itertools
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
+from typing import NamedTuple
 
 from hazeline.llm.markup import FURNITURE_TAGS, PARAGRAPHS, Container, Page, token_of
 
@@ -20,20 +21,36 @@ _MENU_PROSE = 0.3
 _COPY_RATIO = 4
 
 
-def article_blocks(page: Page, slots: Mapping[int, float], fixed: Mapping[int, int]) -> list[str]:
+class Template(NamedTuple):
+    """What a host's pages have in common, by token.
+
+    ``slots`` has each container's usual amount of fresh prose, and ``fixed`` the template's own
+    texts with their order. ``records`` are containers that the template repeats together with
+    some fixed text, as it does a reader's comment with its reply link.
+    """
+
+    slots: Mapping[int, float]
+    fixed: Mapping[int, int]
+    records: Set[int]
+
+
+NO_TEMPLATE = Template({}, {}, frozenset())
+
+
+def article_blocks(page: Page, template: Template = NO_TEMPLATE) -> list[str]:
     """The texts of the article's blocks in page order.
 
-    ``slots`` has the usual amount of fresh prose for each container of the template, and ``fixed``
-    the template's own texts with their order. Outside the template a container counts by the
-    prose it has on this page. The article is the slot that weighs most, widened to the article
-    element around it or back to its headline, without fixed text, furniture and menus.
+    Outside the template a container counts by the prose it has on this page. The article is the
+    slot that weighs most, widened to the article element around it or back to its headline,
+    without fixed text, records, furniture and menus.
     """
+    slots, fixed, records = template
     containers, blocks = page
     own_chars, own_prose = [0] * len(containers), [0] * len(containers)
     for block in blocks:
         own_chars[block.container] += len(block.text)
         own_prose[block.container] += block.prose_chars
-    excluded = _furniture(containers, own_prose)
+    excluded = _furniture(containers, own_prose, records)
     is_fixed = _fixed_blocks(page, fixed)
     headlines = [
         block.container
@@ -79,7 +96,7 @@ def _fixed_blocks(page: Page, fixed: Mapping[int, int]) -> list[bool]:
     ]
 
 
-def _furniture(containers: list[Container], own_prose: list[int]) -> list[bool]:
+def _furniture(containers: list[Container], own_prose: list[int], records: Set[int]) -> list[bool]:
     """Which containers lie in one that is marked as a menu, an advert, a comment or the like.
 
     A mark is void on a wrapper of the article, and a headline stays in its article's header.
@@ -106,8 +123,8 @@ def _furniture(containers: list[Container], own_prose: list[int]) -> list[bool]:
         if container.tag == "h1" and containers[above].tag in ("article", "main"):
             excluded[index] = excluded[above]
         else:
-            marked = container.furniture and not wraps_article(index)
-            excluded[index] = excluded[container.parent] or marked
+            marked = container.furniture or container.role in records
+            excluded[index] = excluded[container.parent] or (marked and not wraps_article(index))
     return excluded
 
 
@@ -124,7 +141,8 @@ def _heaviest(
         scores[index] *= _MARKED_BONUS if marked[index] else 1
     scope = 0
     if headline is not None:
-        scores[containers[headline].parent] *= _HEADLINE_BONUS - 1e-9
+        beside = containers[headline].parent
+        scores[beside] *= 1 if containers[beside].tag in ("", "body") else _HEADLINE_BONUS
         scope = _enclosing(containers, headline, ("article", "main"))
     return max(range(scope, containers[scope].last + 1), key=scores.__getitem__)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.articles import article_blocks
+from hazeline.llm.articles import Template, article_blocks
 from hazeline.llm.frames import Workspace
 from hazeline.llm.markup import Page, read_page, token_of
 from hazeline.llm.words import sliced
@@ -53,12 +53,8 @@ def extract_articles(
             hosts, sources = batch["host"].to_pylist(), batch["text"].to_pylist()
             for row, (host, source) in enumerate(zip(hosts, sources, strict=True)):
                 if host not in known:
-                    roles, weights, texts = (
-                        batch[name][row].as_py() or [] for name in ("roles", "weights", "texts")
-                    )
-                    ranks = {token: rank for rank, token in enumerate(texts)}
-                    known[host] = dict(zip(roles, weights, strict=True)), ranks
-                articles.append(article_blocks(read_page(source or ""), *known[host]))
+                    known[host] = _template_at(batch, row)
+                articles.append(article_blocks(read_page(source or ""), known[host]))
             blocks = pa.array(articles, pa.list_(pa.string()))
             yield batch.select(["page_id", "url"]).append_column("blocks", blocks)
 
@@ -66,6 +62,13 @@ def extract_articles(
     return extracted.withColumn("text", F.array_join("blocks", " "))
 
 
+def _template_at(batch: pa.RecordBatch, row: int) -> Template:
+    names = "roles", "weights", "texts", "records"
+    roles, weights, texts, records = (batch[name][row].as_py() or [] for name in names)
+    ranks = {token: rank for rank, token in enumerate(texts)}
+    return Template(dict(zip(roles, weights, strict=True)), ranks, frozenset(records))
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1))
@@ -119,7 +122,8 @@ def _template_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> Dat
 
     A class is valid if each of its texts occurs on all the pages that its container does, so that
     the class nests in the page's tree as a whole. Passages that articles merely share do not. A
-    container's weight is its distinct prose per occurrence: text that returns counts once.
+    class with text that repeats within pages makes its containers a ``record``. A container's
+    weight is its distinct prose per occurrence: text that returns counts once.
     """
     is_container = F.col("token") == F.col("container")
     containers = tokens.groupBy("host", "container").agg(
@@ -132,21 +136,25 @@ def _template_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> Dat
         F.col("pages") >= min_share * F.col("host_pages")
     )
     equivalents = Window.partitionBy("host", "vector", "pages", "times")
-    valid = F.bool_and(F.col("pages") == F.col("container_pages")).over(equivalents)
-    judged = frequent.join(containers, ["host", "container"]).withColumn("valid", valid)
-    return judged.where(is_container | (F.col("valid") & (F.col("pages") >= MIN_TEXT_PAGES)))
+    nests = F.bool_and(F.col("pages") == F.col("container_pages")).over(equivalents)
+    valid = nests & (F.col("pages") >= MIN_TEXT_PAGES)
+    record = valid & F.bool_or(~is_container).over(equivalents) & (F.col("times") > F.col("pages"))
+    judged = frequent.join(containers, ["host", "container"]).withColumns(
+        {"valid": valid, "record": record & is_container}
+    )
+    return judged.where(is_container | F.col("valid"))
 
 
 def _templates(tokens: DataFrame) -> DataFrame:
-    """One row per host: its slots' ``roles`` and ``weights``, and its fixed ``texts`` in order."""
+    """One row per host, with the parts of its ``Template`` as arrays in page order."""
 
     def in_page_order(chosen: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(chosen, F.struct("position", "token", "weight"))))
 
     is_container = F.col("token") == F.col("container")
-    nested = tokens.groupBy("host").agg(
-        in_page_order(is_container).alias("slots"), in_page_order(~is_container).alias("fixed")
-    )
-    return nested.selectExpr(
-        "host", "slots.token AS roles", "slots.weight AS weights", "fixed.token AS texts"
+    return tokens.groupBy("host").agg(
+        in_page_order(is_container)["token"].alias("roles"),
+        in_page_order(is_container)["weight"].alias("weights"),
+        in_page_order(~is_container)["token"].alias("texts"),
+        in_page_order(F.col("record"))["token"].alias("records"),
     )
