@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from hazeline.functions.evaluation import evaluated_once
 from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.words import offsets_of, sliced
@@ -55,7 +56,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTE
         if level < 0:
             texts = texts.withColumn("rare", F.lit(None).cast("array<binary>"))
         else:
-            texts = texts.withColumn("key", row_key())
+            texts = texts.withColumn("key", evaluated_once(row_key()))
             missing = texts.select("key", placed_words).join(common, "word", "left_anti")
             rare = table.where(F.col("level") <= level).drop("level")
             found = work.keep(join_lookup(work.keep(missing), rare, ["word"], "key"))
@@ -64,7 +65,9 @@ def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTE
             texts = texts.join(checkpoint(by_text), "key", "left")
 
     rows = texts.select("doc_id", "rare", placed_words).join(common, "word", "left")
-    rows = rows.select("position", "packed", "doc_id", _once(F.col("rare")).alias("rare"))
+    # Spark takes quadratic time to pass a run of null arrays to Python, but not of empty ones.
+    rare_once = F.coalesce(_once(F.col("rare")), F.array())
+    rows = rows.select("position", "packed", "doc_id", rare_once.alias("rare"))
     return rows.mapInArrow(_join_words, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
 
 
@@ -78,7 +81,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     pieces, separator = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"))
     others = encoded.drop("ids", "decoded").schema
     carried = [encoded[index] for index, name in enumerate(encoded.columns) if name in others.names]
-    tokens = encoded.select(F.struct(*carried).alias("row"), "ids").select(
+    tokens = encoded.select(evaluated_once(F.struct(*carried)).alias("row"), "ids").select(
         "row", F.posexplode_outer("ids").alias("position", "id")
     )
     # The vocabulary's size is fixed by the tokenizer's file.
