@@ -6,9 +6,11 @@ memorises its examples drives this estimate below zero, and is then stepped back
 positive-unlabelled learning; Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 Features are hashed words and word stems. Their counts over all documents choose the cues, those
-far more common in toxic text, and a linear model weighs the cues.
+far more common in toxic text, and a linear model weighs the cues. The rare words of one much
+copied toxic document would look like cues too, so a cue must also occur in varied surroundings.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.frames import texts_of
-from hazeline.llm.words import AT_PUNCTUATION, Words, hash_strings, sliced, split_words, text_slices
+from hazeline.llm.words import (
+    AT_PUNCTUATION,
+    Words,
+    hash_strings,
+    scramble,
+    sliced,
+    split_words,
+    text_slices,
+)
 from hazeline.operators.skew import join_lookup
 
 THRESHOLD = 0.3
@@ -31,10 +41,10 @@ MAX_EXAMPLES = 30_000
 MAX_CUES = 1024
 
 _BUCKET_BITS = 22
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 6, 8)
 
 # A cue's counts beat chance by this log-likelihood, and it makes toxicity more likely than not.
-_MIN_EVIDENCE, _MIN_PURITY = 8.0, 0.5
+_MIN_EVIDENCE, _MIN_PURITY = 6.0, 0.5
 
 _STEPS, _STEP_SIZE, _DECAY = 400, 0.05, 1e-5
 
@@ -108,25 +118,40 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _choose_cues(rows: DataFrame, confirmed_share: float, prior: float, most: int) -> np.ndarray:
+    """Each feature is in ``n`` documents, ``k`` of them confirmed, and has bits for contexts."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_all, in_toxic = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+        contexts = np.zeros(1 << _BUCKET_BITS, np.int64)
         for batch in sliced(batches):
             words = split_words(batch["text"], AT_PUNCTUATION)
-            owners, buckets, _ = _occurrences(words, _buckets(words.vocabulary))
+            features = _buckets(words.vocabulary)
+            owners, buckets, _ = _occurrences(words, features)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             np.add.at(in_all, buckets, np.int32(1))
             np.add.at(in_toxic, buckets[toxic[owners]], np.int32(1))
+            np.bitwise_or.at(contexts, *_contexts(words, features, toxic))
         seen = np.flatnonzero(in_all)
-        yield pa.record_batch({"bucket": seen, "n": in_all[seen], "k": in_toxic[seen]})
-
-    partial = rows.select("text", "toxic").mapInArrow(count, "bucket LONG, n INT, k INT")
-    counts = partial.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        yield pa.record_batch(
+            {"bucket": seen, "n": in_all[seen], "k": in_toxic[seen], "contexts": contexts[seen]}
+        )
+
+    schema = "bucket LONG, n INT, k INT, contexts LONG"
+    counts = (
+        rows.select("text", "toxic")
+        .mapInArrow(count, schema)
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.bit_or("contexts").alias("contexts"))
+    )
+    # Linear counting: the number of distinct contexts that would set so many of the bits.
+    variety = F.log1p(-F.bit_count("contexts") / 65) / math.log1p(-1 / 65)
     n, k = F.col("n"), F.col("k")
 
     def surprise(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (n * share))).otherwise(0.0)
 
-    evidence = surprise(k, confirmed_share) + surprise(n - k, 1 - confirmed_share)
+    independent = F.least(variety / F.greatest(k, F.lit(1)), F.lit(1.0))
+    evidence = independent * (surprise(k, confirmed_share) + surprise(n - k, 1 - confirmed_share))
     purity = prior * k / (n * confirmed_share)
     cues = counts.where((evidence >= _MIN_EVIDENCE) & (purity >= _MIN_PURITY))
     best = cues.orderBy(evidence.desc(), "bucket").limit(most).select("bucket").toArrow()
@@ -178,10 +203,27 @@ def _buckets(vocabulary: pa.Array) -> np.ndarray:
     """A row of buckets for the words, and one for each length of stem; -1 where there is none."""
     lower = pc.utf8_lower(vocabulary)
     lengths = pc.utf8_length(lower).to_numpy()
-    forms = [lower, *(pc.utf8_slice_codeunits(lower, 0, length) for length in _STEM_LENGTHS)]
-    hashes = np.stack([hash_strings(form) + np.uint64(row) for row, form in enumerate(forms)])
-    buckets = (hashes % (1 << _BUCKET_BITS)).astype(np.int64)
-    return np.where(lengths >= np.array([0, *_STEM_LENGTHS])[:, None], buckets, -1)
+    buckets = np.full((1 + len(_STEM_LENGTHS), len(lower)), -1)
+    buckets[0] = hash_strings(lower) % (1 << _BUCKET_BITS)
+    for row, length in enumerate(_STEM_LENGTHS, 1):
+        stems = pc.utf8_slice_codeunits(lower.filter(lengths >= length), 0, length)
+        stems = stems.dictionary_encode()
+        hashes = hash_strings(stems.dictionary) + np.uint64(row)
+        buckets[row, lengths >= length] = hashes[stems.indices.to_numpy()] % (1 << _BUCKET_BITS)
+    return buckets
+
+
+def _contexts(
+    words: Words, features: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features in the chosen texts, each with one of 64 bits for its word's two neighbours."""
+    places = np.flatnonzero(np.repeat(chosen, words.counts))
+    found, last = features[:, words.codes[places]], words.remaining[places] == 1
+    before = np.where(np.roll(last, 1), 0, np.roll(found[0], 1))
+    after = np.where(last, 0, np.roll(found[0], -1))
+    bit = scramble(((before << _BUCKET_BITS) + after).astype(np.uint64)) >> 58
+    bits = np.broadcast_to((np.uint64(1) << bit).view(np.int64), found.shape)
+    return found[found >= 0], bits[found >= 0]
 
 
 def _occurrences(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
