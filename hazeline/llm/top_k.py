@@ -62,12 +62,12 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, query_blocks = _in_blocks(queries, block_cells)
-    candidates, candidate_blocks = _in_blocks(candidates, block_cells)
     spark = queries.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
+    queries, query_blocks = _in_blocks(queries, block_cells)
+    candidates, candidate_blocks = _in_blocks(candidates, block_cells, tasks // query_blocks)
 
     def grid(side: DataFrame, own: str, other: str, other_blocks: int):
         every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1)))
@@ -87,12 +87,12 @@ def top_k(
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, block_cells: int) -> tuple[DataFrame, int]:
+def _in_blocks(vectors: DataFrame, block_cells: int, at_least: int = 1) -> tuple[DataFrame, int]:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     distinct = checkpoint(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     cells = distinct.agg(F.count("*") * F.max(F.size("vector") + 1)).first()[0] or 1
-    blocks = math.ceil(cells / block_cells)
+    blocks = max(math.ceil(cells / block_cells), at_least)
     return distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks
 
 
