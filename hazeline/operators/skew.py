@@ -17,8 +17,8 @@ GROUP_ROWS = 200_000
 # In a many-to-many join, a task meets about this many of one side's rows of a key.
 BLOCK_ROWS = 1000
 
-# So many of a join's largest keys can be cut up, which bounds their list for a broadcast. Any
-# further key is joined whole, and holds less than a hundred-thousandth of the rows.
+# At most so many keys of a join are cut up, which bounds their list for a broadcast. Where more
+# would be, blocks grow until the other keys fit into one, a hundred-thousandth of the rows at most.
 MAX_CUT_KEYS = 100_000
 
 
@@ -87,8 +87,13 @@ def _with_blocks(
 
     A key gets as many blocks as its size calls for, so rows of ordinary keys are not repeated.
     """
-    sizes = cut.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    crowded = checkpoint(sizes.where("_blocks > 1").sort(F.desc("_blocks")).limit(MAX_CUT_KEYS))
+    sizes = cut.groupBy(*on).agg(F.count("*").alias("_rows"))
+    large = checkpoint(sizes.where(F.col("_rows") > block_rows))
+    n_keys, n_rows = large.agg(F.count("*"), F.sum("_rows")).first()
+    if n_keys > MAX_CUT_KEYS:
+        block_rows = n_rows / MAX_CUT_KEYS
+    cuts = F.ceil(F.col("_rows") / block_rows).alias("_blocks")
+    crowded = large.select(*on, cuts).where("_blocks > 1")
     blocks = F.coalesce("_blocks", F.lit(1))
 
     def with_block(rows: DataFrame, block: Column) -> DataFrame:
