@@ -43,6 +43,7 @@ def apportion_sources(
 
     ``observed_ugm3`` is the mean that the contributions together explain. It is null for a
     pollutant that the site does not measure, whose contributions are then inferred.
+    ``converged`` is false if the profiles were still improving when the passes ran out.
     """
     month = F.trunc(F.col("ts_local").cast("date"), "month")
     cells = checkpoint(
@@ -55,7 +56,7 @@ def apportion_sources(
     units = np.array([mean or 1.0 for mean in cells.select(*map(F.avg, POLLUTANTS)).first()])
     scaled = cells.withColumns({p: F.col(p) / u for p, u in zip(POLLUTANTS, units, strict=True)})
     start = np.array([[0.05 + (p in marks) for p in POLLUTANTS] for marks in tracers.values()])
-    profiles = fit_profiles(_with_even_weight(scaled), start)
+    profiles, converged = fit_profiles(_with_even_weight(scaled), start)
 
     sources = range(len(tracers))
     sites = (
@@ -79,6 +80,7 @@ def apportion_sources(
             F.col("part").alias("contribution_ugm3"),
             F.try_divide("part", "total").alias("share"),
             (F.col("observed") * unit).alias("observed_ugm3"),
+            F.lit(converged).alias("converged"),
         )
     )
 
@@ -89,26 +91,28 @@ def _with_even_weight(amounts: DataFrame) -> DataFrame:
     return amounts.select(*[F.try_divide(name, greatest).alias(name) for name in POLLUTANTS])
 
 
-def fit_profiles(amounts: DataFrame, profiles: np.ndarray) -> np.ndarray:
-    """Improve source profiles by alternating least squares, skipping null amounts.
+def fit_profiles(
+    amounts: DataFrame, profiles: np.ndarray, max_passes: int = MAX_PASSES
+) -> tuple[np.ndarray, bool]:
+    """Profiles by alternating least squares, skipping null amounts, and whether they converged.
 
     In each pass the tasks solve for their rows' strengths, and add up the small normal equations
     from which the next profiles follow. The strengths themselves are never stored or shuffled.
     """
     solve, (n_sources, width) = _nonnegative_solver(), profiles.shape
     unexplained = np.inf
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         partial = amounts.mapInPandas(_normal_equations(profiles), "slot INT, value DOUBLE")
         totals = sorted(partial.groupBy("slot").sum("value").collect())
         if not totals:
-            break
+            return profiles, True
         error, total, *sums = (value for _, value in totals)
         equations = np.reshape(sums, (width, n_sources, n_sources + 1))
         profiles = solve(equations[..., :-1], equations[..., -1], profiles.T).T
         if unexplained - error <= TOLERANCE * total:
-            break
+            return profiles, True
         unexplained = error
-    return profiles
+    return profiles, False
 
 
 def _nonnegative_solver() -> Callable:

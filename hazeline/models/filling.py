@@ -17,7 +17,9 @@ from hazeline.models.moments import from_log_amount, literal_vector
 from hazeline.schema import AQI_LABELS, KEY, POLLUTANTS
 
 HOLDOUT_EVERY_DAYS = 5
-MIN_ROWS_PER_PREDICTOR = 10
+
+# Pulls a regression towards the plain mean, which matters only where it has few rows.
+RIDGE = 0.1
 
 _TARGET = "pm25_ugm3"
 _PREDICTORS = [name for name in POLLUTANTS if name != _TARGET]
@@ -64,19 +66,19 @@ def _product_sums(training: DataFrame) -> np.ndarray:
 
 
 def _fit_regressions(training: DataFrame) -> np.ndarray:
-    """Per pattern, the intercept and weights; one with too few rows does without a predictor."""
+    """Per pattern, the intercept and weights of a ridge regression."""
     sums = _product_sums(training)
     patterns = np.arange(len(sums))
+    mean = sums[:, 0, -1].sum() / max(sums[:, 0, 0].sum(), 1)
     weights = np.zeros((len(sums), len(_TERMS) - 1))
     for pattern in patterns:
         present = [i for i in range(len(_PREDICTORS)) if pattern >> i & 1]
         used = [0, *[i + 1 for i in present]]
         equations = sums[patterns & pattern == pattern].sum(axis=0)[used]
-        if equations[0, 0] >= MIN_ROWS_PER_PREDICTOR * len(present):
-            weights[pattern, used] = np.linalg.lstsq(equations[:, used], equations[:, -1], 1e-9)[0]
-        else:
-            simpler = [weights[pattern - (1 << i)] for i in present]
-            weights[pattern] = max(simpler, key=np.count_nonzero)
+        towards = np.array([mean, *np.zeros(len(present))])
+        weights[pattern, used] = np.linalg.solve(
+            equations[:, used] + RIDGE * np.eye(len(used)), equations[:, -1] + RIDGE * towards
+        )
     return weights
 
 

@@ -34,11 +34,15 @@ _MIN_VARIANCE = 1e-6
 
 @dataclass(frozen=True)
 class Variogram:
-    """A field with covariance ``sill * exp(-distance / range_km)``, plus each site's own nugget."""
+    """A field with covariance ``sill * exp(-distance / range_km)``, plus each site's own nugget.
+
+    Cells at fewer than three distances cannot fix three numbers. These are then ``assumed``.
+    """
 
     nugget: float
     sill: float
     range_km: float
+    assumed: bool = False
 
     @classmethod
     def fit(cls, cells: DataFrame) -> "Variogram":
@@ -47,7 +51,7 @@ class Variogram:
         distance, nugget_share, semivariance, pairs = bins.T
         if len(bins) < 3:
             variance = max(cells.agg(F.var_pop("level")).first()[0] or 0.0, _MIN_VARIANCE)
-            return cls(variance / 2, variance / 2, 50.0)
+            return cls(variance / 2, variance / 2, 50.0, assumed=True)
 
         def trial(range_km: float) -> tuple[float, float, float, float]:
             basis = np.column_stack([nugget_share, -np.expm1(-distance / range_km)])
@@ -63,7 +67,8 @@ def kriged_map(readings: DataFrame) -> DataFrame:
     """Per date and map cell near any site, what a site at the cell's centre would measure.
 
     ``pm25`` is the median estimate, and ``pm25_low`` to ``pm25_high`` its 95 percent interval.
-    ``n_sites`` counts the sites that it rests on.
+    ``n_sites`` counts the sites that it rests on. ``variogram_assumed`` warns that the sites were
+    too few to fit how values vary with distance.
     """
     cells = checkpoint(cell_levels(readings))
     return interpolate(cells, Variogram.fit(cells))
@@ -113,6 +118,7 @@ def interpolate(cells: DataFrame, variogram: Variogram) -> DataFrame:
         from_log_amount(level).alias("pm25"),
         from_log_amount(level - margin).alias("pm25_low"),
         from_log_amount(level + margin).alias("pm25_high"),
+        F.lit(variogram.assumed).alias("variogram_assumed"),
     ).where(on_earth())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from hazeline.functions.evaluation import evaluated_once
 from hazeline.functions.values import valid_amount
-from hazeline.lineage import local_frame
+from hazeline.lineage import checkpoint, local_frame
 from hazeline.models.moments import complete_log_amounts, mean_and_covariance
 from hazeline.operators.skew import join_lookup
 from hazeline.schema import KEY, POLLUTANTS, SITE, struct_of
@@ -30,7 +30,11 @@ _LOADING = struct_of(
 
 
 def pollutant_correlations(readings: DataFrame) -> DataFrame:
-    """Per site and two pollutants, Pearson's correlation over the rows in which both are valid."""
+    """Per site and two pollutants, Pearson's correlation over the rows in which both are valid.
+
+    Pairs with amounts so large or small that their squares leave the range of a double are
+    measured again, each column in units of its greatest value.
+    """
     pairs = list(combinations(POLLUTANTS, 2))
     stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
     both = (
@@ -38,11 +42,12 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
         .selectExpr(*SITE, f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
         .selectExpr(*SITE, "pair", "IF(b IS NULL, NULL, a) AS a", "IF(a IS NULL, NULL, b) AS b")
     )
-    defined = F.expr("count(a) >= 3 AND min(a) < max(a) AND min(b) < max(b)")
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    sites = both.groupBy(*SITE, "pair").agg(
-        F.count("a").alias("n_pairs"), F.when(defined, pearson).alias("r")
-    )
+    sites, key = checkpoint(_pearson(both)), [*SITE, "pair"]
+    extreme = F.expr("defined AND (greatest(top_a, top_b) > 1e100 OR least(top_a, top_b) < 1e-100)")
+    if not sites.where(extreme).isEmpty():
+        units = sites.where(extreme).select(*key, "top_a", "top_b")
+        scaled = join_lookup(both, units, key, "a").selectExpr(*key, "a / top_a a", "b / top_b b")
+        sites = sites.where(~extreme).unionByName(_pearson(scaled))
     first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs, strict=True))
     return sites.select(
         *SITE,
@@ -53,6 +58,17 @@ def pollutant_correlations(readings: DataFrame) -> DataFrame:
     )
 
 
+def _pearson(both: DataFrame) -> DataFrame:
+    defined = F.expr("count(a) >= 3 AND min(a) < max(a) AND min(b) < max(b)")
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return both.groupBy(*SITE, "pair").agg(
+        F.count("a").alias("n_pairs"),
+        F.when(defined, pearson).alias("r"),
+        defined.alias("defined"),
+        *[F.max(name).alias(f"top_{name}") for name in "ab"],
+    )
+
+
 def principal_components(readings: DataFrame, count: int = 3) -> DataFrame:
     """The leading eigenvectors of the log amounts' correlation matrix, found in one pass."""
     varies = " AND ".join(f"min({name}) < max({name})" for name in POLLUTANTS)

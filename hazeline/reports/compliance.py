@@ -7,16 +7,12 @@ from hazeline.functions.values import is_valid_amount, valid_aqi
 from hazeline.operators.series import representative_days, streak_id
 from hazeline.schema import KEY, POLLUTANTS, SITE
 
-# The scale is configuration: it becomes part of the query's expressions and needs no join.
-MAX_BANDS = 1000
 LIMIT_LEVEL = 3
 
 
 def _scale(bands: DataFrame) -> list[Row]:
-    rows = bands.where(F.col("pollutant").isin(*POLLUTANTS)).take(MAX_BANDS + 1)
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"a scale of concentration bands has at most {MAX_BANDS} rows")
-    return rows
+    """The scale is configuration: it becomes part of the query's expressions and needs no join."""
+    return bands.where(F.col("pollutant").isin(*POLLUTANTS)).collect()
 
 
 def limit_exceedances(readings: DataFrame, bands: DataFrame) -> DataFrame:

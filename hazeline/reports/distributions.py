@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +33,9 @@ CLIP_DEVIATIONS = 3
 CLIP_TOLERANCE = 1e-9
 MAX_CLIP_PASSES = 10
 
+# Squares of values above the first number could overflow, so those are measured in the second.
+_HUGE, _HUGE_UNIT = 1e140, 2.0**600
+
 _SITE_MONTH = [*SITE, "month_start"]
 
 
@@ -152,14 +155,15 @@ def _clip_in_tasks(readings: DataFrame) -> DataFrame:
             kept = values = values[~np.isnan(values)]
             if len(values) < MIN_VALUES:
                 continue
-            passes = 0
-            while passes < MAX_CLIP_PASSES:
-                reach = CLIP_DEVIATIONS * kept.std(ddof=1) + CLIP_TOLERANCE
-                outside = np.abs(kept - kept.mean()) > reach
-                if not outside.any():
+            for passes in range(MAX_CLIP_PASSES + 1):
+                unit = _HUGE_UNIT if kept.max() > _HUGE else 1.0
+                mean, deviation = (kept / unit).mean(), (kept / unit).std(ddof=1)
+                reach = CLIP_DEVIATIONS * deviation + CLIP_TOLERANCE / unit
+                outside = np.abs(kept / unit - mean) > reach
+                if passes == MAX_CLIP_PASSES or not outside.any():
                     break
-                kept, passes = kept[~outside], passes + 1
-            rows.append((*site, name, len(values), passes, len(kept), kept.mean(), kept.max()))
+                kept = kept[~outside]
+            rows.append((*site, name, len(values), passes, len(kept), mean * unit, kept.max()))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         return pa.Table.from_pylist(records, arrow_schema)
 
@@ -179,8 +183,17 @@ def _clip_across_tasks(readings: DataFrame) -> DataFrame:
         .withColumns({"n_rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
     )
     carried = state.columns
-    copies, offset = F.col("copies"), F.col("value") - F.col("median")
-    n, total, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
+    copies, n = F.col("copies"), F.sum("copies")
+
+    def moments(unit: float) -> Column:
+        offset = (F.col("value") - F.col("median")) / unit
+        total, squares = F.sum(copies * offset), F.sum(copies * offset * offset)
+        return F.struct(
+            (F.col("median") + total / n * unit).alias("baseline"),
+            (F.sqrt(F.try_divide(squares - total * total / n, n - 1)) * unit).alias("deviation"),
+        )
+
+    fitted = F.when(F.max("value") > _HUGE, moments(_HUGE_UNIT)).otherwise(moments(1.0))
     reach = CLIP_DEVIATIONS * F.col("deviation") + CLIP_TOLERANCE
     low, high = F.col("baseline") - reach, F.col("baseline") + reach
     clips = ~F.isnan(reach) & ((F.col("min_kept") < low) | (F.col("max_kept") > high))
@@ -190,10 +203,10 @@ def _clip_across_tasks(readings: DataFrame) -> DataFrame:
         summary = checkpoint(
             kept.groupBy(*carried).agg(
                 n.alias("n_kept"),
-                (F.col("median") + total / n).alias("baseline"),
+                fitted["baseline"].alias("baseline"),
                 F.max("value").alias("max_kept"),
                 F.min("value").alias("min_kept"),
-                F.sqrt(F.try_divide(squares - total * total / n, n - 1)).alias("deviation"),
+                fitted["deviation"].alias("deviation"),
             )
         )
         if passes == MAX_CLIP_PASSES or summary.where(clips).isEmpty():

@@ -10,6 +10,7 @@ from hazeline.operators.series import SITE_DAY, streak_id, valid_amounts_long, w
 from hazeline.schema import LOCAL_ZONE, POLLUTANTS, SITE
 
 BINS_PER_DOUBLING = 8
+BASELINE_DAYS = 14
 
 _REGION = ["cell_y", "cell_x"]
 
@@ -62,7 +63,7 @@ def regional_outages(readings: DataFrame, min_sites: int = 3, zone: str = LOCAL_
     ).drop("outage")
 
 
-def daily_value_drift(readings: DataFrame, baseline_days: int = 14) -> DataFrame:
+def daily_value_drift(readings: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """How far each date's site means lie from those of the days before, per pollutant.
 
     ``distance`` is the widest gap between the two cumulative distributions, from 0 to 1, and

@@ -48,50 +48,17 @@ def site_trends(readings: DataFrame, min_days: int = 7) -> DataFrame:
 
 
 def _theil_sen() -> Callable[..., Column]:
-    """The median slope of a series without forming its pairs.
+    """The exact median slope of a series, selected from its differences at every lag.
 
-    A pair's slope is below ``s`` just if subtracting the line ``s * day`` leaves it falling, and
-    falling pairs can be counted by merge sort. Bisection on ``s`` therefore closes in on the
-    wanted rank, until the one pair that changes its order within the bracket gives the slope.
+    The calendar bounds a series, so a year's slopes are one small array and none becomes a row.
     """
 
-    def count_falling(values: np.ndarray, margin: float = 0.0) -> int:
-        """Pairs whose later value is lower than the earlier one by more than the margin."""
-        n, ordered = len(values), np.sort(values)
-        as_earlier = np.searchsorted(ordered, values, "left")
-        as_later = np.searchsorted(ordered, values + margin, "right")
-        # Every pair meets in exactly one merge: at one level, in the two halves of one block.
-        level = np.arange((n - 1).bit_length())[:, None]
-        half = np.arange(n) >> level
-        block = (level * n + (half >> 1)) * (n + 1)
-        later = (half & 1).astype(bool)
-        earlier = np.sort((block + as_earlier)[~later])
-        block_ends = np.searchsorted(earlier, block[later] + n)
-        return int((block_ends - np.searchsorted(earlier, (block + as_later)[later])).sum())
-
-    def slope_at(rank: int, days: np.ndarray, values: np.ndarray, below: dict) -> float:
-        """The slope with ``rank`` others before it; ``below`` remembers the counts of trials."""
-        low = max(slope for slope, count in below.items() if count <= rank)
-        high = min(slope for slope, count in below.items() if count > rank)
-        resolution = np.spacing(np.median(values)) / days[-1]
-        while below[high] - below[low] > 1 and high - low > resolution:
-            middle = float(np.sinh((np.arcsinh(low) + np.arcsinh(high)) / 2))
-            if not low < middle < high:
-                break
-            below[middle] = count_falling(values - middle * days)
-            low, high = (middle, high) if below[middle] <= rank else (low, middle)
-        order = np.argsort(values - low * days, kind="stable")
-        neighbours = np.diff(values[order]) / np.diff(days[order])
-        swapped = np.diff((values - high * days)[order]) < 0
-        return float(np.median(neighbours[swapped])) if swapped.any() else (low + high) / 2
-
     def fit(days: np.ndarray, values: np.ndarray) -> tuple[float, int, int]:
-        days = (days - days[0]).astype(float)
-        pairs, steepest = len(days) * (len(days) - 1) // 2, 2 * float(np.ptp(values)) + 1
-        below = {-steepest: 0, steepest: pairs}
-        middle = [slope_at(rank, days, values, below) for rank in {(pairs - 1) // 2, pairs // 2}]
-        rising, falling = (count_falling(sign * values, LEVEL_TOLERANCE) for sign in (-1, 1))
-        return sum(middle) / len(middle), rising, falling
+        earlier, later = np.triu_indices(len(days), 1)
+        rises = values[later] - values[earlier]
+        middle = [(len(rises) - 1) // 2, len(rises) // 2]
+        low, high = np.partition(rises / (days[later] - days[earlier]), middle)[middle]
+        return low / 2 + high / 2, (rises > LEVEL_TOLERANCE).sum(), (rises < -LEVEL_TOLERANCE).sum()
 
     @F.pandas_udf("slope_per_day DOUBLE, n_rising BIGINT, n_falling BIGINT")
     def theil_sen(days: pd.Series, values: pd.Series) -> pd.DataFrame:
