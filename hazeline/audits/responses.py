@@ -1,19 +1,22 @@
 """Audits of the exchanges with the service."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import local_date
-from hazeline.functions.json_text import is_json_object
+from hazeline.functions.evaluation import evaluated_once
+from hazeline.functions.json_text import is_json_object, with_numbered_names
+from hazeline.functions.values import label_codes
+from hazeline.lineage import checkpoint
 from hazeline.operators.requests import REQUEST_KEY
 from hazeline.schema import FETCH_ZONE
 from hazeline.sources.service import MAX_ATTEMPTS, is_good_answer
 
+# The census descends so many levels in one pass, which is as deep as the service's answers go.
+_LEVELS_PER_PASS = 4
+
 
 def requested_day(window_zone: str = FETCH_ZONE) -> Column:
     """The ``batch_day`` whose fetch window holds a request's ``start_ts``."""
@@ -51,41 +54,69 @@ def fetch_reliability(responses: DataFrame) -> DataFrame:
 def field_census(responses: DataFrame) -> DataFrame:
     """Per batch day, every field path and JSON type in the well-formed answers, at any depth.
 
-    The depth is unknown, so each task walks its documents in Python. It passes on only its
-    counts, which are as many as there are distinct paths.
+    Bodies are parsed into variants and opened level by level. Each pass counts per answer before
+    it shuffles, and hands what is still unopened to the next, until nothing is left.
     """
-    columns = ["batch_day", "field_path", "json_type", "n_values", "n_documents"]
-    kinds = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    def fields_of(body: str) -> Counter:
-        found = Counter()
-        pending = list(json.loads(body, object_pairs_hook=tuple, parse_int=float))
-        while pending:
-            path, value = pending.pop()
-            kind = kinds.get(type(value), "null")
-            found[path, kind] += 1
-            if kind == "object":
-                pending += [(f"{path}.{name}", child) for name, child in value]
-            elif kind == "array":
-                pending += [(f"{path}[]", child) for child in value]
-        return found
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for day, bodies in batch.groupby("batch_day")["body"]:
-                values, documents = Counter(), Counter()
-                for found in map(fields_of, bodies):
-                    values.update(found)
-                    documents.update(found.keys())
-                rows = [
-                    (day, path.encode(errors="replace").decode(), kind, n, documents[path, kind])
-                    for (path, kind), n in values.items()
-                ]
-                yield pd.DataFrame(rows, columns=columns)
-
-    well_formed = (F.col("http_status") == 200) & is_json_object(F.col("body"))
-    partial = responses.where(well_formed).select(requested_day(), "body").mapInPandas(
-        count,
-        "batch_day DATE, field_path STRING, json_type STRING, n_values BIGINT, n_documents BIGINT",
+    body, parsed = F.col("body"), F.col("parsed")
+    answers = responses.where((F.col("http_status") == 200) & is_json_object(body))
+    answers = answers.withColumn("parsed", evaluated_once(F.try_parse_json(body)))
+    # A variant cannot hold a name twice, so the names of such a body are numbered first.
+    root = F.coalesce(parsed, F.try_parse_json(with_numbered_names(body)))
+    source = F.struct("response_id", requested_day(), parsed.isNull().alias("numbered"))
+    unopened = answers.select(
+        source.alias("source"), F.lit(None).cast("string").alias("field_path"), root.alias("value")
+    )
+
+    passes = []
+    while True:
+        values = unopened.withColumn("json_type", F.lit(None).cast("string"))
+        for _ in range(_LEVELS_PER_PASS):
+            values = _open_one_level(values)
+        counted = checkpoint(
+            values.groupBy("source", "field_path", "json_type").agg(
+                F.count("*").alias("n"), F.count("value").alias("n_unopened")
+            )
+        )
+        passes.append(counted.where("json_type IS NOT NULL"))
+        if counted.where("n_unopened > 0").isEmpty():
+            break
+        unopened = checkpoint(values.where("value IS NOT NULL"))
+    fields = reduce(DataFrame.union, passes).groupBy("source.batch_day", "field_path", "json_type")
+    return fields.agg(F.sum("n").alias("n_values"), F.count("*").alias("n_documents"))
+
+
+def _open_one_level(values: DataFrame) -> DataFrame:
+    """Each row without its ``value``, and then that value's children; only containers keep one."""
+    path, value = F.col("field_path"), F.col("value")
+    as_object, as_array = "map<string, variant>", "array<variant>"
+
+    def entry(field_path: Column, child: Column) -> Column:
+        return F.struct(field_path.alias("field_path"), child.alias("value"))
+
+    def named(field: Column) -> Column:
+        plain = F.when(F.col("source.numbered"), F.regexp_replace(field["key"], r"\A\d+ ", ""))
+        return entry(F.concat_ws(".", path, plain.otherwise(field["key"])), field["value"])
+
+    children = F.coalesce(
+        F.transform(F.map_entries(value.try_cast(as_object)), named),
+        F.transform(value.try_cast(as_array), lambda x: entry(F.concat(path, F.lit("[]")), x)),
+    )
+    family = F.array_prepend(children, entry(path, F.lit(None).cast("variant")))
+    member = F.explode_outer(F.when(value.isNotNull(), family)).alias("member")
+    opened = values.select("source", path, "json_type", member)
+
+    child = F.col("member.value")
+    scalars = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    kind = (
+        F.when(child.isNull(), F.col("json_type"))
+        .when(child.try_cast(as_object).isNotNull(), "object")
+        .when(child.try_cast(as_array).isNotNull(), "array")
+        .otherwise(F.coalesce(label_codes(F.schema_of_variant(child), scalars), F.lit("number")))
+    )
+    typed = opened.withColumn("json_type", kind)
+    return typed.select(
+        "source",
+        F.coalesce("member.field_path", path).alias("field_path"),
+        "json_type",
+        F.when(F.col("json_type").isin("object", "array"), child).alias("value"),
     )
-    return partial.groupBy(*columns[:3]).agg(*[F.sum(name).alias(name) for name in columns[3:]])

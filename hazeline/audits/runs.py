@@ -13,9 +13,12 @@ def rerun_differences(runs: DataFrame) -> DataFrame:
     """Per run, the keys that it added, dropped, revised or repeated since its day's previous run.
 
     Each key is cut to one row per run before its runs are compared, and the rest is arithmetic
-    on a few counts per run.
+    on a few counts per run. ``n_unusable`` counts the rows without a complete key, so a run that
+    has only such rows is reported too, as having dropped everything.
     """
-    keyed = runs.withColumn("ts_local", reading_time()).where(all_present(*KEY))
+    timed = runs.withColumn("ts_local", reading_time())
+    listed = timed.groupBy(*RUN.names).agg(F.count_if(~all_present(*KEY)).alias("n_unusable"))
+    keyed = timed.where(all_present(*KEY))
     per_run = first_per_key(keyed, [*RUN.names, *KEY], precedence([], MEASURES))
     of_key = Window.partitionBy("batch_day", *KEY).orderBy("run_tag")
     values = F.struct(*MEASURES)
@@ -31,7 +34,8 @@ def rerun_differences(runs: DataFrame) -> DataFrame:
         F.sum("n").alias("n_keys"),
         F.collect_list(F.struct("last_seen_in", "same", "n")).alias("tallies"),
     )
-    paired = tallied.withColumns(
+    every_run = listed.join(tallied, RUN.names, "left").fillna({"n_keys": 0})
+    paired = every_run.withColumns(
         {
             "previous_tag": F.lag("run_tag").over(of_day),
             "n_before": F.lag("n_keys", default=0).over(of_day),
@@ -39,7 +43,7 @@ def rerun_differences(runs: DataFrame) -> DataFrame:
     )
     carried_over = {
         name: F.expr(
-            "aggregate(tallies, 0L, (n, t) ->"
+            "aggregate(coalesce(tallies, array()), 0L, (n, t) ->"
             f" n + IF(t.last_seen_in = previous_tag AND t.same = {same}, t.n, 0))"
         )
         for name, same in (("n_revised", False), ("n_repeated", True))
@@ -51,4 +55,5 @@ def rerun_differences(runs: DataFrame) -> DataFrame:
         "n_keys - n_revised - n_repeated AS n_added",
         "n_before - n_revised - n_repeated AS n_dropped",
         *carried_over,
+        "n_unusable",
     )

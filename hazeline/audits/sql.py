@@ -131,19 +131,24 @@ FULL JOIN (SELECT ts_local, lat, lon, 1 AS s FROM warehouse_readings) USING (ts_
 WHERE {HAS_KEY} GROUP BY ALL"""
 
 RERUN_DIFFERENCES_SQL = f"""
-WITH keys AS (
+WITH timed AS (SELECT * REPLACE ({READING_TIME} AS ts_local) FROM processed_readings),
+keys AS (
     SELECT batch_day, run_tag, (ts_local, lat, lon) AS key, (aqi, {AMOUNTS}) AS measured
-    FROM (SELECT * REPLACE ({READING_TIME} AS ts_local) FROM processed_readings) WHERE {HAS_KEY}
+    FROM timed WHERE {HAS_KEY}
     QUALIFY row_number() OVER (PARTITION BY batch_day, run_tag, key ORDER BY {LOWEST_VALUES}) = 1),
 runs AS (
     SELECT *, lag(run_tag) OVER (PARTITION BY batch_day ORDER BY run_tag) AS previous_tag
-    FROM (SELECT DISTINCT batch_day, run_tag FROM keys)),
+    FROM (SELECT batch_day, run_tag, count(*) FILTER (NOT ({HAS_KEY})) AS n_unusable
+          FROM timed GROUP BY ALL)),
 earlier AS (
     SELECT batch_day, runs.run_tag, key, measured
     FROM keys JOIN runs USING (batch_day) WHERE keys.run_tag = previous_tag)
 SELECT batch_day, run_tag, previous_tag, count(n.key) AS n_keys,
-       count(*) - count(o.key) AS n_added, count(*) - count(n.key) AS n_dropped,
+       count(n.key) FILTER (o.key IS NULL) AS n_added,
+       count(o.key) FILTER (n.key IS NULL) AS n_dropped,
        count(*) FILTER (n.key = o.key AND n.measured IS DISTINCT FROM o.measured) AS n_revised,
-       count(*) FILTER (n.measured IS NOT DISTINCT FROM o.measured) AS n_repeated
-FROM keys n FULL JOIN earlier o USING (batch_day, run_tag, key) JOIN runs USING (batch_day, run_tag)
+       count(n.key) FILTER (n.measured IS NOT DISTINCT FROM o.measured) AS n_repeated,
+       any_value(n_unusable) AS n_unusable
+FROM keys n FULL JOIN earlier o USING (batch_day, run_tag, key)
+RIGHT JOIN runs USING (batch_day, run_tag)
 GROUP BY 1, 2, 3"""

@@ -23,8 +23,12 @@ def to_long(value: Column, stored: T.DataType) -> Column:
     """The nearest integer: halves go to even for floats, and away from zero for decimals."""
     if isinstance(stored, T.IntegralType):
         return value.cast("long")
-    nearest = F.bround if isinstance(stored, (T.FloatType, T.DoubleType)) else F.round
-    return nearest(to_double(value, stored)).try_cast("long")
+    number = to_double(value, stored)
+    if isinstance(stored, (T.StringType, T.DecimalType)):
+        # A double would lose digits, so it only tells which values are worth reading exactly.
+        exact = F.when(F.abs(number) < 0.1, 0).when(F.abs(number) < 1e19, value.try_cast("dec(38)"))
+        return exact.try_cast("long")
+    return F.bround(number).try_cast("long")
 
 
 def to_int(value: Column, stored: T.DataType) -> Column:

@@ -59,3 +59,19 @@ def with_json_field(json_object: Column, name: str, json_value: Column) -> Colum
     unclosed = F.left(json_object, F.length(json_object) - after_brace - 1)
     comma = F.when(json_object.rlike(r"\A\s*\{\s*\}"), "").otherwise(",")
     return F.concat(unclosed, comma, F.lit(f'"{name}":'), json_value, F.lit("}"))
+
+
+def with_numbered_names(json_text: Column) -> Column:
+    """Well-formed JSON with a number and a space before each field name, so that none repeats."""
+    pieces = F.regexp_extract_all(json_text, F.lit(r'"(?:[^"\\]++|\\.)*+"\s*+:?|[^"]++'), 0)
+
+    def numbered(piece: Column, index: Column) -> Column:
+        name = F.concat(F.lit('"'), index.cast("string"), F.lit(" "), F.substr(piece, F.lit(2)))
+        return F.when(piece.startswith('"') & piece.endswith(":"), name).otherwise(piece)
+
+    return F.array_join(F.transform(pieces, numbered), "")
+
+
+def without_inner_quotes(json_text: Column) -> Column:
+    """Well-formed JSON in which no string holds a quote, so that none can pass for an object."""
+    return F.regexp_replace(json_text, r'\\(?:\\|"|u0022)', "_")

@@ -19,7 +19,7 @@ def null_if_negative(value: Column) -> Column:
     return F.when(value >= 0, value)
 
 
-def label_codes(code: Column, labels: Mapping[int, str]) -> Column:
+def label_codes(code: Column, labels: Mapping[int | str, str]) -> Column:
     """The label of a code; null for codes without one."""
     return F.coalesce(*[F.when(code == known, label) for known, label in labels.items()])
 

@@ -11,6 +11,7 @@ from hazeline.functions.json_text import (
     is_json_object,
     parse_framed,
     strict_options,
+    without_inner_quotes,
 )
 from hazeline.operators.constraints import all_present
 from hazeline.schema import COMPONENTS, DOCUMENT, ELEMENT, MEASURES, SITE, struct_of
@@ -28,7 +29,8 @@ def parse_documents(
     text, frame = F.col(text_column), F.col("_frame")
     options = strict_options(non_finite)
     regular = fits_frame(frame)
-    loose = F.from_json(text, struct_of(schema, list=T.ArrayType(T.StringType())), options)
+    with_element_texts = struct_of(schema, list=T.ArrayType(T.StringType()))
+    loose = F.from_json(without_inner_quotes(text), with_element_texts, options)
     others = [name for name in rows.columns if name != text_column]
 
     framed = rows.withColumn("_frame", evaluated_once(parse_framed(text, schema, non_finite)))
