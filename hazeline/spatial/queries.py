@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.snapshot import read_table, stored_readings
-from hazeline.spatial import locations, maps, neighbourhood, stand_ins
+from hazeline.spatial import locations, maps, neighbourhood, stand_ins, travel
 
 
 def daily_grid_map(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -40,3 +40,8 @@ def fill_from_neighbours(spark: SparkSession, snapshot: str) -> DataFrame:
 def neighbour_check(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each site's daily fine particles against its neighbours', to spot local sources and bias."""
     return neighbourhood.neighbour_check(stored_readings(spark, snapshot))
+
+
+def pollution_travel_lags(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The hours by which fine particles in each map cell lead those nearby, for early warning."""
+    return travel.travel_lags(stored_readings(spark, snapshot))

@@ -1,6 +1,6 @@
 """The spatial analyses by brute force in plain SQL (DuckDB dialect), to check small inputs by."""
 
-from hazeline.operators.sql import ON_EARTH
+from hazeline.operators.sql import ON_EARTH, valid
 from hazeline.reports.sql import DAILY_PM25_ROWS, HOURLY_PM25_ROWS
 
 _KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
@@ -96,3 +96,23 @@ SELECT a.lat, a.lon, a.local_date, a.v AS own_pm25, count(b.v) AS n_neighbours,
 FROM days a LEFT JOIN days b
     ON a.local_date = b.local_date AND (a.lat, a.lon) <> (b.lat, b.lon) AND {_KM} <= 25
 GROUP BY 1, 2, 3, 4"""
+
+TRAVEL_LAGS_SQL = f"""
+WITH levels AS (
+    SELECT CAST(floor(lat * 4) AS INTEGER) AS y, CAST(floor(lon * 4) AS INTEGER) AS x, hour,
+           ln(1 + avg(value)) AS level
+    FROM (SELECT lat, lon, date_trunc('hour', ts_local) AS hour, avg({valid("pm25_ugm3")}) AS value
+          FROM warehouse_readings WHERE {ON_EARTH} GROUP BY ALL HAVING value IS NOT NULL)
+    GROUP BY ALL),
+trials AS (
+    SELECT a.y AS cell_y, a.x AS cell_x, b.y AS other_y, b.x AS other_x,
+           CAST(lag AS INTEGER) AS lag_hours, count(*) AS n_hours,
+           corr(a.level, b.level) AS correlation
+    FROM (SELECT *, unnest(range(-12, 13)) AS lag FROM levels) a
+    JOIN levels b ON b.hour = a.hour + to_hours(lag)
+    WHERE (b.y, b.x) > (a.y, a.x) AND b.y - a.y <= 4 AND abs(b.x - a.x) <= 4
+    GROUP BY ALL
+    HAVING n_hours >= 72 AND least(max(a.level) - min(a.level), max(b.level) - min(b.level)) > 1e-9)
+SELECT DISTINCT ON (cell_y, cell_x, other_y, other_x) * FROM trials
+QUALIFY correlation >= max(correlation) OVER (PARTITION BY cell_y, cell_x, other_y, other_x) - 1e-9
+ORDER BY lag_hours"""
