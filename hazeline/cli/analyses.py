@@ -1,4 +1,10 @@
-"""The analyses that can be run over a lake: each one's function, and where its inputs come from."""
+"""The analyses that can be run over a lake: each one's function, and where its inputs come from.
+
+An analysis whose rows belong to a time reads as much history as they depend on, and its result is
+then cut to the asked dates. The others summarise the asked dates as a whole.
+"""
+
+from functools import partial
 
 from hazeline.audits import layers, raw, responses, runs, volumes
 from hazeline.cli.context import Context
@@ -16,9 +22,12 @@ from hazeline.reports import (
     timelines,
     trends,
 )
-from hazeline.spatial import locations, maps, neighbourhood, stand_ins
+from hazeline.spatial import locations, maps, neighbourhood, stand_ins, travel
 
 _RAW, _RUNS, _TABLE = Context.documents, Context.runs, Context.readings
+_MONTHS, _ALL = Context.whole_months, Context.whole_table
+_DAY_MORE = partial(Context.readings, days_before=1)
+_BASELINE = partial(Context.readings, days_before=network.BASELINE_DAYS)
 
 ANALYSES = {
     "fetch_reliability": (responses.fetch_reliability, Context.responses),
@@ -36,42 +45,63 @@ ANALYSES = {
     "reading_revision_history": (changes.revision_history, _RUNS),
     "load_change_feed": (load.preview_load, _RUNS, Context.whole_table),
     "reconcile_layers": (layers.reconcile_layers, _RAW, _RUNS, _TABLE),
-    "refetch_plan": (coverage.refetch_plan, _TABLE),
-    "reading_gaps": (coverage.reading_gaps, _TABLE),
-    "stuck_values": (coverage.stuck_values, _TABLE),
-    "regional_outages": (network.regional_outages, _TABLE),
-    "daily_value_drift": (network.daily_value_drift, _TABLE),
+    "refetch_plan": (coverage.refetch_plan, _ALL),
+    "reading_gaps": (coverage.reading_gaps, _ALL),
+    "stuck_values": (coverage.stuck_values, _ALL),
+    "regional_outages": (network.regional_outages, _ALL),
+    "daily_value_drift": (network.daily_value_drift, _BASELINE),
     "daily_site_summary": (summaries.daily_site_summary, _TABLE),
     "aqi_category_rollup": (summaries.category_rollup, _TABLE, Context.locations),
     "worst_sites_daily": (summaries.worst_sites_daily, _TABLE),
     "weekly_profile": (summaries.weekly_profile, _TABLE),
-    "rolling_means": (timelines.rolling_means, _TABLE),
-    "fill_hourly_series": (timelines.fill_hourly_series, _TABLE),
-    "poor_air_episodes": (timelines.poor_air_episodes, _TABLE),
-    "ozone_daily_peaks": (exposure.ozone_daily_peaks, _TABLE),
-    "nowcast_pm25": (exposure.nowcast_pm25, _TABLE),
+    "rolling_means": (timelines.rolling_means, _DAY_MORE),
+    "fill_hourly_series": (timelines.fill_hourly_series, _ALL),
+    "poor_air_episodes": (timelines.poor_air_episodes, _ALL),
+    "ozone_daily_peaks": (exposure.ozone_daily_peaks, _DAY_MORE),
+    "nowcast_pm25": (exposure.nowcast_pm25, _DAY_MORE),
     "limit_exceedances": (compliance.limit_exceedances, _TABLE, Context.bands),
     "dominant_pollutant": (compliance.dominant_pollutant, _TABLE, Context.bands),
-    "monthly_percentiles": (distributions.monthly_percentiles, _TABLE),
+    "monthly_percentiles": (distributions.monthly_percentiles, _MONTHS),
     "approx_pollutant_quantiles": (quantiles.pollutant_quantiles, _TABLE),
-    "spike_outliers": (distributions.spike_outliers, _TABLE),
+    "spike_outliers": (distributions.spike_outliers, _MONTHS),
     "clipped_baselines": (distributions.clipped_baselines, _TABLE),
     "site_trends": (trends.site_trends, _TABLE),
     "level_shifts": (trends.level_shifts, _TABLE),
     "daily_grid_map": (maps.daily_grid_map, _TABLE),
-    "smog_events": (maps.smog_events, _TABLE),
+    "smog_events": (maps.smog_events, _ALL),
     "match_sites_to_locations": (locations.match_sites, _TABLE, Context.locations),
     "merge_nearby_locations": (locations.merge_nearby, Context.locations),
     "nearest_sites": (stand_ins.nearest_sites, _TABLE),
-    "fill_from_neighbours": (stand_ins.fill_from_neighbours, _TABLE),
+    "fill_from_neighbours": (stand_ins.fill_from_neighbours, _ALL),
     "neighbour_check": (neighbourhood.neighbour_check, _TABLE),
+    "pollution_travel_lags": (travel.travel_lags, _TABLE),
     "pollutant_correlations": (mixtures.pollutant_correlations, _TABLE),
     "pollutant_components": (mixtures.principal_components, _TABLE),
-    "unusual_mixtures": (mixtures.unusual_mixtures, _TABLE),
-    "forecast_next_day": (forecast.forecast_next_day, _TABLE),
-    "impute_pm25": (filling.impute_pm25, _TABLE),
-    "predict_missing_aqi": (filling.predict_missing_aqi, _TABLE),
+    "unusual_mixtures": (mixtures.unusual_mixtures, _ALL),
+    "forecast_next_day": (forecast.forecast_next_day, Context.history),
+    "impute_pm25": (filling.impute_pm25, _ALL),
+    "predict_missing_aqi": (filling.predict_missing_aqi, _ALL),
     "cluster_site_profiles": (profiles.cluster_profiles, _TABLE),
     "source_apportionment": (apportionment.apportion_sources, _TABLE),
     "kriged_map": (kriging.kriged_map, _TABLE),
 }
+
+# For the analyses that read beyond the asked dates: the columns with a row's first and last time.
+RESULT_TIMES = {
+    "refetch_plan": ["local_date"],
+    "reading_gaps": ["gap_start", "gap_end"],
+    "stuck_values": ["first_ts", "last_ts"],
+    "regional_outages": ["first_hour", "last_hour"],
+    "daily_value_drift": ["local_date"],
+    "rolling_means": ["ts_local"],
+    "fill_hourly_series": ["hour_start"],
+    "poor_air_episodes": ["first_hour", "last_hour"],
+    "ozone_daily_peaks": ["local_date"],
+    "nowcast_pm25": ["hour_start"],
+    "spike_outliers": ["ts_local"],
+    "smog_events": ["first_date", "last_date"],
+    "fill_from_neighbours": ["hour_start"],
+    "unusual_mixtures": ["ts_local"],
+    "impute_pm25": ["ts_local"],
+    "predict_missing_aqi": ["ts_local"],
+}

@@ -3,11 +3,13 @@
 import inspect
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from hazeline.audits.volumes import DistinctCounts
-from hazeline.cli.analyses import ANALYSES
+from hazeline.cli.analyses import ANALYSES, RESULT_TIMES
 from hazeline.cli.context import Context, UsageError
 from hazeline.plans import runs, upkeep
-from hazeline.plans.clean import clean_ready_days
+from hazeline.plans.clean import clean_ready_days, run_tags
 from hazeline.plans.ingest import ingest_days
 from hazeline.plans.load import load_days, merge_days, reload_windows
 from hazeline.plans.mirror import mirror_dates
@@ -22,62 +24,67 @@ from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
 from hazeline.streaming.volumes import LandingVolumes
 
-LOAD_MODES = ("days", "windows", "keys")
+REPLACE_MODES = ("days", "windows", "batches")
+LOAD_MODES = (*REPLACE_MODES, "keys")
 STREAMS = ("days", "clean", "load", "merge", "means", "board", "alerts", "progress", "volumes")
 
 
 def ingest(context: Context) -> list[DayOutcome]:
     """Fetch every site's days and land the answers in the raw layer."""
-    return ingest_days(
-        context.locations(),
-        *context.span(),
-        context.lake.raw,
-        context.transport(),
-        context.options.window_zone,
-        context.options.retry_pause,
-    )
+    lake, options = context.lake, context.options
+    service = context.transport(), options.window_zone, options.retry_pause, lake.exchanges
+    job = partial(ingest_days, context.locations(), context.days(), lake.raw, *service)
+    return runs.logged("ingest", job, lake.run_log, None)
 
 
 def clean(context: Context) -> list[DayOutcome]:
     """Clean the days' raw documents into a run of the processed layer."""
-    lake, zone = context.lake, context.options.zone
-    return clean_ready_days(context.days(), context.run_tag(), lake.raw, lake.processed, zone)
+    lake, tag, zone = context.lake, context.options.run_tag, context.options.zone
+    job = partial(clean_ready_days, context.days(), tag, lake.raw, lake.processed, zone)
+    return runs.logged("clean", job, lake.run_log, tag)
 
 
 def load(context: Context) -> list[DayOutcome]:
-    """Load the days' runs into the keyed table, replacing whole days, fetch windows or keys."""
+    """Load the days' runs into the keyed table, replacing days, fetch windows, batches or keys."""
     lake, options, days = context.lake, context.options, context.days()
-    if options.replace == "days":
-        return load_days(days, lake.processed, context.target())
     if options.replace == "windows":
-        clocks = options.window_zone, options.zone
-        return reload_windows(days, lake.processed, context.target(), lake.quarantine, *clocks)
-    if options.jdbc_url:
+        targets = context.target(), lake.quarantine, options.window_zone, options.zone
+        job = partial(reload_windows, days, lake.processed, *targets)
+    elif options.replace != "keys":
+        job = partial(load_days, days, lake.processed, context.day_target())
+    elif options.jdbc_url:
         raise UsageError("merge by key in the lake, and then mirror it to the database")
-    return merge_days(days, lake.processed, lake.warehouse, lake.quarantine)
+    else:
+        job = partial(merge_days, days, lake.processed, lake.warehouse, lake.quarantine)
+    return runs.logged("load", job, lake.run_log, None)
 
 
 def run(context: Context) -> list[DayOutcome]:
-    """Ingest, clean and load the days."""
+    """Ingest, clean and load the days, or catch up on those that are not loaded yet."""
     return runs.run_all_stages(
         context.locations(),
         *context.span(),
-        context.run_tag(),
+        context.options.run_tag,
         context.transport(),
-        context.lake.raw,
-        context.lake.processed,
+        context.lake,
         context.day_target(),
         context.options.window_zone,
         context.options.zone,
         context.options.retry_pause,
+        context.options.catch_up,
     )
 
 
+def withdraw(context: Context) -> None:
+    """Undo a run of the days that was loaded by batch, and keep later loads from taking it."""
+    context.journal().withdraw(run_tags(context.days(), context.options.run_tag).items())
+
+
 def backfill(context: Context) -> list[DayOutcome]:
     """Clean and load those of the days that the run log does not show as loaded."""
     return runs.backfill(
         *context.span(),
-        context.run_tag(),
+        context.options.run_tag,
         context.lake.raw,
         context.lake.processed,
         context.day_target(),
@@ -102,6 +109,7 @@ def refill(context: Context) -> None:
         context.options.window_zone,
         context.options.zone,
         context.options.retry_pause,
+        context.lake.exchanges,
     )
 
 
@@ -153,15 +161,18 @@ def follow(context: Context) -> None:
     home, zone = lake.folder / f"streams/{options.stream}", options.zone
     raw, processed, tables = lake.raw, lake.processed, f"{home}/tables"
     target, rejects = context.target(), lake.quarantine
-    clocks = {"window_zone": options.window_zone, "zone": zone}
+    day_target = context.window_target() if options.jdbc_url else target
+    tag, buckets = options.run_tag, options.site_buckets
     streams = {
-        "days": partial(stages.follow_days, raw, processed, target, context.run_tag(), **clocks),
+        "days": partial(
+            stages.follow_days, raw, processed, day_target, rejects, run_tag=tag, zone=zone
+        ),
         "clean": partial(stages.follow_cleaning, raw, processed, zone=zone),
         "load": partial(stages.follow_loading, processed, target, rejects),
         "merge": partial(stages.follow_raw_into_table, raw, target, rejects, zone=zone),
-        "means": partial(DailyMeans(spark, tables, zone).follow, raw),
-        "board": partial(ConditionsBoard(spark, tables, zone).follow, raw),
-        "alerts": partial(PoorAirAlerts(spark, tables).follow, raw),
+        "means": partial(DailyMeans(spark, tables, zone, buckets).follow, raw),
+        "board": partial(ConditionsBoard(spark, tables, zone, buckets).follow, raw),
+        "alerts": partial(PoorAirAlerts(spark, tables, buckets).follow, raw),
         "progress": partial(StageProgress(spark, tables).follow, raw, processed),
         "volumes": partial(LandingVolumes(spark, tables).follow, raw),
     }
@@ -175,4 +186,8 @@ def analyse(context: Context) -> None:
     accepted = {"zone", "window_zone"} & set(inspect.signature(analysis).parameters)
     clocks = {name: getattr(context.options, name) for name in accepted}
     result = analysis(*[read(context) for read in inputs], **clocks)
+    if times := RESULT_TIMES.get(context.options.analysis):
+        first, last = context.span()
+        begins, ends = (F.col(name).cast("date") for name in (times[0], times[-1]))
+        result = result.where((begins <= last) & (ends >= first))
     result.write.parquet(context.options.output, compression="zstd")

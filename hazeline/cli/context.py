@@ -2,7 +2,7 @@
 
 import os
 from argparse import Namespace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from hazeline.lineage import local_frame
 from hazeline.operators.calendar import days_between
-from hazeline.plans.clean import new_run_tag
 from hazeline.plans.targets import ByFetchWindow, DayTarget, KeyedTable
 from hazeline.schema import TEXT_READING, struct_of
 from hazeline.sources.database import DEFAULT_NAME, SqlTable
+from hazeline.sources.journal import Journal
 from hazeline.sources.lake import Lake
 from hazeline.sources.service import HttpTransport, RecordedTransport, Transport
 from hazeline.sources.snapshot import TABLES
@@ -32,7 +32,8 @@ class Context:
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self.options = options
-        self.lake = Lake(spark, options.lake, options.table_name, whole_files=options.whole_files)
+        table = options.table_name, options.site_buckets
+        self.lake = Lake(spark, options.lake, *table, whole_files=options.whole_files)
 
     def span(self) -> tuple[date, date]:
         """The first and last day."""
@@ -45,10 +46,6 @@ class Context:
         """Every day of the span."""
         return days_between(*self.span())
 
-    def run_tag(self) -> str:
-        """The given tag, which a retry repeats to overwrite its own output, or a new one."""
-        return self.options.run_tag or new_run_tag()
-
     def target(self) -> KeyedTable:
         """The database table if there is one, else the lake's own."""
         if not self.options.jdbc_url:
@@ -58,11 +55,23 @@ class Context:
         return SqlTable(self.spark, self.options.jdbc_url, name, login)
 
     def day_target(self) -> DayTarget:
-        """That table, with days replaced by their date or by their fetch window."""
+        """That table, with days replaced by their date, their fetch window or their batch."""
         if self.options.replace == "days":
             return self.target()
+        if self.options.replace == "windows":
+            return self.window_target()
+        if self.options.jdbc_url:
+            raise UsageError("replace by batch in the lake, and then mirror it to the database")
+        return self.journal()
+
+    def window_target(self) -> DayTarget:
+        """That table, with days replaced by their fetch window."""
         return ByFetchWindow(self.target(), self.options.window_zone, self.options.zone)
 
+    def journal(self) -> Journal:
+        """The lake's table, with loads that can be undone."""
+        return Journal(self.lake.warehouse, spare_neighbours=True)
+
     def transport(self) -> Transport:
         """The recorded exchanges if there are any, else the service."""
         if self.options.recorded:
@@ -81,7 +90,9 @@ class Context:
         return local_frame(self.spark, numbered, _LISTED_SITE)
 
     def responses(self) -> DataFrame:
-        """The recorded exchanges."""
+        """The recorded exchanges if there are any, else the lake's own for the span."""
+        if not self.options.recorded:
+            return self.lake.exchanges.read(self.days())
         return self._table("recorded", "api_responses")
 
     def bands(self) -> DataFrame:
@@ -100,14 +111,25 @@ class Context:
         """The same rows with every value as text, before any cast."""
         return self.lake.processed.read(self.days(), TEXT_READING)
 
-    def readings(self) -> DataFrame:
-        """The keyed table's rows on the span's dates."""
-        return self.lake.warehouse.read_dates(self.days())
+    def readings(self, days_before: int = 0) -> DataFrame:
+        """The keyed table's rows on the span's dates, and on so many dates before."""
+        first, last = self.span()
+        return self.lake.warehouse.read_dates(days_between(first - timedelta(days_before), last))
+
+    def whole_months(self) -> DataFrame:
+        """The keyed table's rows in every month that the span touches."""
+        first, last = self.span()
+        next_month = (last.replace(day=28) + timedelta(4)).replace(day=1)
+        return self.lake.warehouse.read_dates(days_between(first.replace(day=1), next_month)[:-1])
 
     def whole_table(self) -> DataFrame:
         """The keyed table's rows on all dates."""
         return self.lake.warehouse.read_partitioned()
 
+    def history(self) -> DataFrame:
+        """The keyed table's rows up to the span's last date."""
+        return self.whole_table().where(F.col("ts_local").cast("date") <= self.span()[1])
+
     def _table(self, option: str, like: str) -> DataFrame:
         """A Parquet table, or a CSV file with a header that is typed like a snapshot's table."""
         path = getattr(self.options, option)

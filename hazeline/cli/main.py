@@ -14,6 +14,7 @@ from hazeline.cli.analyses import ANALYSES
 from hazeline.cli.context import Context, UsageError
 from hazeline.schema import FETCH_ZONE, LOCAL_ZONE
 from hazeline.session import build_session
+from hazeline.sources.table import SITE_BUCKETS
 
 # The exit status when some day was not ready or was refused; a crash gives 1, bad options give 2.
 DAYS_LEFT_OUT = 3
@@ -52,7 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.load, _day_options, _database_options)
     option("--replace", choices=commands.LOAD_MODES, default="days", help="default: %(default)s")
     chained = (_day_options, _run_options, _database_options, _replace_options)
-    command(commands.run, *chained, _site_options, _service_options)
+    option = command(commands.run, *chained, _site_options, _service_options)
+    option("--catch-up", action="store_true", help="skip loaded days and fetch no landed day")
+    command(commands.withdraw, _day_options, _run_options)
     command(commands.backfill, *chained)
     option = command(commands.ready, _day_options)
     option("layer", choices=("raw", "processed"))
@@ -72,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("analysis", choices=ANALYSES, metavar="ANALYSIS", help="one of: %(choices)s")
     option("--output", required=True, help="a new folder for the result, as Parquet")
     option("--bands", help="a Parquet or CSV table of pollutant, aqi_level and lower_ugm3")
-    option("--recorded", help="a Parquet table of recorded exchanges")
+    option("--recorded", help="a Parquet table of exchanges; default: the lake's own")
     return parser
 
 
@@ -82,6 +85,7 @@ def _lake_options(option: Callable) -> None:
     option("--zone", default=LOCAL_ZONE, help="the clock of stored readings (%(default)s)")
     option("--window-zone", default=FETCH_ZONE, help="the clock of fetched days (%(default)s)")
     option("--whole-files", action="store_true", help="each raw file is one JSON document")
+    option("--site-buckets", type=int, default=SITE_BUCKETS, help="for a new table (%(default)s)")
 
 
 def _day_options(option: Callable) -> None:
@@ -90,11 +94,11 @@ def _day_options(option: Callable) -> None:
 
 
 def _run_options(option: Callable) -> None:
-    option("--run-tag", help="names the cleaned output; default: the present UTC time")
+    option("--run-tag", help="names the cleaned output; default: each day's scheduled time")
 
 
 def _replace_options(option: Callable) -> None:
-    option("--replace", choices=("days", "windows"), default="days", help="default: %(default)s")
+    option("--replace", choices=commands.REPLACE_MODES, default="days", help="default: %(default)s")
 
 
 def _site_options(option: Callable) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from hazeline.functions.casts import tolerant_cast
 from hazeline.functions.clock import format_day, format_time, parse_time
-from hazeline.schema import READING, RUN
+from hazeline.schema import READING, RUN, TEXT_READING
 
 
 def conform(
@@ -19,6 +19,10 @@ def conform(
 
     Absent columns and values that cannot be cast become null; unknown columns are dropped.
     """
+    return rows.select(*keep, *_matched(rows, schema))
+
+
+def _matched(rows: DataFrame, schema: T.StructType) -> list[Column]:
     stored = {field.name.lower(): field for field in rows.schema}
 
     def column(wanted: T.StructField) -> Column:
@@ -27,12 +31,26 @@ def conform(
             return F.lit(None).cast(wanted.dataType)
         return tolerant_cast(F.col(found.name), found.dataType, wanted.dataType)
 
-    return rows.select(*keep, *[column(field).alias(field.name) for field in schema])
+    return [column(field).alias(field.name) for field in schema]
+
+
+def union_conformed(
+    runs: Iterable[DataFrame], schema: T.StructType = READING, delivered: bool = False
+) -> DataFrame:
+    """All rows of runs whose columns, column order and types differ, as one table.
+
+    On request each row also keeps its values as they were ``delivered``.
+    """
+    keep = [*RUN.names, "delivered"] if delivered else RUN.names
+    runs = map(with_delivered, runs) if delivered else runs
+    return reduce(DataFrame.unionByName, [conform(run, schema, keep) for run in runs])
 
 
-def union_conformed(runs: Iterable[DataFrame], schema: T.StructType = READING) -> DataFrame:
-    """All rows of runs whose columns, column order and types differ, as one table."""
-    return reduce(DataFrame.unionByName, [conform(run, schema) for run in runs])
+def with_delivered(rows: DataFrame) -> DataFrame:
+    """Add ``delivered``, the reading columns as text before any cast, unless it is there."""
+    if "delivered" in rows.columns and isinstance(rows.schema["delivered"].dataType, T.StructType):
+        return rows
+    return rows.withColumn("delivered", F.struct(*_matched(rows, TEXT_READING)))
 
 
 def reading_time() -> Column:

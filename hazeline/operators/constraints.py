@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import format_day, format_time
-from hazeline.operators.conform import repair_times
-from hazeline.schema import KEY, TEXT_WIDTHS
+from hazeline.operators.conform import conform, repair_times, with_delivered
+from hazeline.schema import KEY, RUN, TEXT_WIDTHS
 
 _MISSING_RULES = {"no_time": "ts_local", "no_lat": "lat", "no_lon": "lon"}
-_WIDTH_RULES = {
+WIDTH_RULES = {
     "day_too_long": "day_local",
     "time_too_long": "ts_local_str",
     "category_too_long": "aqi_category",
@@ -21,7 +21,7 @@ def all_present(*names: str) -> Column:
 
 
 def _too_wide() -> dict[str, Column]:
-    return {rule: F.length(name) > TEXT_WIDTHS[name] for rule, name in _WIDTH_RULES.items()}
+    return {rule: F.length(name) > TEXT_WIDTHS[name] for rule, name in WIDTH_RULES.items()}
 
 
 def rejection_reason() -> Column:
@@ -40,6 +40,12 @@ def rejected_rows(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
 
 
+def rejected_as_delivered(runs: DataFrame) -> DataFrame:
+    """The same for unprepared runs, with the values as text, since casts turn junk into null."""
+    prepared = repair_times(conform(with_delivered(runs), keep=[*RUN.names, "delivered"]))
+    return rejected_rows(prepared).select(*RUN.names, "delivered.*", "reason")
+
+
 def count_violations(runs: DataFrame) -> DataFrame:
     """Per batch day and rule, the rows that break it after time repair; a row may break several."""
     time = F.col("ts_local")

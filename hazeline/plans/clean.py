@@ -1,7 +1,8 @@
 """Stage 2: turn the raw layer's documents into one run of the processed layer."""
 
 from collections.abc import Collection
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
+from zoneinfo import ZoneInfo
 
 from hazeline.operators.cleaning import clean_documents
 from hazeline.plans.outcomes import DayOutcome, Status, split_ready
@@ -9,39 +10,58 @@ from hazeline.schema import LOCAL_ZONE
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.raw import RawLayer
 
+# Each day's run is scheduled for this time.
+SCHEDULED_AT = time(5, tzinfo=ZoneInfo(LOCAL_ZONE))
+
+_TAG_FORMAT = "%Y%m%dT%H%M%S"
+
 
 def new_run_tag() -> str:
     """The present UTC time as a run tag; tags sort by age."""
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return datetime.now(timezone.utc).strftime(_TAG_FORMAT)
+
+
+def run_tags(days: Collection[date], run_tag: str | None = None) -> dict[date, str]:
+    """Each day's tag: the given one, or else its scheduled time in UTC, which a rerun repeats."""
+    scheduled = {day: datetime.combine(day, SCHEDULED_AT).astimezone(timezone.utc) for day in days}
+    return {day: run_tag or moment.strftime(_TAG_FORMAT) for day, moment in scheduled.items()}
 
 
 def clean_days(
     days: Collection[date],
-    run_tag: str,
+    run_tag: str | None,
     raw: RawLayer,
     processed: ProcessedLayer,
     zone: str = LOCAL_ZONE,
 ) -> None:
     """Clean the days in one job; malformed JSON fails it before anything is replaced.
 
-    The same tag overwrites its earlier output, and a new tag adds a run to each day. A day
-    without any document is an error, because its empty run would clear that day in the table.
+    The same tag overwrites its earlier output, and a new tag adds a run to each day; see
+    ``run_tags`` for the default. A day without any document is an error, because its empty run
+    would clear that day in the table.
     """
     missing = sorted(set(days) - set(raw.days(days)))
     if missing:
         raise FileNotFoundError(f"no raw documents for {', '.join(map(str, missing))}")
-    processed.write_run(clean_documents(raw.read(days), zone), run_tag, days)
+    processed.write_run(clean_documents(raw.read(days), zone), run_tags(days, run_tag), days)
 
 
 def clean_ready_days(
     days: Collection[date],
-    run_tag: str,
+    run_tag: str | None,
     raw: RawLayer,
     processed: ProcessedLayer,
     zone: str = LOCAL_ZONE,
+    checked: Collection[date] = (),
 ) -> list[DayOutcome]:
-    """Clean the days whose raw input is there and readable, and report the others."""
-    ready, waiting = split_ready(raw.readiness(days), "raw")
+    """Clean the days whose raw input is there and readable, and report the others.
+
+    The ``checked`` days are known to be readable, as are those that an ingest has just landed.
+    """
+    ready, waiting = [day for day in days if day in checked], []
+    if unknown := [day for day in days if day not in checked]:
+        readable, waiting = split_ready(raw.readiness(unknown), "raw")
+        ready += readable
     if ready:
         clean_days(ready, run_tag, raw, processed, zone)
     return sorted(waiting + [DayOutcome(day, Status.CLEANED) for day in ready])

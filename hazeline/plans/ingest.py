@@ -1,6 +1,7 @@
 """Stage 1: fetch each site's daily history and land the answers in the raw layer."""
 
 import time
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import Scratch, checkpoint
-from hazeline.operators.calendar import days_between, distinct_days
+from hazeline.operators.calendar import distinct_days
 from hazeline.operators.requests import plan_requests
 from hazeline.plans.outcomes import DayOutcome, Status, left_out
 from hazeline.schema import FETCH_ZONE, SITE
+from hazeline.sources.exchanges import ExchangeLog
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.service import MAX_ATTEMPTS, Transport, is_good_answer
 
@@ -24,6 +26,7 @@ def ingest(
     transport: Transport,
     window_zone: str = FETCH_ZONE,
     retry_pause_seconds: float = 0.0,
+    exchanges: ExchangeLog | None = None,
 ) -> DataFrame:
     """Fetch and land the days, and return one receipt per request.
 
@@ -31,50 +34,71 @@ def ingest(
     It then overwrites what the day held; otherwise the day is left as it was.
     """
     requests = plan_requests(locations, first_day, last_day, window_zone)
-    with Scratch(raw.spark, "ingest") as scratch:
-        answers, failed = fetch_with_retries(requests, transport, scratch, retry_pause_seconds)
-        landed = ~F.col("batch_day").isin(distinct_days(failed))
-        raw.land(answers.where(landed))
-        receipts = answers.unionByName(failed, allowMissingColumns=True)
-        return checkpoint(
-            receipts.select("batch_day", *SITE, "response_id", "attempt", landed.alias("landed"))
-        )
+    return _fetch_and_land(requests, raw, transport, retry_pause_seconds, exchanges)
 
 
 def ingest_days(
     locations: DataFrame,
-    first_day: date,
-    last_day: date,
+    days: Collection[date],
     raw: RawLayer,
     transport: Transport,
     window_zone: str = FETCH_ZONE,
     retry_pause_seconds: float = 0.0,
+    exchanges: ExchangeLog | None = None,
 ) -> list[DayOutcome]:
-    """Ingest the days, and report for each whether it landed."""
-    receipts = ingest(
-        locations, first_day, last_day, raw, transport, window_zone, retry_pause_seconds
-    )
+    """Ingest any set of days, and report for each whether it landed."""
+    if not days:
+        return []
+    span = plan_requests(locations, min(days), max(days), window_zone)
+    requests = span.where(F.col("batch_day").isin(list(days)))
+    receipts = _fetch_and_land(requests, raw, transport, retry_pause_seconds, exchanges)
     landed = dict(receipts.select("batch_day", "landed").distinct().collect())
     return [
         DayOutcome(day, Status.LANDED)
         if landed.get(day)
         else left_out(day, Status.NO_INPUT, ["unanswered_request" if day in landed else "no_sites"])
-        for day in days_between(first_day, last_day)
+        for day in sorted(days)
     ]
 
 
+def _fetch_and_land(
+    requests: DataFrame,
+    raw: RawLayer,
+    transport: Transport,
+    pause_seconds: float,
+    exchanges: ExchangeLog | None,
+) -> DataFrame:
+    with Scratch(raw.spark, "ingest") as scratch:
+        answers, failed = fetch_with_retries(requests, transport, scratch, pause_seconds, exchanges)
+        landed = ~F.col("batch_day").isin(distinct_days(failed))
+        raw.land(answers.where(landed))
+        receipts = answers.unionByName(failed, allowMissingColumns=True)
+        return checkpoint(
+            receipts.select("batch_day", *SITE, "response_id", "attempt", landed.alias("landed"))
+        )
+
+
 def fetch_with_retries(
-    requests: DataFrame, transport: Transport, scratch: Scratch, pause_seconds: float = 0.0
+    requests: DataFrame,
+    transport: Transport,
+    scratch: Scratch,
+    pause_seconds: float = 0.0,
+    exchanges: ExchangeLog | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The good answers with their ``attempt``, and the requests that never got one.
 
     Each attempt is one Spark job over the requests that are still open. Its answers are written
-    to shared storage, so losing an executor does not send finished requests again.
+    to shared storage, so losing an executor does not send finished requests again. They are also
+    added to the log of ``exchanges``, if there is one.
     """
     answered, pending = [], requests
     for attempt in range(1, MAX_ATTEMPTS + 1):
         responses = transport.send(pending, attempt).withColumn("attempt", F.lit(attempt))
-        judged = scratch.keep(responses.withColumn("good", is_good_answer()))
+        if "good" not in responses.columns:
+            responses = responses.withColumn("good", is_good_answer())
+        judged = scratch.keep(responses)
+        if exchanges:
+            exchanges.append(judged)
         answered.append(judged.where("good").drop("good"))
         pending = judged.where("NOT good").select(*requests.columns)
         if attempt == MAX_ATTEMPTS or pending.isEmpty():

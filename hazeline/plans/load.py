@@ -4,7 +4,8 @@
 unusable rows aside in a quarantine and take the rest.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,46 +14,70 @@ from pyspark.sql import functions as F
 from hazeline.lineage import checkpoint
 from hazeline.operators.calendar import distinct_days, reading_dates
 from hazeline.operators.changes import compare_with_stored
-from hazeline.operators.conform import conform, prepare, repair_times
-from hazeline.operators.constraints import rejected_rows, usable_rows
+from hazeline.operators.conform import prepare
+from hazeline.operators.constraints import (
+    WIDTH_RULES,
+    rejected_as_delivered,
+    rejected_rows,
+    rejection_reason,
+    usable_rows,
+)
 from hazeline.operators.dedup import newest_per_key
 from hazeline.plans.outcomes import DayOutcome, Status, left_out, split_ready
 from hazeline.plans.targets import ByFetchWindow, DayTarget, KeyedTable
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE
-from hazeline.sources.processed import ProcessedLayer
+from hazeline.sources.processed import ProcessedLayer, RunFile
 from hazeline.sources.quarantine import Quarantine
-from hazeline.sources.warehouse import Warehouse, with_partitions
+from hazeline.sources.warehouse import Warehouse, on_dates, reached_dates
 
 
 def load_days(
-    days: Collection[date], processed: ProcessedLayer, target: DayTarget
+    days: Collection[date],
+    processed: ProcessedLayer,
+    target: DayTarget,
+    tags: Mapping[date, str] | None = None,
 ) -> list[DayOutcome]:
-    """Replace the days that are ready and acceptable by all of their runs, in one pass.
+    """Replace the days that are ready and acceptable by all of their runs, or those of ``tags``.
 
     A day that is not ready or is refused changes nothing. Loading twice equals loading once.
+    One narrow aggregate finds both the rules that each day breaks and the dates that it reaches.
     """
     target.ensure()
-    ready, waiting = split_ready(processed.readiness(days), "processed")
-    offered = prepare(processed.read(ready))
-    refused = find_refusals(offered)
+    ready, waiting, files = _ready_files(days, processed, tags)
+    offered = prepare(processed.read_files(files))
+    survey = offered.select("batch_day", rejection_reason(), reached_dates()).distinct().collect()
+    broken_rules = defaultdict(set)
+    for day, rule, _ in survey:
+        broken_rules[day] |= {rule} - {None}
+    refused = _refusals(offered, broken_rules)
     accepted = sorted(set(ready) - {outcome.batch_day for outcome in refused})
     if accepted:
-        target.replace_days(offered.where(F.col("batch_day").isin(accepted)), accepted)
+        reach = {reached for day, _, reached in survey if day in accepted}
+        target.replace_days(offered.where(F.col("batch_day").isin(accepted)), accepted, reach)
     return sorted(waiting + refused + [DayOutcome(day, Status.LOADED) for day in accepted])
 
 
-def find_refusals(offered: DataFrame) -> list[DayOutcome]:
+def _ready_files(
+    days: Collection[date], processed: ProcessedLayer, tags: Mapping[date, str] | None = None
+) -> tuple[list[date], list[DayOutcome], list[RunFile]]:
+    """The ready days, the others' outcomes and the files to read, from a single listing."""
+    files = processed.files(days, tags)
+    ready, waiting = split_ready(processed.readiness(days, files), "processed")
+    return ready, waiting, [file for file in files if file.batch_day in ready]
+
+
+def _refusals(offered: DataFrame, broken_rules: Mapping[date, set[str]]) -> list[DayOutcome]:
     """The batch days that would store a row with an incomplete key or too wide a text.
 
-    A bad row that a better one supersedes is no reason. Finding that out takes a shuffle, which
-    only the days with any bad row go through.
+    Too wide a row is no reason if a better one supersedes it. Finding that out takes a shuffle,
+    which only the days with such a row go through.
     """
-    suspects = distinct_days(rejected_rows(offered))
-    if not suspects:
-        return []
-    kept = newest_per_key(offered.where(F.col("batch_day").isin(suspects)), ["batch_day", *KEY])
-    reasons = rejected_rows(kept).groupBy("batch_day").agg(F.collect_set("reason"))
-    return [left_out(day, Status.REFUSED, rules) for day, rules in reasons.collect()]
+    doubtful = [day for day, rules in broken_rules.items() if rules & WIDTH_RULES.keys()]
+    reasons = {day: rules for day, rules in broken_rules.items() if rules and day not in doubtful}
+    if doubtful:
+        kept = newest_per_key(offered.where(F.col("batch_day").isin(doubtful)), ["batch_day", *KEY])
+        reasons |= rejected_rows(kept).groupBy("batch_day").agg(F.collect_set("reason")).collect()
+    return [left_out(day, Status.REFUSED, rules) for day, rules in reasons.items()]
 
 
 def reload_windows(
@@ -64,12 +89,23 @@ def reload_windows(
     zone: str = LOCAL_ZONE,
 ) -> list[DayOutcome]:
     """Replace each ready batch's fetch window by its usable rows, and quarantine the others."""
+    return load_usable_days(days, processed, ByFetchWindow(target, window_zone, zone), quarantine)
+
+
+def load_usable_days(
+    days: Collection[date],
+    processed: ProcessedLayer,
+    target: DayTarget,
+    quarantine: Quarantine,
+    tags: Mapping[date, str] | None = None,
+) -> list[DayOutcome]:
+    """Replace the ready days by their usable rows, and quarantine the others."""
     target.ensure()
-    ready, waiting = split_ready(processed.readiness(days), "processed")
+    ready, waiting, files = _ready_files(days, processed, tags)
     if ready:
-        offered = prepare(processed.read(ready))
-        quarantine.replace_days(rejected_rows(offered), ready)
-        ByFetchWindow(target, window_zone, zone).replace_days(usable_rows(offered), ready)
+        runs = processed.read_files(files, delivered=True)
+        quarantine.replace_days(rejected_as_delivered(runs), ready)
+        target.replace_days(usable_rows(prepare(runs)), ready)
     return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
 
 
@@ -77,8 +113,8 @@ def merge_days(
     days: Collection[date], processed: ProcessedLayer, target: Warehouse, quarantine: Quarantine
 ) -> list[DayOutcome]:
     """Merge all runs of the ready days as corrections."""
-    ready, waiting = split_ready(processed.readiness(days), "processed")
-    merge_corrections(processed.read(ready), target, quarantine)
+    ready, waiting, files = _ready_files(days, processed)
+    merge_corrections(processed.read_files(files, delivered=True), target, quarantine)
     return sorted(waiting + [DayOutcome(day, Status.LOADED) for day in ready])
 
 
@@ -88,9 +124,8 @@ def merge_corrections(runs: DataFrame, target: Warehouse, quarantine: Quarantine
     Only rows that differ from the stored ones are written, so a repeated merge rewrites no day.
     """
     target.ensure()
-    offered = prepare(runs)
-    quarantine.replace_days(rejected_rows(offered), distinct_days(runs))
-    usable = usable_rows(offered)
+    quarantine.replace_days(rejected_as_delivered(runs), distinct_days(runs))
+    usable = target.withdrawals.skip(usable_rows(prepare(runs)))
     stored = target.read_dates(reading_dates(usable))
     changes = checkpoint(compare_with_stored(newest_per_key(usable), stored))
     target.upsert(changes)
@@ -102,17 +137,14 @@ def load_usable_rows(runs: DataFrame, target: DayTarget, quarantine: Quarantine)
     """Replace the runs' days by their usable rows, and quarantine the others as they came."""
     target.ensure()
     days = distinct_days(runs)
-    with_original = runs.withColumn("_original", F.struct("*"))
-    rejected = rejected_rows(repair_times(conform(with_original, keep=["_original"])))
-    quarantine.replace_days(rejected.select("_original.*", "reason"), days)
+    whole = F.struct(*runs.drop("batch_day", "run_tag").columns)
+    quarantine.replace_days(rejected_as_delivered(runs.withColumn("delivered", whole)), days)
     target.replace_days(usable_rows(prepare(runs)), days)
 
 
 def preview_load(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that replacing the runs' days would insert, update or delete; nothing is written."""
     days, usable = distinct_days(runs), usable_rows(prepare(runs))
-    in_reach = with_partitions(stored).where(
-        F.col("local_date").isin(reading_dates(usable)) | F.col("named_day").isin(days)
-    )
+    in_reach = on_dates(stored, reading_dates(usable), days)
     changes = compare_with_stored(newest_per_key(usable), in_reach, days)
     return changes.select(*KEY, "change_type", "changed_columns")

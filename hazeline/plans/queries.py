@@ -5,18 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.clock import parse_day
 from hazeline.lineage import checkpoint
 from hazeline.operators.documents import scan_responses
 from hazeline.operators.requests import plan_requests
 from hazeline.plans import load, refill, runs, upkeep
-from hazeline.plans.clean import clean_days, new_run_tag
+from hazeline.plans.clean import clean_days
 from hazeline.plans.ingest import count_landed_readings, fetch_with_retries, ingest
+from hazeline.plans.outcomes import Status
 from hazeline.schema import KEY, READING_COLUMNS
 from hazeline.sources.database import SqlTable, embedded_database
+from hazeline.sources.journal import Journal
 from hazeline.sources.quarantine import Quarantine
 from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.service import RecordedTransport
 from hazeline.sources.snapshot import RECORDED_DAYS, REPORTING_YEAR, read_table
+from hazeline.sources.withdrawals import of_runs
 
 AUTUMN_CLOCK_CHANGE = date(2025, 10, 26)
 
@@ -45,7 +49,7 @@ def clean_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean the raw layer's JSON files into Parquet, and return the processed layer."""
     box = Sandbox(spark, snapshot, "raw_documents")
     days = box.days_of("raw_documents")
-    clean_days(days, new_run_tag(), box.raw, box.processed)
+    clean_days(days, None, box.raw, box.processed)
     return box.processed.read(days).drop("run_tag")
 
 
@@ -77,16 +81,14 @@ def api_to_warehouse(
     box = Sandbox(spark, snapshot, non_finite=False)
     target = box.catalogued_warehouse()
     transport = RecordedTransport(box.table("api_responses"))
-    runs.run_all_stages(
-        box.table("locations"), *span, new_run_tag(), transport, box.raw, box.processed, target
-    )
+    runs.run_all_stages(box.table("locations"), *span, None, transport, box, target)
     return target.read()
 
 
 def daily_run(spark: SparkSession, snapshot: str, day: date = AUTUMN_CLOCK_CHANGE) -> DataFrame:
     """Clean one day, replace it in the keyed table and return the table."""
     box = Sandbox(spark, snapshot, "raw_documents", "warehouse_readings")
-    runs.clean_and_load([day], new_run_tag(), box.raw, box.processed, box.warehouse)
+    runs.clean_and_load([day], None, box.raw, box.processed, box.warehouse)
     return box.warehouse.read()
 
 
@@ -95,10 +97,41 @@ def backfill_pending_days(
 ) -> DataFrame:
     """Catch up on the days that the run log lacks, and report on every day of the span."""
     box = Sandbox(spark, snapshot, "raw_documents", "warehouse_readings", "run_log")
-    outcomes = runs.backfill(
-        *span, new_run_tag(), box.raw, box.processed, box.warehouse, box.run_log
+    outcomes = runs.backfill(*span, None, box.raw, box.processed, box.warehouse, box.run_log)
+    named_day = parse_day(F.col("day_local"))
+    return runs.describe_outcomes(outcomes, box.processed, box.warehouse.read(), named_day)
+
+
+def catch_up_from_service(
+    spark: SparkSession, snapshot: str, span: tuple[date, date] = REPORTING_YEAR
+) -> DataFrame:
+    """Fetch, clean and load the days that the run log lacks, and report on every day."""
+    box = Sandbox(spark, snapshot, "warehouse_readings", "run_log", non_finite=False)
+    transport = RecordedTransport(box.table("api_responses"))
+    outcomes = runs.run_all_stages(
+        box.table("locations"), *span, None, transport, box, box.warehouse, catch_up=True
     )
-    return runs.describe_outcomes(spark, outcomes, box.processed, box.warehouse.read())
+    own_date = F.col("ts_local").cast("date")
+    days = runs.describe_outcomes(outcomes, box.processed, box.warehouse.read(), own_date)
+    first_attempts = box.exchanges.table.read().where("attempt = 1")
+    requests = first_attempts.groupBy("batch_day").agg(F.count("*").alias("n_requests"))
+    report = days.join(requests, "batch_day", "left").fillna(0)
+    report = report.replace(Status.NO_INPUT.value, "unanswered", "status")
+    return report.select("batch_day", "status", "n_requests", "n_keys", "n_stored")
+
+
+def roll_back_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load all runs and withdraw each day's last; the keyed table, marking what was restored."""
+    box = Sandbox(spark, snapshot, "processed_readings", "warehouse_readings")
+    journal, days = Journal(box.warehouse), box.days_of("processed_readings")
+    load.load_usable_days(days, box.processed, journal, box.quarantine)
+    last_runs = box.table("processed_readings").groupBy("batch_day").agg(F.max("run_tag"))
+    faulty = [tuple(run) for run in last_runs.collect()]
+    unaffected = box.warehouse.table.read().where(~of_runs(faulty))
+    before = box.scratch.keep(unaffected.select(*KEY, F.lit(False).alias("restored")))
+    journal.withdraw(faulty)
+    table = box.warehouse.read().join(before, list(KEY), "left")
+    return table.select(*READING_COLUMNS, "restored").fillna({"restored": True})
 
 
 def replace_day(spark: SparkSession, snapshot: str) -> DataFrame:

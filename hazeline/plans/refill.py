@@ -18,6 +18,7 @@ from hazeline.operators.requests import with_fetch_window
 from hazeline.plans.ingest import fetch_with_retries
 from hazeline.reports.coverage import refetch_plan
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, MEASURES, SITE
+from hazeline.sources.exchanges import ExchangeLog
 from hazeline.sources.service import Transport
 from hazeline.sources.warehouse import Warehouse
 
@@ -30,17 +31,24 @@ def refill_missing_hours(
     window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
     retry_pause_seconds: float = 0.0,
+    exchanges: ExchangeLog | None = None,
 ) -> DataFrame:
     """Store and return the readings with a valid index that the table lacks on these dates.
 
+    A site is expected from its first date in the whole table to its last, so also on a date that
+    it missed altogether.
+
     A stored reading with a valid index is never replaced, and a request that stays unanswered
     leaves its hole for the next run. The layers are not written to, so reloading a day undoes this.
     """
     target.ensure()
     stored = target.read_dates(days_between(first_day, last_day))
-    requests = _covering_requests(refetch_plan(stored, zone), window_zone)
+    holes = refetch_plan(target.read(), zone).where(F.col("local_date").between(first_day, last_day))
+    requests = _covering_requests(holes, window_zone)
     with Scratch(target.spark, "refill") as scratch:
-        answers, _ = fetch_with_retries(requests, transport, scratch, retry_pause_seconds)
+        answers, _ = fetch_with_retries(
+            requests, transport, scratch, retry_pause_seconds, exchanges
+        )
         documents = parse_documents(answers.select("batch_day", "body"), "body")
         offered = local_readings(documents, zone).where(
             all_present(*KEY, "aqi") & F.col("ts_local").cast("date").between(first_day, last_day)

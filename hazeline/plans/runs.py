@@ -1,39 +1,60 @@
-"""Runs that chain the stages. Each stage replaces its output, so a run can simply be restarted."""
+"""Runs that chain the stages. Each stage replaces its output, so a run can simply be restarted.
 
-from collections.abc import Collection
+A chained run loads only what it has just cleaned, so no earlier run of a day can block or undo
+it. Without a ``run_tag`` each day takes that of its scheduled time, and overwrites its own output.
+"""
+
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazeline.functions.clock import parse_day
 from hazeline.lineage import local_frame
 from hazeline.operators.calendar import days_between
 from hazeline.operators.conform import repair_times
-from hazeline.plans.clean import clean_ready_days
+from hazeline.plans.clean import clean_ready_days, run_tags
 from hazeline.plans.ingest import ingest_days
 from hazeline.plans.load import load_days
 from hazeline.plans.outcomes import DayOutcome, Status, days_with
 from hazeline.plans.targets import DayTarget
 from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, struct_of
+from hazeline.sources.lake import Lake
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.run_log import RunLog
 from hazeline.sources.service import Transport
 
 
+def logged(
+    stage: str, job: Callable[[], list[DayOutcome]], run_log: RunLog | None, run_tag: str | None
+) -> list[DayOutcome]:
+    """Run a stage, and then record each day's outcome; one that crashes records nothing."""
+    started_at, outcomes = _utc_now(), job()
+    if run_log:
+        states = {day.batch_day: "failed" if day.reasons else "success" for day in outcomes}
+        run_log.record(stage, run_tags(states, run_tag), states, started_at, _utc_now())
+    return outcomes
+
+
 def clean_and_load(
     days: Collection[date],
-    run_tag: str,
+    run_tag: str | None,
     raw: RawLayer,
     processed: ProcessedLayer,
     target: DayTarget,
     zone: str = LOCAL_ZONE,
+    run_log: RunLog | None = None,
+    checked: Collection[date] = (),
 ) -> list[DayOutcome]:
     """The scheduled run: clean the days whose raw input is readable and replace them."""
-    cleaning = clean_ready_days(days, run_tag, raw, processed, zone)
-    loading = load_days(days_with(cleaning, Status.CLEANED), processed, target)
+    clean = partial(clean_ready_days, days, run_tag, raw, processed, zone, checked)
+    cleaning = logged("clean", clean, run_log, run_tag)
+    tags = run_tags(days_with(cleaning, Status.CLEANED), run_tag)
+    load = partial(load_days, list(tags), processed, target, tags)
+    loading = logged("load", load, run_log, run_tag)
     return sorted(loading + [day for day in cleaning if day.status is not Status.CLEANED])
 
 
@@ -41,28 +62,38 @@ def run_all_stages(
     locations: DataFrame,
     first_day: date,
     last_day: date,
-    run_tag: str,
+    run_tag: str | None,
     transport: Transport,
-    raw: RawLayer,
-    processed: ProcessedLayer,
+    lake: Lake,
     target: DayTarget,
     window_zone: str = FETCH_ZONE,
     zone: str = LOCAL_ZONE,
     retry_pause_seconds: float = 0.0,
+    catch_up: bool = False,
 ) -> list[DayOutcome]:
-    """Ingest, clean and load a range of days, from the site list to the keyed table."""
-    landing = ingest_days(
-        locations, first_day, last_day, raw, transport, window_zone, retry_pause_seconds
-    )
-    landed = days_with(landing, Status.LANDED)
-    outcomes = clean_and_load(landed, run_tag, raw, processed, target, zone)
-    return sorted(outcomes + [day for day in landing if day.status is not Status.LANDED])
+    """Ingest, clean and load a range of days, keeping every exchange and every stage's outcome.
+
+    To ``catch_up``, days that the log shows as loaded are left alone, and of the others only
+    those are fetched that have not landed.
+    """
+    days = set(days_between(first_day, last_day))
+    done = days & lake.run_log.finished_days("load") if catch_up else set()
+    landed_before = lake.raw.days(days - done) if catch_up else []
+    wanted = days - done - set(landed_before)
+    service = transport, window_zone, retry_pause_seconds, lake.exchanges
+    ingest = partial(ingest_days, locations, wanted, lake.raw, *service)
+    landing = logged("ingest", ingest, lake.run_log, run_tag)
+
+    landed, layers = days_with(landing, Status.LANDED), (lake.raw, lake.processed, target)
+    outcomes = clean_and_load(landed_before + landed, run_tag, *layers, zone, lake.run_log, landed)
+    outcomes += [day for day in landing if day.status is not Status.LANDED]
+    return sorted(outcomes + [DayOutcome(day, Status.DONE) for day in done])
 
 
 def backfill(
     first_day: date,
     last_day: date,
-    run_tag: str,
+    run_tag: str | None,
     raw: RawLayer,
     processed: ProcessedLayer,
     target: DayTarget,
@@ -73,29 +104,25 @@ def backfill(
 
     Days are recorded only after the load, so a run that stops earlier repeats the same days.
     """
-    started_at = _utc_now()
     days = set(days_between(first_day, last_day))
     done = days & run_log.finished_days("load")
-    outcomes = clean_and_load(sorted(days - done), run_tag, raw, processed, target, zone)
-    states = dict.fromkeys(days_with(outcomes, Status.LOADED), "success")
-    states |= dict.fromkeys(days_with(outcomes, Status.REFUSED), "failed")
-    run_log.record("load", run_tag, states, started_at, _utc_now())
+    outcomes = clean_and_load(sorted(days - done), run_tag, raw, processed, target, zone, run_log)
     return sorted(outcomes + [DayOutcome(day, Status.DONE) for day in done])
 
 
 def describe_outcomes(
-    spark: SparkSession, outcomes: list[DayOutcome], processed: ProcessedLayer, stored: DataFrame
+    outcomes: list[DayOutcome], processed: ProcessedLayer, stored: DataFrame, stored_day: Column
 ) -> DataFrame:
-    """Each day's status, the keys that it loaded, and the stored rows that now name it."""
+    """Each day's status, the keys of its scheduled run if loaded, and the rows now stored."""
     statuses = local_frame(
-        spark,
+        processed.spark,
         [(outcome.batch_day, outcome.status.value) for outcome in outcomes],
         struct_of(batch_day=T.DateType(), status=T.StringType()),
     )
-    loaded = repair_times(processed.read(days_with(outcomes, Status.LOADED)))
+    tags = run_tags(days_with(outcomes, Status.LOADED))
+    loaded = repair_times(processed.read_files(processed.files(list(tags), tags)))
     keys = loaded.groupBy("batch_day").agg(F.count_distinct(*KEY).alias("n_keys"))
-    named = stored.groupBy("day_local").agg(F.count("*").alias("n_stored"))
-    rows = named.select(parse_day(F.col("day_local")).alias("batch_day"), "n_stored")
+    rows = stored.groupBy(stored_day.alias("batch_day")).agg(F.count("*").alias("n_stored"))
     return statuses.join(keys, "batch_day", "left").join(rows, "batch_day", "left").fillna(0)
 
 

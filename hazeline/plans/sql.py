@@ -128,6 +128,50 @@ SELECT batch_day, status,
        (SELECT count(*) FROM final WHERE day_local = CAST(days.batch_day AS VARCHAR)) AS n_stored
 FROM days"""
 
+CATCH_UP_REPORT_SQL = f"""
+WITH done AS (
+    SELECT batch_day FROM run_log WHERE stage = 'load'
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY batch_day) AND run_state = 'success'),
+answers AS MATERIALIZED (
+    SELECT batch_day, body
+    FROM (SELECT *, CAST(epoch(batch_day) AS BIGINT) - 10800 AS start_ts
+          FROM (FROM ({YEAR_ROWS}) ANTI JOIN done USING (batch_day)),
+               (SELECT DISTINCT lat, lon FROM locations WHERE {ON_EARTH}))
+    LEFT JOIN ({_GOOD_ANSWER_ROWS}) USING (lat, lon, start_ts)),
+readings AS ({cleaned(body_readings("SELECT batch_day, body FROM answers"))}),
+days AS (
+    SELECT batch_day, CASE
+        WHEN batch_day IN (FROM done) THEN 'done'
+        WHEN batch_day IN (SELECT batch_day FROM answers WHERE body IS NULL) THEN 'unanswered'
+        WHEN batch_day IN (SELECT batch_day FROM readings WHERE NOT ({HAS_KEY})) THEN 'refused'
+        ELSE 'loaded' END AS status
+    FROM ({YEAR_ROWS})),
+accepted AS (SELECT batch_day FROM days WHERE status = 'loaded'),
+loaded AS (SELECT * FROM readings SEMI JOIN accepted USING (batch_day)),
+incoming AS (SELECT DISTINCT ON (ts_local, lat, lon) * FROM loaded),
+final AS ({_DAYS_REPLACED_ROWS})
+SELECT batch_day, status,
+       (SELECT count(*) FROM answers WHERE batch_day = days.batch_day) AS n_requests,
+       (SELECT count(DISTINCT (ts_local, lat, lon)) FROM loaded WHERE batch_day = days.batch_day)
+           AS n_keys,
+       (SELECT count(*) FROM final WHERE CAST(ts_local AS DATE) = days.batch_day) AS n_stored
+FROM days"""
+
+ROLLED_BACK_TABLE_SQL = f"""
+WITH ranked AS (
+    SELECT *, run_tag = max(run_tag) OVER (PARTITION BY batch_day) AS withdrawn
+    FROM ({repaired("SELECT * FROM processed_readings")})),
+usable AS (FROM ranked WHERE {REJECTION} IS NULL),
+before AS (
+    SELECT DISTINCT ON (ts_local, lat, lon) ts_local, lat, lon, withdrawn
+    FROM usable ORDER BY {NEWEST_FIRST}),
+incoming AS (
+    SELECT DISTINCT ON (ts_local, lat, lon) * FROM usable WHERE NOT withdrawn
+    ORDER BY {NEWEST_FIRST}),
+accepted AS (SELECT DISTINCT batch_day FROM ranked WHERE NOT withdrawn)
+SELECT {COLUMNS}, coalesce(withdrawn, true) AS restored
+FROM ({_DAYS_REPLACED_ROWS}) LEFT JOIN before USING (ts_local, lat, lon)"""
+
 REPLACED_DAYS_SQL = f"""
 WITH incoming AS ({WINNING_ROWS}), accepted AS (SELECT DISTINCT batch_day FROM processed_readings)
 {_DAYS_REPLACED_ROWS}"""
@@ -135,10 +179,9 @@ WITH incoming AS ({WINNING_ROWS}), accepted AS (SELECT DISTINCT batch_day FROM p
 _RECORDED = "CAST(ts_local AS DATE) BETWEEN '2025-10-23' AND '2025-10-28'"
 
 REFILLED_READINGS_SQL = f"""
-WITH warehouse_readings AS (SELECT * FROM main.warehouse_readings WHERE {_RECORDED}),
-answers AS MATERIALIZED (
+WITH answers AS MATERIALIZED (
     SELECT start_ts, body FROM ({_GOOD_ANSWER_ROWS}) a
-    SEMI JOIN ({REFETCH_PLAN_SQL}) d
+    SEMI JOIN (FROM ({REFETCH_PLAN_SQL}) WHERE local_date BETWEEN '2025-10-23' AND '2025-10-28') d
     ON a.lat = d.lat AND a.lon = d.lon AND a.start_ts <= d.end_ts AND a.end_ts >= d.start_ts
     WHERE (start_ts + 10800) % 86400 = 0)
 SELECT {_STORED_COLUMNS} FROM ({cleaned(body_readings("FROM answers"))})

@@ -17,14 +17,21 @@ class DayTarget(Protocol):
     def ensure(self) -> None:
         """Create the schema and table if they are absent."""
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Drop the days and store the newest of the rows for each key."""
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], reach: Collection[date] | None = None
+    ) -> None:
+        """Drop the days and store the newest of the rows for each key.
+
+        ``reach`` holds the rows' ``reached_dates`` if they are known; a target may ignore it.
+        """
 
 
 class KeyedTable(DayTarget, Protocol):
     """``Warehouse`` for Parquet, ``SqlTable`` for a database."""
 
-    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+    def replace_spans(
+        self, rows: DataFrame, spans: list[Span], reach: Collection[date] | None = None
+    ) -> None:
         """Drop spans of ``ts_local`` and store the newest of the rows for each key."""
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
@@ -47,7 +54,9 @@ class ByFetchWindow:
         """Create the schema and table if they are absent."""
         self.table.ensure()
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], reach: Collection[date] | None = None
+    ) -> None:
         """Drop the days' fetch windows and store the newest of the rows for each key."""
         windows = fetch_spans(rows.sparkSession, days, self.window_zone, self.zone)
-        self.table.replace_spans(rows, windows)
+        self.table.replace_spans(rows, windows, reach)

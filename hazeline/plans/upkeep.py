@@ -17,7 +17,7 @@ from hazeline.operators.series import SITE_DAY, daily_figures, with_local_date
 from hazeline.schema import KEY, RUN, SITE
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.table import ParquetTable, save_by_month
-from hazeline.sources.warehouse import Warehouse, with_partitions
+from hazeline.sources.warehouse import Warehouse, on_dates
 
 
 def compact_days(days: Collection[date], processed: ProcessedLayer) -> None:
@@ -67,12 +67,8 @@ class DailySummary:
         timed = corrections.withColumn("ts_local", reading_time())
         incoming = timed.where(all_present(*KEY)).select(*measured, *RUN.names)
         touched = with_local_date(incoming).select(*SITE_DAY).distinct()
-        stored = (
-            with_partitions(readings)
-            .select(*measured, "local_date")
-            .where(F.col("local_date").isin(reading_dates(incoming)))
-            .join(touched, list(SITE_DAY), "left_semi")
-        )
+        in_reach = with_local_date(on_dates(readings, reading_dates(incoming)).select(*measured))
+        stored = in_reach.join(touched, list(SITE_DAY), "left_semi")
         current = first_per_key(
             stored.unionByName(with_local_date(incoming), allowMissingColumns=True),
             KEY,

@@ -99,18 +99,57 @@ class SqlTable:
             if schema not in _column_of(catalog.getSchemas(), "TABLE_SCHEM"):
                 _execute(connection, f"CREATE SCHEMA {self.schema}")
             if table not in _column_of(catalog.getTables(None, schema, table, None), "TABLE_NAME"):
-                columns = _column_list(self._column_types())
-                key = f"PRIMARY KEY ({', '.join(KEY)})"
-                _execute(connection, f"CREATE TABLE {self.name} ({columns}, {key})")
+                for statement in self.creating_statements():
+                    _execute(connection, statement)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], reach: Collection[date] | None = None
+    ) -> None:
         """Delete the days and the incoming keys, and insert each key's newest row, atomically."""
-        named = ", ".join(f"'{day.isoformat()}'" for day in days)
-        self._replace(rows, [f"day_local IN ({named})"] if days else [])
+        self._replace(rows, days=days)
 
-    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+    def replace_spans(
+        self, rows: DataFrame, spans: list[Span], reach: Collection[date] | None = None
+    ) -> None:
         """The same for spans of ``ts_local``, which the primary key finds without a scan."""
-        self._replace(rows, [self._within(span) for span in spans])
+        self._replace(rows, spans=spans)
+
+    def creating_statements(self) -> list[str]:
+        """The SQL that makes the table, and the index by which a day is deleted without a scan."""
+        columns, key = _column_list(self._column_types()), ", ".join(KEY)
+        return [
+            f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({key}))",
+            f"CREATE INDEX {self.table}_by_day ON {self.name} (day_local)",
+        ]
+
+    def staging_statement(self, stage: str) -> str:
+        """The SQL that makes a staging table. Times travel as text, free of any zone."""
+        texts = dict.fromkeys([*TEXT_WIDTHS, "ts_local"], "VARCHAR(80)")
+        return f"CREATE TABLE {stage} ({_column_list(self._column_types() | texts)})"
+
+    def swapping_statements(
+        self, stage: str, days: Collection[date] = (), spans: Collection[Span] = ()
+    ) -> list[str]:
+        """The SQL that deletes days, spans and the staged keys, and inserts the staged rows."""
+        named = ", ".join(f"'{day.isoformat()}'" for day in days)
+        conditions = [*map(self._within, spans), *([f"day_local IN ({named})"] if days else [])]
+        staged_time = self.dialect.time_from_text.format("s.ts_local")
+        match = f"t.ts_local = {staged_time} AND t.lat = s.lat AND t.lon = s.lon"
+        restored = {name: f"NULLIF({name}, '{_NULL_TEXT}')" for name in TEXT_WIDTHS}
+        restored["ts_local"] = staged_time
+        values = ", ".join(restored.get(name, name) for name in READING_COLUMNS)
+        return [
+            *(f"DELETE FROM {self.name} WHERE {condition}" for condition in conditions),
+            self.dialect.delete_keys.format(table=self.name, stage=stage, match=match),
+            # A task that is retried after its commit stages its rows twice.
+            f"INSERT INTO {self.name} ({', '.join(READING_COLUMNS)})"
+            f" SELECT DISTINCT {values} FROM {stage} s",
+        ]
+
+    def reading_statement(self) -> str:
+        """The SQL that selects the rows, with each field of their time as a number."""
+        fields = [f"{self.dialect.time_field.format(name)} AS ts_{name}" for name in _TIME_FIELDS]
+        return f"SELECT {', '.join([*READING_COLUMNS, *fields])} FROM {self.name}"
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -123,10 +162,9 @@ class SqlTable:
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows whose ``ts_local`` lies on one of the dates, fetched in parallel by date."""
-        fields = [f"{self.dialect.time_field.format(name)} AS ts_{name}" for name in _TIME_FIELDS]
         rows = self.spark.read.jdbc(
             self.url,
-            f"(SELECT {', '.join([*READING_COLUMNS, *fields])} FROM {self.name}) t",
+            f"({self.reading_statement()}) t",
             predicates=[self._within(*date_spans([day])) for day in set(dates)] or ["1 = 0"],
             properties={"fetchsize": "10000", **self.properties},
         )
@@ -136,25 +174,11 @@ class SqlTable:
         originals = {stored: value for value, stored in self.dialect.stand_ins.items()}
         return readings.replace(originals, subset=_DOUBLES) if originals else readings
 
-    def _replace(self, rows: DataFrame, deletions: list[str]) -> None:
-        staged_time = self.dialect.time_from_text.format("s.ts_local")
-        match = f"t.ts_local = {staged_time} AND t.lat = s.lat AND t.lon = s.lon"
-        restored = {name: f"NULLIF({name}, '{_NULL_TEXT}')" for name in TEXT_WIDTHS}
-        restored["ts_local"] = staged_time
-        values = ", ".join(restored.get(name, name) for name in READING_COLUMNS)
+    def _replace(self, rows: DataFrame, **deleted: Collection) -> None:
         winners = newest_per_key(conform(rows, struct_of(RUN, READING), keep=()))
-
         with self._staged(winners) as stage, self._transaction() as connection:
-            for condition in deletions:
-                _execute(connection, f"DELETE FROM {self.name} WHERE {condition}")
-            delete_keys = self.dialect.delete_keys.format(table=self.name, stage=stage, match=match)
-            _execute(connection, delete_keys)
-            # A task that is retried after its commit stages its rows twice.
-            _execute(
-                connection,
-                f"INSERT INTO {self.name} ({', '.join(READING_COLUMNS)})"
-                f" SELECT DISTINCT {values} FROM {stage} s",
-            )
+            for statement in self.swapping_statements(stage, **deleted):
+                _execute(connection, statement)
 
     def _within(self, span: Span) -> str:
         start, end = (self.dialect.time_from_text.format(f"'{time}'") for time in span)
@@ -171,9 +195,8 @@ class SqlTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A table of this run's own that holds the rows. Times travel as text, free of any zone."""
+        """A table of this run's own that holds the rows."""
         stage = f"{self.schema}.stage_{uuid.uuid4().hex}"
-        texts = dict.fromkeys([*TEXT_WIDTHS, "ts_local"], "VARCHAR(80)")
         staged = (
             rows.select(*READING_COLUMNS)
             .withColumn("ts_local", F.col("ts_local").cast("string"))
@@ -182,8 +205,7 @@ class SqlTable:
         if self.dialect.stand_ins:
             staged = staged.replace(dict(self.dialect.stand_ins), subset=_DOUBLES)
         with self._transaction() as connection:
-            columns = _column_list(self._column_types() | texts)
-            _execute(connection, f"CREATE TABLE {stage} ({columns})")
+            _execute(connection, self.staging_statement(stage))
         try:
             writer = staged.repartition(self.connections, *KEY).write.option("batchsize", 10000)
             writer.jdbc(self.url, stage, "append", self.properties)

@@ -4,7 +4,9 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -53,8 +55,8 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._hadoop_path(self.path).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(self.path).getFileSystem(self._configuration)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -96,6 +98,20 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_schema(self, name: str) -> str | None:
+        """The schema in a Parquet file's footer, as text; None if it has no readable footer."""
+        jvm = self.spark._jvm
+        files = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = files.fromPath(self._hadoop_path(self / name), self._configuration)
+        # Opened once beforehand, a file that may not be read raises instead of counting as broken.
+        file.newStream().close()
+        try:
+            reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        except Py4JJavaError:
+            return None
+        with closing(reader):
+            return reader.getFileMetaData().getSchema().toString()
+
 
 class OwnFolder(Folder):
     """A new, uniquely named directory: the only kind that this library ever deletes."""

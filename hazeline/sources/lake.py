@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+from hazeline.sources.exchanges import ExchangeLog
 from hazeline.sources.files import Folder
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.run_log import RunLog
+from hazeline.sources.table import SITE_BUCKETS
 from hazeline.sources.warehouse import Warehouse
 
 
@@ -14,16 +16,22 @@ class Lake:
     """Gives every job the same path for each layer, so a reader cannot miss its writer.
 
     With a ``table_name`` (``schema.table``) the keyed table is also declared in the catalog.
-    ``raw_options`` are those of ``RawLayer``.
+    ``site_buckets`` counts only while that table is new. ``raw_options`` are those of ``RawLayer``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, table_name: str | None = None, **raw_options: bool
+        self,
+        spark: SparkSession,
+        root: str,
+        table_name: str | None = None,
+        site_buckets: int = SITE_BUCKETS,
+        **raw_options: bool,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.raw = RawLayer(spark, self.folder / "raw", **raw_options)
         self.processed = ProcessedLayer(spark, self.folder / "processed")
-        self.warehouse = Warehouse(spark, self.folder / "warehouse", table_name)
+        self.warehouse = Warehouse(spark, self.folder / "warehouse", table_name, site_buckets)
         self.quarantine = Quarantine(spark, self.folder / "quarantine")
         self.run_log = RunLog(spark, self.folder / "run_log")
+        self.exchanges = ExchangeLog(spark, self.folder / "exchanges")

@@ -2,15 +2,15 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Hashable, Iterable
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
 from datetime import date
 from enum import Enum
+from fnmatch import fnmatchcase
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,15 @@ from hazeline.lineage import local_frame
 from hazeline.operators.conform import union_conformed
 from hazeline.schema import PROCESSED_READING, RUN, SITE, struct_of
 from hazeline.sources.files import BINARY_FILE, Folder, any_of, concurrently, file_stream
-from hazeline.sources.table import FEW_PARTITIONS, ParquetTable, day_partitions
+from hazeline.sources.table import ParquetTable, day_partitions
 
 PROCESSED_ROW = struct_of(RUN, PROCESSED_READING)
 
-# A Parquet file without rows is only a footer, and so is smaller than this.
-SMALL_FILE_BYTES = 256 * 1024
+_READINESS = struct_of(
+    batch_day=T.DateType(),
+    **dict.fromkeys(["n_runs", "n_broken", "n_rows"], T.LongType()),
+    ready=T.BooleanType(),
+)
 
 _TAG_SHAPE = re.compile(r"[0-9A-Za-z_.-]+")
 _SPARK_FILE_NAME = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
@@ -38,12 +41,16 @@ class Layout(Enum):
 
 
 class RunFile(NamedTuple):
-    """A file and its run. Compacted files have no tag of their own: their rows carry it."""
+    """A file and its run. Compacted files have no tag of their own: their rows carry it.
+
+    A file is scanned together with the others of its write and folder, unless it comes ``alone``.
+    """
 
     entry: str
     layout: Layout
     batch_day: date
     run_tag: str | None
+    alone: bool = False
 
     @classmethod
     def at(cls, entry: str, layout: Layout) -> "RunFile":
@@ -57,6 +64,16 @@ class RunFile(NamedTuple):
         tag = "" if tag == "__HIVE_DEFAULT_PARTITION__" else tag
         return cls(entry, layout, date.fromisoformat(day[-10:]), tag)
 
+    @classmethod
+    def of_path(cls, path: str) -> "RunFile | None":
+        """A single file by its whole path; None if that fits no layout."""
+        for layout in Layout:
+            pattern = layout.value.format(days="????-??-??")
+            entry = "/".join(path.split("/")[-pattern.count("/") - 1 :])
+            if fnmatchcase(entry, pattern):
+                return cls.at(entry, layout)._replace(alone=True)
+        return None
+
     @property
     def run(self) -> tuple[date, str | None]:
         """The batch day and tag."""
@@ -71,7 +88,8 @@ class RunFile(NamedTuple):
     @property
     def siblings(self) -> str:
         """A glob for all of that write's files in this folder, so a scan need not name each."""
-        return _SPARK_FILE_NAME.sub(r"/part-*-\1*.parquet", self.entry)
+        glob = _SPARK_FILE_NAME.sub(r"/part-*-\1*.parquet", self.entry)
+        return self.entry if self.alone else glob
 
 
 class ProcessedLayer:
@@ -82,14 +100,21 @@ class ProcessedLayer:
         self.folder = Folder(spark, path)
         self._whole_days = self._table(PROCESSED_ROW, ["batch_day"])
 
-    def write_run(self, readings: DataFrame, run_tag: str, days: Collection[date]) -> None:
-        """Replace this tag's output for the days; a day without readings gets an empty file."""
-        if not _TAG_SHAPE.fullmatch(run_tag):
-            raise ValueError(f"a run tag holds only letters, digits and _.- but got {run_tag!r}")
+    def write_run(
+        self, readings: DataFrame, run_tag: str | Mapping[date, str], days: Collection[date]
+    ) -> None:
+        """Replace the days' output under a tag, or under each day's own.
+
+        A day without readings gets an empty file.
+        """
+        tags = {str(day): run_tag if isinstance(run_tag, str) else run_tag[day] for day in days}
+        for tag in tags.values():
+            if not _TAG_SHAPE.fullmatch(tag):
+                raise ValueError(f"a run tag holds only letters, digits and _.- but got {tag!r}")
         self._whole_days.recover()
-        tagged = readings.withColumn("run_tag", F.lit(run_tag))
-        runs = {(str(day), run_tag) for day in days}
-        self._table(PROCESSED_ROW, RUN.names).overwrite(tagged, runs, len(runs) > FEW_PARTITIONS)
+        tag_of = F.str_to_map(F.lit(",".join(map(":".join, tags.items()))))
+        tagged = readings.withColumn("run_tag", tag_of[F.col("batch_day").cast("string")])
+        self._table(PROCESSED_ROW, RUN.names).overwrite(tagged, tags.items())
 
     def append_runs(self, rows: DataFrame) -> None:
         """Add rows that carry ``batch_day`` and ``run_tag``, in whatever schema they have."""
@@ -105,8 +130,13 @@ class ProcessedLayer:
         self._whole_days.recover()
         self._whole_days.rewrite(change(self.read(days)), day_partitions(days))
 
-    def files(self, days: Collection[date]) -> list[RunFile]:
-        """The days' files; a run's folder supersedes a single file with the same tag."""
+    def files(
+        self, days: Collection[date], tags: Mapping[date, str] | None = None
+    ) -> list[RunFile]:
+        """The days' files, of all runs or of those with the ``tags``.
+
+        A run's folder supersedes a single file with the same tag.
+        """
         found = [
             RunFile.at(entry, layout)
             for layout in (Layout if days else ())
@@ -117,87 +147,84 @@ class ProcessedLayer:
             file
             for file in found
             if file.layout is not Layout.RUN_FILE or file.run not in written
+            if tags is None or file.run_tag == tags[file.batch_day]
         ]
 
     def read(self, days: Collection[date], columns: T.StructType = PROCESSED_READING) -> DataFrame:
-        """All runs of the days as one table, with ``columns`` matched by name and cast tolerantly.
+        """All runs of the days as one table, with ``columns`` matched by name and cast."""
+        return self.read_files(self.files(days), columns)
+
+    def read_files(
+        self,
+        files: list[RunFile],
+        columns: T.StructType = PROCESSED_READING,
+        delivered: bool = False,
+    ) -> DataFrame:
+        """The same for some files, on request with each row's values as they were ``delivered``.
 
         One footer is read per write, and there is one scan per distinct schema.
         """
-        files = self.files(days)
-        if not files:
-            return local_frame(self.spark, [], struct_of(RUN, columns))
-        samples = {file.write_id: self.folder / file.entry for file in files}
-        footers = concurrently(self.spark, self._stored_schema, samples.values())
-        schemas = dict(zip(samples, footers, strict=True))
-        groups = _grouped(files, lambda file: (file.layout, schemas[file.write_id]))
-        scans = []
-        for (layout, schema), group in groups.items():
-            scan = self._scan(self.spark.read.format("parquet"), schema, group)
-            scans.append(_without_reruns(scan, files) if layout is Layout.COMPACTED else scan)
-        return union_conformed(scans, columns)
-
-    def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
-        """Rows of run folders as their files arrive, with the declared schema."""
-        self.folder.create()
-        rows = (
-            file_stream(self.spark, max_bytes_per_trigger)
-            .schema(struct_of(PROCESSED_READING, RUN))
-            .option("basePath", self.folder.path)
-            .parquet(self.folder / "batch_day=*/run_tag=*")
-        )
-        return rows.select(*PROCESSED_ROW.names).fillna({"run_tag": ""})
-
-    def readiness(self, days: Collection[date]) -> DataFrame:
+        samples = {file.write_id: file.entry for file in files}
+        footers = {write: self.folder.parquet_schema(entry) for write, entry in samples.items()}
+        groups = _grouped(files, lambda file: (file.layout, footers[file.write_id])).values()
+
+        def scan(group: list[RunFile]) -> DataFrame:
+            schema = self.spark.read.parquet(self.folder / group[0].entry).schema
+            rows = self._scan(self.spark.read.format("parquet"), schema, group)
+            return _without_reruns(rows, files) if group[0].layout is Layout.COMPACTED else rows
+
+        scans = concurrently(self.spark, scan, groups) or [local_frame(self.spark, [], RUN)]
+        return union_conformed(scans, columns, delivered)
+
+    def arrivals(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
+        """The ``path`` of each file as it arrives. None is opened, so any schema may come."""
+        reader = file_stream(self.spark, max_bytes_per_trigger).format("binaryFile")
+        reader = reader.schema(BINARY_FILE).option("recursiveFileLookup", True)
+        return reader.load(self.folder / "{batch_day=,}????-??-??").select("path")
+
+    def arrived_files(self, arrivals: DataFrame) -> list[RunFile]:
+        """The files of one micro-batch of ``arrivals``, which the stream has listed already."""
+        paths = arrivals.select("path").collect()
+        return [file for (path,) in paths if (file := RunFile.of_path(path))]
+
+    def readiness(self, days: Collection[date], files: list[RunFile] | None = None) -> DataFrame:
         """Per expected day, its runs, the broken ones, their rows and whether it is ``ready``.
 
-        A day in the middle of its compaction counts as having no runs.
+        ``files`` narrows this to some of the days' files. A day in the middle of its compaction
+        counts as having no runs.
         """
         compacting = self._whole_days.partitions_in_swap()
-        files = self.files([day for day in days if (str(day),) not in compacting])
-        listed = [(*run, n) for run, n in Counter(file.run for file in files).items()]
-        expected = local_frame(
-            self.spark,
-            listed + [(day, None, 0) for day in days],
-            struct_of(RUN, n_listed=T.LongType()),
-        ).withColumn("n_rows", F.lit(None).cast("long"))
-        opened = [self._row_counts(group) for group in _grouped(files, lambda f: f.layout).values()]
-        runs = (
-            reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), opened, expected)
-            .groupBy(*RUN.names)
-            .agg(
-                F.expr("sum(n_listed) > 0 AS present"),
-                F.expr("count(n_rows) < sum(n_listed) AS broken"),
-                F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+        files = self.files(days) if files is None else files
+        files = [file for file in files if (str(file.batch_day),) not in compacting]
+        n_rows, n_counted = self._count_rows(files)
+        totals = {day: Counter() for day in days}
+        for run, listed in _grouped(files, lambda file: file.run).items():
+            # Only its footer tells a file without rows from one that the count has skipped.
+            broken = n_counted[run] < len(listed) and any(
+                self.folder.parquet_schema(file.entry) is None for file in listed
             )
-        )
-        counts = runs.groupBy("batch_day").agg(
-            F.expr("count_if(present) AS n_runs"),
-            F.expr("count_if(broken) AS n_broken"),
-            F.expr("sum(IF(broken, 0, n_rows)) AS n_rows"),
-        )
-        return counts.withColumn("ready", F.expr("n_runs > 0 AND n_broken = 0"))
-
-    def _row_counts(self, files: list[RunFile]) -> DataFrame:
-        """The ``n_rows`` of each readable file, found by the executors.
-
-        A scan that skips corrupt files counts the large ones without reading a column. It cannot
-        tell a skipped file from one without rows, so small files have their footer opened.
-        """
+            totals[run[0]].update(runs=1, broken=int(broken), rows=0 if broken else n_rows[run])
+        rows = [
+            (day, n["runs"], n["broken"], n["rows"], n["runs"] > 0 and not n["broken"])
+            for day, n in totals.items()
+        ]
+        return local_frame(self.spark, rows, _READINESS)
+
+    def _count_rows(self, files: list[RunFile]) -> tuple[Counter, Counter]:
+        """Per run, its rows and the files that have any, by a scan that reads no column."""
         skipping = self.spark.read.format("parquet").option("ignoreCorruptFiles", True)
-        large = (
-            self._scan(skipping, struct_of(_unread=T.IntegerType()), files)
-            .where(F.col("_metadata.file_size") > SMALL_FILE_BYTES)
-            .groupBy(*RUN.names, "_metadata.file_name")
-            .agg(F.count("*").alias("n_rows"))
-            .drop("file_name")
-        )
-        small = (
-            self._scan(self.spark.read.format("binaryFile"), BINARY_FILE, files)
-            .where(F.col("length") <= SMALL_FILE_BYTES)
-            .select(*RUN.names, _footer_row_count("content").alias("n_rows"))
-        )
-        return large.unionByName(small)
+        scans = [
+            self._scan(skipping, struct_of(_unread=T.IntegerType()), group).select(
+                *RUN.names, "_metadata.file_name"
+            )
+            for group in _grouped(files, lambda file: file.layout).values()
+        ]
+        n_rows, n_files = Counter(), Counter()
+        if scans:
+            runs = reduce(DataFrame.union, scans).groupBy(*RUN.names)
+            for day, tag, *counts in runs.agg(F.count("*"), F.count_distinct("file_name")).collect():
+                n_rows[day, tag], n_files[day, tag] = counts
+        return n_rows, n_files
 
     def _scan(
         self, reader: DataFrameReader, schema: T.StructType, files: list[RunFile]
@@ -220,9 +247,6 @@ class ProcessedLayer:
         tag = F.col("run_tag") if "run_tag" in schema.names else F.lit(None).cast("string")
         return scan.withColumn("run_tag", tag)
 
-    def _stored_schema(self, path: str) -> T.StructType:
-        return self.spark.read.parquet(path).schema
-
     def _table(self, schema: T.StructType, partition_by: list[str]) -> ParquetTable:
         order = [name for name in (*SITE, "ts_local") if name in schema.names]
         return ParquetTable(self.spark, self.folder.path, schema, partition_by, order)
@@ -244,21 +268,3 @@ def _without_reruns(compacted: DataFrame, files: list[RunFile]) -> DataFrame:
         if file.layout is not Layout.COMPACTED and file.batch_day in days
     }
     return compacted.where(~F.concat_ws("/", *RUN.names).isin(*rerun)) if rerun else compacted
-
-
-def _footer_row_count(content: str) -> Column:
-    """The number of rows that a Parquet file declares; null if its footer cannot be read."""
-
-    @F.arrow_udf(T.LongType())
-    def footer_row_count(files: pa.Array) -> pa.Array:
-        from pyarrow import parquet
-
-        def count(file: pa.Scalar) -> int | None:
-            try:
-                return parquet.read_metadata(pa.BufferReader(file.as_buffer())).num_rows
-            except (pa.ArrowException, OSError):
-                return None
-
-        return pa.array([count(file) for file in files], pa.int64())
-
-    return footer_row_count(content)

@@ -6,15 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hazeline.schema import READING, RUN, struct_of
+from hazeline.schema import RUN, TEXT_READING, struct_of
 from hazeline.sources.table import ParquetTable, day_partitions
 
 
 class Quarantine:
-    """A table with the columns of ``row_schema``, ``batch_day`` among them, and ``reason``."""
+    """A table with the columns of ``row_schema``, ``batch_day`` among them, and ``reason``.
+
+    By default the values are kept as text, so that nothing that was delivered is lost.
+    """
 
     def __init__(self, spark: SparkSession, path: str, row_schema: T.StructType | None = None):
-        schema = struct_of(row_schema or struct_of(RUN, READING), reason=T.StringType())
+        schema = struct_of(row_schema or struct_of(RUN, TEXT_READING), reason=T.StringType())
         self.table = ParquetTable(spark, path, schema, ["batch_day"])
 
     def replace_days(self, rejected: DataFrame, days: Collection[date]) -> None:

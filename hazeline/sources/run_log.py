@@ -52,7 +52,7 @@ class RunLog:
     def record(
         self,
         stage: str,
-        run_tag: str,
+        run_tags: Mapping[date, str],
         states: Mapping[date, str],
         started_at: datetime,
         ended_at: datetime,
@@ -60,9 +60,12 @@ class RunLog:
         """Record one run's days in a single file, so that they count all together or not at all."""
         if not states:
             return
-        last_id = self.read().agg(F.max("run_id")).first()[0] or 0
+        attempts = F.count_if(F.col("stage") == stage)
+        days = self.read().groupBy("batch_day").agg(F.max("run_id"), attempts).collect()
+        last_id = max((run_id for _, run_id, _ in days), default=0)
+        before = {day: count for day, _, count in days}
         rows = [
-            (run_id, stage, day, run_tag, 1, state, started_at, ended_at)
+            (run_id, stage, day, run_tags[day], before.get(day, 0) + 1, state, started_at, ended_at)
             for run_id, (day, state) in enumerate(sorted(states.items()), last_id + 1)
         ]
         self.append(local_frame(self.spark, rows, RUN_RECORD).coalesce(1))

@@ -17,12 +17,20 @@ class Sandbox(Lake):
 
     The snapshot is never written to. The folder is left in place, as results are read from it.
     Copied documents may hold NaN; turn ``non_finite`` off to land the service's own answers.
+    Batch jobs replace whole dates, so only streams need more than one site bucket.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: str, *tables: str, non_finite: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        snapshot: str,
+        *tables: str,
+        non_finite: bool = True,
+        site_buckets: int = 1,
+    ):
         self.snapshot = snapshot
         self.scratch = Scratch(spark, "sandbox")
-        super().__init__(spark, self.scratch.path, non_finite=non_finite)
+        super().__init__(spark, self.scratch.path, None, site_buckets, non_finite=non_finite)
         concurrently(spark, self._copy, tables)
 
     def table(self, name: str) -> DataFrame:

@@ -32,7 +32,10 @@ class Transport(Protocol):
     """Makes one attempt at each of many requests."""
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Each request once, with ``response_id``, ``fetched_at``, ``http_status`` and ``body``."""
+        """Each request once, with ``response_id``, ``fetched_at``, ``http_status`` and ``body``.
+
+        A transport that has already applied ``is_good_answer`` passes that on as ``good``.
+        """
 
 
 @dataclass(frozen=True)
@@ -44,9 +47,9 @@ class RecordedTransport:
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         """The attempt's first good record; copies are cut to one before they meet the requests."""
         records = self.exchanges.where(F.col("attempt") == attempt).drop("attempt")
-        order = precedence(["_good"], ["response_id"])
-        best = first_per_key(records.withColumn("_good", is_good_answer()), REQUEST_KEY, order)
-        return requests.join(best.drop("_good"), list(REQUEST_KEY), "left")
+        order = precedence(["good"], ["response_id"])
+        best = first_per_key(records.withColumn("good", is_good_answer()), REQUEST_KEY, order)
+        return requests.join(best, list(REQUEST_KEY), "left").fillna({"good": False})
 
 
 @dataclass(frozen=True)
@@ -96,5 +99,5 @@ class HttpTransport:
 
         spread = requests.repartition(self.connections, *REQUEST_KEY)
         answered = spread.withColumn("_answer", fetch.asNondeterministic()(query_string()))
-        response_id = F.xxhash64(*REQUEST_KEY, F.lit(attempt)).alias("response_id")
-        return answered.select(*requests.columns, response_id, "_answer.*")
+        response_id = F.xxhash64(*REQUEST_KEY, F.lit(attempt), "_answer.fetched_at")
+        return answered.select(*requests.columns, response_id.alias("response_id"), "_answer.*")

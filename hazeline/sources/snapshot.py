@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hazeline.schema import DOCUMENT, READING, RUN, TEXT_READING, struct_of
+from hazeline.sources.exchanges import EXCHANGE
 from hazeline.sources.processed import PROCESSED_ROW
 from hazeline.sources.run_log import RUN_RECORD
 
@@ -18,10 +19,7 @@ TABLES = {
         "location_id BIGINT, lat DOUBLE, lon DOUBLE,"
         " site_name STRING, town STRING, province STRING, time_zone STRING"
     ),
-    "api_responses": (
-        "response_id BIGINT, lat DOUBLE, lon DOUBLE, start_ts BIGINT, end_ts BIGINT,"
-        " attempt INT, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"
-    ),
+    "api_responses": EXCHANGE,
     "raw_documents": struct_of(
         struct_of(batch_day=T.DateType(), landed_at=T.TimestampNTZType()), DOCUMENT
     ),

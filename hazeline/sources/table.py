@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazeline.lineage import local_frame
 from hazeline.operators.dedup import unseen_rows
+from hazeline.schema import SITE
 from hazeline.sources.files import Folder, OwnFolder, any_of, concurrently
 
 # A partition's values as they stand in its path: ISO dates, integers or plain tags.
@@ -16,8 +18,8 @@ Partition = tuple[str, ...]
 
 _STAGING = "_staging"
 
-# A shuffle's output for up to this many partitions makes good files without being shuffled again.
-FEW_PARTITIONS = 4
+# A new table's sites are spread over this many buckets, unless it is given another number.
+SITE_BUCKETS = 16
 
 
 class ParquetTable:
@@ -77,15 +79,13 @@ class ParquetTable:
         if touched:
             self.append(unseen_rows(rows.select(*self.schema.names), self.read(touched)))
 
-    def overwrite(
-        self, rows: DataFrame, partitions: Collection[Partition] = (), rebalance: bool = True
-    ) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions of ``rows``, which must not have been read from this table.
 
         Each of ``partitions`` that gets no rows is left with one readable, empty file.
         """
         before = set(self._find(partitions, "/*.parquet"))
-        writer = self._writer(rows, rebalance).mode("overwrite")
+        writer = self._writer(rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         new_files = set(self._find(partitions, "/*.parquet")) - before
         self._write_empty(set(partitions) - {self._partition_at(file) for file in new_files})
@@ -97,9 +97,9 @@ class ParquetTable:
         nowhere else. They are therefore staged first, and ``recover`` finishes a swap that was
         cut short. Call ``recover`` before reading the content to rewrite.
         """
-        present, rebalance = self.partitions(partitions), len(partitions) > FEW_PARTITIONS
+        present = self.partitions(partitions)
         if not present:
-            self.overwrite(rows, rebalance=rebalance)
+            self.overwrite(rows)
             return
         stage = OwnFolder(self.spark, self.folder / _STAGING, "swap")
         try:
@@ -110,7 +110,7 @@ class ParquetTable:
             raise
         marker = OwnFolder(self.spark, stage.path, "pending")
         marker.write("ready", b"")
-        self._publish(stage, rebalance)
+        self._publish(stage)
         marker.remove()
         stage.remove()
 
@@ -145,15 +145,13 @@ class ParquetTable:
         stages = [Folder(self.spark, self.folder / marker.rsplit("/", 2)[0]) for marker in markers]
         return [stage for stage in stages if not stage.find("recovered")]
 
-    def _publish(self, stage: Folder, rebalance: bool = True) -> None:
+    def _publish(self, stage: Folder) -> None:
         staged = self.spark.read.schema(self.schema).parquet(stage / "rows")
-        self.overwrite(staged, _staged_partitions(stage), rebalance)
+        self.overwrite(staged, _staged_partitions(stage))
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gathers small partitions and splits large ones into evenly sized files."""
-        rows = rows.select(*self.schema.names)
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         arranged = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return arranged.write.partitionBy(*self.partition_by).option("compression", "zstd")
 
@@ -186,6 +184,32 @@ class ParquetTable:
         return tuple(level.partition("=")[2] for level in levels)
 
 
+class SiteBuckets:
+    """Divides a table's sites by hash, so that a late document rewrites only its own share.
+
+    The number is stored in the table's folder on first use, and the stored one holds from then on.
+    It suits a table if one bucket of one date fills about a file.
+    """
+
+    def __init__(self, folder: Folder, count_if_new: int = SITE_BUCKETS):
+        if count_if_new < 1:
+            raise ValueError("a table needs at least one site bucket")
+        self._folder = folder
+        self._count_if_new = count_if_new
+
+    @cached_property
+    def count(self) -> int:
+        """The table's number of buckets."""
+        for marker in self._folder.find("_site_buckets-*"):
+            return int(marker.rpartition("-")[2])
+        self._folder.write(f"_site_buckets-{self._count_if_new}", b"")
+        return self._count_if_new
+
+    def column(self) -> Column:
+        """Each row's ``site_bucket``."""
+        return F.pmod(F.xxhash64(*SITE), F.lit(self.count)).cast("int").alias("site_bucket")
+
+
 def _staged_partitions(stage: Folder) -> set[Partition]:
     return {tuple(values) for values in json.loads(stage.read("partitions.json"))}
 

@@ -8,38 +8,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazeline.functions.clock import parse_day
-from hazeline.operators.calendar import reading_dates
 from hazeline.operators.changes import names_day
 from hazeline.operators.conform import conform
 from hazeline.operators.dedup import first_per_key, precedence
 from hazeline.operators.spans import Span, within
 from hazeline.schema import KEY, NON_KEY_COLUMNS, READING, READING_COLUMNS, RUN, SITE, struct_of
-from hazeline.sources.table import ParquetTable
+from hazeline.sources.table import SITE_BUCKETS, ParquetTable, Partition, SiteBuckets
+from hazeline.sources.withdrawals import Withdrawals
 
-# Each row remembers the run or landing that brought it, so a late arrival can be ranked.
-VERSIONED_READING = struct_of(READING, RUN, landed_at=T.TimestampNTZType())
-_PARTITIONS = struct_of(local_date=T.DateType(), named_day=T.DateType())
+# Each row remembers the run or landing that brought it, so a late arrival can be ranked, and the
+# stream or journal that wrote it, if any did.
+VERSIONED_READING = struct_of(
+    READING, RUN, landed_at=T.TimestampNTZType(), loaded_by=T.StringType()
+)
+_PARTITIONS = struct_of(filed_under=T.DateType(), site_bucket=T.IntegerType())
+
+# Rows whose ``day_local`` names another date than their ``ts_local`` are filed under this one.
+MISFILED = date(9999, 12, 31)
 
 
 class Warehouse:
     """The keyed table, optionally declared in the catalog as ``name`` (``schema.table``).
 
-    Keys are found by the date of ``ts_local``, but days are replaced by the text in
-    ``day_local``, and in dirty rows the two disagree. The table is partitioned by both, as
-    ``local_date`` and ``named_day``, so that neither lookup scans other days.
+    It is partitioned by date and site bucket. Keys are found by the date of ``ts_local``, but
+    days are replaced by the text in ``day_local``. The few rows in which the two disagree lie
+    together under ``MISFILED``, so that neither lookup scans other days.
+
+    A load that already knows the ``reach`` of its rows, their ``reached_dates``, saves a pass.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str | None = None,
+        site_buckets: int = SITE_BUCKETS,
+    ):
         self.spark = spark
         self.name = name
         schema = struct_of(VERSIONED_READING, _PARTITIONS)
         self.table = ParquetTable(spark, path, schema, _PARTITIONS.names, [*SITE, "ts_local"])
+        self.buckets = SiteBuckets(self.table.folder, site_buckets)
+        self.withdrawals = Withdrawals(spark, self.table.folder / "_withdrawals")
 
     def ensure(self) -> None:
         """Create the schema and table if absent, and finish a load that was cut short."""
+        if self.table.folder.find("local_date=*"):
+            raise ValueError("this table has an older layout; restore its rows into a new one")
         self.table.folder.create()
         self.table.recover()
-        self._declare()
+        if self.name and not self.spark.catalog.tableExists(self._quoted_name()):
+            self._create()
 
     def is_complete(self) -> bool:
         """Whether the table exists and no load is halfway through its swap."""
@@ -50,103 +69,157 @@ class Warehouse:
         return self.table.read().select(*READING_COLUMNS)
 
     def read_partitioned(self) -> DataFrame:
-        """The same with the partition columns, for a job that picks its own dates."""
+        """The same with the partition columns, by which ``on_dates`` prunes."""
         return self.table.read().select(*READING_COLUMNS, *_PARTITIONS.names)
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows whose ``ts_local`` lies on one of the dates."""
-        partitions = self.table.partitions_with("local_date", dates)
-        return self.table.read(partitions).select(*READING_COLUMNS)
+        return self.read_versions(dates).select(*READING_COLUMNS)
+
+    def read_versions(self, dates: Collection[date], days: Collection[date] = ()) -> DataFrame:
+        """The rows that lie on one of the dates or name one of the days, with their versions."""
+        partitions = self.table.partitions_with("filed_under", {*dates, *days, MISFILED})
+        return on_dates(self.table.read(partitions), dates, days).drop(*_PARTITIONS.names)
 
     def restore(self, readings: DataFrame) -> None:
         """Fill an empty table from an export whose keys are already unique."""
         if self.table.partitions():
             raise ValueError(f"{self.table.folder.path} already holds readings")
-        self.table.append(with_partitions(_versioned(readings)))
-        self._declare()
+        self.table.append(self._filed(_versioned(readings)))
+        self._declare(self.table.partitions())
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows over whatever is stored under their keys; the newest run wins a key."""
-        self._load(rows)
+        self.merge(rows)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], reach: Collection[date] | None = None
+    ) -> None:
         """Drop the stored rows whose ``day_local`` names one of the days, then upsert."""
-        self._load(rows, names_day(days), named_days=days)
+        days = self.withdrawals.days_left(rows, days)
+        self.merge(rows, names_day(days), days, reach=reach)
 
-    def replace_spans(self, rows: DataFrame, spans: list[Span]) -> None:
+    def replace_spans(
+        self, rows: DataFrame, spans: list[Span], reach: Collection[date] | None = None
+    ) -> None:
         """Drop the stored rows whose ``ts_local`` lies in one of the spans, then upsert."""
-        self._load(rows, within(spans), local_dates={day for span in spans for day in span.dates()})
+        dates = {day for span in spans for day in span.dates()}
+        self.merge(rows, within(spans), dates, reach=reach)
 
     def merge_versions(
-        self, rows: DataFrame, version: Sequence[str], days: Collection[date] = ()
+        self,
+        rows: DataFrame,
+        version: Sequence[str],
+        days: Collection[date] = (),
+        writer: str = "stream",
     ) -> None:
-        """Keep each key's row with the greatest ``version``, whichever arrived first.
+        """Of all rows that a ``writer`` brings, keep each key's with the greatest ``version``.
 
-        Stored rows without a version lose to any other, and are dropped if they name one of
-        the ``days``. Versioned rows stay, since a neighbouring batch may have brought them.
+        Rows from anyone else lose to those, and are dropped if they name one of the ``days``.
+        The writer's own rows stay, since a neighbouring batch may have brought them.
         """
-        unversioned = F.isnull(version[0]) & names_day(days)
-        self._load(rows, unversioned, named_days=days, version=version)
-
-    def _load(
+        days, own = self.withdrawals.days_left(rows, days), F.col("loaded_by").eqNullSafe(writer)
+        marked, dropped = rows.withColumn("loaded_by", F.lit(writer)), ~own & names_day(days)
+        # A day's other buckets are touched only by its first arrival, which clears them.
+        foreign = self.read_versions((), days).where(dropped).select("day_local").distinct()
+        uncleared = [date.fromisoformat(row.day_local) for row in foreign.collect()] if days else []
+        self.merge(marked, dropped, uncleared, [own, *version])
+
+    def merge(
         self,
         rows: DataFrame,
         dropped: Column | None = None,
-        local_dates: Collection[date] = (),
-        named_days: Collection[date] = (),
-        version: Sequence[str] = ("_incoming", *RUN.names),
+        cleared: Collection[date] = (),
+        version: Sequence[Column | str] = ("_incoming", *RUN.names),
+        reach: Collection[date] | None = None,
     ) -> None:
-        """Settle repeats among the new rows and against the stored ones in a single shuffle.
+        """Settle repeats among new rows and against the stored ones by the greatest ``version``.
 
-        The stored rows that are ``dropped`` all lie under ``local_dates`` or ``named_days``.
+        The stored rows that are ``dropped`` must lie on the ``cleared`` dates or be misfiled.
+        Rows of withdrawn runs are skipped.
         """
         self.table.recover()
-        dates = {*reading_dates(rows), *local_dates}
-        touched = (
-            {(str(day), str(day)) for day in dates}
-            | self.table.partitions_with("local_date", dates)
-            | self.table.partitions_with("named_day", named_days)
-        )
-        stored = self.table.read(touched).drop(*_PARTITIONS.names)
-        kept = stored if dropped is None else stored.where(~dropped)
-        incoming = _versioned(rows).withColumn("_incoming", F.lit(True))
+        dropped = F.lit(False) if dropped is None else dropped
+        incoming = self.withdrawals.skip(_versioned(rows)).withColumn("_incoming", F.lit(True))
+        touched = self._touched(incoming, dropped, cleared, reach)
+        kept = self.table.read(touched).drop(*_PARTITIONS.names).where(~dropped)
         candidates = kept.unionByName(incoming, allowMissingColumns=True)
         winners = first_per_key(candidates, KEY, precedence(version, NON_KEY_COLUMNS))
-        self.table.rewrite(with_partitions(winners), touched)
-        self._declare()
+        self.table.rewrite(self._filed(winners), touched)
+        self._declare(touched)
 
-    def _declare(self) -> None:
-        """Make the table and its present partitions known to the catalog."""
-        if self.name is None:
-            return
-        parts = ["`" + part.replace("`", "``") + "`" for part in self.name.split(".")]
-        name = ".".join(parts)
-        if len(parts) > 1:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(parts[:-1])}")
+    def _touched(
+        self,
+        rows: DataFrame,
+        dropped: Column,
+        cleared: Collection[date],
+        reach: Collection[date] | None,
+    ) -> set[Partition]:
+        """The partitions that may gain or lose a row."""
+        if reach is None:
+            places = rows.select(reached_dates().alias("filed_under"), self.buckets.column())
+            touched = self.table.partitions_of(places)
+        else:
+            touched = {(str(day), str(n)) for day in reach for n in range(self.buckets.count)}
+        touched |= self.table.partitions_with("filed_under", cleared)
+        if aside := self.table.partitions_with("filed_under", [MISFILED]) - touched:
+            home = F.concat_ws("/", _own_date(), "site_bucket")
+            at_risk = dropped | home.isin(["/".join(partition) for partition in touched])
+            touched |= self.table.partitions_of(self.table.read(aside).where(at_risk))
+        return touched
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", filing_date().alias("filed_under"), self.buckets.column())
+
+    def _quoted_name(self, parts: slice = slice(None)) -> str:
+        return ".".join("`" + part.replace("`", "``") + "`" for part in self.name.split(".")[parts])
+
+    def _create(self) -> None:
+        if schema := self._quoted_name(slice(-1)):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.table.schema.toDDL()}) USING parquet"
-            " PARTITIONED BY (local_date, named_day) LOCATION {path}",
+            f"CREATE TABLE {self._quoted_name()} ({self.table.schema.toDDL()}) USING parquet"
+            " PARTITIONED BY (filed_under, site_bucket) LOCATION {path}",
             path=self.table.folder.path,
         )
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        new = [
-            f"PARTITION (local_date = '{local_date}', named_day = '{named_day}')"
-            for local_date, named_day in self.table.partitions()
-            if f"local_date={local_date}/named_day={named_day}" not in known
-        ]
-        if new:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+        self._declare(self.table.partitions())
+
+    def _declare(self, partitions: Collection[Partition]) -> None:
+        """Make those of the partitions that exist known to the catalog."""
+        if self.name is None:
+            return
+        name = self._quoted_name()
+        if not self.spark.catalog.tableExists(name):
+            self._create()
+        elif present := self.table.partitions(partitions):
+            specs = [f"PARTITION (filed_under = '{day}', site_bucket = {n})" for day, n in present]
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(name)
 
 
-def _versioned(rows: DataFrame) -> DataFrame:
-    return conform(rows, VERSIONED_READING, keep=())
+def reached_dates() -> Column:
+    """A generator of the dates under which a row's key may be stored and the row would be."""
+    return F.explode(F.array(_own_date(), filing_date()))
+
+
+def on_dates(rows: DataFrame, dates: Collection[date], days: Collection[date] = ()) -> DataFrame:
+    """The rows that lie on one of the dates or name one of the days, pruning stored partitions."""
+    if "filed_under" in rows.columns:
+        rows = rows.where(F.col("filed_under").isin(*dates, *days, MISFILED))
+    return rows.where(_own_date().isin(list(dates)) | names_day(days))
 
 
-def with_partitions(rows: DataFrame) -> DataFrame:
-    """Add ``local_date`` and ``named_day``; stored ones are kept, so that filters prune by them."""
-    if set(_PARTITIONS.names) <= set(rows.columns):
-        return rows
-    local_date = F.col("ts_local").cast("date")
-    named_day = F.coalesce(parse_day(F.col("day_local")), local_date)
-    return rows.withColumns({"local_date": local_date, "named_day": named_day})
+def _own_date() -> Column:
+    return F.col("ts_local").cast("date")
+
+
+def filing_date() -> Column:
+    """The date that a row is stored under."""
+    own, text = _own_date(), F.col("day_local")
+    # Comparing the texts first spares nearly every row the parsing.
+    names_another = (text != own.cast("string")) & parse_day(text).isNotNull()
+    return F.when(names_another, MISFILED).otherwise(own)
+
+
+def _versioned(rows: DataFrame) -> DataFrame:
+    return conform(rows, VERSIONED_READING, keep=())

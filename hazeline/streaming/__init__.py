@@ -2,6 +2,6 @@
 
 Corrections arrive days late and must still count, so readings get no watermark. Without one,
 Spark's state store would grow for ever. The jobs on readings keep their state in partitioned tables
-instead, and a micro-batch rewrites only the partitions that it touches. Every merge picks by a
-total order, so arrival order, batch boundaries and replays do not change the result.
+instead, and a micro-batch rewrites only the dates and site buckets that it touches. Every merge
+picks by a total order, so arrival order, batch boundaries and replays do not change the result.
 """

@@ -1,36 +1,38 @@
 """Alerts for lasting poor air, which grow and merge as readings arrive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.clock import HOUR, local_date
-from hazeline.operators.calendar import distinct_days
 from hazeline.operators.documents import placed_readings
 from hazeline.schema import POOR_LEVELS, SITE
 from hazeline.sources.raw import RawLayer
-from hazeline.sources.table import ParquetTable, day_partitions
+from hazeline.sources.table import SITE_BUCKETS, ParquetTable, SiteBuckets
 from hazeline.streaming.control import StreamSettings
 
 # Bad instants at most this far apart form a spell, which is an alert once it lasts long enough.
 MAX_GAP_SECONDS = HOUR
 MIN_ALERT_SECONDS = 2 * HOUR
 
-_INSTANT = "lat DOUBLE, lon DOUBLE, dt BIGINT, aqi INT, utc_date DATE"
+_INSTANT = "lat DOUBLE, lon DOUBLE, dt BIGINT, aqi INT, utc_date DATE, site_bucket INT"
 _ALERT = (
     "lat DOUBLE, lon DOUBLE, first_dt BIGINT, last_dt BIGINT, n_instants BIGINT, peak_aqi INT,"
-    " end_date DATE"
+    " end_date DATE, site_bucket INT"
 )
 
 
 class PoorAirAlerts:
-    """Stores the bad instants by date, and the alerts by the date on which they end."""
+    """Stores, per site bucket, the bad instants by date and the alerts by their last date."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._instants = ParquetTable(spark, f"{path}/instants", _INSTANT, ["utc_date"])
-        self._alerts = ParquetTable(spark, f"{path}/alerts", _ALERT, ["end_date"])
+    def __init__(self, spark: SparkSession, path: str, site_buckets: int = SITE_BUCKETS):
+        self._instants = ParquetTable(
+            spark, f"{path}/instants", _INSTANT, ["utc_date", "site_bucket"]
+        )
+        self._alerts = ParquetTable(spark, f"{path}/alerts", _ALERT, ["end_date", "site_bucket"])
+        self._buckets = SiteBuckets(self._instants.folder, site_buckets)
 
     def follow(self, raw: RawLayer, settings: StreamSettings) -> StreamingQuery:
         """Start or resume the stream."""
@@ -38,34 +40,43 @@ class PoorAirAlerts:
         bad = readings.where(F.col("aqi").isin(*POOR_LEVELS)).select(
             *SITE, "dt", F.col("aqi").cast("int"), _utc_date("dt").alias("utc_date")
         )
-        return settings.start(bad.where("utc_date IS NOT NULL"), self._apply)
+        filed = bad.where("utc_date IS NOT NULL").select("*", self._buckets.column())
+        return settings.start(filed, self._apply)
 
     def read(self) -> DataFrame:
         """One row per alert."""
-        return self._alerts.read().drop("end_date")
+        return self._alerts.read().drop("end_date", "site_bucket")
 
     def _apply(self, bad: DataFrame, _: int) -> None:
-        """Rebuild the alerts that come within a day of an arrival; no other can have changed.
+        """Rebuild the alerts within a day of an arrival in its bucket; no other can have changed.
 
         A spell that reaches further than that was an alert already, so the stored alerts tell
         which dates' instants are needed.
         """
-        arrived = distinct_days(bad, "utc_date")
+        arrived = self._instants.merge(bad, _worst_per_instant)
         if not arrived:
             return
-        self._instants.merge(bad, _worst_per_instant)
         self._alerts.recover()
 
-        near = sorted({day + timedelta(step) for day in arrived for step in (-1, 0, 1)})
+        near = {
+            (str(date.fromisoformat(day) + timedelta(step)), bucket)
+            for day, bucket in arrived
+            for step in (-1, 0, 1)
+        }
         own_dates = F.sequence(_utc_date("first_dt"), "end_date")
-        affected = F.arrays_overlap(own_dates, F.lit(near))
-        not_over = self._alerts.read({p for p in self._alerts.partitions() if p[0] >= str(near[0])})
-        spanned = not_over.where(affected).select(F.explode(own_dates).alias("day"))
-        dates = day_partitions(near + distinct_days(spanned, "day"))
-
-        found = find_alerts(self._instants.read(dates)).withColumn("end_date", _utc_date("last_dt"))
-        kept = self._alerts.read(dates).where(~affected)
-        self._alerts.rewrite(kept.unionByName(found.where(affected)), dates)
+        own_places = F.transform(own_dates, lambda day: F.concat_ws("/", day, "site_bucket"))
+        affected = F.arrays_overlap(own_places, F.split(F.lit(" ".join(map("/".join, near))), " "))
+        earliest = {bucket: day for day, bucket in sorted(near, reverse=True)}
+        in_buckets = self._alerts.partitions_with("site_bucket", earliest)
+        not_over = self._alerts.read({(day, n) for day, n in in_buckets if day >= earliest[n]})
+        spanned = not_over.where(affected).withColumn("utc_date", F.explode(own_dates))
+        touched = near | self._instants.partitions_of(spanned)
+
+        found = find_alerts(self._instants.read(touched)).select(
+            "*", _utc_date("last_dt").alias("end_date"), self._buckets.column()
+        )
+        kept = self._alerts.read(touched).where(~affected)
+        self._alerts.rewrite(kept.unionByName(found.where(affected)), touched)
 
 
 def find_alerts(instants: DataFrame) -> DataFrame:
@@ -93,7 +104,7 @@ def find_alerts(instants: DataFrame) -> DataFrame:
 
 
 def _worst_per_instant(instants: DataFrame) -> DataFrame:
-    return instants.groupBy(*SITE, "dt", "utc_date").agg(F.max("aqi").alias("aqi"))
+    return instants.groupBy(*SITE, "dt", "utc_date", "site_bucket").agg(F.max("aqi").alias("aqi"))
 
 
 def _utc_date(name: str) -> Column:

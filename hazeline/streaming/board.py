@@ -10,29 +10,34 @@ from hazeline.operators.dedup import precedence, top_per_key
 from hazeline.operators.documents import placed_readings
 from hazeline.schema import AQI_LABELS, LOCAL_ZONE, SITE
 from hazeline.sources.raw import RawLayer
-from hazeline.sources.table import ParquetTable
+from hazeline.sources.table import SITE_BUCKETS, ParquetTable, SiteBuckets
 from hazeline.streaming.control import StreamSettings
 
-_ENTRY = "lat DOUBLE, lon DOUBLE, dt BIGINT, landed_at TIMESTAMP_NTZ, aqi INT, region INT"
-_REGION_DEGREES = 10
+_ENTRY = "lat DOUBLE, lon DOUBLE, dt BIGINT, landed_at TIMESTAMP_NTZ, aqi INT, site_bucket INT"
 
 
 class ConditionsBoard:
-    """Stores two instants per site, partitioned by map region; older ones can never matter."""
+    """Stores two instants per site, partitioned by site bucket; older ones can never matter."""
 
-    def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        zone: str = LOCAL_ZONE,
+        site_buckets: int = SITE_BUCKETS,
+    ):
         self.zone = zone
-        self._entries = ParquetTable(spark, path, _ENTRY, ["region"], SITE)
+        self._entries = ParquetTable(spark, path, _ENTRY, ["site_bucket"], SITE)
+        self._buckets = SiteBuckets(self._entries.folder, site_buckets)
 
     def follow(self, raw: RawLayer, settings: StreamSettings) -> StreamingQuery:
         """Start or resume the stream."""
-        row, column = ((F.col(name) % 360 / _REGION_DEGREES).try_cast("int") for name in SITE)
         entries = _contenders(raw.read_stream(settings.max_bytes_per_trigger)).select(
             *SITE,
             "dt",
             "landed_at",
             F.col("aqi").cast("int"),
-            F.coalesce(row * 100 + column, F.lit(0)).alias("region"),
+            self._buckets.column(),
         )
         return settings.start(entries, lambda batch, _: self._entries.merge(batch, _last_two))
 
@@ -64,7 +69,7 @@ def _contenders(documents: DataFrame) -> DataFrame:
 def _last_two(entries: DataFrame) -> DataFrame:
     """Per site, the winning entries of its two greatest instants."""
     winner = F.max_by("aqi", F.struct("landed_at", -F.col("aqi")))
-    instants = entries.groupBy(*SITE, "dt", "region").agg(
+    instants = entries.groupBy(*SITE, "dt", "site_bucket").agg(
         F.max("landed_at").alias("landed_at"), winner.alias("aqi")
     )
     return top_per_key(instants, SITE, precedence(["dt"]), 2)

@@ -11,25 +11,34 @@ from hazeline.operators.documents import placed_readings
 from hazeline.operators.series import SITE_DAY, daily_figures
 from hazeline.schema import LOCAL_ZONE, SITE
 from hazeline.sources.raw import RawLayer
-from hazeline.sources.table import ParquetTable
+from hazeline.sources.table import SITE_BUCKETS, ParquetTable, SiteBuckets
 from hazeline.streaming.control import StreamSettings
 
 _INSTANT = (
     "lat DOUBLE, lon DOUBLE, dt BIGINT, landed_at TIMESTAMP_NTZ, aqi BIGINT, pm25_ugm3 DOUBLE,"
-    " local_date DATE"
+    " local_date DATE, site_bucket INT"
 )
 _FIGURES = (
-    "lat DOUBLE, lon DOUBLE, local_date DATE, n_readings BIGINT, max_aqi INT, mean_pm25 DOUBLE"
+    "lat DOUBLE, lon DOUBLE, local_date DATE, n_readings BIGINT, max_aqi INT, mean_pm25 DOUBLE,"
+    " site_bucket INT"
 )
 
 
 class DailyMeans:
     """Keeps the reading that counts for each instant, so a correction replaces its original."""
 
-    def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        zone: str = LOCAL_ZONE,
+        site_buckets: int = SITE_BUCKETS,
+    ):
         self.zone = zone
-        self._instants = ParquetTable(spark, f"{path}/instants", _INSTANT, ["local_date"])
-        self._figures = ParquetTable(spark, f"{path}/figures", _FIGURES, ["local_date"])
+        filing = ["local_date", "site_bucket"]
+        self._instants = ParquetTable(spark, f"{path}/instants", _INSTANT, filing)
+        self._figures = ParquetTable(spark, f"{path}/figures", _FIGURES, filing)
+        self._buckets = SiteBuckets(self._instants.folder, site_buckets)
 
     def follow(self, raw: RawLayer, settings: StreamSettings) -> StreamingQuery:
         """Start or resume the stream."""
@@ -40,16 +49,18 @@ class DailyMeans:
             valid_aqi().alias("aqi"),
             valid_amount("pm25_ugm3").alias("pm25_ugm3"),
             local_date(F.col("dt"), self.zone).alias("local_date"),
+            self._buckets.column(),
         )
         return settings.start(readings.where("local_date IS NOT NULL"), self._apply)
 
     def read(self) -> DataFrame:
         """One row per site and local date."""
-        return self._figures.read()
+        return self._figures.read().drop("site_bucket")
 
     def _apply(self, readings: DataFrame, _: int) -> None:
-        dates = self._instants.merge(readings, _latest_per_instant)
-        self._figures.overwrite(self._instants.read(dates).groupBy(*SITE_DAY).agg(*daily_figures()))
+        touched = self._instants.merge(readings, _latest_per_instant)
+        site_days = self._instants.read(touched).groupBy(*SITE_DAY, "site_bucket")
+        self._figures.overwrite(site_days.agg(*daily_figures()))
 
 
 def _latest_per_instant(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.calendar import distinct_days
 from hazeline.operators.constraints import all_present
-from hazeline.schema import SITE
+from hazeline.schema import RUN, SITE
 from hazeline.sources.processed import ProcessedLayer
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.table import ParquetTable
@@ -36,11 +36,15 @@ class StageProgress:
     ) -> StreamingQuery:
         """Start or resume the stream. The layers are united, not joined, so neither waits."""
         documents = raw.read_stream(settings.max_bytes_per_trigger)
-        runs = processed.read_stream(settings.max_bytes_per_trigger)
-        events = documents.select("batch_day", "coord.lat", "coord.lon", "landed_at").unionByName(
-            runs.select("batch_day", *SITE, "run_tag"), allowMissingColumns=True
-        )
-        return settings.start(events.where(all_present(*SITE)), self._apply)
+        landings = documents.select("batch_day", "coord.lat", "coord.lon", "landed_at")
+        files = processed.arrivals(settings.max_bytes_per_trigger)
+
+        def apply(both: DataFrame, batch_id: int) -> None:
+            runs = processed.read_files(processed.arrived_files(both.where("path IS NOT NULL")))
+            events = both.unionByName(runs.select(*RUN.names, *SITE), allowMissingColumns=True)
+            self._apply(events.where(all_present(*SITE)), batch_id)
+
+        return settings.start(landings.unionByName(files, allowMissingColumns=True), apply)
 
     def read(self) -> DataFrame:
         """One row per batch day and site in either layer."""

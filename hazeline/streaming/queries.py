@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.audits.raw import landed_late
-from hazeline.functions.clock import clock_seconds
-from hazeline.plans.clean import new_run_tag
 from hazeline.sources.sandbox import Sandbox
 from hazeline.streaming import stages
 from hazeline.streaming.alerts import PoorAirAlerts
@@ -23,11 +21,14 @@ from hazeline.streaming.daily_means import DailyMeans
 from hazeline.streaming.progress import StageProgress
 from hazeline.streaming.volumes import LandingVolumes
 
+# A replay delivers all sites at once, so a few buckets do.
+_BUCKETS = 4
+
 
 def incremental_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean and load each day whenever one of its files arrives, and return the new table."""
     box = Sandbox(spark, snapshot)
-    follow = partial(stages.follow_days, box.raw, box.processed, box.warehouse, new_run_tag())
+    follow = partial(stages.follow_days, box.raw, box.processed, box.warehouse, box.quarantine)
     _replay(box, [_documents], follow)
     return box.warehouse.read()
 
@@ -41,7 +42,7 @@ def stream_clean_readings(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_load_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load run files as they arrive, and return the keyed table."""
-    box = Sandbox(spark, snapshot, "warehouse_readings")
+    box = Sandbox(spark, snapshot, "warehouse_readings", site_buckets=_BUCKETS)
     follow = partial(stages.follow_loading, box.processed, box.warehouse, box.quarantine)
     _replay(box, [_runs], follow)
     return box.warehouse.read()
@@ -49,7 +50,7 @@ def stream_load_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_raw_to_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
     """Carry arriving documents straight into a new keyed table, and return it."""
-    box = Sandbox(spark, snapshot)
+    box = Sandbox(spark, snapshot, site_buckets=_BUCKETS)
     follow = partial(stages.follow_raw_into_table, box.raw, box.warehouse, box.quarantine)
     _replay(box, [_documents], follow)
     return box.warehouse.read()
@@ -58,7 +59,7 @@ def stream_raw_to_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
     """The daily figures per site once every document has arrived."""
     box = Sandbox(spark, snapshot)
-    means = DailyMeans(spark, box.folder / "daily_means")
+    means = DailyMeans(spark, box.folder / "daily_means", site_buckets=_BUCKETS)
     _replay(box, [_documents], partial(means.follow, box.raw))
     return means.read()
 
@@ -66,7 +67,7 @@ def stream_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_latest_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """The current-conditions board once every document has arrived."""
     box = Sandbox(spark, snapshot)
-    board = ConditionsBoard(spark, box.folder / "board")
+    board = ConditionsBoard(spark, box.folder / "board", site_buckets=_BUCKETS)
     _replay(box, [_documents], partial(board.follow, box.raw))
     return board.read()
 
@@ -74,7 +75,7 @@ def stream_latest_readings(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_poor_air_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The alerts for lasting poor air once every document has arrived."""
     box = Sandbox(spark, snapshot)
-    alerts = PoorAirAlerts(spark, box.folder / "alerts")
+    alerts = PoorAirAlerts(spark, box.folder / "alerts", site_buckets=_BUCKETS)
     _replay(box, [_documents], partial(alerts.follow, box.raw))
     return alerts.read()
 
@@ -88,10 +89,10 @@ def stream_stage_progress(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def stream_landing_volumes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """What each site landed per hour, with the documents delivered in their order of landing."""
+    """What each site landed per hour once every document has arrived."""
     box = Sandbox(spark, snapshot)
     volumes = LandingVolumes(spark, box.folder / "volumes")
-    _replay(box, [_documents_in_order], partial(volumes.follow, box.raw))
+    _replay(box, [_documents], partial(volumes.follow, box.raw))
     return volumes.read()
 
 
@@ -111,12 +112,6 @@ def _documents(box: Sandbox, late: bool) -> None:
     box.raw.write_documents(box.table("raw_documents").where(landed_late() == late), append=True)
 
 
-def _documents_in_order(box: Sandbox, late: bool) -> None:
-    documents, landed = box.table("raw_documents"), clock_seconds(F.col("landed_at"))
-    middle = documents.agg((F.min(landed) + F.max(landed)) / 2).first()[0]
-    box.raw.write_documents(documents.where((landed > middle) == late), append=True)
-
-
 def _runs(box: Sandbox, late: bool) -> None:
     own_date = F.replace(F.col("batch_day").cast("string"), F.lit("-"))
     rerun = ~F.col("run_tag").startswith(own_date)

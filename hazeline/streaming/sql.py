@@ -1,34 +1,12 @@
 """What each stream must end with, as one batch statement in plain SQL (DuckDB dialect)."""
 
-from hazeline.operators.sql import (
-    CLEAN_ROWS,
-    COLUMNS,
-    HAS_KEY,
-    LABEL,
-    LOWEST_VALUES,
-    PLACED_ROWS,
-    kyiv_seconds,
-    valid,
-)
+from hazeline.operators.sql import COLUMNS, LABEL, LOWEST_VALUES, PLACED_ROWS, valid
 from hazeline.plans.sql import CLEAN_READINGS_SQL, REPLACED_DAYS_SQL
 
-_LATE = f"epoch_us(landed_at) // 1000000 > {kyiv_seconds('batch_day + INTERVAL 29 HOUR')} + 21600"
-
 FOLLOWED_DAYS_TABLE_SQL = f"""
-WITH readings AS (SELECT * REPLACE (CAST(aqi AS INTEGER) AS aqi) FROM ({CLEAN_ROWS})),
-on_time AS (SELECT * FROM readings WHERE NOT ({_LATE})),
-reloaded AS (
-    SELECT batch_day FROM raw_documents WHERE {_LATE}
-    EXCEPT SELECT batch_day FROM readings WHERE NOT ({HAS_KEY})),
-offered AS (
-    SELECT *, 2 AS delivery FROM readings SEMI JOIN reloaded USING (batch_day)
-    UNION ALL
-    SELECT *, 1 FROM on_time
-    ANTI JOIN reloaded r ON dt - epoch(r.batch_day) BETWEEN -10800 AND 75599
-    WHERE on_time.batch_day NOT IN (SELECT batch_day FROM on_time WHERE NOT ({HAS_KEY})))
-SELECT {COLUMNS} FROM offered
+SELECT {COLUMNS} FROM (SELECT * REPLACE (CAST(aqi AS INTEGER) AS aqi) FROM ({PLACED_ROWS}))
 QUALIFY row_number() OVER (
-    PARTITION BY ts_local, lat, lon ORDER BY delivery DESC, batch_day DESC, {LOWEST_VALUES}) = 1"""
+    PARTITION BY ts_local, lat, lon ORDER BY batch_day DESC, {LOWEST_VALUES}) = 1"""
 
 STREAMED_READINGS_SQL = CLEAN_READINGS_SQL
 

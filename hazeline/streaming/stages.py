@@ -1,5 +1,7 @@
 """The clean and load stages, run as files arrive."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.operators.calendar import distinct_days
 from hazeline.operators.cleaning import local_readings, with_texts
 from hazeline.operators.conform import prepare
-from hazeline.operators.constraints import rejected_rows, usable_rows
+from hazeline.operators.constraints import all_present, rejected_as_delivered, usable_rows
 from hazeline.operators.dedup import unseen_rows
-from hazeline.plans.clean import new_run_tag
-from hazeline.plans.runs import clean_and_load
-from hazeline.plans.targets import ByFetchWindow, KeyedTable
-from hazeline.schema import FETCH_ZONE, KEY, LOCAL_ZONE, MEASURES, RUN
+from hazeline.operators.skew import join_lookup
+from hazeline.plans.clean import clean_ready_days, new_run_tag, run_tags
+from hazeline.plans.load import load_usable_days
+from hazeline.plans.outcomes import Status, days_with
+from hazeline.plans.targets import DayTarget
+from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, RUN, SITE
+from hazeline.sources.journal import Journal
 from hazeline.sources.processed import PROCESSED_ROW, ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
 from hazeline.sources.raw import RawLayer
@@ -23,22 +28,25 @@ from hazeline.streaming.control import StreamSettings
 def follow_days(
     raw: RawLayer,
     processed: ProcessedLayer,
-    target: KeyedTable,
-    run_tag: str,
+    target: DayTarget,
+    quarantine: Quarantine,
     settings: StreamSettings,
-    window_zone: str = FETCH_ZONE,
+    run_tag: str | None = None,
     zone: str = LOCAL_ZONE,
 ) -> StreamingQuery:
-    """Make the scheduled run for a day whenever one of its raw files arrives.
+    """Clean and load a whole day again whenever one of its raw files arrives.
 
     A micro-batch is not a whole day, so the stream only tells which days changed, and these are
-    read again in full. Each replaces its own fetch window, so a late file spares the next batch.
-    A day that is unreadable or refused waits for its next file.
+    read again in full. A day that is unreadable waits for its next file. A Parquet table is loaded
+    through its journal and unusable rows are quarantined, so the order of arrival does not matter.
     """
-    windows = ByFetchWindow(target, window_zone, zone)
+    if isinstance(target, Warehouse):
+        target = Journal(target, spare_neighbours=True)
 
     def apply(arrivals: DataFrame, _: int) -> None:
-        clean_and_load(distinct_days(arrivals), run_tag, raw, processed, windows, zone)
+        cleaning = clean_ready_days(distinct_days(arrivals), run_tag, raw, processed, zone)
+        days = days_with(cleaning, Status.CLEANED)
+        load_usable_days(days, processed, target, quarantine, run_tags(days, run_tag))
 
     return settings.start(raw.arrivals(settings.max_bytes_per_trigger), apply)
 
@@ -51,24 +59,39 @@ def follow_cleaning(
     documents = raw.read_stream(settings.max_bytes_per_trigger)
 
     def apply(readings: DataFrame, _: int) -> None:
-        unseen = unseen_rows(readings, processed.read(distinct_days(readings)))
+        stored = processed.read(distinct_days(readings))
+        unseen = unseen_rows(readings, at_sites_of(stored, readings))
         new = with_texts(unseen).withColumn("run_tag", F.lit(new_run_tag()))
         processed.append_runs(new.select(*PROCESSED_ROW.names))
 
     return settings.start(local_readings(documents, zone).select(*identity), apply)
 
 
+def at_sites_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the arriving sites, matched by a hash so that null coordinates count."""
+    site = F.xxhash64(*SITE).alias("_site")
+    sites = arrived.select(site).distinct()
+    return join_lookup(stored.select("*", site), sites, ["_site"], "ts_local", "semi").drop("_site")
+
+
 def follow_loading(
     processed: ProcessedLayer, target: Warehouse, quarantine: Quarantine, settings: StreamSettings
 ) -> StreamingQuery:
-    """Replace days as their run files arrive; an old run that comes late loses to newer ones."""
+    """Replace days as their run files arrive; an old run that comes late loses to newer ones.
+
+    Each file is read with its own schema and cast to the declared one, so drift stops nothing.
+    The stream knows its own rows by a digest of its checkpoint's path.
+    """
     target.ensure()
+    writer = f"stream {hashlib.sha256(settings.checkpoint.encode()).hexdigest()[:12]}"
 
-    def apply(offered: DataFrame, _: int) -> None:
-        quarantine.add(rejected_rows(offered))
-        target.merge_versions(usable_rows(offered), RUN.names, distinct_days(offered))
+    def apply(arrivals: DataFrame, _: int) -> None:
+        files = processed.arrived_files(arrivals)
+        runs, days = processed.read_files(files, delivered=True), {file.batch_day for file in files}
+        quarantine.add(rejected_as_delivered(runs))
+        target.merge_versions(usable_rows(prepare(runs)), RUN.names, days, writer)
 
-    return settings.start(prepare(processed.read_stream(settings.max_bytes_per_trigger)), apply)
+    return settings.start(processed.arrivals(settings.max_bytes_per_trigger), apply)
 
 
 def follow_raw_into_table(
@@ -87,7 +110,7 @@ def follow_raw_into_table(
         offered = with_texts(arrived).withColumns(
             {"aqi": F.col("aqi").cast("int"), "run_tag": F.lit(None).cast("string")}
         )
-        quarantine.add(rejected_rows(offered))
-        target.merge_versions(usable_rows(offered), ["landed_at"])
+        quarantine.add(rejected_as_delivered(offered.where(~all_present(*KEY))))
+        target.merge_versions(offered.where(all_present(*KEY)), ["landed_at"])
 
     return settings.start(readings, apply)

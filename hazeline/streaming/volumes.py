@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.functions.clock import clock_seconds, utc_clock
+from hazeline.functions.clock import hour_number, hour_start
 from hazeline.operators.constraints import all_present
 from hazeline.schema import SITE
 from hazeline.sources.raw import RawLayer
@@ -13,46 +13,46 @@ from hazeline.streaming.control import StreamSettings
 
 _VOLUME = (
     "lat DOUBLE, lon DOUBLE, landing_hour TIMESTAMP_NTZ, n_documents BIGINT, n_readings BIGINT,"
-    " oldest_batch_day DATE, landing_date DATE"
+    " oldest_batch_day DATE, landing_date DATE, micro_batch BIGINT"
 )
 
 
 class LandingVolumes:
-    """Counts by the time of landing, which follows the order of arrival even for corrections.
+    """Counts by the time of landing, however long after it a file appears.
 
-    A watermark can therefore bound the state. ``max_delay`` is how long after its noted landing a
-    file may appear and still be counted.
+    Counts cannot be merged twice, so each micro-batch writes its own tallies, which a replay
+    overwrites and a reader adds up. A folder therefore belongs to one checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: str = "2 days"):
-        self.max_delay = max_delay
-        self._hours = ParquetTable(spark, path, _VOLUME, ["landing_date"], SITE)
+    def __init__(self, spark: SparkSession, path: str):
+        self._tallies = ParquetTable(spark, path, _VOLUME, ["landing_date", "micro_batch"], SITE)
 
     def follow(self, raw: RawLayer, settings: StreamSettings) -> StreamingQuery:
         """Start or resume the stream."""
         landings = raw.read_stream(settings.max_bytes_per_trigger).select(
-            "batch_day",
             "coord.*",
-            F.timestamp_seconds(clock_seconds(F.col("landed_at"))).alias("landed"),
-            F.coalesce(F.array_size("list"), F.lit(0)).alias("n"),
+            hour_start(hour_number(F.col("landed_at"))).alias("landing_hour"),
+            F.lit(1).alias("n_documents"),
+            F.coalesce(F.array_size("list"), F.lit(0)).alias("n_readings"),
+            F.col("batch_day").alias("oldest_batch_day"),
         )
-        counts = (
-            landings.where(all_present(*SITE))
-            .withWatermark("landed", self.max_delay)
-            .groupBy(*SITE, F.window("landed", "1 hour"))
-            .agg(
-                F.count("*").alias("n_documents"),
-                F.sum("n").alias("n_readings"),
-                F.min("batch_day").alias("oldest_batch_day"),
-            )
-        )
-        hour = utc_clock(F.col("window.start"))
-        hours = counts.withColumns({"landing_hour": hour, "landing_date": hour.cast("date")})
-        return settings.start(hours.drop("window"), self._apply, "update")
+        return settings.start(landings.where(all_present(*SITE)), self._apply)
 
     def read(self) -> DataFrame:
         """One row per site and UTC hour in which any of its documents landed."""
-        return self._hours.read().drop("landing_date")
-
-    def _apply(self, changed: DataFrame, _: int) -> None:
-        self._hours.upsert(changed, [*SITE, "landing_hour"])
+        return _added_up(self._tallies.read())
+
+    def _apply(self, landings: DataFrame, batch_id: int) -> None:
+        filing = {
+            "landing_date": F.col("landing_hour").cast("date"),
+            "micro_batch": F.lit(batch_id).cast("long"),
+        }
+        self._tallies.overwrite(_added_up(landings).withColumns(filing))
+
+
+def _added_up(volumes: DataFrame) -> DataFrame:
+    return volumes.groupBy(*SITE, "landing_hour").agg(
+        F.sum("n_documents").alias("n_documents"),
+        F.sum("n_readings").alias("n_readings"),
+        F.min("oldest_batch_day").alias("oldest_batch_day"),
+    )

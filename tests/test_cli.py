@@ -4,10 +4,19 @@ from datetime import datetime
 
 import pytest
 
-from hazeline.cli.analyses import ANALYSES
+from hazeline.cli.analyses import ANALYSES, RESULT_TIMES
 from hazeline.cli.main import DAYS_LEFT_OUT, main
 from hazeline.sources.database import SqlTable, embedded_database
-from tests.builders import SITE, SUMMER_DAY, document, frame, run_row, values_of, window_start
+from tests.builders import (
+    SITE,
+    SUMMER_DAY,
+    document,
+    frame,
+    reading,
+    run_row,
+    values_of,
+    window_start,
+)
 
 DAY = ["--day", str(SUMMER_DAY)]
 
@@ -40,6 +49,9 @@ def test_the_stages_one_by_one_and_a_report(spark, hazeline, recorded, tmp_path)
     assert hazeline("load", *DAY, "--replace", "keys") == (0, ["loaded"])
     assert hazeline("analyse", "daily_site_summary", *DAY, "--output", tmp_path / "out") == (0, [])
     assert values_of(spark.read.parquet(str(tmp_path / "out")), "n_hours") == [24]
+    assert hazeline("backfill", *DAY) == (0, ["done"])
+    assert hazeline("analyse", "fetch_reliability", *DAY, "--output", tmp_path / "calls") == (0, [])
+    assert values_of(spark.read.parquet(str(tmp_path / "calls")), "n_first_try") == [1]
 
 
 def test_a_run_on_another_clock_reports_its_unanswered_day(lake, hazeline, recorded, tmp_path):
@@ -98,3 +110,41 @@ def test_each_analysis_is_given_all_of_its_inputs(name):
     analysis, *inputs = ANALYSES[name]
     parameters = inspect.signature(analysis).parameters.values()
     assert len(inputs) == sum(parameter.default is parameter.empty for parameter in parameters)
+
+
+def test_an_analysis_reads_its_history_and_reports_only_the_asked_day(
+    spark, lake, hazeline, tmp_path
+):
+    amounts = {"2025-09-04 23:00": 10.0, "2025-09-05 01:00": 20.0, "2025-09-09 01:00": 90.0}
+    stored = [reading(time, pm25_ugm3=amount) for time, amount in amounts.items()]
+    lake.warehouse.restore(frame("warehouse_readings", stored))
+    for name, column, expected in [
+        ("rolling_means", "pm25_24h", [15.0]),
+        ("daily_value_drift", "n_baseline", [1]),
+        ("reading_gaps", "gap_seconds", [7200, 4 * 86400]),
+    ]:
+        assert hazeline("analyse", name, *DAY, "--output", tmp_path / name) == (0, [])
+        assert values_of(spark.read.parquet(str(tmp_path / name)), column) == expected
+
+
+@pytest.mark.parametrize("name", RESULT_TIMES)
+def test_each_result_has_the_times_that_it_is_cut_by(lake, name):
+    analysis, _ = ANALYSES[name]
+    assert set(RESULT_TIMES[name]) <= set(analysis(lake.warehouse.read_partitioned()).columns)
+
+
+def test_a_coordinate_with_a_comma_is_quarantined_and_salvaged(lake, hazeline):
+    row = {"batch_day": SUMMER_DAY, "run_tag": "a", "lon": "30.52"}
+    delivered = {"2025-09-05 01:00:00": "50.45", "2025-09-05 02:00:00": "50,45"}
+    rows = [row | {"ts_local": time, "lat": lat} for time, lat in delivered.items()]
+    lake.processed.append_runs(frame("drifted_readings", rows))
+    assert hazeline("load", *DAY, "--replace", "keys") == (0, ["loaded"])
+    assert hazeline("salvage", *DAY) == (0, [])
+    assert values_of(lake.warehouse.read(), "lat") == [50.45, 50.45]
+
+
+def test_a_load_by_batch_can_be_withdrawn(lake, hazeline):
+    lake.processed.append_runs(frame("processed_readings", [run_row(SUMMER_DAY)]))
+    assert hazeline("load", *DAY, "--replace", "batches") == (0, ["loaded"])
+    assert hazeline("withdraw", *DAY, "--run-tag", "a") == (0, [])
+    assert lake.warehouse.read().isEmpty()

@@ -67,7 +67,7 @@ def test_a_rerun_replaces_its_day_and_a_failed_one_leaves_it(lake, tmp_path):
     ingest(sites(1, 2), SUMMER_DAY, NEXT_DAY, lake.raw, service(tmp_path))
     ingest(sites(3), NEXT_DAY, NEXT_DAY, lake.raw, service(tmp_path))
     failing = service(tmp_path, {5.0: [500] * 4})
-    outcomes = ingest_days(sites(4, 5), SUMMER_DAY, SUMMER_DAY, lake.raw, failing)
+    outcomes = ingest_days(sites(4, 5), [SUMMER_DAY], lake.raw, failing)
 
     assert outcomes == [DayOutcome(SUMMER_DAY, Status.NO_INPUT, ("unanswered_request",))]
     landed = values_of(lake.raw.read([SUMMER_DAY, NEXT_DAY]), "batch_day", "coord.lat")
@@ -80,7 +80,7 @@ def test_a_run_that_is_restarted_after_any_stage_ends_with_the_same_table(lake,
     clean_days([SUMMER_DAY], "a", lake.raw, lake.processed)
     tables = []
     for tag in "ab":
-        run_all_stages(*request, tag, transport, lake.raw, lake.processed, lake.warehouse)
+        run_all_stages(*request, tag, transport, lake, lake.warehouse)
         tables.append(values_of(lake.warehouse.read()))
     assert len(tables[0]) == 48
     assert tables[0] == tables[1]
@@ -109,3 +109,31 @@ def test_refilling_a_winter_day_fetches_both_of_its_windows_and_keeps_good_rows(
     assert refill_missing_hours(WINTER_DAY, WINTER_DAY, transport, lake.warehouse).count() == 0
     assert values_of(lake.warehouse.read(), "aqi") == [1] + [3] * 23
     assert [calls.read_text() for calls in tmp_path.glob(f"calls {SITE[0]} *")] == [".", "."]
+
+
+def test_a_wholly_missing_day_is_refilled(lake, tmp_path):
+    around = [reading(SUMMER_DAY + timedelta(step)) for step in (-3, 3)]
+    lake.warehouse.restore(frame("warehouse_readings", around))
+    added = refill_missing_hours(SUMMER_DAY, SUMMER_DAY, service(tmp_path), lake.warehouse)
+    assert values_of(added, "day_local") == [str(SUMMER_DAY)] * 24
+
+
+def test_catching_up_fetches_only_what_has_not_landed_and_then_nothing(lake, tmp_path):
+    transport = service(tmp_path, {1.0: [500]})
+    ingest(sites(1), SUMMER_DAY, SUMMER_DAY, lake.raw, transport)
+    request = sites(1), SUMMER_DAY, NEXT_DAY, None, transport, lake, lake.warehouse
+
+    for status in (Status.LOADED, Status.DONE):
+        assert [day.status for day in run_all_stages(*request, catch_up=True)] == [status] * 2
+        assert [calls.read_text() for calls in tmp_path.glob("calls *")] == [".."] * 2
+    assert lake.warehouse.read().count() == 48
+    assert values_of(lake.run_log.read(), "run_id", "stage", "run_tag", "run_state") == [
+        (1, "ingest", "20250906T020000", "success"),
+        (2, "clean", "20250905T020000", "success"),
+        (3, "clean", "20250906T020000", "success"),
+        (4, "load", "20250905T020000", "success"),
+        (5, "load", "20250906T020000", "success"),
+    ]
+    kept = lake.exchanges.read([SUMMER_DAY, NEXT_DAY])
+    assert values_of(kept, "attempt", "http_status") == [(1, 500), (2, 200)]
+    assert "made-up" not in str(kept.collect())

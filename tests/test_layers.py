@@ -11,7 +11,6 @@ from pyarrow import parquet
 from hazeline.plans.clean import clean_days, clean_ready_days
 from hazeline.plans.outcomes import DayOutcome, Status
 from hazeline.plans.upkeep import compact_days
-from hazeline.sources.processed import SMALL_FILE_BYTES
 from hazeline.sources.raw import RawLayer
 from hazeline.sources.table import ParquetTable
 from tests.builders import SUMMER_DAY, data_files, document, frame, run_row, values_of
@@ -103,16 +102,18 @@ def test_single_files_with_drifted_schemas_are_read_beside_run_folders(lake):
 
 
 def test_processed_readiness_tells_empty_files_from_broken_ones(lake):
-    rows = pa.table({"aqi": range(SMALL_FILE_BYTES)})
+    rows = pa.table({"aqi": range(300_000)})
     large = put(lake.processed.folder / f"{DAYS[0]}/data_a.parquet", rows).read_bytes()
     put(lake.processed.folder / f"{DAYS[1]}/data_a.parquet", rows[:0])
+    large_footer = rows[:0].replace_schema_metadata({"note": "x" * 10**6})
+    put(lake.processed.folder / f"{DAYS[1]}/data_b.parquet", large_footer)
     put(lake.processed.folder / f"{DAYS[2]}/data_a.parquet", rows[:2])
     put(lake.processed.folder / f"{DAYS[2]}/data_b.parquet", large[:-9])
     put(lake.processed.folder / f"{DAYS[3]}/data_a.parquet", b"")
 
     assert values_of(lake.processed.readiness(DAYS)) == [
-        (DAYS[0], 1, 0, SMALL_FILE_BYTES, True),
-        (DAYS[1], 1, 0, 0, True),
+        (DAYS[0], 1, 0, 300_000, True),
+        (DAYS[1], 2, 0, 0, True),
         (DAYS[2], 2, 1, 2, False),
         (DAYS[3], 1, 1, 0, False),
         (DAYS[4], 0, 0, 0, False),
@@ -151,3 +152,26 @@ def test_a_day_is_not_ready_until_its_interrupted_compaction_is_finished(lake, m
 
     compact_days([SUMMER_DAY], lake.processed)
     assert values_of(lake.processed.readiness([SUMMER_DAY]), "n_rows", "ready") == [(1, True)]
+
+
+def test_a_large_day_compacts_to_the_same_files_alone_or_within_a_range(spark, lake, many_tasks):
+    rows = spark.range(40_000).selectExpr(
+        f"DATE '{SUMMER_DAY}' AS batch_day", "'a' AS run_tag", "double(id) AS lat", "1D AS lon"
+    )
+    lake.processed.append_runs(rows)
+    for days in (DAYS[:1], DAYS):
+        compact_days(days, lake.processed)
+        assert len(data_files(lake.processed.folder.path)) == 1
+    assert lake.processed.read(DAYS).count() == 40_000
+
+
+def test_raw_readiness_counts_documents_and_corrupt_ones(lake):
+    put(lake.raw.folder / f"{DAYS[0]}/a.json", f"{json.dumps(ANSWER)}\n{{}}")
+    put(lake.raw.folder / f"{DAYS[1]}/a.json", '{}\n[]\n{} {}\n{"list": [')
+    put(lake.raw.folder / f"{DAYS[2]}/a.json", "")
+    assert values_of(lake.raw.readiness(DAYS[:4])) == [
+        (DAYS[0], 2, 0, True),
+        (DAYS[1], 4, 3, False),
+        (DAYS[2], 0, 0, False),
+        (DAYS[3], 0, 0, False),
+    ]

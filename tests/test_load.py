@@ -1,11 +1,13 @@
 import math
 from datetime import datetime, timedelta
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
+from hazeline.operators.spans import date_spans
 from hazeline.plans import load, runs, upkeep
 from hazeline.plans.clean import clean_days
 from hazeline.plans.mirror import mirror_dates
@@ -139,7 +141,7 @@ def test_reloading_a_winter_window_keeps_the_next_batchs_first_hour(lake):
     days = [WINTER_DAY + timedelta(n) for n in (-1, 0, 1)]
     lake.raw.write_documents(frame("raw_documents", [document(day) for day in days]))
     runs.clean_and_load(days, "a", lake.raw, lake.processed, lake.warehouse)
-    untouched = data_files(lake.warehouse.table.folder.path, f"local_date={days[2]}/*")
+    untouched = data_files(lake.warehouse.table.folder.path, f"filed_under={days[2]}/*")
 
     lake.raw.write_documents(frame("raw_documents", [document(WINTER_DAY, [5], aqi=4)]))
     clean_days([WINTER_DAY], "a", lake.raw, lake.processed)
@@ -272,11 +274,11 @@ def test_recleaning_moves_a_misfiled_row_and_spares_clean_days(lake):
         reading("2025-09-06 01:00", aqi_category="Fair"),
     ]
     lake.warehouse.restore(frame("warehouse_readings", stored))
-    clean_day = data_files(lake.warehouse.table.folder.path, "local_date=2025-09-06/*")
+    clean_day = data_files(lake.warehouse.table.folder.path, "filed_under=2025-09-06/*")
 
     assert upkeep.reclean_table(lake.warehouse).count() == 1
     assert upkeep.reclean_table(lake.warehouse).count() == 0
-    assert values_of(lake.warehouse.table.read(), "named_day") == DAYS[:2]
+    assert values_of(lake.warehouse.table.read(), "filed_under") == DAYS[:2]
     assert clean_day and clean_day < data_files(lake.warehouse.table.folder.path)
 
 
@@ -294,3 +296,42 @@ def test_versions_settle_alike_in_any_order_of_arrival(spark, tmp_path_factory,
     weakest_first = sorted(sum(deliveries, []), key=lambda row: (row[1], -row[2]))
     expected = {start + timedelta(hours=hour): aqi for hour, _, aqi in weakest_first}
     assert values_of(table.read(), "ts_local", "aqi") == sorted(expected.items())
+
+
+def test_misfiled_rows_share_one_partition_that_other_loads_spare(lake):
+    stored = [reading(day, day_local=f"2020-01-0{n}") for n, day in enumerate(DAYS, 1)]
+    lake.warehouse.restore(frame("warehouse_readings", stored))
+    files = data_files(lake.warehouse.table.folder.path)
+    lake.warehouse.replace_days(runs_of(run_row(WINTER_DAY)), [WINTER_DAY])
+    assert len(files) == 1 and files < data_files(lake.warehouse.table.folder.path)
+    assert values_of(lake.warehouse.read_dates([DAYS[1]]), "day_local") == ["2020-01-02"]
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_made_with(spark, lake):
+    rows = [run_row(SUMMER_DAY, site=(float(n), 1.0)) for n in range(6)]
+    lake.warehouse.upsert(runs_of(*rows))
+    reopened = Lake(spark, lake.folder.path, site_buckets=3).warehouse
+    reopened.upsert(runs_of(*[row | {"aqi": 5} for row in rows[:2]]))
+    assert values_of(reopened.read(), "aqi") == [2, 2, 2, 2, 5, 5]
+
+
+def test_the_standard_dialects_statements_replace_days_spans_and_keys(spark):
+    table = SqlTable(spark, "jdbc:unused")
+
+    def swap(database, times: list[str], aqi: int, **deleted) -> None:
+        database.execute(table.staging_statement("ods.stage"))
+        insert = "INSERT INTO ods.stage (day_local, ts_local, lat, lon, aqi) VALUES (?, ?, 1, 2, ?)"
+        database.executemany(insert, [(time[:10], time, aqi) for time in times * 2])
+        for statement in [*table.swapping_statements("ods.stage", **deleted), "DROP TABLE ods.stage"]:
+            database.execute(statement)
+
+    with duckdb.connect() as database:
+        for statement in ["CREATE SCHEMA ods", *table.creating_statements()]:
+            database.execute(statement)
+        times = [f"{day} 01:02:03.5" for day in DAYS]
+        swap(database, times, 1)
+        swap(database, times[2:3], 4, days=DAYS[:1], spans=date_spans(DAYS[1:2]))
+        stored = database.sql(table.reading_statement())
+        found = stored.select("ts_local::VARCHAR, ts_day, ts_minute, aqi").fetchall()
+        assert sorted(found) == [(times[2], 7, 2, 4), (times[3], 8, 2, 1)]
+        assert "day_local" in str(database.sql("SELECT sql FROM duckdb_indexes()").fetchall())

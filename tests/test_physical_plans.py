@@ -73,4 +73,4 @@ def test_a_preview_prunes_the_dates_out_of_its_reach(lake):
     lake.warehouse.restore(frame("warehouse_readings", map(reading, (SUMMER_DAY, WINTER_DAY))))
     runs = frame("processed_readings", [run_row(WINTER_DAY)])
     plan = plan_of(preview_load(runs, lake.warehouse.read_partitioned()), "formatted")
-    assert re.search(r"PartitionFilters: \[.*local_date.* OR .*named_day", plan)
+    assert re.search(r"PartitionFilters: \[.*filed_under#\d+ IN \(2026-01-15,9999-12-31\)", plan)

@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,6 +18,7 @@ from hazeline.streaming.volumes import LandingVolumes
 from tests.builders import (
     SUMMER_DAY,
     WINTER_DAY,
+    data_files,
     document,
     frame,
     reading,
@@ -24,17 +26,18 @@ from tests.builders import (
     values_of,
     window_start,
 )
+from tests.test_layers import put
 
 
 class CrashingSettings(StreamSettings):
     """Fails after a micro-batch is applied but before it is committed, so it will be replayed."""
 
-    def start(self, stream, apply, *mode):
+    def start(self, stream, apply):
         def apply_and_crash(batch, number):
             apply(batch, number)
             raise RuntimeError("made-up crash")
 
-        return super().start(stream, apply_and_crash, *mode)
+        return super().start(stream, apply_and_crash)
 
 
 @pytest.fixture
@@ -54,7 +57,7 @@ def land(lake, *documents: dict) -> None:
 
 
 def test_a_day_is_loaded_whole_each_time_that_a_file_of_it_arrives(lake, settings):
-    follow = partial(stages.follow_days, lake.raw, lake.processed, lake.warehouse, "a")
+    follow = partial(stages.follow_days, lake.raw, lake.processed, lake.warehouse, lake.quarantine)
     next_batchs_first_hour = document(WINTER_DAY + timedelta(1), [0], aqi=1)
     land(lake, document(WINTER_DAY, [0]), next_batchs_first_hour)
     catch_up(follow, settings)
@@ -163,3 +166,76 @@ def test_an_hours_volume_grows_over_restarts(spark, lake, settings):
     catch_up(partial(volumes.follow, lake.raw), settings, replayed=True)
     found = values_of(volumes.read(), "n_documents", "n_readings", "oldest_batch_day")
     assert found == [(1, 0, SUMMER_DAY), (2, 25, SUMMER_DAY)]
+
+
+def test_a_document_counts_however_long_after_its_landing_it_appears(spark, lake, settings):
+    volumes = LandingVolumes(spark, lake.folder / "volumes")
+    for landed in (30, 1):
+        land(lake, document(SUMMER_DAY, landed=landed))
+        catch_up(partial(volumes.follow, lake.raw), settings)
+    assert values_of(volumes.read(), "n_documents") == [1, 1]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_followed_days_give_one_table_in_either_order_of_arrival(lake, settings, step):
+    follow = partial(stages.follow_days, lake.raw, lake.processed, lake.warehouse, lake.quarantine)
+    earlier = document(SUMMER_DAY, [1, 25, 26], aqi=1)
+    later = document(SUMMER_DAY + timedelta(1), [1, 3], aqi=2)
+    for arrival in [earlier, later][::step]:
+        land(lake, arrival)
+        catch_up(follow, settings)
+    assert values_of(lake.warehouse.read(), "ts_local_str", "aqi") == [
+        ("2025-09-05 01:00:00", 1),
+        ("2025-09-06 01:00:00", 2),
+        ("2025-09-06 02:00:00", 1),
+        ("2025-09-06 03:00:00", 2),
+    ]
+
+
+def test_drifted_runs_replace_a_day_that_a_batch_job_loaded(lake, settings):
+    follow = partial(stages.follow_loading, lake.processed, lake.warehouse, lake.quarantine)
+    loaded = [run_row(f"2025-09-05 0{hour}:00", "z", site=(hour, 2.0)) for hour in (1, 2, 3)]
+    lake.warehouse.replace_days(frame("processed_readings", loaded), [SUMMER_DAY])
+    time = "2025-09-05T01:00:00"
+    runs = {
+        "a": {"no_ugm3": [7], "ts_local": [time], "lat": [1], "lon": [2], "unknown": [True]},
+        "b": {"lat": ["5.5", "5,5"], "lon": [2.0] * 2, "ts_local": [time] * 2, "aqi": ["2.5"] * 2},
+    }
+    for tag, columns in runs.items():
+        folder = lake.processed.folder / f"batch_day={SUMMER_DAY}/run_tag={tag}"
+        put(f"{folder}/rows.parquet", pa.table(columns))
+        catch_up(follow, settings, replayed=tag == "b")
+    assert values_of(lake.warehouse.read(), "lat", "no_ugm3", "aqi") == [(1, 7, None), (5.5, None, 3)]
+    assert values_of(lake.quarantine.read(), "lat", "ts_local") == [("5,5", time)]
+
+
+@pytest.mark.parametrize("stream", ["merge", "load", "means", "alerts"])
+def test_one_late_arrival_rewrites_only_its_own_bucket(spark, lake, settings, stream):
+    tables, targets = lake.folder / "warehouse", (lake.warehouse, lake.quarantine)
+    follow = {
+        "merge": partial(stages.follow_raw_into_table, lake.raw, *targets),
+        "load": partial(stages.follow_loading, lake.processed, *targets),
+        "means": partial(DailyMeans(spark, tables).follow, lake.raw),
+        "alerts": partial(PoorAirAlerts(spark, tables).follow, lake.raw),
+    }[stream]
+
+    def deliver(sites: list[tuple], hours: list[int]) -> set[Path]:
+        if stream == "load":
+            rows = [run_row(f"{SUMMER_DAY} {h}:00", site=site) for site in sites for h in hours]
+            lake.processed.append_runs(frame("processed_readings", rows))
+        else:
+            land(lake, *[document(SUMMER_DAY, hours, site, aqi=5) for site in sites])
+        catch_up(follow, settings)
+        return data_files(tables)
+
+    before = deliver([(float(n), 30.0) for n in range(12)], [10, 11, 12])
+    after = deliver([(3.0, 30.0)], [13])
+    assert len({file.parent.name for file in before}) > 4
+    assert len({file.parent.name for file in before ^ after}) == 1
+
+
+def test_cleaning_compares_an_arrival_only_with_its_own_sites():
+    sites = [(1.0, 1.0), (None, 1.0), (2.0, 2.0)]
+    stored = frame("warehouse_readings", [reading(SUMMER_DAY, site) for site in sites])
+    compared = stages.at_sites_of(stored, stored.where("lon = 1"))
+    assert values_of(compared, "lat", "lon") == sites[:2]
