@@ -151,11 +151,11 @@ class _Searcher:
         taken = defaultdict(int)
         for start, index in sorted(expected):
             if match := self._verify(spaced, index, start, taken[index]):
-                taken[index] = match.end()
-                yield match.start(), index, match.end(), sum(match.fuzzy_counts)
+                start, taken[index], edits = match
+                yield start, index, taken[index], edits
 
-    def _verify(self, spaced: str, index: int, start: int, earliest: int) -> regex.Match | None:
-        """The match with the fewest edits among the runs of whole words near a seed's place."""
+    def _verify(self, spaced: str, index: int, start: int, earliest: int) -> tuple[int, ...]:
+        """Start, end and edits of the best run of whole words near a seed's place, if any fits."""
         slack, end = self.notices[index].max_edits, start + len(self.wordings[index])
 
         def spaces_near(place: int) -> list[int]:
@@ -165,5 +165,5 @@ class _Searcher:
         runs = list(itertools.product(spaces_near(start - 1), spaces_near(end)))
         for pattern, (before, after) in itertools.product(self.patterns[index], runs):
             if match := before < after and pattern.fullmatch(spaced, before + 1, after):
-                return match
-        return None
+                return *match.span(), sum(match.fuzzy_counts)
+        return ()
