@@ -169,7 +169,8 @@ incoming AS (
     SELECT DISTINCT ON (ts_local, lat, lon) * FROM usable WHERE NOT withdrawn
     ORDER BY {NEWEST_FIRST}),
 accepted AS (SELECT DISTINCT batch_day FROM ranked WHERE NOT withdrawn)
-SELECT {COLUMNS}, coalesce(withdrawn, true) AS restored
+SELECT {COLUMNS},
+       coalesce(withdrawn, day_local IN (SELECT batch_day::VARCHAR FROM ranked), false) AS restored
 FROM ({_DAYS_REPLACED_ROWS}) LEFT JOIN before USING (ts_local, lat, lon)"""
 
 REPLACED_DAYS_SQL = f"""
