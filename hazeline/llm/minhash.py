@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,8 +107,9 @@ def link_tile(tile: pa.Table, similarity: Similarity, min_matches: int) -> np.nd
             found = present[np.concatenate([sets[other] for other in tried])]
             shared = np.add.reduceat(found, offsets_of(sizes[tried])[:-1], dtype=np.int64)
             union = sizes[row] + sizes[tried] - shared
-            joined = np.append(groups[tried[100 * shared >= similarity.percent * union]], groups[row])
-            if len(joined) > 1:
+            linked = tried[100 * shared >= similarity.percent * union]
+            if linked.size:
+                joined = groups[[row, *linked]]
                 groups[np.isin(groups, joined)] = joined.min()
                 others = others[groups[others] != groups[row]]
             at_once = min(16 * at_once, _CONFIRM_BATCH)
@@ -115,7 +117,7 @@ def link_tile(tile: pa.Table, similarity: Similarity, min_matches: int) -> np.nd
     return labels[groups]
 
 
-def _earlier_postings(prefixes: pa.ListArray):
+def _earlier_postings(prefixes: pa.ListArray) -> Iterator[list[np.ndarray]]:
     """For each row, the earlier rows that are posted under each key of its prefix."""
     keys, lengths = prefixes.flatten().to_numpy(), prefixes.value_lengths().to_numpy()
     by_key = np.argsort(keys, kind="stable")

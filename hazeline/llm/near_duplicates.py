@@ -126,7 +126,8 @@ def _possible_members(
     spare = similarity.coordinates - similarity.min_matches
     loners = tallies.where(F.col("node").isNotNull() & (F.col("n") > spare))
     hopeful = nodes.select("node").join(loners, "node", "left_anti")
-    nodes = work.keep(join_lookup(nodes, hopeful, ["node"], "key").select("node", "key", "signature"))
+    nodes = nodes.select("node", "key", "signature")
+    nodes = work.keep(join_lookup(nodes, hopeful, ["node"], "key"))
 
     shared_lists = tallies.where("posting IS NOT NULL").drop("node")
     postings = join_lookup(nodes.select("node", posting), shared_lists, ["posting"], "node")

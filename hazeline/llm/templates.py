@@ -107,8 +107,8 @@ def _token_vectors(rows: DataFrame) -> DataFrame:
         "host", F.xxhash64("page_id", "url", "text").alias("page"), "text"
     )
     tokens = hosted.mapInArrow(tokenise, f"host LONG, page LONG, tokens ARRAY<STRUCT<{fields}>>")
-    by_token = tokens.select("host", "page", F.inline("tokens")).groupBy("host", "container", "token")
-    return by_token.agg(
+    occurrences = tokens.select("host", "page", F.inline("tokens"))
+    return occurrences.groupBy("host", "container", "token").agg(
         F.sum(F.hash("page", "times")).alias("vector"),
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),

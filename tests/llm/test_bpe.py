@@ -8,7 +8,7 @@ from hazeline.llm import bpe
 from hazeline.llm.corpus import WORD_TOKENIZER, tokenizer_file
 from tests.llm.samples import ODD_ROWS, documents, frame, prose, tally
 
-PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", " ", "\x00", "́", "﻿", "'s", "'"]
+PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\u2028", "\x00", "\u0301", "\ufeff", "'s", "'"]
 PARTS += "ΟΔΟΣ İ e 漢字 😀 42 . <|endoftext|> <|ENDOFTEXT|> </w> Word word ß".split()
 
 

@@ -40,7 +40,7 @@ def test_proportions_are_recovered_and_a_stray_word_adds_no_language(spark, mode
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    rows = [*ODD_ROWS, (1, "12 € ² 😀 ́ Ⅷ"), (2, "漢"), (3, "«7x»")]
+    rows = [*ODD_ROWS, (1, "12 € ² 😀 \u0301 Ⅷ"), (2, "漢"), (3, "«7x»")]
     found = identify_languages(documents(spark, rows), model).collect()
     assert tally((r.doc_id, r.lang_pred == "und", r.score == 0) for r in found) == tally(
         (n, n in (1, 9001, 9002, 9003), n in (1, 9001, 9002, 9003)) for n, _ in rows

@@ -54,4 +54,5 @@ def test_only_redacted_documents_get_a_new_length(spark, n_chars):
     docs = frame(spark, rows, "doc_id LONG, text STRING, n_chars LONG")
     redacted = corpus_pipeline.redact_secrets(spark, docs, "")
     assert redacted.dtypes == docs.dtypes
-    assert tally(row[:3] for row in redacted.collect()) == tally([(1, "é [REDACTED]", 12), *rows[1:]])
+    expected = [(1, "é [REDACTED]", 12), *rows[1:]]
+    assert tally(row[:3] for row in redacted.collect()) == tally(expected)
