@@ -39,7 +39,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret and update ``n_chars``; other rows stay as they are."""
     text, safe = F.col("text").cast("string"), F.col("safe")
-    scanned = docs.select(F.struct("*").alias("row"), redact(text, secret_spans(text)).alias("safe"))
+    redacted = redact(text, secret_spans(text))
+    scanned = docs.select(F.struct("*").alias("row"), redacted.alias("safe"))
     row = F.col("row").withField("text", safe)
     if "n_chars" in docs.columns:
         length = F.when(safe != F.col("row.text"), F.length(safe)).otherwise(F.col("row.n_chars"))
@@ -50,8 +51,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ids ``packed`` as uint32, and their ``decoded`` text."""
     encoded = bpe.encode(docs, tokenizer_file())
-    counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "packed", "ids")
-    return bpe.decode(counted, tokenizer_file())
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return bpe.decode(encoded.select("doc_id", n_tokens, "packed", "ids"), tokenizer_file())
 
 
 STAGES = [
