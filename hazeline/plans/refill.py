@@ -43,8 +43,8 @@ def refill_missing_hours(
     """
     target.ensure()
     stored = target.read_dates(days_between(first_day, last_day))
-    holes = refetch_plan(target.read(), zone).where(F.col("local_date").between(first_day, last_day))
-    requests = _covering_requests(holes, window_zone)
+    wanted = F.col("local_date").between(first_day, last_day)
+    requests = _covering_requests(refetch_plan(target.read(), zone).where(wanted), window_zone)
     with Scratch(target.spark, "refill") as scratch:
         answers, _ = fetch_with_retries(
             requests, transport, scratch, retry_pause_seconds, exchanges

@@ -87,7 +87,8 @@ class Journal:
         earlier = self.table.read_versions(dates, days).where(~_journalled())
         contested = earlier.where(~cleared).join(offers, list(KEY), "left_semi")
         displaced = earlier.where(cleared).unionByName(contested)
-        self._displaced.append_missing(checkpoint(displaced.withColumn("filed_under", filing_date())))
+        filed = displaced.withColumn("filed_under", filing_date())
+        self._displaced.append_missing(checkpoint(filed))
 
         saved = self._displaced.read(day_partitions({*dates, MISFILED}))
         returning = on_dates(saved, dates, days).where(~cleared)

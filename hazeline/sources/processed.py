@@ -222,7 +222,8 @@ class ProcessedLayer:
         n_rows, n_files = Counter(), Counter()
         if scans:
             runs = reduce(DataFrame.union, scans).groupBy(*RUN.names)
-            for day, tag, *counts in runs.agg(F.count("*"), F.count_distinct("file_name")).collect():
+            totals = runs.agg(F.count("*"), F.count_distinct("file_name"))
+            for day, tag, *counts in totals.collect():
                 n_rows[day, tag], n_files[day, tag] = counts
         return n_rows, n_files
 

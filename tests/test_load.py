@@ -322,8 +322,9 @@ def test_the_standard_dialects_statements_replace_days_spans_and_keys(spark):
         database.execute(table.staging_statement("ods.stage"))
         insert = "INSERT INTO ods.stage (day_local, ts_local, lat, lon, aqi) VALUES (?, ?, 1, 2, ?)"
         database.executemany(insert, [(time[:10], time, aqi) for time in times * 2])
-        for statement in [*table.swapping_statements("ods.stage", **deleted), "DROP TABLE ods.stage"]:
+        for statement in table.swapping_statements("ods.stage", **deleted):
             database.execute(statement)
+        database.execute("DROP TABLE ods.stage")
 
     with duckdb.connect() as database:
         for statement in ["CREATE SCHEMA ods", *table.creating_statements()]:

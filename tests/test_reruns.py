@@ -32,7 +32,8 @@ def run(lake, target, tag: str | None, *documents: dict) -> list[Status]:
 
 
 def test_the_default_tag_is_the_scheduled_time_in_utc():
-    assert list(run_tags([SUMMER_DAY, WINTER_DAY]).values()) == ["20250905T020000", "20260115T030000"]
+    expected = {SUMMER_DAY: "20250905T020000", WINTER_DAY: "20260115T030000"}
+    assert run_tags(list(expected)) == expected
 
 
 @pytest.mark.parametrize("tags", ["dcba", [None] * 4], ids=["own_tags", "default_tag"])

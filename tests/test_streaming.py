@@ -205,7 +205,8 @@ def test_drifted_runs_replace_a_day_that_a_batch_job_loaded(lake, settings):
         folder = lake.processed.folder / f"batch_day={SUMMER_DAY}/run_tag={tag}"
         put(f"{folder}/rows.parquet", pa.table(columns))
         catch_up(follow, settings, replayed=tag == "b")
-    assert values_of(lake.warehouse.read(), "lat", "no_ugm3", "aqi") == [(1, 7, None), (5.5, None, 3)]
+    stored = values_of(lake.warehouse.read(), "lat", "no_ugm3", "aqi")
+    assert stored == [(1, 7, None), (5.5, None, 3)]
     assert values_of(lake.quarantine.read(), "lat", "ts_local") == [("5,5", time)]
 
 

@@ -115,7 +115,8 @@ def test_audits_of_raw_documents():
 
 def test_audits_between_the_layers():
     run = {"batch_day": SUMMER_DAY, "run_tag": "a"}
-    drifted = frame("drifted_readings", [run | {"lat": t} for t in ("1", "n/a", "1,5", "n/a", None)])
+    texts = "1", "n/a", "1,5", "n/a", None
+    drifted = frame("drifted_readings", [run | {"lat": text} for text in texts])
     failures = layers.cast_failures(drifted).where("column_name = 'lat'")
     assert values_of(failures) == [(SUMMER_DAY, "a", "lat", 1, 1, 3, "n/a")]
 
@@ -173,7 +174,8 @@ def test_a_huge_value_is_clipped_from_a_baseline(group_rows):
 
 
 def test_a_map_from_one_site_says_that_its_variogram_is_assumed():
-    assert set(values_of(kriged_map(table(series("pm25_ugm3", [5.0]))), "variogram_assumed")) == {True}
+    cells = kriged_map(table(series("pm25_ugm3", [5.0])))
+    assert set(values_of(cells, "variogram_assumed")) == {True}
 
 
 def test_a_plume_that_arrives_three_hours_later_across_a_tile_edge():
