@@ -1,7 +1,8 @@
 """Stage 1: fetch each site's daily history and land the answers in the raw layer."""
 
+import math
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.lineage import Scratch, checkpoint
 from hazeline.operators.calendar import distinct_days
-from hazeline.operators.requests import plan_requests
+from hazeline.operators.requests import REQUEST_KEY, plan_requests
 from hazeline.plans.outcomes import DayOutcome, Status, left_out
 from hazeline.schema import FETCH_ZONE, SITE
 from hazeline.sources.exchanges import ExchangeLog
@@ -87,24 +88,37 @@ def fetch_with_retries(
 ) -> tuple[DataFrame, DataFrame]:
     """The good answers with their ``attempt``, and the requests that never got one.
 
-    Each attempt is one Spark job over the requests that are still open. Its answers are written
-    to shared storage, so losing an executor does not send finished requests again. They are also
-    added to the log of ``exchanges``, if there is one.
+    Each attempt takes the requests that are still open. Its answers are written to shared storage
+    wave by wave, so losing an executor repeats only its share of one wave. All attempts go into
+    the log of ``exchanges``, if there is one, also when the job breaks off.
     """
-    answered, pending = [], requests
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        responses = transport.send(pending, attempt).withColumn("attempt", F.lit(attempt))
-        if "good" not in responses.columns:
-            responses = responses.withColumn("good", is_good_answer())
-        judged = scratch.keep(responses)
-        if exchanges:
-            exchanges.append(judged)
-        answered.append(judged.where("good").drop("good"))
-        pending = judged.where("NOT good").select(*requests.columns)
-        if attempt == MAX_ATTEMPTS or pending.isEmpty():
-            break
-        time.sleep(pause_seconds)
-    return reduce(DataFrame.unionByName, answered), pending
+    attempts, pending = [], requests
+    try:
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            for wave in _waves(pending, getattr(transport, "wave_requests", None)):
+                responses = transport.send(wave, attempt).withColumn("attempt", F.lit(attempt))
+                if "good" not in responses.columns:
+                    responses = responses.withColumn("good", is_good_answer())
+                attempts.append((attempt, scratch.keep(responses)))
+            latest = _united(rows for number, rows in attempts if number == attempt)
+            pending = latest.where("NOT good").select(*requests.columns)
+            if attempt == MAX_ATTEMPTS or pending.isEmpty():
+                break
+            time.sleep(pause_seconds)
+    finally:
+        if exchanges and attempts:
+            exchanges.append(_united(rows for _, rows in attempts))
+    return _united(rows for _, rows in attempts).where("good").drop("good"), pending
+
+
+def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:
+    count = math.ceil(requests.count() / size) if size else 1
+    wave = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(count))
+    return [requests.where(wave == n) for n in range(count)] if count > 1 else [requests]
+
+
+def _united(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def count_landed_readings(receipts: DataFrame, raw: RawLayer) -> DataFrame:

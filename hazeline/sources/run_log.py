@@ -61,7 +61,8 @@ class RunLog:
         if not states:
             return
         attempts = F.count_if(F.col("stage") == stage)
-        days = self.read().groupBy("batch_day").agg(F.max("run_id"), attempts).collect()
+        so_far = self.read().coalesce(1).groupBy("batch_day").agg(F.max("run_id"), attempts)
+        days = so_far.collect() if so_far.inputFiles() else []
         last_id = max((run_id for _, run_id, _ in days), default=0)
         before = {day: count for day, _, count in days}
         rows = [

@@ -29,7 +29,10 @@ def is_good_answer() -> Column:
 
 
 class Transport(Protocol):
-    """Makes one attempt at each of many requests."""
+    """Makes one attempt at each of many requests.
+
+    One whose requests are costly to repeat has ``wave_requests``: about how many it gets at once.
+    """
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Each request once, with ``response_id``, ``fetched_at``, ``http_status`` and ``body``.
@@ -67,6 +70,7 @@ class HttpTransport:
     requests_per_second: float = math.inf
     timeout_seconds: float = 30.0
     opener: Callable = urlopen
+    wave_requests: int = 20_000
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Fetch every request; a timeout or a broken connection gives a null status."""

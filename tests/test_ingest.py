@@ -137,3 +137,10 @@ def test_catching_up_fetches_only_what_has_not_landed_and_then_nothing(lake, tmp
     kept = lake.exchanges.read([SUMMER_DAY, NEXT_DAY])
     assert values_of(kept, "attempt", "http_status") == [(1, 500), (2, 200)]
     assert "made-up" not in str(kept.collect())
+
+
+def test_requests_in_several_waves_are_each_sent_once(lake, tmp_path):
+    transport = replace(service(tmp_path), wave_requests=2)
+    receipts = ingest(sites(1, 2, 3, 4, 5), SUMMER_DAY, SUMMER_DAY, lake.raw, transport)
+    assert values_of(receipts, "lat", "landed") == [(lat, True) for lat in range(1, 6)]
+    assert [calls.read_text() for calls in tmp_path.glob("calls *")] == ["."] * 5
