@@ -69,7 +69,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     The result depends only on the rows' values and the seed, not on their order or partitions.
     Nulls and empty or long texts are values like any other, each copy of a repeated row gets a
     place of its own, and an empty frame stays empty. Columns with the three names are replaced.
-    All columns are shuffled, so pass keys and digests; ``write_shards`` places whole documents.
+    All columns are compared and shuffled, so pass keys and digests, and no maps; ``write_shards``
+    places whole rows of any type.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
