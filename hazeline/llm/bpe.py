@@ -1,9 +1,12 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, the tokenizer sees each distinct word once, and the ids are
-joined back by position. The most frequent words, up to a measured size, are broadcast. Only
-occurrences of the others are shuffled, so neither a common word nor a growing vocabulary weighs
-on any one task.
+Spark splits the texts into words and counts them, the tokenizer sees each distinct word once, and
+the ids are joined back by position. The table's most frequent words, up to a measured size, are
+broadcast. Only occurrences of the others are shuffled to it, so neither a common word nor a growing
+vocabulary weighs on any one task.
+
+The two broadcast joins, of words to ids and of ids to pieces, run on each document's Arrow array.
+A Spark row for every word and token, and putting these together again, costs several times more.
 """
 
 import json
@@ -14,61 +17,59 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from hazeline.functions.evaluation import evaluated_once
 from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
-from hazeline.llm.words import offsets_of, sliced
-from hazeline.operators.skew import join_lookup
+from hazeline.llm.words import hash_strings, offsets_of, sliced, slices_of
 
 # The broadcast part of the word table takes at most this many bytes.
-COMMON_BYTES = 24 << 20
+COMMON_BYTES = 32 << 20
+
+# A task joins about so many words or tokens at a time.
+_SLICE_ITEMS = 1 << 18
 
-# Rows of words or tokens are put together again about so many at a time.
-_GATHER_ROWS = 100_000
+# No token spans these places: white space or its start, and the end of a word before a stop.
+_AT_SPACES, _BEFORE_SPACES = r"\s+", r"(?= [\p{L}\p{N}])"
+_BEFORE_STOPS = "(?=[.,])(?<=[a-z])"
 
 
 def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Each row's ``doc_id``, its token ``ids``, and these ``packed`` as little-endian uint32.
 
     The ids are those that the tokenizers library gives the whole text without added special
-    tokens, truncation or padding. The tokenizer must not merge across words: it either drops
-    white space or attaches a space to the following word. Every input row gets one output row,
-    also if it is repeated or its id is null. A null or empty text has no ids, an empty frame gives
-    no rows, and other columns are ignored.
+    tokens, truncation or padding. The tokenizer must not merge across words: it keeps letters and
+    punctuation apart, and either drops white space or attaches a space to the following word.
+
+    Every input row gets one output row, also if it is repeated or its id is null. A null or empty
+    text has no ids, an empty frame gives no rows, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    drops_spaces = not _load(definition).encode(" ", add_special_tokens=False).ids
-    word_break = r"\s+" if drops_spaces else r"(?= [\p{L}\p{N}])"
-    words = F.split(F.coalesce("text", F.lit("")), word_break)
-    placed_words = F.posexplode(words).alias("position", "word")
-    texts = texts_of(docs)
+    tokenizer = _load(definition)
+    unit = np.min_scalar_type(max(tokenizer.get_vocab().values()) + 1)
+    drops_spaces = not tokenizer.encode(" ", add_special_tokens=False).ids
+    word_break = f"{_AT_SPACES if drops_spaces else _BEFORE_SPACES}|{_BEFORE_STOPS}"
+    words = F.split(F.coalesce("text", F.lit("")), word_break).alias("words")
+    texts = texts_of(docs).withColumn("key", row_key())
 
     with Workspace(docs.sparkSession, "words") as work:
         counts = texts.select(F.explode(words).alias("text")).groupBy("text").count()
-        table = work.keep(_encode_words(counts, definition))
+        table = work.keep(_encode_words(counts, definition, unit))
         level = _highest_rare_level(table, common_bytes)
-        common = F.broadcast(checkpoint(table.where(F.col("level") > level).drop("level")))
+        common = _broadcast(table.where(F.col("level") > level))
         if level < 0:
-            texts = texts.withColumn("rare", F.lit(None).cast("array<binary>"))
+            texts = texts.withColumn("rare", F.lit(b""))
         else:
-            texts = texts.withColumn("key", evaluated_once(row_key()))
-            missing = texts.select("key", placed_words).join(common, "word", "left_anti")
-            rare = table.where(F.col("level") <= level).drop("level")
-            found = work.keep(join_lookup(work.keep(missing), rare, ["word"], "key"))
-            in_order = F.sort_array(F.collect_set(F.struct("position", "packed")))["packed"]
-            by_text = work.keep(found.groupBy("key").agg(in_order.alias("rare")))
-            texts = texts.join(checkpoint(by_text), "key", "left")
-
-    rows = texts.select("doc_id", "rare", placed_words).join(common, "word", "left")
-    # Spark takes quadratic time to pass a run of null arrays to Python, but not of empty ones.
-    rare_once = F.coalesce(_once(F.col("rare")), F.array())
-    rows = rows.select("position", "packed", "doc_id", rare_once.alias("rare"))
-    return rows.mapInArrow(_join_words, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
+            missing = work.keep(_other_words(texts.select("key", words), common))
+            # No key of this join is hot, as enough words to fill the broadcast are as frequent.
+            found = missing.join(table.where(F.col("level") <= level), "word").groupBy("key")
+            in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("ids").alias("ids"))))
+            rare = F.unhex(F.array_join(in_order["ids"], "")).alias("rare")
+            texts = texts.join(checkpoint(work.keep(found.agg(rare))), "key", "left")
+    return _join_words(texts.select("doc_id", words, "rare"), common, unit)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -79,26 +80,22 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     gives an empty text. Repeated rows stay, and an earlier column ``decoded`` is replaced.
     """
     pieces, separator = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"))
-    others = encoded.drop("ids", "decoded").schema
-    carried = [encoded[index] for index, name in enumerate(encoded.columns) if name in others.names]
-    tokens = encoded.select(evaluated_once(F.struct(*carried)).alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
-    )
     # The vocabulary's size is fixed by the tokenizer's file.
-    vocabulary = F.broadcast(encoded.sparkSession.createDataFrame(pieces))
-    rows = tokens.fillna({"position": 0}).join(vocabulary, "id", "left")
-    rows = rows.select("position", "piece", _once(F.col("row")).alias("row"))
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(pieces)
 
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in _whole_texts(batches):
-            known = offsets_of(batch["piece"].is_valid().to_numpy(zero_copy_only=False))
-            by_text = pa.ListArray.from_arrays(known[bounds], batch["piece"].drop_null())
-            joined = pc.binary_join(by_text, pa.scalar(separator, batch["piece"].type))
-            decoded = [text.decode(errors="replace") for text in joined.to_pylist()]
-            yield pa.record_batch({"row": batch["row"].take(bounds[:-1]), "decoded": decoded})
+    @F.arrow_udf("string")
+    def join_pieces(id_lists: pa.Array) -> pa.Array:
+        texts, lengths = [], pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        for rows in slices_of(lengths, _SLICE_ITEMS):
+            matches = pc.index_in(id_lists[rows].flatten(), vocabulary.value["id"])
+            known = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+            joined = vocabulary.value["piece"].take(matches.drop_null())
+            by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
+            encodings = pc.binary_join(by_text, separator).to_pylist()
+            texts.append(pa.array([text.decode(errors="replace") for text in encodings]))
+        return pa.concat_arrays(texts)
 
-    schema = T.StructType().add("row", others.toNullable()).add("decoded", T.StringType())
-    return rows.mapInArrow(join_pieces, schema).select("row.*", "decoded")
+    return encoded.withColumn("decoded", join_pieces("ids")).drop("ids")
 
 
 def _load(definition: str) -> Tokenizer:
@@ -108,25 +105,28 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode_words(counts: DataFrame, definition: str) -> DataFrame:
-    """Each distinct ``word`` with its ``packed`` ids and its frequency as a logarithmic level."""
+def _encode_words(counts: DataFrame, definition: str, unit: np.dtype) -> DataFrame:
+    """Each distinct ``word`` with its frequency as a logarithmic ``level``, and its ``ids``.
+
+    These are the bytes of numbers of type ``unit``, whose greatest value marks the word's end.
+    """
     shared = counts.sparkSession.sparkContext.broadcast(definition)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _load(shared.value)
+        tokenizer, end = _load(shared.value), np.iinfo(unit).max
         for batch in sliced(batches):
             found = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-            packed = [np.array(word.ids, "<u4").tobytes() for word in found]
+            ids = [np.array([*word.ids, end], unit).tobytes() for word in found]
             level = (4 * np.log2(batch["count"].to_numpy())).astype(np.int32)
-            yield pa.record_batch({"word": batch["text"], "packed": packed, "level": level})
+            yield pa.record_batch({"word": batch["text"], "ids": ids, "level": level})
 
-    return counts.mapInArrow(encode_words, "word STRING, packed BINARY, level INT")
+    return counts.mapInArrow(encode_words, "word STRING, ids BINARY, level INT")
 
 
 def _highest_rare_level(table: DataFrame, common_bytes: int) -> int:
     """The frequency level above which all words fit the size together; -1 if every word does."""
-    size = F.octet_length("word").cast("long") + F.octet_length("packed") + 32
+    size = F.octet_length("word").cast("long") + F.octet_length("ids") + 16
     for level, taken in sorted(table.groupBy("level").agg(F.sum(size)).collect(), reverse=True):
         common_bytes -= taken
         if common_bytes < 0:
@@ -134,52 +134,80 @@ def _highest_rare_level(table: DataFrame, common_bytes: int) -> int:
     return -1
 
 
-def _once(value: Column) -> Column:
-    """A text's own value, carried only by its first word or token."""
-    return F.when(F.col("position") == 0, value)
+def _broadcast(words: DataFrame) -> Broadcast:
+    """Part of the word table, in the order of its words' hashes."""
+    table = words.select("word", "ids").toArrow()
+    texts, ids = (column.combine_chunks() for column in table.columns)
+    hashes = hash_strings(texts)
+    order = np.argsort(hashes)
+    context = words.sparkSession.sparkContext
+    return context.broadcast((hashes[order], texts.take(order), ids.take(order)))
 
 
-def _join_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, bounds in _whole_texts(batches):
-        words = batch["packed"]
-        words = pc.replace_with_mask(words, words.is_null(), batch["rare"].flatten())
-        packed = pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(b"", words.type))
-        ids = pa.ListArray.from_arrays(
-            offsets_of(pc.binary_length(packed).to_numpy() // 4),
-            np.frombuffer(b"".join(packed.to_pylist()), "<i4"),
-        )
-        doc_ids = batch["doc_id"].take(bounds[:-1])
-        yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed": packed})
+def _with_common_ids(
+    batches: Iterable[pa.RecordBatch], common: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """Some texts at a time, the bounds of their words, and each word's ids if it is common."""
+    hashes, texts, ids = common.value
+    for batch in batches:
+        lengths = batch["words"].value_lengths().to_numpy()
+        for rows in slices_of(lengths, _SLICE_ITEMS):
+            words = batch["words"][rows].flatten().dictionary_encode()
+            wanted = hash_strings(words.dictionary)
+            places, matches = np.searchsorted(hashes, wanted), np.full(len(wanted), -1)
+            trying = np.flatnonzero(places < len(hashes))
+            while (trying := trying[hashes[places[trying]] == wanted[trying]]).size:
+                same = pc.equal(texts.take(places[trying]), words.dictionary.take(trying))
+                matches[trying] = np.where(same, places[trying], -1)
+                places += 1
+                trying = trying[(matches[trying] < 0) & (places[trying] < len(hashes))]
+            found = ids.take(pa.array(matches, mask=matches < 0))
+            yield batch[rows], offsets_of(lengths[rows]), found.take(words.indices)
 
 
-def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches that hold only whole texts, with the bounds of each text's rows.
+def _other_words(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each word that is not common, with its text's ``key`` and its ``position``."""
 
-    Exploding and a broadcast join leave a text's rows together and in order, which saves a
-    shuffle of every word. The positions prove that they did.
-    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds, ids in _with_common_ids(batches, common):
+            places = np.flatnonzero(ids.is_null())
+            owners = np.searchsorted(bounds, places, "right") - 1
+            keys, words = batch["key"].take(owners), batch["words"].flatten().take(places)
+            yield pa.record_batch({"key": keys, "position": places - bounds[owners], "word": words})
 
-    def with_bounds(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        batch = pa.concat_batches(parts)
-        positions = batch["position"].to_numpy()
-        if ((np.diff(positions, prepend=-1) != 1) & (positions != 0)).any():
-            raise RuntimeError("the rows of a text were separated on their way through a join")
-        return batch, np.append(np.flatnonzero(positions == 0), len(batch))
+    return texts.mapInArrow(find, "key BINARY, position LONG, word STRING")
 
-    waiting, rows = [], 0
-    for batch in batches:
-        rows += len(batch)
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0) if rows > _GATHER_ROWS else []
-        if len(starts):
-            yield with_bounds([*waiting, batch[: starts[-1]]])
-            batch = batch[starts[-1] :]
-            waiting, rows = [], len(batch)
-        waiting.append(batch)
-    if rows:
-        yield with_bounds(waiting)
-
-
-def _pieces(definition: str) -> tuple[pa.Table, bytes]:
+
+def _join_words(texts: DataFrame, common: Broadcast, unit: np.dtype) -> DataFrame:
+    """Put the ids of each text's ``rare`` words, in their order, between those of the common."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.iinfo(unit).max
+        for batch, bounds, words in _with_common_ids(batches, common):
+            rare = _numbers(batch["rare"].drop_null(), unit)
+            rare_words = _binaries(rare, np.append(0, np.flatnonzero(rare == end) + 1))
+            marked = _numbers(pc.replace_with_mask(words, words.is_null(), rare_words), unit)
+            offsets = np.append(0, np.flatnonzero(marked == end) + 1)[bounds] - bounds
+            ids = marked[marked != end].astype("<i4")
+            lists, packed = pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed": packed})
+
+    return texts.mapInArrow(join, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
+
+
+def _numbers(binaries: pa.Array, unit: np.dtype) -> np.ndarray:
+    """All the numbers that some binary values hold."""
+    together = pa.ListArray.from_arrays([0, len(binaries)], binaries.cast(pa.binary()))
+    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), unit)
+
+
+def _binaries(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of numbers between the offsets as binary values."""
+    buffers = map(pa.py_buffer, [(offsets * numbers.itemsize).astype(np.int32), numbers])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def _pieces(definition: str) -> tuple[pa.RecordBatch, bytes]:
     """The bytes that each id stands for, and those between two pieces."""
     vocabulary = _load(definition).get_vocab(with_added_tokens=True)
     decoder = json.loads(definition).get("decoder")
@@ -197,4 +225,5 @@ def _pieces(definition: str) -> tuple[pa.Table, bytes]:
         separator = b""
     else:
         raise ValueError(f"the decoder {decoder['type']} is not supported")
-    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}), separator
+    ids = pa.array(vocabulary.values(), pa.int32())
+    return pa.record_batch({"id": ids, "piece": pieces}), separator

@@ -100,11 +100,15 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive ranges of whole rows whose lengths add up to about ``size``."""
+    firsts = np.flatnonzero(np.diff(offsets_of(lengths + 1)[:-1] // size, prepend=-1)).tolist()
+    return itertools.starmap(slice, itertools.pairwise([*firsts, len(lengths)]))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts of about ``size`` bytes each."""
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
-    firsts = np.flatnonzero(np.diff(before // size, prepend=-1)).tolist()
-    return itertools.starmap(slice, itertools.pairwise([*firsts, len(texts)]))
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
