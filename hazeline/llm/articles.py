@@ -1,15 +1,14 @@
 """Choose a page's article among the slots that its site's template leaves open."""
 
 import itertools
-from collections import defaultdict
 from collections.abc import Mapping, Set
 from typing import NamedTuple
 
-from hazeline.llm.markup import FURNITURE_TAGS, PARAGRAPHS, Container, Page, token_of
+from hazeline.llm.markup import FURNITURE_TAGS, PARAGRAPHS, Page, token_of
 
 # A container is credited with this share of its children's text, so that one that merely wraps
-# the article loses to it.
-_INHERITED = 0.5
+# the article loses to it. A list of like children, such as comments, is credited with less.
+_INHERITED, _INHERITED_FROM_LIST = 0.5, 0.2
 
 # Text counts so many times within an article or main element, and beside the headline.
 _MARKED_BONUS, _HEADLINE_BONUS = 4, 2
@@ -20,21 +19,26 @@ _MENU_PROSE = 0.3
 # Where fixed text outweighs a slot's own text so many times, the pages are copies of one article.
 _COPY_RATIO = 4
 
+_BOXES = ("div", "section")
+
 
 class Template(NamedTuple):
-    """What a host's pages have in common, by token.
+    """What a host's pages have in common.
 
-    ``slots`` has each container's usual amount of fresh prose, and ``fixed`` the template's own
-    texts with their order. ``records`` are containers that the template repeats together with
-    some fixed text, as it does a reader's comment with its reply link.
+    ``weights`` has each slot's usual amount of fresh prose, and ``fixtures`` the slots of every
+    page. ``texts`` has the template's own texts with their order. Of the roles, ``lists`` repeat
+    a varying number of times, and ``records`` repeat together with some fixed text, as a reader's
+    comment does with its reply link.
     """
 
-    slots: Mapping[int, float]
-    fixed: Mapping[int, int]
-    records: Set[int]
+    weights: Mapping[int, float]
+    texts: Mapping[int, int]
+    fixtures: Set[int] = frozenset()
+    lists: Set[int] = frozenset()
+    records: Set[int] = frozenset()
 
 
-NO_TEMPLATE = Template({}, {}, frozenset())
+NO_TEMPLATE = Template({}, {})
 
 
 def article_blocks(page: Page, template: Template = NO_TEMPLATE) -> list[str]:
@@ -44,131 +48,144 @@ def article_blocks(page: Page, template: Template = NO_TEMPLATE) -> list[str]:
     slot that weighs most, widened to the article element around it or back to its headline,
     without fixed text, records, furniture and menus.
     """
-    slots, fixed, records = template
-    containers, blocks = page
-    own_chars, own_prose = [0] * len(containers), [0] * len(containers)
-    for block in blocks:
-        own_chars[block.container] += len(block.text)
-        own_prose[block.container] += block.prose_chars
-    excluded = _furniture(containers, own_prose, records)
-    is_fixed = _fixed_blocks(page, fixed)
-    headlines = [
-        block.container
-        for block, constant in zip(blocks, is_fixed, strict=True)
-        if containers[block.container].tag == "h1"
-        and not excluded[block.container]
-        and (not constant or _enclosing(containers, block.container, ("article",)))
-    ]
-    weights = [slots.get(c.role, prose) for c, prose in zip(containers, own_prose, strict=True)]
-    best = _heaviest(containers, weights, excluded, headlines[0] if headlines else None)
-    region = _region(containers, best, headlines)
-
-    constant = [block for block, flag in zip(blocks, is_fixed, strict=True) if flag]
-    constant_chars = sum(block.prose_chars for block in constant if block.container == best)
-    copied = constant_chars > _COPY_RATIO * weights[best] or any(
-        block.container in headlines[:1] for block in constant
-    )
-
-    def is_menu(index: int) -> bool:
-        tag = containers[index].tag
-        listing = tag not in PARAGRAPHS and tag not in ("h1", "article")
-        return listing and own_prose[index] < _MENU_PROSE * own_chars[index]
-
-    return [
-        block.text
-        for block, flag in zip(blocks, is_fixed, strict=True)
-        if block.container in region
-        and not (excluded[block.container] or is_menu(block.container) or (flag and not copied))
-    ]
-
-
-def _fixed_blocks(page: Page, fixed: Mapping[int, int]) -> list[bool]:
-    """Which blocks are the template's: its texts, where a container has them in its order."""
-    ranks = [fixed.get(token_of(page.containers[b.container].role, b.text)) for b in page.blocks]
-    by_container = defaultdict(dict)
-    for block, rank in zip(page.blocks, ranks, strict=True):
-        if rank is not None:
-            by_container[block.container].setdefault(rank)
-    ordered = {index for index, seen in by_container.items() if list(seen) == sorted(seen)}
-    return [
-        rank is not None and block.container in ordered
-        for block, rank in zip(page.blocks, ranks, strict=True)
-    ]
-
-
-def _furniture(containers: list[Container], own_prose: list[int], records: Set[int]) -> list[bool]:
-    """Which containers lie in one that is marked as a menu, an advert, a comment or the like.
-
-    A mark is void on a wrapper of the article, and a headline stays in its article's header.
-    """
-    prose = [0, *itertools.accumulate(own_prose)]
-    tallies = {
-        tag: [0, *itertools.accumulate(container.tag == tag for container in containers)]
-        for tag in ("h1", "main", "article")
-    }
-
-    def within(totals: list[int], index: int) -> int:
-        return totals[containers[index].last + 1] - totals[index]
-
-    def wraps_article(index: int) -> bool:
-        most_text = containers[index].tag not in FURNITURE_TAGS and (
-            2 * within(prose, index) > prose[-1]
+    return _FittedPage(page, template).article()
+
+
+class _FittedPage:
+    """A page laid over its template. Containers are referred to by their index."""
+
+    def __init__(self, page: Page, template: Template):
+        self.containers, self.blocks, self.template = page.containers, page.blocks, template
+        self.own_blocks = [[] for _ in self.containers]
+        for block in self.blocks:
+            self.own_blocks[block.container].append(block)
+        self.prose = [sum(block.prose_chars for block in own) for own in self.own_blocks]
+        self.fixed = [self._fixed_texts(index) for index in range(len(self.containers))]
+        self.excluded = self._furniture()
+        self.headlines = [
+            index
+            for index, container in enumerate(self.containers)
+            if container.tag == "h1" and self.own_blocks[index] and not self.excluded[index]
+            if not self.fixed[index] or self._enclosing(index, "article")
+        ]
+
+    def article(self) -> list[str]:
+        best = self._heaviest()
+        region = self._region(best)
+        fixed_chars = sum(map(len, self.fixed[best]))
+        copied = fixed_chars > _COPY_RATIO * self._weight(best) or any(
+            self.fixed[headline] for headline in self.headlines[:1]
         )
-        headed = within(tallies["h1"], index) and (most_text or within(tallies["article"], index))
-        return bool(headed or within(tallies["main"], index))
-
-    excluded = [False] * len(containers)
-    for index, container in enumerate(containers):
-        above = containers[container.parent].parent
-        if container.tag == "h1" and containers[above].tag in ("article", "main"):
-            excluded[index] = excluded[above]
-        else:
-            marked = container.furniture or container.role in records
-            excluded[index] = excluded[container.parent] or (marked and not wraps_article(index))
-    return excluded
-
-
-def _heaviest(
-    containers: list[Container], weights: list[float], excluded: list[bool], headline: int | None
-) -> int:
-    """The container with the most weight; an article element with the headline has no rivals."""
-    scores = [0 if out else weight for weight, out in zip(weights, excluded, strict=True)]
-    for index in range(len(containers) - 1, 0, -1):
-        scores[containers[index].parent] += _INHERITED * scores[index]
-    marked = [False] * len(containers)
-    for index, container in enumerate(containers):
-        marked[index] = marked[container.parent] or container.tag in ("article", "main")
-        scores[index] *= _MARKED_BONUS if marked[index] else 1
-    scope = 0
-    if headline is not None:
-        beside = containers[headline].parent
-        scores[beside] *= 1 if containers[beside].tag in ("", "body") else _HEADLINE_BONUS
-        scope = _enclosing(containers, headline, ("article", "main"))
-    return max(range(scope, containers[scope].last + 1), key=scores.__getitem__)
-
-
-def _region(containers: list[Container], best: int, headlines: list[int]) -> set[int]:
-    """The containers of the article whose heaviest part is ``best``."""
-    if article := _enclosing(containers, best, ("article",)):
-        return set(range(article, containers[article].last + 1))
-    if containers[best].tag in PARAGRAPHS | {"h1", "ul", "ol", "dl"}:
-        best = containers[best].parent
-    chosen = containers[best]
-    kin = [
-        index
-        for index, container in enumerate(containers)
-        if container.parent == chosen.parent
-        and (container.role == chosen.role or container.tag == chosen.tag == "section")
-    ]
-    if any(best <= headline <= chosen.last for headline in headlines):
-        kin = [index for index in kin if containers[index].role == chosen.role]
-    else:
-        kin += [headline for headline in headlines if headline < best][-1:]
-    return {inner for index in kin for inner in range(index, containers[index].last + 1)}
-
-
-def _enclosing(containers: list[Container], index: int, tags: tuple[str, ...]) -> int:
-    """The nearest container with one of the tags, from ``index`` upwards; else the page, 0."""
-    while index and containers[index].tag not in tags:
-        index = containers[index].parent
-    return index
+        bodies = [index for index in sorted(region - {*self.headlines}) if not self.excluded[index]]
+        body = max(bodies, key=self._weight, default=best)
+        dropped = list(self.excluded)
+        for index in sorted(region):
+            container = self.containers[index]
+            beside_body = not (copied or index <= body <= container.last)
+            inherited = container.tag != "h1" and dropped[container.parent]
+            dropped[index] |= inherited or (beside_body and self._is_insert(index, body))
+        kept = {index for index in region if not (dropped[index] or self._is_menu(index))}
+        return [
+            block.text
+            for block in self.blocks
+            if block.container in kept and (copied or block.text not in self.fixed[block.container])
+        ]
+
+    def _weight(self, index: int) -> float:
+        return self.template.weights.get(self.containers[index].slot, self.prose[index])
+
+    def _fixed_texts(self, index: int) -> Set[str]:
+        """A container's texts that are the template's, if it has them in the template's order."""
+        role, known = self.containers[index].role, self.template.texts
+        texts = [block.text for block in self.own_blocks[index]] if known else []
+        ranks = {text: known[token] for text in texts if (token := token_of(role, text)) in known}
+        return ranks.keys() if list(ranks.values()) == sorted(ranks.values()) else frozenset()
+
+    def _furniture(self) -> list[bool]:
+        """Which containers lie in a record, or in one that is marked as a menu or the like.
+
+        A mark is void on a wrapper of the article, and a headline stays in its article's header.
+        """
+        containers = self.containers
+        totals = {tag: [c.tag == tag for c in containers] for tag in ("h1", "main", "article")}
+        totals["prose"] = self.prose
+        totals = {name: [0, *itertools.accumulate(values)] for name, values in totals.items()}
+
+        def wraps_article(index: int) -> bool:
+            end, by_tag = containers[index].last + 1, containers[index].tag in FURNITURE_TAGS
+            inside = {name: sums[end] - sums[index] for name, sums in totals.items()}
+            most_text = not by_tag and 2 * inside["prose"] > totals["prose"][-1]
+            return bool(inside["main"] or (inside["h1"] and (most_text or inside["article"])))
+
+        excluded = [False] * len(containers)
+        for index, container in enumerate(containers):
+            above = containers[container.parent].parent
+            if container.tag == "h1" and containers[above].tag in ("article", "main"):
+                excluded[index] = excluded[above]
+            else:
+                marked = container.furniture or container.role in self.template.records
+                own = marked and not wraps_article(index)
+                excluded[index] = own or excluded[container.parent]
+        return excluded
+
+    def _heaviest(self) -> int:
+        """The container with the most weight; a marked element with the headline has no rivals."""
+        containers = self.containers
+        headline = self.headlines[0] if self.headlines else 0
+        titled = containers[headline].parent
+        scores = [0 if out else self._weight(index) for index, out in enumerate(self.excluded)]
+        for index in range(len(containers) - 1, 0, -1):
+            parent = containers[index].parent
+            listed = containers[index].role in self.template.lists and parent != titled
+            scores[parent] += (_INHERITED_FROM_LIST if listed else _INHERITED) * scores[index]
+        scores[titled] *= 1 if containers[titled].tag in ("", "body") else _HEADLINE_BONUS
+        marked = [False] * len(containers)
+        for index, container in enumerate(containers):
+            marked[index] = marked[container.parent] or container.tag in ("article", "main")
+            scores[index] *= _MARKED_BONUS if marked[index] else 1
+        scope = self._enclosing(headline, "article", "main")
+        return max(self._subtree(scope), key=scores.__getitem__)
+
+    def _region(self, best: int) -> set[int]:
+        """The containers of the article whose heaviest part is ``best``."""
+        if article := self._enclosing(best, "article"):
+            return set(self._subtree(article))
+        if self.containers[best].tag in PARAGRAPHS | {"h1", "ul", "ol", "dl"}:
+            best = self.containers[best].parent
+        chosen, parts = self.containers[best], [best]
+        if not any(headline in self._subtree(best) for headline in self.headlines):
+            one_of_many = chosen.tag == "section" and chosen.slot not in self.template.weights
+            if one_of_many or chosen.role in self.template.lists:
+                family = self._subtree(chosen.parent)
+                parts = [index for index in family if self.containers[index].role == chosen.role]
+            parts += [headline for headline in self.headlines if headline < best][-1:]
+        return {inner for index in parts for inner in self._subtree(index)}
+
+    def _is_insert(self, index: int, body: int) -> bool:
+        """Whether the template put a box into the article.
+
+        It did so with bare text on every page beside a body of paragraphs, and with a list of
+        boxes under a fixed title.
+        """
+        box, template = self.containers[index], self.template
+        if box.tag not in _BOXES or not self.own_blocks[index]:
+            return False
+        if self.fixed[index]:
+            inner = (self.containers[n] for n in self._subtree(index)[1:])
+            return any(item.tag in _BOXES and item.role in template.lists for item in inner)
+        bare = [all(block.bare for block in self.own_blocks[n]) for n in (index, body)]
+        return box.slot in template.fixtures and bare == [True, False]
+
+    def _is_menu(self, index: int) -> bool:
+        tag, chars = self.containers[index].tag, sum(len(b.text) for b in self.own_blocks[index])
+        listing = tag not in PARAGRAPHS and tag not in ("h1", "article")
+        return listing and self.prose[index] < _MENU_PROSE * chars
+
+    def _subtree(self, index: int) -> range:
+        return range(index, self.containers[index].last + 1)
+
+    def _enclosing(self, index: int, *tags: str) -> int:
+        """The nearest container with one of the tags, from ``index`` upwards; else the page, 0."""
+        while index and self.containers[index].tag not in tags:
+            index = self.containers[index].parent
+        return index

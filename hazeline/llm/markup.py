@@ -23,12 +23,12 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNREAD = set("audio button canvas datalist object select svg template video".split())
 PARAGRAPHS = set("blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre summary th".split())
 FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
-_LAYOUT = set("div section table td tr".split())
 _CONTAINERS = {
-    *"address article body center details dl fieldset figure form h1 main ol ul".split(),
+    *"address article body center details div dl fieldset figure form h1 main ol".split(),
+    *"section table td tr ul".split(),
     *FURNITURE_TAGS,
-    *_LAYOUT,
 }
+_TEXT_TAGS = PARAGRAPHS | {"h1"}
 _BREAKS = PARAGRAPHS | _CONTAINERS | {"hr"}
 
 # The open elements that a start tag ends; any other block ends only a paragraph.
@@ -45,34 +45,42 @@ _ENDS = {
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
     comment commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    header logo masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
+_SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+|[0-9]{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(slots=True)
 class Container:
-    """An element that holds blocks. Its ``role`` stands for its path from the page's root.
+    """An element that holds blocks.
 
-    Containers are listed in page order, so one's descendants are those up to index ``last``.
+    Its ``role`` stands for its path from the page's root, which like siblings share, and its
+    ``slot`` for that path with each step's place among such siblings. Containers are listed in
+    page order, so one's descendants are those up to index ``last``.
     """
 
     tag: str
     role: int
+    slot: int
     parent: int
     furniture: bool
     last: int = 0
 
 
 class Block(NamedTuple):
-    """A run of text with its references decoded and its white space folded."""
+    """A run of text with its references decoded and its white space folded.
+
+    ``prose_chars`` counts what is no link. ``bare`` text stands in no paragraph or heading.
+    """
 
     container: int
     text: str
     prose_chars: int
+    bare: bool
 
 
 class Page(NamedTuple):
@@ -113,7 +121,7 @@ def read_page(source: str) -> Page:
 
 class _Reader:
     def __init__(self):
-        self.page = Page([Container("", 0, 0, False)], [])
+        self.page = Page([Container("", 0, 1, 0, False)], [])
         self.stack = [_Open("", 0, 0, False, False)]
         self.open_tags, self.siblings = Counter(), Counter()
         self.pieces, self.link_chars = [], 0
@@ -139,7 +147,7 @@ class _Reader:
             block = len(self.stack)
             if name or furniture or tag in _CONTAINERS:
                 container = self._add_container(kind, name, container, furniture)
-        elif furniture and not link and tag != "a":
+        elif furniture and not (self.open_tags["pre"] or self.open_tags["code"]):
             hidden = True
         unread = unread or hidden or tag in _UNREAD
         self.stack.append(_Open(tag, container, block, link or tag == "a", unread))
@@ -165,12 +173,13 @@ class _Reader:
         return self.page
 
     def _add_container(self, tag: str, name: str, parent: int, furniture: bool) -> int:
-        # Nameless layout elements differ only by their place among their like.
-        if not name and tag in _LAYOUT:
-            self.siblings[parent, tag] += 1
-            name = str(self.siblings[parent, tag])
-        role = token_of(self.page.containers[parent].role, f"<{tag} {name}>")
-        self.page.containers.append(Container(tag, role, parent, furniture))
+        above, element = self.page.containers[parent], f"<{tag} {name}>"
+        self.siblings[parent, element] += 1
+        role = token_of(above.role, element)
+        slot = token_of(above.slot, f"{element}{self.siblings[parent, element]}")
+        # An article within an article is a comment on it.
+        furniture = furniture or (tag == "article" and self.open_tags[tag] > 0)
+        self.page.containers.append(Container(tag, role, slot, parent, furniture))
         return len(self.page.containers) - 1
 
     def _pop(self) -> str:
@@ -184,7 +193,8 @@ class _Reader:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 prose_chars = max(len(text) - self.link_chars, 0)
-                self.page.blocks.append(Block(self.stack[-1].container, text, prose_chars))
+                bare = self.stack[self.stack[-1].block].tag not in _TEXT_TAGS
+                self.page.blocks.append(Block(self.stack[-1].container, text, prose_chars, bare))
             self.pieces, self.link_chars = [], 0
 
 
@@ -197,12 +207,12 @@ def _unescape(text: str) -> str:
 def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
     """An element's stable name, its meaning as a tag, and whether it is furniture or hidden."""
     furniture = tag in FURNITURE_TAGS or tag == "form"
-    if not attributes or tag in ("html", "body", "a"):
+    if not attributes or tag in ("html", "body", "a", "h1", "h2", "h3"):
         return "", tag, furniture, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    name = re.sub("[0-9]+", "0", "".join(names.split()[:1]))
+    name = _SERIAL_NUMBER.sub("0", "".join(names.split()[:1]))
     kind = values["role"] if values.get("role") in ("article", "main") else tag
     return name, kind, furniture or not words.isdisjoint(_FURNITURE_WORDS), hidden

@@ -1,9 +1,10 @@
 """Extract the main text of web pages by deducing each host's template.
 
-A token is a container or a text block together with its path in the page. Tokens that one part of
-a template writes occur equally often on every page of the host, so they share their occurrence
-vector and form an equivalence class (Arasu and Garcia-Molina, 2003). The frequent, properly nested
-classes are the template, and the text that they do not account for fills its slots.
+A token is a container or a text block together with its path in the page; a container also counts
+with its place among like siblings. Tokens that one part of a template writes occur equally often on
+every page of the host, so they share their occurrence vector and form an equivalence class (Arasu
+and Garcia-Molina, 2003). The frequent, properly nested classes are the template, and the text that
+they do not account for fills its slots.
 
 Vectors are compared by a sum of hashes, which adds up in any order. So every page counts towards
 its host's template, and no task ever holds the pages of a host.
@@ -28,7 +29,10 @@ MIN_PAGES, MIN_SHARE = 3, 0.05
 # Text is taken for the template's own only when so many pages agree on it.
 MIN_TEXT_PAGES = 4
 
-_TOKEN_FIELDS = ("token", "container", "times", "position", "prose_chars")
+# A role is a list if its count differs by this much between pages; optional parts differ less.
+_LIST_SPREAD = 3
+
+_TOKEN_FIELDS = ("token", "container", "slot", "prose_chars", "position", "times")
 
 
 def extract_articles(
@@ -63,10 +67,10 @@ def extract_articles(
 
 
 def _template_at(batch: pa.RecordBatch, row: int) -> Template:
-    names = "roles", "weights", "texts", "records"
-    roles, weights, texts, records = (batch[name][row].as_py() or [] for name in names)
+    names = "slots", *Template._fields
+    slots, weights, texts, *sets = (batch[name][row].as_py() or [] for name in names)
     ranks = {token: rank for rank, token in enumerate(texts)}
-    return Template(dict(zip(roles, weights, strict=True)), ranks, frozenset(records))
+    return Template(dict(zip(slots, weights, strict=True)), ranks, *map(frozenset, sets))
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -81,15 +85,15 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 
 def _tokens(page: Page) -> list[tuple[int, ...]]:
-    """A page's distinct tokens, by ``_TOKEN_FIELDS``; a container is its own container."""
-    roles = [container.role for container in page.containers]
-    found = [(role, role, 0) for role in roles] + [
-        (token_of(roles[block.container], block.text), roles[block.container], block.prose_chars)
-        for block in page.blocks
-    ]
+    """A page's distinct tokens, by ``_TOKEN_FIELDS``; a role or slot is its own container."""
+    found = [(name, name, name, 0) for c in page.containers for name in (c.role, c.slot)]
+    for block in page.blocks:
+        holder = page.containers[block.container]
+        token = token_of(holder.role, block.text)
+        found.append((token, holder.role, holder.slot, block.prose_chars))
     tokens = {}
-    for position, (token, container, prose_chars) in enumerate(found):
-        tokens.setdefault(token, [token, container, 0, position, prose_chars])[2] += 1
+    for position, fields in enumerate(found):
+        tokens.setdefault(fields[0], [*fields, position, 0])[-1] += 1
     return [tuple(fields) for fields in tokens.values()] if page.blocks else []
 
 
@@ -112,24 +116,27 @@ def _token_vectors(rows: DataFrame) -> DataFrame:
         F.sum(F.hash("page", "times")).alias("vector"),
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
+        (F.max("times") - F.min("times")).alias("spread"),
+        F.min("slot").alias("slot"),
         F.avg("position").alias("position"),
         F.max("prose_chars").alias("prose_chars"),
     )
 
 
 def _template_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The frequent containers with their ``weight``, and the texts of the valid classes.
+    """The frequent roles and slots, and the texts of the valid classes.
 
     A class is valid if each of its texts occurs on all the pages that its container does, so that
     the class nests in the page's tree as a whole. Passages that articles merely share do not. A
-    class with text that repeats within pages makes its containers a ``record``. A container's
-    weight is its distinct prose per occurrence: text that returns counts once.
+    class with text that repeats within pages makes its containers a ``record``. A slot's
+    ``weight`` is its distinct prose per page: text that returns counts once.
     """
     is_container = F.col("token") == F.col("container")
-    containers = tokens.groupBy("host", "container").agg(
-        F.max("pages").alias("container_pages"),
-        (F.sum("prose_chars") / F.sum(F.when(is_container, F.col("times")))).alias("weight"),
+    prose = tokens.groupBy("host", F.col("slot").alias("container")).agg(
+        F.sum("prose_chars").alias("prose"),
+        F.max(F.when(is_container, F.col("pages"))).alias("container_pages"),
     )
+    containers = prose.withColumn("weight", F.col("prose") / F.col("container_pages"))
     repeated = tokens.where(F.col("pages") >= min_pages)
     hosts = repeated.where("token = 0").select("host", F.col("pages").alias("host_pages"))
     frequent = join_lookup(repeated, hosts, ["host"], "token").where(
@@ -153,8 +160,10 @@ def _templates(tokens: DataFrame) -> DataFrame:
 
     is_container = F.col("token") == F.col("container")
     return tokens.groupBy("host").agg(
-        in_page_order(is_container)["token"].alias("roles"),
+        in_page_order(is_container)["token"].alias("slots"),
         in_page_order(is_container)["weight"].alias("weights"),
         in_page_order(~is_container)["token"].alias("texts"),
+        in_page_order(is_container & F.expr("pages = host_pages"))["token"].alias("fixtures"),
+        in_page_order(is_container & (F.col("spread") >= _LIST_SPREAD))["token"].alias("lists"),
         in_page_order(F.col("record"))["token"].alias("records"),
     )

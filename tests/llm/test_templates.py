@@ -1,5 +1,8 @@
 """The sites, articles and reader comments in this file are made up."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from hazeline.llm.articles import article_blocks
@@ -42,6 +45,42 @@ def test_a_template_separates_articles_from_unmarked_surroundings(spark):
     assert {row.page_id: row.blocks for row in found} == dict(enumerate(articles))
 
 
+# Each {other} is fresh prose that is no part of the article.
+LAYOUTS = [
+    "<header><h1>{other}</h1></header><main><article><h2>{title}</h2>{body}</article>"
+    "<section class=comments>{comments}</section></main><aside>{other}</aside>",
+    "<div>{menu}</div><div>{other}</div><div><h2>{title}</h2>{body}</div><div>{comments}</div>",
+    "<div class=box>{other}</div><div class=box><h2>{title}</h2>{body}</div><div class=box>{other}",
+    "<div class=c1>{other}</div><div class=c2><h1>{title}</h1>{boxes}</div><div class=c3>{other}",
+    "<div>{other}</div>{menu}<h1>{title}</h1>{body}<div>{other}</div>",
+    "<div class=post><h1>{title}</h1>{body}<div class=q><h3>Your say</h3>{comments}</div></div>",
+    "<div><h1>{title}</h1><div class=a>{menu}</div><div class=b>{body}</div><div class=c>{other}",
+    "<table><tr><td>{other}<tr><td>{menu}<td><b>{title}</b>{body}<td>{other}</table>",
+]
+
+
+def test_each_host_gets_the_template_of_its_own_layout(spark):
+    draw, rows, expected = random.Random(7), [], {}
+
+    def fresh() -> str:
+        return sentence(draw.randrange(10**9), draw.randint(8, 50))
+
+    for page_id in range(24 * len(LAYOUTS)):
+        host, (title, *body) = page_id % len(LAYOUTS), [fresh() for _ in range(draw.randint(2, 8))]
+        parts = defaultdict(
+            fresh,
+            title=title,
+            body="".join(f"<p>{text}</p>" for text in body),
+            boxes="".join(f"<div>{text}</div>" for text in body),
+            menu=f"<ul><li><a href=/>{fresh()}</a></ul>",
+            comments="".join(f"<div><p>{fresh()}</p></div>" for _ in range(draw.randint(0, 8))),
+        )
+        rows.append((page_id, f"//{host}.test/", "<body>" + LAYOUTS[host].format_map(parts)))
+        expected[page_id] = [title, *body]
+    found = extract_articles(frame(spark, rows, PAGES)).select("page_id", "blocks")
+    assert dict(found.collect()) == expected
+
+
 def test_copies_odd_rows_and_long_pages_keep_their_text(spark):
     long = sentence(1, 100_000)
     copy = "<nav>Menu</nav><article><h1>Title</h1><p>One story</p><p>{}</p></article>"
