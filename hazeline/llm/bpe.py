@@ -3,7 +3,7 @@
 Spark splits the texts into words and counts them, the tokenizer sees each distinct word once, and
 the ids are joined back by position. The table's most frequent words, up to a measured size, are
 broadcast. Only occurrences of the others are shuffled to it, so neither a common word nor a growing
-vocabulary weighs on any one task.
+vocabulary weighs on any one task. A text travels to meet their ids as compressed word numbers.
 
 The two broadcast joins, of words to ids and of ids to pieces, run on each document's Arrow array.
 A Spark row for every word and token, and putting these together again, costs several times more.
@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -60,16 +61,17 @@ def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTE
         table = work.keep(_encode_words(counts, definition, unit))
         level = _highest_rare_level(table, common_bytes)
         common = _broadcast(table.where(F.col("level") > level))
+        outlines = _outlines(texts.select("key", "doc_id", words), common)
         if level < 0:
-            texts = texts.withColumn("rare", F.lit(b""))
+            outlines = outlines.withColumn("rare", F.lit(b""))
         else:
             missing = work.keep(_other_words(texts.select("key", words), common))
             # No key of this join is hot, as enough words to fill the broadcast are as frequent.
             found = missing.join(table.where(F.col("level") <= level), "word").groupBy("key")
             in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("ids").alias("ids"))))
             rare = F.unhex(F.array_join(in_order["ids"], "")).alias("rare")
-            texts = texts.join(checkpoint(work.keep(found.agg(rare))), "key", "left")
-    return _join_words(texts.select("doc_id", words, "rare"), common, unit)
+            outlines = outlines.join(checkpoint(work.keep(found.agg(rare))), "key", "left")
+    return _join_words(outlines.drop("key"), common, unit)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -84,16 +86,16 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = encoded.sparkSession.sparkContext.broadcast(pieces)
 
     @F.arrow_udf("string")
-    def join_pieces(id_lists: pa.Array) -> pa.Array:
-        texts, lengths = [], pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        for rows in slices_of(lengths, _SLICE_ITEMS):
-            matches = pc.index_in(id_lists[rows].flatten(), vocabulary.value["id"])
-            known = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
-            joined = vocabulary.value["piece"].take(matches.drop_null())
-            by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
-            encodings = pc.binary_join(by_text, separator).to_pylist()
-            texts.append(pa.array([text.decode(errors="replace") for text in encodings]))
-        return pa.concat_arrays(texts)
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+            for rows in slices_of(lengths, _SLICE_ITEMS):
+                matches = pc.index_in(id_lists[rows].flatten(), vocabulary.value["id"])
+                known = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+                joined = vocabulary.value["piece"].take(matches.drop_null())
+                by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
+                texts = pc.binary_join(by_text, separator).to_pylist()
+                yield pa.array([text.decode(errors="replace") for text in texts])
 
     return encoded.withColumn("decoded", join_pieces("ids")).drop("ids")
 
@@ -135,42 +137,41 @@ def _highest_rare_level(table: DataFrame, common_bytes: int) -> int:
 
 
 def _broadcast(words: DataFrame) -> Broadcast:
-    """Part of the word table, in the order of its words' hashes."""
-    table = words.select("word", "ids").toArrow()
-    texts, ids = (column.combine_chunks() for column in table.columns)
+    """Part of the word table, numbered from the most frequent word on, with an index by hash."""
+    table = words.toArrow().sort_by([("level", "descending")])
+    texts, ids = (table[name].combine_chunks() for name in ("word", "ids"))
     hashes = hash_strings(texts)
-    order = np.argsort(hashes)
-    context = words.sparkSession.sparkContext
-    return context.broadcast((hashes[order], texts.take(order), ids.take(order)))
+    by_hash = np.argsort(hashes).astype(np.int32)
+    return words.sparkSession.sparkContext.broadcast((hashes[by_hash], by_hash, texts, ids))
 
 
-def _with_common_ids(
+def _with_word_numbers(
     batches: Iterable[pa.RecordBatch], common: Broadcast
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
-    """Some texts at a time, the bounds of their words, and each word's ids if it is common."""
-    hashes, texts, ids = common.value
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some texts at a time, the bounds of their words, and each word's number; 0 if it is rare."""
+    hashes, by_hash, texts, _ = common.value
     for batch in batches:
         lengths = batch["words"].value_lengths().to_numpy()
         for rows in slices_of(lengths, _SLICE_ITEMS):
             words = batch["words"][rows].flatten().dictionary_encode()
             wanted = hash_strings(words.dictionary)
-            places, matches = np.searchsorted(hashes, wanted), np.full(len(wanted), -1)
+            places, numbers = np.searchsorted(hashes, wanted), np.zeros(len(wanted), "<u4")
             trying = np.flatnonzero(places < len(hashes))
             while (trying := trying[hashes[places[trying]] == wanted[trying]]).size:
-                same = pc.equal(texts.take(places[trying]), words.dictionary.take(trying))
-                matches[trying] = np.where(same, places[trying], -1)
+                entries = by_hash[places[trying]]
+                same = pc.equal(texts.take(entries), words.dictionary.take(trying))
+                numbers[trying] = np.where(same, entries + 1, 0)
                 places += 1
-                trying = trying[(matches[trying] < 0) & (places[trying] < len(hashes))]
-            found = ids.take(pa.array(matches, mask=matches < 0))
-            yield batch[rows], offsets_of(lengths[rows]), found.take(words.indices)
+                trying = trying[(numbers[trying] == 0) & (places[trying] < len(hashes))]
+            yield batch[rows], offsets_of(lengths[rows]), numbers[words.indices.to_numpy()]
 
 
 def _other_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each word that is not common, with its text's ``key`` and its ``position``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, bounds, ids in _with_common_ids(batches, common):
-            places = np.flatnonzero(ids.is_null())
+        for batch, bounds, numbers in _with_word_numbers(batches, common):
+            places = np.flatnonzero(numbers == 0)
             owners = np.searchsorted(bounds, places, "right") - 1
             keys, words = batch["key"].take(owners), batch["words"].flatten().take(places)
             yield pa.record_batch({"key": keys, "position": places - bounds[owners], "word": words})
@@ -178,12 +179,37 @@ def _other_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     return texts.mapInArrow(find, "key BINARY, position LONG, word STRING")
 
 
-def _join_words(texts: DataFrame, common: Broadcast, unit: np.dtype) -> DataFrame:
+def _outlines(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text as its words' numbers, compressed with all lowest bytes first and so on."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch, bounds, numbers in _with_word_numbers(batches, common):
+            by_text = np.split(numbers.view(np.uint8).reshape(-1, 4), bounds[1:-1])
+            outlines = [compress(digits.T.tobytes()) for digits in by_text]
+            names = {name: batch[name] for name in ("key", "doc_id")}
+            yield pa.record_batch({**names, "n_words": np.diff(bounds), "outline": outlines})
+
+    return texts.mapInArrow(outline, "key BINARY, doc_id LONG, n_words LONG, outline BINARY")
+
+
+def _join_words(outlines: DataFrame, common: Broadcast, unit: np.dtype) -> DataFrame:
     """Put the ids of each text's ``rare`` words, in their order, between those of the common."""
 
+    def with_common_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        expand, ids = zstandard.ZstdDecompressor().decompress, common.value[-1]
+        for batch in batches:
+            lengths = batch["n_words"].to_numpy()
+            for rows in slices_of(lengths, _SLICE_ITEMS):
+                planes = map(expand, batch["outline"][rows].to_pylist())
+                digits = np.hstack([np.frombuffer(p, np.uint8).reshape(4, -1) for p in planes])
+                numbers = np.frombuffer(digits.T.tobytes(), "<i4")
+                words = ids.take(pa.array(numbers - 1, mask=numbers == 0))
+                yield batch[rows], offsets_of(lengths[rows]), words
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.iinfo(unit).max
-        for batch, bounds, words in _with_common_ids(batches, common):
+        for batch, bounds, words in with_common_ids(batches):
             rare = _numbers(batch["rare"].drop_null(), unit)
             rare_words = _binaries(rare, np.append(0, np.flatnonzero(rare == end) + 1))
             marked = _numbers(pc.replace_with_mask(words, words.is_null(), rare_words), unit)
@@ -192,7 +218,7 @@ def _join_words(texts: DataFrame, common: Broadcast, unit: np.dtype) -> DataFram
             lists, packed = pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed": packed})
 
-    return texts.mapInArrow(join, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
+    return outlines.mapInArrow(join, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
 
 
 def _numbers(binaries: pa.Array, unit: np.dtype) -> np.ndarray:
