@@ -45,14 +45,14 @@ def load_days(
     target.ensure()
     ready, waiting, files = _ready_files(days, processed, tags)
     offered = prepare(processed.read_files(files))
-    survey = offered.select("batch_day", rejection_reason(), reached_dates()).distinct().collect()
+    facts = offered.select("batch_day", rejection_reason(), reached_dates()).distinct().collect()
     broken_rules = defaultdict(set)
-    for day, rule, _ in survey:
+    for day, rule, _ in facts:
         broken_rules[day] |= {rule} - {None}
     refused = _refusals(offered, broken_rules)
     accepted = sorted(set(ready) - {outcome.batch_day for outcome in refused})
     if accepted:
-        reach = {reached for day, _, reached in survey if day in accepted}
+        reach = {reached for day, _, reached in facts if day in accepted}
         target.replace_days(offered.where(F.col("batch_day").isin(accepted)), accepted, reach)
     return sorted(waiting + refused + [DayOutcome(day, Status.LOADED) for day in accepted])
 

@@ -55,11 +55,10 @@ def clean_readings(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load all run files, regular and drifted, and return the keyed table."""
-    box = Sandbox(spark, snapshot, "processed_readings", "warehouse_readings")
-    box.processed.append_runs(box.table("drifted_readings"))
-    days = {*box.days_of("processed_readings"), *box.days_of("drifted_readings")}
+    run_tables = "processed_readings", "drifted_readings"
+    box = Sandbox(spark, snapshot, *run_tables, "warehouse_readings")
     target = box.catalogued_warehouse()
-    load.load_days(days, box.processed, target)
+    load.load_days(box.days_of(*run_tables), box.processed, target)
     return target.read()
 
 

@@ -1,6 +1,8 @@
 """A private lake in shared storage, where jobs can be rehearsed against a snapshot."""
 
 from datetime import date
+from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,15 +33,17 @@ class Sandbox(Lake):
         self.snapshot = snapshot
         self.scratch = Scratch(spark, "sandbox")
         super().__init__(spark, self.scratch.path, None, site_buckets, non_finite=non_finite)
+        self._writing_runs = Lock()
         concurrently(spark, self._copy, tables)
 
     def table(self, name: str) -> DataFrame:
         """A table of the snapshot."""
         return read_table(self.spark, self.snapshot, name)
 
-    def days_of(self, name: str) -> list[date]:
-        """The batch days of a table of the snapshot."""
-        return distinct_days(self.table(name))
+    def days_of(self, *names: str) -> list[date]:
+        """The batch days of some tables of the snapshot."""
+        days = [self.table(name).select("batch_day") for name in names]
+        return distinct_days(reduce(DataFrame.union, days))
 
     def catalogued_warehouse(self) -> Warehouse:
         """The keyed table under a catalog name, in a schema that lies inside the sandbox."""
@@ -50,8 +54,13 @@ class Sandbox(Lake):
     def _copy(self, name: str) -> None:
         writers = {
             "raw_documents": self.raw.write_documents,
-            "processed_readings": self.processed.append_runs,
+            "processed_readings": self._copy_runs,
+            "drifted_readings": self._copy_runs,
             "warehouse_readings": self.warehouse.restore,
             "run_log": self.run_log.append,
         }
         writers[name](self.table(name))
+
+    def _copy_runs(self, runs: DataFrame) -> None:
+        with self._writing_runs:
+            self.processed.append_runs(runs)
