@@ -116,11 +116,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local_model = LanguageModel(*shared.value)
         for batch in sliced(batches, slice_bytes):
-            verdicts = [(UNDETERMINED, 0.0, [])] * len(batch)
+            results = [(UNDETERMINED, 0.0, [])] * len(batch)
             for row, belief, mixture in _mixtures(batch["text"], local_model, penalty):
                 main, share = mixture[0]
-                verdicts[row] = main, min(share * belief, 1.0), mixture
-            yield pa.record_batch([batch["doc_id"], *zip(*verdicts, strict=True)], schema=_RESULT)
+                results[row] = main, min(share * belief, 1.0), mixture
+            yield pa.record_batch([batch["doc_id"], *zip(*results, strict=True)], schema=_RESULT)
 
     return texts_of(docs).mapInArrow(identify, from_arrow_schema(_RESULT))
 
