@@ -173,8 +173,10 @@ class _FittedPage:
         if self.fixed[index]:
             inner = (self.containers[n] for n in self._subtree(index)[1:])
             return any(item.tag in _BOXES and item.role in template.lists for item in inner)
-        bare = [all(block.bare for block in self.own_blocks[n]) for n in (index, body)]
-        return box.slot in template.fixtures and bare == [True, False]
+        return box.slot in template.fixtures and self._is_bare(index) and not self._is_bare(body)
+
+    def _is_bare(self, index: int) -> bool:
+        return all(block.bare for block in self.own_blocks[index])
 
     def _is_menu(self, index: int) -> bool:
         tag, chars = self.containers[index].tag, sum(len(b.text) for b in self.own_blocks[index])
