@@ -11,6 +11,7 @@ pass covers every pair that still has different labels on some list, so no candi
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -21,12 +22,15 @@ from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.minhash import Similarity, link_tile, shingle_sets, signatures_of
 from hazeline.llm.words import sliced
+from hazeline.operators import skew
 from hazeline.operators.components import connected_components
-from hazeline.operators.skew import join_lookup
 
 # A tile holds one or two blocks of about this many bytes of texts and signatures.
 BLOCK_BYTES = 4 << 20
 
+# These lookups have very short rows, whose hash tables take several times their measured size.
+join_lookup = partial(skew.join_lookup, broadcast_bytes=4 << 20)
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
@@ -105,7 +109,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "doc_id LONG, key BINARY, n_shingles LONG, digest BINARY, signature ARRAY<LONG>"
-    return texts.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id())
+    sketches = texts.mapInArrow(sketch, schema)
+    return sketches.withColumn("node", F.monotonically_increasing_id())
 
 
 def _possible_members(
