@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.words import hash_strings, offsets_of, sliced, slices_of
+from hazeline.llm.workers import frugal, release_memory
 
 # The broadcast part of the word table takes at most this many bytes.
 COMMON_BYTES = 32 << 20
@@ -96,6 +97,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
                 texts = pc.binary_join(by_text, separator).to_pylist()
                 yield pa.array([text.decode(errors="replace") for text in texts])
+            release_memory()
 
     return encoded.withColumn("decoded", join_pieces("ids")).drop("ids")
 
@@ -123,7 +125,7 @@ def _encode_words(counts: DataFrame, definition: str, unit: np.dtype) -> DataFra
             level = (4 * np.log2(batch["count"].to_numpy())).astype(np.int32)
             yield pa.record_batch({"word": batch["text"], "ids": ids, "level": level})
 
-    return counts.mapInArrow(encode_words, "word STRING, ids BINARY, level INT")
+    return counts.mapInArrow(frugal(encode_words), "word STRING, ids BINARY, level INT")
 
 
 def _highest_rare_level(table: DataFrame, common_bytes: int) -> int:
@@ -176,7 +178,7 @@ def _other_words(texts: DataFrame, common: Broadcast) -> DataFrame:
             keys, words = batch["key"].take(owners), batch["words"].flatten().take(places)
             yield pa.record_batch({"key": keys, "position": places - bounds[owners], "word": words})
 
-    return texts.mapInArrow(find, "key BINARY, position LONG, word STRING")
+    return texts.mapInArrow(frugal(find), "key BINARY, position LONG, word STRING")
 
 
 def _outlines(texts: DataFrame, common: Broadcast) -> DataFrame:
@@ -190,7 +192,8 @@ def _outlines(texts: DataFrame, common: Broadcast) -> DataFrame:
             names = {name: batch[name] for name in ("key", "doc_id")}
             yield pa.record_batch({**names, "n_words": np.diff(bounds), "outline": outlines})
 
-    return texts.mapInArrow(outline, "key BINARY, doc_id LONG, n_words LONG, outline BINARY")
+    schema = "key BINARY, doc_id LONG, n_words LONG, outline BINARY"
+    return texts.mapInArrow(frugal(outline), schema)
 
 
 def _join_words(outlines: DataFrame, common: Broadcast, unit: np.dtype) -> DataFrame:
@@ -218,7 +221,7 @@ def _join_words(outlines: DataFrame, common: Broadcast, unit: np.dtype) -> DataF
             lists, packed = pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed": packed})
 
-    return outlines.mapInArrow(join, "doc_id LONG, ids ARRAY<INT>, packed BINARY")
+    return outlines.mapInArrow(frugal(join), "doc_id LONG, ids ARRAY<INT>, packed BINARY")
 
 
 def _numbers(binaries: pa.Array, unit: np.dtype) -> np.ndarray:

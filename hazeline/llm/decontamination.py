@@ -25,6 +25,7 @@ from hazeline.llm.words import (
     sliced,
     split_words,
 )
+from hazeline.llm.workers import frugal
 from hazeline.operators.skew import join_in_blocks, join_lookup
 
 WINDOW_WORDS = 10
@@ -122,7 +123,8 @@ def _item_seeds(benchmark: DataFrame, window_words: int) -> DataFrame:
                 ids = batch["item_id"].take(owners[places[own]])
                 yield pa.record_batch({"item_id": ids, **seeds})
 
-    seeds = items.mapInArrow(fingerprint, f"item_id {dict(items.dtypes)['item_id']}, {_SEED}")
+    schema = f"item_id {dict(items.dtypes)['item_id']}, {_SEED}"
+    seeds = items.mapInArrow(frugal(fingerprint), schema)
     names = {name: f"item_{name}" for name in ("before", "gram", "after")}
     return seeds.drop("position").withColumnsRenamed(names).distinct()
 
@@ -159,7 +161,7 @@ def _document_seeds(docs: DataFrame, windows: Sequence[int], sieve: Broadcast) -
                 yield pa.record_batch({n: c.take(owners) for n, c in heads.items()} | seeds)
 
     texts = texts_of(docs).withColumn("key", row_key())
-    return texts.mapInArrow(fingerprint, f"key BINARY, doc_id LONG, n_words LONG, {_SEED}")
+    return texts.mapInArrow(frugal(fingerprint), f"key BINARY, doc_id LONG, n_words LONG, {_SEED}")
 
 
 def _gram_words(window: int) -> int:

@@ -22,6 +22,7 @@ from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.minhash import Similarity, link_tile, shingle_sets, signatures_of
 from hazeline.llm.words import sliced
+from hazeline.llm.workers import frugal
 from hazeline.operators import skew
 from hazeline.operators.components import connected_components
 
@@ -109,7 +110,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "doc_id LONG, key BINARY, n_shingles LONG, digest BINARY, signature ARRAY<LONG>"
-    sketches = texts.mapInArrow(sketch, schema)
+    sketches = texts.mapInArrow(frugal(sketch), schema)
     return sketches.withColumn("node", F.monotonically_increasing_id())
 
 

@@ -30,6 +30,7 @@ from hazeline.llm.words import (
     split_words,
     text_slices,
 )
+from hazeline.llm.workers import frugal, release_memory
 from hazeline.operators.skew import join_lookup
 
 THRESHOLD = 0.3
@@ -65,6 +66,7 @@ class ToxicityModel(NamedTuple):
             for rows in text_slices(texts):
                 owners, cues, values = _cue_features(texts[rows], self.cues)
                 margins[rows] += np.bincount(owners, values * self.weights[cues], len(texts[rows]))
+            release_memory()
             return pa.array(_sigmoid(margins))
 
         return toxicity(text.cast("string"))
@@ -139,7 +141,7 @@ def _choose_cues(rows: DataFrame, confirmed_share: float, prior: float, most: in
     schema = "bucket LONG, n INT, k INT, contexts LONG"
     counts = (
         rows.select("text", "toxic")
-        .mapInArrow(count, schema)
+        .mapInArrow(frugal(count), schema)
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.bit_or("contexts").alias("contexts"))
     )
@@ -170,7 +172,8 @@ def _examples(drawn: DataFrame, cues: np.ndarray) -> pa.Table:
             yield described.append_column("values", pa.ListArray.from_arrays(bounds, values))
 
     flags = "example LONG, positive BOOLEAN, unlabelled BOOLEAN"
-    described = drawn.mapInArrow(describe, f"{flags}, cues ARRAY<LONG>, values ARRAY<DOUBLE>")
+    schema = f"{flags}, cues ARRAY<LONG>, values ARRAY<DOUBLE>"
+    described = drawn.mapInArrow(frugal(describe), schema)
     return described.dropDuplicates(["example"]).toArrow().sort_by("example")
 
 
