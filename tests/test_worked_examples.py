@@ -4,9 +4,11 @@ import json
 import math
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from hazeline.audits import layers, raw, responses, runs
+from hazeline.models.apportionment import fit_profiles
 from hazeline.models.kriging import kriged_map
 from hazeline.models.mixtures import pollutant_correlations
 from hazeline.operators import skew
@@ -178,6 +180,11 @@ def test_a_map_from_one_site_says_that_its_variogram_is_assumed():
     assert set(values_of(cells, "variogram_assumed")) == {True}
 
 
+def test_a_fit_that_runs_out_of_passes_says_so():
+    amounts, start = frame("a DOUBLE, b DOUBLE", [(1.0, 2.0), (2.0, 4.0)]), np.ones((1, 2))
+    assert [fit_profiles(amounts, start, passes)[1] for passes in (1, 10)] == [False, True]
+
+
 def test_a_plume_that_arrives_three_hours_later_across_a_tile_edge():
     plume = [2 + math.sin(n * n) for n in range(100)]
     readings = table(
