@@ -12,6 +12,7 @@ A Spark row for every word and token, and putting these together again, costs se
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.words import hash_strings, offsets_of, sliced, slices_of
-from hazeline.llm.workers import frugal, release_memory
+from hazeline.llm.workers import Task, frugal, release_memory
 
 # The broadcast part of the word table takes at most this many bytes.
 COMMON_BYTES = 32 << 20
@@ -38,6 +39,9 @@ _SLICE_ITEMS = 1 << 18
 _AT_SPACES, _BEFORE_SPACES = r"\s+", r"(?= [\p{L}\p{N}])"
 _BEFORE_STOPS = "(?=[.,])(?<=[a-z])"
 
+_OUTLINE = "key BINARY, doc_id LONG, n_words LONG, outline BINARY"
+_ENCODED = "doc_id LONG, ids ARRAY<INT>, packed BINARY"
+
 
 def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Each row's ``doc_id``, its token ``ids``, and these ``packed`` as little-endian uint32.
@@ -49,30 +53,8 @@ def encode(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTE
     Every input row gets one output row, also if it is repeated or its id is null. A null or empty
     text has no ids, an empty frame gives no rows, and other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = _load(definition)
-    unit = np.min_scalar_type(max(tokenizer.get_vocab().values()) + 1)
-    drops_spaces = not tokenizer.encode(" ", add_special_tokens=False).ids
-    word_break = f"{_AT_SPACES if drops_spaces else _BEFORE_SPACES}|{_BEFORE_STOPS}"
-    words = F.split(F.coalesce("text", F.lit("")), word_break).alias("words")
-    texts = texts_of(docs).withColumn("key", row_key())
-
-    with Workspace(docs.sparkSession, "words") as work:
-        counts = texts.select(F.explode(words).alias("text")).groupBy("text").count()
-        table = work.keep(_encode_words(counts, definition, unit))
-        level = _highest_rare_level(table, common_bytes)
-        common = _broadcast(table.where(F.col("level") > level))
-        outlines = _outlines(texts.select("key", "doc_id", words), common)
-        if level < 0:
-            outlines = outlines.withColumn("rare", F.lit(b""))
-        else:
-            missing = work.keep(_other_words(texts.select("key", words), common))
-            # No key of this join is hot, as enough words to fill the broadcast are as frequent.
-            found = missing.join(table.where(F.col("level") <= level), "word").groupBy("key")
-            in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("ids").alias("ids"))))
-            rare = F.unhex(F.array_join(in_order["ids"], "")).alias("rare")
-            outlines = outlines.join(checkpoint(work.keep(found.agg(rare))), "key", "left")
-    return _join_words(outlines.drop("key"), common, unit)
+    rows, join_words = _prepare_encoding(docs, tokenizer_file, common_bytes)
+    return rows.mapInArrow(frugal(join_words), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -82,24 +64,63 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     decoder or with the byte-level one. Null and unknown ids are skipped, so a null or empty array
     gives an empty text. Repeated rows stay, and an earlier column ``decoded`` is replaced.
     """
-    pieces, separator = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"))
-    # The vocabulary's size is fixed by the tokenizer's file.
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(pieces)
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(_pieces(tokenizer_file))
 
     @F.arrow_udf("string")
-    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
-            lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-            for rows in slices_of(lengths, _SLICE_ITEMS):
-                matches = pc.index_in(id_lists[rows].flatten(), vocabulary.value["id"])
-                known = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
-                joined = vocabulary.value["piece"].take(matches.drop_null())
-                by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
-                texts = pc.binary_join(by_text, separator).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts])
+            yield from _join_pieces(id_lists, vocabulary)
             release_memory()
 
-    return encoded.withColumn("decoded", join_pieces("ids")).drop("ids")
+    return encoded.withColumn("decoded", decoded("ids")).drop("ids")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
+    """The rows of ``encode``, each with the ``decoded`` text that ``decode`` gives its ids.
+
+    Both joins share one Python step. Chaining the two functions would take two workers for each
+    task, and carry every id to the JVM and back.
+    """
+    rows, join_words = _prepare_encoding(docs, tokenizer_file, common_bytes)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_pieces(tokenizer_file))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in join_words(batches):
+            decoded = pa.concat_arrays(_join_pieces(batch["ids"], vocabulary))
+            yield batch.append_column("decoded", decoded)
+
+    return rows.mapInArrow(frugal(there_and_back), f"{_ENCODED}, decoded STRING")
+
+
+def _prepare_encoding(
+    docs: DataFrame, tokenizer_file: str, common_bytes: int
+) -> tuple[DataFrame, Task]:
+    """Build the word table; return a row for each text, and the task that turns it into ids."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = _load(definition)
+    unit = np.min_scalar_type(max(tokenizer.get_vocab().values()) + 1)
+    drops_spaces = not tokenizer.encode(" ", add_special_tokens=False).ids
+    word_break = f"{_AT_SPACES if drops_spaces else _BEFORE_SPACES}|{_BEFORE_STOPS}"
+    words = F.split(F.coalesce("text", F.lit("")), word_break).alias("words")
+    texts = texts_of(docs)
+    split = texts.select(row_key().alias("key"), "doc_id", words)
+
+    with Workspace(docs.sparkSession, "words") as work:
+        counts = texts.select(F.explode(words).alias("text")).groupBy("text").count()
+        table = work.keep(_encode_words(counts, definition, unit))
+        level = _highest_rare_level(table, common_bytes)
+        common = _broadcast(table.where(F.col("level") > level))
+        outline, join_words = partial(_outline, common), partial(_join_words, common, unit)
+        if level < 0:
+            return split, lambda batches: join_words(map(_without_rare_words, outline(batches)))
+
+        missing = work.keep(_other_words(split.drop("doc_id"), common))
+        # No key of this join is hot, as enough words to fill the broadcast are as frequent.
+        found = missing.join(table.where(F.col("level") <= level), "word").groupBy("key")
+        in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("ids").alias("ids"))))
+        rare = found.agg(F.unhex(F.array_join(in_order["ids"], "")).alias("rare"))
+        outlines = split.mapInArrow(frugal(outline), _OUTLINE)
+        return outlines.join(checkpoint(work.keep(rare)), "key", "left"), join_words
 
 
 def _load(definition: str) -> Tokenizer:
@@ -181,47 +202,61 @@ def _other_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     return texts.mapInArrow(frugal(find), "key BINARY, position LONG, word STRING")
 
 
-def _outlines(texts: DataFrame, common: Broadcast) -> DataFrame:
+def _outline(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its words' numbers, compressed with all lowest bytes first and so on."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch, bounds, numbers in _with_word_numbers(batches, common):
+        by_text = np.split(numbers.view(np.uint8).reshape(-1, 4), bounds[1:-1])
+        outlines = [compress(digits.T.tobytes()) for digits in by_text]
+        names = {name: batch[name] for name in ("key", "doc_id")}
+        yield pa.record_batch({**names, "n_words": np.diff(bounds), "outline": outlines})
 
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch, bounds, numbers in _with_word_numbers(batches, common):
-            by_text = np.split(numbers.view(np.uint8).reshape(-1, 4), bounds[1:-1])
-            outlines = [compress(digits.T.tobytes()) for digits in by_text]
-            names = {name: batch[name] for name in ("key", "doc_id")}
-            yield pa.record_batch({**names, "n_words": np.diff(bounds), "outline": outlines})
 
-    schema = "key BINARY, doc_id LONG, n_words LONG, outline BINARY"
-    return texts.mapInArrow(frugal(outline), schema)
+def _without_rare_words(outlines: pa.RecordBatch) -> pa.RecordBatch:
+    return outlines.append_column("rare", pa.nulls(len(outlines), pa.binary()))
 
 
-def _join_words(outlines: DataFrame, common: Broadcast, unit: np.dtype) -> DataFrame:
-    """Put the ids of each text's ``rare`` words, in their order, between those of the common."""
+def _with_common_ids(
+    batches: Iterable[pa.RecordBatch], common: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """Some outlines at a time, the bounds of their words, and each word's ids; null if rare."""
+    expand, ids = zstandard.ZstdDecompressor().decompress, common.value[-1]
+    for batch in batches:
+        lengths = batch["n_words"].to_numpy()
+        for rows in slices_of(lengths, _SLICE_ITEMS):
+            planes = map(expand, batch["outline"][rows].to_pylist())
+            digits = np.hstack([np.frombuffer(p, np.uint8).reshape(4, -1) for p in planes])
+            numbers = np.frombuffer(digits.T.tobytes(), "<i4")
+            words = ids.take(pa.array(numbers - 1, mask=numbers == 0))
+            yield batch[rows], offsets_of(lengths[rows]), words
 
-    def with_common_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        expand, ids = zstandard.ZstdDecompressor().decompress, common.value[-1]
-        for batch in batches:
-            lengths = batch["n_words"].to_numpy()
-            for rows in slices_of(lengths, _SLICE_ITEMS):
-                planes = map(expand, batch["outline"][rows].to_pylist())
-                digits = np.hstack([np.frombuffer(p, np.uint8).reshape(4, -1) for p in planes])
-                numbers = np.frombuffer(digits.T.tobytes(), "<i4")
-                words = ids.take(pa.array(numbers - 1, mask=numbers == 0))
-                yield batch[rows], offsets_of(lengths[rows]), words
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.iinfo(unit).max
-        for batch, bounds, words in with_common_ids(batches):
-            rare = _numbers(batch["rare"].drop_null(), unit)
-            rare_words = _binaries(rare, np.append(0, np.flatnonzero(rare == end) + 1))
-            marked = _numbers(pc.replace_with_mask(words, words.is_null(), rare_words), unit)
-            offsets = np.append(0, np.flatnonzero(marked == end) + 1)[bounds] - bounds
-            ids = marked[marked != end].astype("<i4")
-            lists, packed = pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed": packed})
-
-    return outlines.mapInArrow(frugal(join), "doc_id LONG, ids ARRAY<INT>, packed BINARY")
+
+def _join_words(
+    common: Broadcast, unit: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put the ids of each text's ``rare`` words, in their order, between those of the common."""
+    end = np.iinfo(unit).max
+    for batch, bounds, words in _with_common_ids(batches, common):
+        rare = _numbers(batch["rare"].drop_null(), unit)
+        rare_words = _binaries(rare, np.append(0, np.flatnonzero(rare == end) + 1))
+        marked = _numbers(pc.replace_with_mask(words, words.is_null(), rare_words), unit)
+        offsets = np.append(0, np.flatnonzero(marked == end) + 1)[bounds] - bounds
+        ids = marked[marked != end].astype("<i4")
+        lists, packed = pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "packed": packed})
+
+
+def _join_pieces(id_lists: pa.Array, vocabulary: Broadcast) -> Iterator[pa.Array]:
+    """The texts that lists of ids stand for, some at a time."""
+    pieces, separator = vocabulary.value
+    lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+    for rows in slices_of(lengths, _SLICE_ITEMS):
+        matches = pc.index_in(id_lists[rows].flatten(), pieces["id"])
+        known = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+        joined = pieces["piece"].take(matches.drop_null())
+        by_text = pa.ListArray.from_arrays(known[offsets_of(lengths[rows])], joined)
+        texts = pc.binary_join(by_text, separator).to_pylist()
+        yield pa.array([text.decode(errors="replace") for text in texts])
 
 
 def _numbers(binaries: pa.Array, unit: np.dtype) -> np.ndarray:
@@ -236,8 +271,9 @@ def _binaries(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
-def _pieces(definition: str) -> tuple[pa.RecordBatch, bytes]:
-    """The bytes that each id stands for, and those between two pieces."""
+def _pieces(tokenizer_file: str) -> tuple[pa.RecordBatch, bytes]:
+    """The bytes that each id stands for, and those between pieces; the file bounds their size."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = _load(definition).get_vocab(with_added_tokens=True)
     decoder = json.loads(definition).get("decoder")
     if decoder is None:

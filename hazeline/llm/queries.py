@@ -87,14 +87,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    encoded = bpe.encode(read_corpus(spark, sf_dir), tokenizer_file()).select(
+    return bpe.round_trip(read_corpus(spark, sf_dir), tokenizer_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, tokenizer_file())
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

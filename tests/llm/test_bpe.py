@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from hazeline.llm import bpe
 from hazeline.llm.corpus import WORD_TOKENIZER, tokenizer_file
-from tests.llm.samples import ODD_ROWS, documents, frame, prose, tally
+from tests.llm.samples import ODD_ROWS, documents, frame, physical_plan, prose, tally
 
 PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\u2028", "\x00", "\u0301", "\ufeff", "'s", "'"]
 PARTS += "ΟΔΟΣ İ e 漢字 😀 42 . <|endoftext|> <|ENDOFTEXT|> </w> Word word ß".split()
@@ -29,6 +29,9 @@ def test_ids_and_texts_equal_those_of_the_tokenizer(spark, name, common_bytes):
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, struct.pack(f"<{len(ids)}I", *ids), decoded))
     assert tally(found) == tally(expected)
+    at_once = bpe.round_trip(documents(spark, rows), path, common_bytes)
+    assert physical_plan(at_once).count("MapInArrow") == 1 + (common_bytes < bpe.COMMON_BYTES)
+    assert tally(at_once.drop("ids").collect()) == tally(expected)
 
 
 def test_decoding_skips_what_is_no_id_and_keeps_other_columns(spark):
@@ -43,3 +46,4 @@ def test_decoding_skips_what_is_no_id_and_keeps_other_columns(spark):
 def test_an_empty_table(spark):
     encoded = bpe.encode(documents(spark, []), tokenizer_file())
     assert bpe.decode(encoded, tokenizer_file()).collect() == []
+    assert bpe.round_trip(documents(spark, []), tokenizer_file()).collect() == []
