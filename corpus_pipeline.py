@@ -9,7 +9,6 @@ text leave the second stage once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.lineage import checkpoint
 from hazeline.llm import bpe
 from hazeline.llm.corpus import learn_toxicity, read_corpus, tokenizer_file
 from hazeline.llm.decontamination import drop_contaminated
@@ -51,10 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``token_ids`` and their ``decoded`` text."""
-    # Decoding stored ids takes one Python worker per task; right after encoding it would take two.
-    encoded = checkpoint(bpe.encode(docs, tokenizer_file()).select("doc_id", "ids"))
-    counted = encoded.selectExpr("doc_id", "bigint(size(ids)) n_tokens", "ids token_ids", "ids")
-    return bpe.decode(counted, tokenizer_file())
+    tokens = bpe.round_trip(docs, tokenizer_file())
+    return tokens.selectExpr("doc_id", "bigint(size(ids)) n_tokens", "ids token_ids", "decoded")
 
 
 STAGES = [
