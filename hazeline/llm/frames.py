@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import Scratch
+from hazeline.operators.skew import join_lookup
+
+# Lookups of keys have very short rows, whose hash tables take several times their measured size.
+KEY_BROADCAST_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +23,18 @@ def row_key() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", doc_id, "text"), 256), 1, 32))
 
 
+def match_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Each whole ``row`` and its ``key`` after a semi or anti join with distinct row keys.
+
+    Equal rows differ only in where they were read, so that is what spreads a much repeated one.
+    """
+    keyed = docs.select(
+        row_key().alias("key"), F.struct("*").alias("row"), F.spark_partition_id().alias("origin")
+    )
+    matched = join_lookup(keyed, keys.select("key"), ["key"], "origin", how, KEY_BROADCAST_BYTES)
+    return matched.drop("origin")
+
+
 class Workspace(Scratch):
     """Shared storage for a job's steps that frees a step's shuffle files once it is written."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import checkpoint
-from hazeline.llm.frames import Workspace, row_key, texts_of
+from hazeline.llm.frames import KEY_BROADCAST_BYTES, Workspace, match_rows, row_key, texts_of
 from hazeline.llm.minhash import Similarity, link_tile, shingle_sets, signatures_of
 from hazeline.llm.words import sliced
 from hazeline.llm.workers import frugal
@@ -29,8 +29,7 @@ from hazeline.operators.components import connected_components
 # A tile holds one or two blocks of about this many bytes of texts and signatures.
 BLOCK_BYTES = 4 << 20
 
-# These lookups have very short rows, whose hash tables take several times their measured size.
-join_lookup = partial(skew.join_lookup, broadcast_bytes=4 << 20)
+join_lookup = partial(skew.join_lookup, broadcast_bytes=KEY_BROADCAST_BYTES)
 
 
 def near_duplicate_groups(
@@ -53,17 +52,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each group: that with the least id, null ids coming last.
 
-    Texts without words all stay, but rows that repeat both id and text stay once.
+    Texts without words all stay, but rows that repeat both id and text stay once. Only the keys of
+    the rows that go or repeat meet the documents, which are not shuffled while these keys are few.
     """
     rows = _with_leaders(docs, similarity, BLOCK_BYTES)
-    leaders = rows.where("leader IS NULL OR leader.key = key").select("key")
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    leads = F.expr("leader IS NULL OR leader.key = key").alias("leads")
+    exceptions = checkpoint(rows.groupBy("key", leads).count().where("count > 1 OR NOT leads"))
+    kept, repeated = match_rows(docs, exceptions, "left_anti"), exceptions.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(match_rows(docs, repeated, "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Each row's ``key`` and the ``leader`` of its group, which is null if the row is alone."""
-    texts = texts_of(docs).withColumn("key", row_key())
+    texts = texts_of(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.keep(_sketch(texts, similarity))
         worded = sketches.where("n_shingles > 0")
@@ -110,7 +113,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "doc_id LONG, key BINARY, n_shingles LONG, digest BINARY, signature ARRAY<LONG>"
-    sketches = texts.mapInArrow(frugal(sketch), schema)
+    sketches = texts.withColumn("key", row_key()).mapInArrow(frugal(sketch), schema)
     return sketches.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -142,7 +145,7 @@ def _possible_members(
     prefixes = postings.groupBy("node").agg(
         F.slice(rarest_first, 1, prefix_length).alias("prefix"), F.sum("n").alias("typicality")
     )
-    wanted = join_lookup(texts.drop("doc_id"), nodes.select("key"), ["key"], "key", "left_semi")
+    wanted = match_rows(texts, nodes, "left_semi").select("key", "row.text")
     size = F.octet_length("text") + 16 * similarity.coordinates
     members = nodes.join(prefixes, "node").join(wanted.dropDuplicates(["key"]), "key")
     return work.keep(members.withColumn("size", size).drop("key"))

@@ -7,7 +7,7 @@ import pytest
 
 from hazeline.llm.minhash import Similarity, shingle_sets, signatures_of
 from hazeline.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
-from tests.llm.samples import ODD_ROWS, documents, prose, tally
+from tests.llm.samples import ODD_ROWS, documents, physical_plan, prose, tally
 
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
@@ -62,6 +62,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert tally(kept.select("doc_id", "text").collect()) == tally({rows[1], *ODD_ROWS})
 
 
+def test_documents_are_not_shuffled_to_drop_a_few_of_them(spark):
+    rows = [(1, "one text twice"), (2, "One text twice"), (3, "another text"), (4, None)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
