@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.lineage import checkpoint
-from hazeline.llm.frames import Workspace, row_key, texts_of
+from hazeline.llm.frames import Workspace, match_rows, row_key, texts_of
 from hazeline.llm.spans import merge_spans
 from hazeline.llm.words import (
     AT_PUNCTUATION,
@@ -26,7 +26,7 @@ from hazeline.llm.words import (
     split_words,
 )
 from hazeline.llm.workers import frugal
-from hazeline.operators.skew import join_in_blocks, join_lookup
+from hazeline.operators.skew import join_in_blocks
 
 WINDOW_WORDS = 10
 
@@ -57,16 +57,28 @@ def find_contamination(
     no words, and an item without words no window. An item with a null id hits words but is not
     listed. An empty benchmark hits nothing. Other columns are ignored.
     """
-    return _scan(docs, benchmark, window_words).drop("key")
+    with Workspace(docs.sparkSession, "contamination") as work:
+        rows, hits = _scan(docs, benchmark, window_words, work)
+        found = hits.groupBy("key").agg(
+            F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("items")
+        )
+        rows = rows.join(found, "key", "left").select(
+            "doc_id",
+            "n_words",
+            F.coalesce(merge_spans(F.col("spans")), F.array()).alias("spans"),
+            F.coalesce(F.sort_array("items"), F.array()).alias("items"),
+        )
+        n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+        return checkpoint(rows.withColumn("n_hit", n_hit))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The whole rows in which ``find_contamination`` finds nothing."""
-    hit = _scan(docs, benchmark, window_words).where("n_hit > 0").select("key").distinct()
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return join_lookup(keyed, hit, ["key"], "key", "left_anti").select("row.*")
+    with Workspace(docs.sparkSession, "contamination") as work:
+        _, hits = _scan(docs, benchmark, window_words, work)
+        return match_rows(docs, hits.select("key").distinct(), "left_anti").select("row.*")
 
 
 def winnow(grams: np.ndarray, window_starts: np.ndarray, grams_per_window: int) -> np.ndarray:
@@ -82,29 +94,20 @@ def winnow(grams: np.ndarray, window_starts: np.ndarray, grams_per_window: int)
     return np.flatnonzero(chosen)
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``key`` and number of words, and the spans that each key shares with an item."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    with Workspace(docs.sparkSession, "contamination") as work:
-        item_seeds = work.keep(_item_seeds(benchmark, window_words))
-        per_window = dict(item_seeds.groupBy("window").count().collect())
-        sieve = _sieve(item_seeds, sum(per_window.values()))
-        scanned = work.keep(_document_seeds(docs, sorted(per_window), sieve))
-
-        seeds = scanned.where("position IS NOT NULL").drop("doc_id", "n_words").distinct()
-        meetings = join_in_blocks(item_seeds, seeds, ["fingerprint", "window"])
-        found = _extend(meetings).groupBy("key").agg(
-            F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("items")
-        )
-        rows = scanned.where("position IS NULL").join(found, "key", "left").select(
-            "key",
-            "doc_id",
-            "n_words",
-            F.coalesce(merge_spans(F.col("spans")), F.array()).alias("spans"),
-            F.coalesce(F.sort_array("items"), F.array()).alias("items"),
-        )
-        n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-        return checkpoint(rows.withColumn("n_hit", n_hit))
+    item_seeds = work.keep(_item_seeds(benchmark, window_words))
+    per_window = dict(item_seeds.groupBy("window").count().collect())
+    sieve = _sieve(item_seeds, sum(per_window.values()))
+    scanned = work.keep(_document_seeds(docs, sorted(per_window), sieve))
+
+    rows = scanned.where("position IS NULL").select("key", "doc_id", "n_words")
+    seeds = scanned.where("position IS NOT NULL").drop("doc_id", "n_words").distinct()
+    return rows, _extend(join_in_blocks(item_seeds, seeds, ["fingerprint", "window"]))
 
 
 def _item_seeds(benchmark: DataFrame, window_words: int) -> DataFrame:
