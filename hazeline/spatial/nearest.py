@@ -14,6 +14,7 @@ from hazeline.spatial.cells import CELL, with_cells_in_reach, with_home_cell
 
 OTHER = ("other_lat", "other_lon")
 _CURVE_BITS = 31
+_FARTHEST_KM = math.pi * EARTH_RADIUS_KM
 
 # Distances are compared to the millimetre, so a search must reach a little beyond its bound.
 _TIE_KM = 2e-6
@@ -28,7 +29,7 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     """
     level, size = F.col("level"), F.pow(2, "level")
     searching = checkpoint(
-        _with_sure_radius(points, count)
+        with_sure_radius(points, count)
         .withColumn("level", F.ceil(F.log2(2 * F.col("radius"))).cast("int"))
         .withColumns(position_km())
     )
@@ -47,24 +48,37 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     return nearest.select(*SITE, "place", *OTHER, "distance_km")
 
 
-def _with_sure_radius(points: DataFrame, count: int) -> DataFrame:
-    """Any ``count`` other points give a bound; those next on a Z-order curve give a tight one."""
+def with_sure_radius(points: DataFrame, count: int) -> DataFrame:
+    """Each point with a ``radius`` that holds ``count`` others, or all if there are no more.
+
+    Any other points give a bound; those next on a Z-order curve give a tight one. The curve is
+    cut into one stretch per task. The few points at the ends of all stretches then form one more,
+    in which they meet their neighbours across the cuts.
+    """
     stretches = (
-        points.withColumn("curve", _z_order())
+        points.withColumns({"curve": _z_order(), "radius": F.lit(_FARTHEST_KM)})
         .repartitionByRange("curve", *SITE)
         .withColumn("stretch", F.spark_partition_id())
     )
+    ends_together = F.when(F.col("at_end"), -1).otherwise(F.col("stretch"))
+    overlapped = _tighten(stretches, count).withColumn("stretch", ends_together)
+    return _tighten(overlapped, count).select(*SITE, (F.col("radius") + _TIE_KM).alias("radius"))
+
+
+def _tighten(stretches: DataFrame, count: int) -> DataFrame:
+    """Lower each radius by the points beside it in its stretch; ``at_end`` if some are missing."""
     along = Window.partitionBy("stretch").orderBy("curve", *SITE)
     steps = [step for step in range(-count, count + 1) if step]
     point = F.struct(*SITE)
     beside = {f"beside{i}": F.lead(point, step).over(along) for i, step in enumerate(steps)}
-    farthest = math.pi * EARTH_RADIUS_KM
+    known = F.col("radius")
     distances = [
-        F.when(F.isnull(name), farthest).otherwise(distance_km(*SITE, f"{name}.lat", f"{name}.lon"))
+        F.when(F.isnull(name), known).otherwise(distance_km(*SITE, f"{name}.lat", f"{name}.lon"))
         for name in beside
     ]
-    radius = F.sort_array(F.array(*distances))[count - 1] + _TIE_KM
-    return stretches.withColumns(beside).select(*SITE, radius.alias("radius"))
+    radius = F.least(known, F.sort_array(F.array(*distances))[count - 1]).alias("radius")
+    at_end = F.greatest(*map(F.isnull, beside)).alias("at_end")
+    return stretches.withColumns(beside).select(*SITE, "curve", "stretch", radius, at_end)
 
 
 def _z_order() -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hazeline.reports.timelines import fill_hourly_series
 from hazeline.sources.snapshot import stored_readings
 from hazeline.spatial import queries, sql
+from hazeline.spatial.nearest import with_sure_radius
 from hazeline.spatial.neighbourhood import neighbour_check
 from hazeline.spatial.stand_ins import fill_from_neighbours
 from tests.awkward import write_snapshot
-from tests.builders import reading
+from tests.builders import frame, reading, values_of
 from tests.compare import assert_matches_sql
 
 
@@ -49,6 +50,13 @@ def test_search_matches_brute_force(spark, crowded, many_tasks, query, statement
     assert_matches_sql(query(spark, crowded), statement, crowded)
 
 
+def test_sites_in_short_stretches_of_the_curve_do_not_search_the_whole_earth(many_tasks):
+    # A hundredth of a degree along a meridian is 1.112 km. Each task gets one or two sites.
+    sites = frame("lat DOUBLE, lon DOUBLE", [(50 + n / 100, 30.0) for n in range(10)])
+    radii = values_of(with_sure_radius(sites, 3), "radius")
+    assert radii == pytest.approx([2.224] * 8 + [3.336] * 2, abs=1e-3)
+
+
 def test_neighbours_are_the_same_when_crowded_cells_are_cut_into_blocks(spark, crowded):
     result = neighbour_check(stored_readings(spark, crowded), block_sites=50)
     assert_matches_sql(result, sql.NEIGHBOUR_CHECK_SQL, crowded)
