@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.calendar import days_between
@@ -51,16 +51,16 @@ class Dialect:
 
 
 # Derby measures text in UTF-16 units, casts timestamps through the JVM's zone and has no NaN or
-# infinity, which are stored as the outermost finite numbers.
+# infinity. These are stored just within the largest finite number, which data uses as a sentinel.
 DERBY = Dialect(
     delete_keys="MERGE INTO {table} t USING {stage} s ON {match} WHEN MATCHED THEN DELETE",
     time_from_text="TIMESTAMP({})",
     time_field="{}(ts_local)",
     units_per_character=2,
     stand_ins={
-        -math.inf: -sys.float_info.max,
-        math.inf: math.nextafter(sys.float_info.max, 0),
-        math.nan: sys.float_info.max,
+        -math.inf: -math.nextafter(sys.float_info.max, 0),
+        math.inf: math.nextafter(math.nextafter(sys.float_info.max, 0), 0),
+        math.nan: math.nextafter(sys.float_info.max, 0),
     },
 )
 
@@ -193,6 +193,12 @@ class SqlTable:
             "aqi": "INTEGER",
         }
 
+    def _unreserved(self, name: str) -> Column:
+        """A column whose load fails on a number that would be read back as NaN or infinity."""
+        reserved = F.col(name).isin(*self.dialect.stand_ins.values())
+        failure = F.raise_error(f"{name} holds a number that this database reserves")
+        return F.when(reserved, failure).otherwise(F.col(name))
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A table of this run's own that holds the rows."""
@@ -203,6 +209,7 @@ class SqlTable:
             .fillna(_NULL_TEXT, list(TEXT_WIDTHS))
         )
         if self.dialect.stand_ins:
+            staged = staged.withColumns({name: self._unreserved(name) for name in _DOUBLES})
             staged = staged.replace(dict(self.dialect.stand_ins), subset=_DOUBLES)
         with self._transaction() as connection:
             _execute(connection, self.staging_statement(stage))

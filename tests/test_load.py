@@ -1,4 +1,5 @@
 import math
+import sys
 from datetime import datetime, timedelta
 
 import duckdb
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from hazeline.operators.spans import date_spans
 from hazeline.plans import load, runs, upkeep
@@ -336,3 +338,15 @@ def test_the_standard_dialects_statements_replace_days_spans_and_keys(spark):
         found = stored.select("ts_local::VARCHAR, ts_day, ts_minute, aqi").fetchall()
         assert sorted(found) == [(times[2], 7, 2, 4), (times[3], 8, 2, 1)]
         assert "day_local" in str(database.sql("SELECT sql FROM duckdb_indexes()").fetchall())
+
+
+def test_the_database_returns_extreme_numbers_unchanged_or_refuses_them(database):
+    largest = sys.float_info.max
+    amounts = [-math.inf, -largest, largest, math.inf]
+    rows = [run_row(f"{SUMMER_DAY} 0{n}:00", co_ugm3=amount) for n, amount in enumerate(amounts)]
+    database.ensure()
+    database.replace_days(runs_of(*rows), [SUMMER_DAY])
+    reserved = run_row(f"{SUMMER_DAY} 05:00", co_ugm3=math.nextafter(largest, 0))
+    with pytest.raises(SparkRuntimeException, match="co_ugm3 holds a number"):
+        database.replace_days(runs_of(reserved), [SUMMER_DAY])
+    assert values_of(database.read(), "co_ugm3") == amounts
