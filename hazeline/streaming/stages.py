@@ -1,6 +1,8 @@
 """The clean and load stages, run as files arrive."""
 
 import hashlib
+import operator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from hazeline.plans.load import load_usable_days
 from hazeline.plans.outcomes import Status, days_with
 from hazeline.plans.targets import DayTarget
 from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, RUN, SITE
+from hazeline.sources.files import concurrently
 from hazeline.sources.journal import Journal
 from hazeline.sources.processed import PROCESSED_ROW, ProcessedLayer
 from hazeline.sources.quarantine import Quarantine
@@ -88,8 +91,9 @@ def follow_loading(
     def apply(arrivals: DataFrame, _: int) -> None:
         files = processed.arrived_files(arrivals)
         runs, days = processed.read_files(files, delivered=True), {file.batch_day for file in files}
-        quarantine.add(rejected_as_delivered(runs))
-        target.merge_versions(usable_rows(prepare(runs)), RUN.names, days, writer)
+        set_aside = partial(quarantine.add, rejected_as_delivered(runs))
+        merge = partial(target.merge_versions, usable_rows(prepare(runs)), RUN.names, days, writer)
+        concurrently(target.spark, operator.call, [set_aside, merge])
 
     return settings.start(processed.arrivals(settings.max_bytes_per_trigger), apply)
 
@@ -110,7 +114,9 @@ def follow_raw_into_table(
         offered = with_texts(arrived).withColumns(
             {"aqi": F.col("aqi").cast("int"), "run_tag": F.lit(None).cast("string")}
         )
-        quarantine.add(rejected_as_delivered(offered.where(~all_present(*KEY))))
-        target.merge_versions(offered.where(all_present(*KEY)), ["landed_at"])
+        keyed = all_present(*KEY)
+        set_aside = partial(quarantine.add, rejected_as_delivered(offered.where(~keyed)))
+        merge = partial(target.merge_versions, offered.where(keyed), ["landed_at"])
+        concurrently(target.spark, operator.call, [set_aside, merge])
 
     return settings.start(readings, apply)
