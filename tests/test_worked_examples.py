@@ -9,6 +9,7 @@ import pytest
 
 from hazeline.audits import layers, raw, responses, runs
 from hazeline.models.apportionment import fit_profiles
+from hazeline.models.filling import impute_pm25
 from hazeline.models.kriging import kriged_map
 from hazeline.models.mixtures import pollutant_correlations
 from hazeline.operators import skew
@@ -201,3 +202,21 @@ def test_more_crowded_keys_than_can_be_listed_join_the_same(spark, monkeypatch):
     right = spark.range(100).selectExpr("IF(id < 60, 0, id % 5) AS key", "id")
     left = spark.range(5).toDF("key")
     assert values_of(skew.join_in_blocks(left, right, ["key"], block_rows=2), "id") == [*range(100)]
+
+
+def test_a_pattern_with_two_training_rows_gets_the_same_ridge_regression():
+    # In logs the rows are (0, 1) and (2, 3), and the intercept is pulled towards their mean of 2:
+    # 2.1 a + 2 b = 4.2 and 2 a + 4.1 b = 6 give a = 5.22 / 4.61 and b = 4.2 / 4.61.
+    training = [
+        reading(f"2025-09-06 0{x}:00", pm10_ugm3=math.expm1(x), pm25_ugm3=math.expm1(x + 1))
+        for x in (0, 2)
+    ]
+    imputed = impute_pm25(table(training, [reading("2025-09-07", pm10_ugm3=math.expm1(4))]))
+    expected = math.expm1((5.22 + 4 * 4.2) / 4.61)
+    assert values_of(imputed, "imputed_pm25") == [pytest.approx(expected)]
+
+
+def test_a_scale_of_over_a_thousand_bands_is_used_whole():
+    bands = frame("pollutant_bands", [("pm25_ugm3", n, float(n)) for n in range(1, 1101)])
+    found = compliance.dominant_pollutant(table(series("pm25_ugm3", [1.5, 1050.5])), bands)
+    assert values_of(found, "band_aqi") == [1, 1050]
