@@ -10,6 +10,7 @@ the most typical node of its lists, which settles a group of near copies in line
 pass covers every pair that still has different labels on some list, so no candidate is left out.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +27,8 @@ from hazeline.llm.workers import frugal
 from hazeline.operators import skew
 from hazeline.operators.components import connected_components
 
-# A tile holds one or two blocks of about this many bytes of texts and signatures.
+# A tile holds one or two blocks of at most about this many bytes of texts and signatures. Blocks
+# are smaller where one would be more than a task's share of the work.
 BLOCK_BYTES = 4 << 20
 
 join_lookup = partial(skew.join_lookup, broadcast_bytes=KEY_BROADCAST_BYTES)
@@ -170,7 +172,8 @@ def _tiles_around_pivots(lists: DataFrame, block_bytes: int) -> DataFrame:
     pivots = lists.groupBy("posting").agg(F.max("pivot").alias("pivot"))
     offered = join_lookup(lists.drop("pivot"), pivots, ["posting"], "node")
     placed = checkpoint(offered.groupBy("node", "size").agg(F.max("pivot")["node"].alias("hub")))
-    hubs = placed.groupBy("hub").agg(F.ceil(F.sum("size") / block_bytes).alias("blocks"))
+    block_bytes = min(block_bytes, _per_task(placed, F.col("size")) / 2)
+    hubs = placed.groupBy("hub").agg(_blocks_for(F.lit(True), block_bytes).alias("blocks"))
     residents = join_lookup(placed, hubs, ["hub"], "node").select(
         "node", "hub", _block_among(F.col("blocks")).alias("block"), F.lit(False).alias("guest")
     )
@@ -193,12 +196,11 @@ def _tiles_of_open_lists(lists: DataFrame, block_bytes: int) -> DataFrame:
     listed = join_lookup(lists, hubs.where("open").drop("open"), ["posting"], "node")
     placed = checkpoint(listed.select("hub", "node", "label", "size").distinct())
     outside = F.col("label") != F.col("hub")
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / block_bytes)
-
+    pairs = placed.groupBy("hub").agg((_bytes_of(outside) * F.sum("size")).alias("area"))
+    block_bytes = min(block_bytes, math.sqrt(_per_task(pairs, F.col("area"))))
     sizes = placed.groupBy("hub").agg(
-        blocks_for(outside).alias("outer"), blocks_for(~outside).alias("inner")
+        _blocks_for(outside, block_bytes).alias("outer"),
+        _blocks_for(~outside, block_bytes).alias("inner"),
     )
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(outside, _block_among(outer)).otherwise(outer + _block_among(inner))
@@ -212,6 +214,20 @@ def _tiles_of_open_lists(lists: DataFrame, block_bytes: int) -> DataFrame:
     return needed.select(tile.alias("tile"), "node", "label", F.lit(False).alias("guest"))
 
 
+def _per_task(rows: DataFrame, work: Column) -> float:
+    """The rows' work in all, divided among the tasks of a shuffle."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.agg(F.sum(work)).first()[0] or 1) / tasks
+
+
+def _bytes_of(chosen: Column) -> Column:
+    return F.sum(F.when(chosen, F.col("size")).otherwise(0)).cast("double")
+
+
+def _blocks_for(chosen: Column, block_bytes: float) -> Column:
+    return F.least(F.ceil(_bytes_of(chosen) / block_bytes), F.count_if(chosen))
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 

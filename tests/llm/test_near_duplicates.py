@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hazeline.llm import near_duplicates
 from hazeline.llm.minhash import Similarity, shingle_sets, signatures_of
 from hazeline.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import ODD_ROWS, documents, physical_plan, prose, tally
@@ -69,6 +70,20 @@ def test_documents_are_not_shuffled_to_drop_a_few_of_them(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
 
 
+def test_one_group_of_near_copies_is_shared_among_the_tasks(spark, monkeypatch):
+    link, tile_rows = near_duplicates._link, []
+
+    def measured(tiles, *others):
+        tile_rows.extend(n for _, n in tiles.groupBy("tile").count().collect())
+        return link(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_link", measured)
+    text = " ".join(prose(1, 100))
+    found = near_duplicate_groups(documents(spark, [(n, f"{text} {n}") for n in range(800)]))
+    assert tally(found.select("component_id").collect()) == {(0,): 800}
+    assert max(tile_rows) <= 800 / 8
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
