@@ -23,22 +23,22 @@ _BOXES = ("div", "section")
 
 
 class Template(NamedTuple):
-    """What a host's pages have in common.
+    """What the pages of a layout have in common.
 
-    ``weights`` has each slot's usual amount of fresh prose, and ``fixtures`` the slots of every
-    page. ``texts`` has the template's own texts with their order. Of the roles, ``lists`` repeat
+    ``weights`` has each slot's usual amount of fresh prose, and ``support`` its number of
+    pages. ``texts`` has the template's own texts with their order. Of the roles, ``lists`` repeat
     a varying number of times, and ``records`` repeat together with some fixed text, as a reader's
     comment does with its reply link.
     """
 
     weights: Mapping[int, float]
     texts: Mapping[int, int]
-    fixtures: Set[int] = frozenset()
+    support: Mapping[int, int]
     lists: Set[int] = frozenset()
     records: Set[int] = frozenset()
 
 
-NO_TEMPLATE = Template({}, {})
+NO_TEMPLATE = Template({}, {}, {})
 
 
 def article_blocks(page: Page, template: Template = NO_TEMPLATE) -> list[str]:
@@ -173,7 +173,16 @@ class _FittedPage:
         if self.fixed[index]:
             inner = (self.containers[n] for n in self._subtree(index)[1:])
             return any(item.tag in _BOXES and item.role in template.lists for item in inner)
-        return box.slot in template.fixtures and self._is_bare(index) and not self._is_bare(body)
+        return self._is_bare(index) and not self._is_bare(body) and self._is_fixture(index, body)
+
+    def _is_fixture(self, index: int, body: int) -> bool:
+        """Whether a box is on every page that has the container around both it and the body."""
+        support, around = self.template.support, index
+        if (pages := support.get(self.containers[index].slot)) is None:
+            return False
+        while body not in self._subtree(around):
+            around = self.containers[around].parent
+        return pages == support.get(self.containers[around].slot)
 
     def _is_bare(self, index: int) -> bool:
         return all(block.bare for block in self.own_blocks[index])

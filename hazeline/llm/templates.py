@@ -1,13 +1,14 @@
-"""Extract the main text of web pages by deducing each host's template.
+"""Extract the main text of web pages by deducing the template of each layout of a host.
 
 A token is a container or a text block together with its path in the page; a container also counts
 with its place among like siblings. Tokens that one part of a template writes occur equally often on
-every page of the host, so they share their occurrence vector and form an equivalence class (Arasu
+every page of a layout, so they share their occurrence vector and form an equivalence class (Arasu
 and Garcia-Molina, 2003). The frequent, properly nested classes are the template, and the text that
 they do not account for fills its slots.
 
 Vectors are compared by a sum of hashes, which adds up in any order. So every page counts towards
-its host's template, and no task ever holds the pages of a host.
+its template, and no task ever holds the pages of a host. Nor does a row hold a whole template,
+which may grow with the host: a page is joined to the part that concerns its own containers.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.articles import Template, article_blocks
-from hazeline.llm.frames import Workspace
+from hazeline.llm.frames import KEY_BROADCAST_BYTES, Workspace
 from hazeline.llm.markup import Page, read_page, token_of
 from hazeline.llm.words import sliced
 from hazeline.operators.skew import join_lookup
 
-# A class belongs to a template if it occurs on so many pages, and on this share of its host's.
-# The share also bounds a template: it has at most twenty times the tokens of an average page.
-MIN_PAGES, MIN_SHARE = 3, 0.05
+# A class belongs to a template if it occurs on so many pages, however many its host has.
+MIN_PAGES = 3
 
 # Text is taken for the template's own only when so many pages agree on it.
 MIN_TEXT_PAGES = 4
@@ -35,9 +35,7 @@ _LIST_SPREAD = 3
 _TOKEN_FIELDS = ("token", "container", "slot", "prose_chars", "position", "times")
 
 
-def extract_articles(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_articles(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Each row's ``page_id``, ``url``, the article's ``blocks`` and their ``text``.
 
     Character references are decoded, white space within a block becomes one space, and the text
@@ -48,17 +46,19 @@ def extract_articles(
     """
     rows = _with_hosts(pages)
     with Workspace(pages.sparkSession, "templates") as work:
-        classes = _template_tokens(work.keep(_token_vectors(rows)), min_pages, min_share)
-        rows = join_lookup(rows, _templates(classes), ["host"], "text", "left")
+        counts = _with_scopes(work.keep(_token_counts(rows)), min_pages)
+        classes = _template_tokens(work.keep(_token_vectors(counts)), min_pages)
+        templates = _templates(classes, counts)
+        rows = join_lookup(_with_shapes(rows), templates, ["shape"], "text", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             known, articles = {}, []
-            hosts, sources = batch["host"].to_pylist(), batch["text"].to_pylist()
-            for row, (host, source) in enumerate(zip(hosts, sources, strict=True)):
-                if host not in known:
-                    known[host] = _template_at(batch, row)
-                articles.append(article_blocks(read_page(source or ""), known[host]))
+            shapes, sources = batch["shape"].to_pylist(), batch["text"].to_pylist()
+            for row, (shape, source) in enumerate(zip(shapes, sources, strict=True)):
+                if shape not in known:
+                    known[shape] = _template_at(batch, row)
+                articles.append(article_blocks(read_page(source or ""), known[shape]))
             blocks = pa.array(articles, pa.list_(pa.string()))
             yield batch.select(["page_id", "url"]).append_column("blocks", blocks)
 
@@ -68,9 +68,10 @@ def extract_articles(
 
 def _template_at(batch: pa.RecordBatch, row: int) -> Template:
     names = "slots", *Template._fields
-    slots, weights, texts, *sets = (batch[name][row].as_py() or [] for name in names)
+    slots, weights, texts, support, *sets = (batch[name][row].as_py() or [] for name in names)
     ranks = {token: rank for rank, token in enumerate(texts)}
-    return Template(dict(zip(slots, weights, strict=True)), ranks, *map(frozenset, sets))
+    weights, support = (dict(zip(slots, values, strict=True)) for values in (weights, support))
+    return Template(weights, ranks, support, *map(frozenset, sets))
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -97,33 +98,109 @@ def _tokens(page: Page) -> list[tuple[int, ...]]:
     return [tuple(fields) for fields in tokens.values()] if page.blocks else []
 
 
-def _token_vectors(rows: DataFrame) -> DataFrame:
-    """Each token of a host with the hash of its occurrence ``vector`` over the pages with text."""
+def _outline(page: Page) -> tuple[int, int]:
+    """Names for a page's layout and for its shape, which is the layout with all the page's slots.
+
+    A layout is told by the slot of the headline and by the roles directly inside the wrappers:
+    the containers without text that lead to the headline or hold the whole page. Furniture, the
+    length of lists and the parts of the article vary within a layout, and so do not count.
+    """
+    containers = page.containers
+    headline = next((index for index, c in enumerate(containers) if c.tag == "h1"), 0)
+    with_text = {block.container for block in page.blocks}
+    children = [[] for _ in containers]
+    for index, container in enumerate(containers):
+        if index and not container.furniture:
+            children[container.parent].append(index)
+    marks, wrappers = {containers[headline].slot}, [0]
+    for index in wrappers:
+        inner = children[index]
+        if index in with_text or headline in inner or containers[index].tag == "article":
+            break
+        marks.update(containers[n].role for n in inner)
+        wrappers += [n for n in inner if len(inner) == 1 or n <= headline <= containers[n].last]
+    layout = token_of(0, str(sorted(marks)))
+    return layout, token_of(layout, str(sorted(c.slot for c in containers)))
+
+
+def _on_host(name: str) -> Column:
+    """The name of a layout or a shape, made to differ between hosts."""
+    return F.when(F.col("host").isNotNull(), F.xxhash64("host", name))
+
+
+def _with_shapes(rows: DataFrame) -> DataFrame:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            shapes = [_outline(read_page(source or ""))[1] for source in batch["text"].to_pylist()]
+            yield batch.append_column("shape", pa.array(shapes, pa.int64()))
+
+    shaped = rows.mapInArrow(outline, f"{rows.schema.toDDL()}, shape LONG")
+    return shaped.withColumn("shape", _on_host("shape"))
+
+
+def _token_counts(rows: DataFrame) -> DataFrame:
+    """Each token of a layout, counted over the pages with text; roles and slots also by shape."""
     token_lists = pa.list_(pa.struct([(name, pa.int64()) for name in _TOKEN_FIELDS]))
+    outlined = pa.struct({"layout": pa.int64(), "shape": pa.int64(), "tokens": token_lists})
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            tokens = [_tokens(read_page(source)) for source in batch["text"].to_pylist()]
-            yield batch.drop_columns("text").append_column("tokens", pa.array(tokens, token_lists))
+            pages = map(read_page, batch["text"].to_pylist())
+            parsed = pa.array([(*_outline(page), _tokens(page)) for page in pages], outlined)
+            yield batch.drop_columns("text").append_column("parsed", parsed)
 
     fields = ", ".join(f"{name}: LONG" for name in _TOKEN_FIELDS)
+    parsed = f"STRUCT<layout: LONG, shape: LONG, tokens: ARRAY<STRUCT<{fields}>>>"
     hosted = rows.where("host IS NOT NULL AND text IS NOT NULL").select(
         "host", F.xxhash64("page_id", "url", "text").alias("page"), "text"
     )
-    tokens = hosted.mapInArrow(tokenise, f"host LONG, page LONG, tokens ARRAY<STRUCT<{fields}>>")
-    occurrences = tokens.select("host", "page", F.inline("tokens"))
-    return occurrences.groupBy("host", "container", "token").agg(
+    tokens = hosted.mapInArrow(tokenise, f"host LONG, page LONG, parsed {parsed}")
+    names = [_on_host(f"parsed.{name}").alias(name) for name in ("layout", "shape")]
+    occurrences = tokens.select("host", "page", *names, F.inline("parsed.tokens"))
+    shape = F.when(F.col("token") == F.col("container"), F.col("shape")).alias("shape")
+    return occurrences.groupBy("host", "layout", shape, "container", "token").agg(
         F.sum(F.hash("page", "times")).alias("vector"),
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
-        (F.max("times") - F.min("times")).alias("spread"),
+        F.min("times").alias("fewest"),
+        F.max("times").alias("most"),
+        F.min("slot").alias("slot"),
+        F.sum("position").alias("positions"),
+        F.max("prose_chars").alias("prose_chars"),
+    )
+
+
+def _with_scopes(counts: DataFrame, min_pages: int) -> DataFrame:
+    """Add the ``scope`` that a layout learns its template from, and the ``scopes`` it counts in.
+
+    A layout is its own scope. One with too few pages to show its fixed text may be a variant of
+    another, and learns from all the pages of its host.
+    """
+    enough = F.sum("pages") >= max(min_pages, MIN_TEXT_PAGES)
+    scope = F.when(enough, F.col("layout")).otherwise(F.col("host"))
+    layouts = counts.where("token = 0").groupBy("host", "layout").agg(scope.alias("scope"))
+    pooled = layouts.where("scope = host").select("host", F.col("scope").alias("pool")).distinct()
+    scopes = F.array_distinct(F.array("scope", F.coalesce("pool", "scope")))
+    layouts = join_lookup(layouts, pooled, ["host"], "layout", "left", KEY_BROADCAST_BYTES)
+    lookup = layouts.select("layout", "scope", scopes.alias("scopes"))
+    return join_lookup(counts, lookup, ["layout"], "token", "inner", KEY_BROADCAST_BYTES)
+
+
+def _token_vectors(counts: DataFrame) -> DataFrame:
+    """Each token of a scope with the hash of its occurrence ``vector`` over the scope's pages."""
+    counted = counts.withColumn("scope", F.explode("scopes"))
+    return counted.groupBy("scope", "container", "token").agg(
+        F.sum("vector").alias("vector"),
+        F.sum("pages").alias("pages"),
+        F.sum("times").alias("times"),
+        (F.max("most") - F.min("fewest")).alias("spread"),
         F.min("slot").alias("slot"),
-        F.avg("position").alias("position"),
+        (F.sum("positions") / F.sum("pages")).alias("position"),
         F.max("prose_chars").alias("prose_chars"),
     )
 
 
-def _template_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _template_tokens(tokens: DataFrame, min_pages: int) -> DataFrame:
     """The frequent roles and slots, and the texts of the valid classes.
 
     A class is valid if each of its texts occurs on all the pages that its container does, so that
@@ -132,38 +209,49 @@ def _template_tokens(tokens: DataFrame, min_pages: int, min_share: float) -> Dat
     ``weight`` is its distinct prose per page: text that returns counts once.
     """
     is_container = F.col("token") == F.col("container")
-    prose = tokens.groupBy("host", F.col("slot").alias("container")).agg(
+    prose = tokens.groupBy("scope", F.col("slot").alias("container")).agg(
         F.sum("prose_chars").alias("prose"),
         F.max(F.when(is_container, F.col("pages"))).alias("container_pages"),
     )
     containers = prose.withColumn("weight", F.col("prose") / F.col("container_pages"))
-    repeated = tokens.where(F.col("pages") >= min_pages)
-    hosts = repeated.where("token = 0").select("host", F.col("pages").alias("host_pages"))
-    frequent = join_lookup(repeated, hosts, ["host"], "token").where(
-        F.col("pages") >= min_share * F.col("host_pages")
-    )
-    equivalents = Window.partitionBy("host", "vector", "pages", "times")
+    frequent = tokens.where(F.col("pages") >= min_pages)
+    equivalents = Window.partitionBy("scope", "vector", "pages", "times")
     nests = F.bool_and(F.col("pages") == F.col("container_pages")).over(equivalents)
     valid = nests & (F.col("pages") >= MIN_TEXT_PAGES)
     record = valid & F.bool_or(~is_container).over(equivalents) & (F.col("times") > F.col("pages"))
-    judged = frequent.join(containers, ["host", "container"]).withColumns(
+    judged = frequent.join(containers, ["scope", "container"]).withColumns(
         {"valid": valid, "record": record & is_container}
     )
     return judged.where(is_container | F.col("valid"))
 
 
-def _templates(tokens: DataFrame) -> DataFrame:
-    """One row per host, with the parts of its ``Template`` as arrays in page order."""
+def _templates(tokens: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row per shape, with the parts of its ``Template`` as arrays.
 
-    def in_page_order(chosen: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(chosen, F.struct("position", "token", "weight"))))
+    It holds only the shape's own containers, each with its texts in page order. Those texts are on
+    every page that has the container, so a row never has more tokens than a page of its shape.
+    """
+
+    def containers_where(chosen: str) -> Column:
+        return F.collect_list(F.when(F.col(chosen), F.col("container")))
 
     is_container = F.col("token") == F.col("container")
-    return tokens.groupBy("host").agg(
-        in_page_order(is_container)["token"].alias("slots"),
-        in_page_order(is_container)["weight"].alias("weights"),
-        in_page_order(~is_container)["token"].alias("texts"),
-        in_page_order(is_container & F.expr("pages = host_pages"))["token"].alias("fixtures"),
-        in_page_order(is_container & (F.col("spread") >= _LIST_SPREAD))["token"].alias("lists"),
-        in_page_order(F.col("record"))["token"].alias("records"),
+    texts = F.sort_array(F.collect_list(F.when(~is_container, F.struct("position", "token"))))
+    containers = tokens.groupBy("scope", "container").agg(
+        F.max("weight").alias("weight"),
+        F.max("container_pages").alias("pages"),
+        texts["token"].alias("texts"),
+        F.bool_or(is_container & (F.col("spread") >= _LIST_SPREAD)).alias("list"),
+        F.bool_or("record").alias("record"),
+    )
+    shapes = counts.where("shape IS NOT NULL").select("shape", "scope", "container")
+    parts = join_lookup(shapes, containers, ["scope", "container"], "shape")
+    slots = F.sort_array(F.collect_list(F.struct("container", "weight", "pages")))
+    return parts.groupBy("shape").agg(
+        slots["container"].alias("slots"),
+        slots["weight"].alias("weights"),
+        F.flatten(F.collect_list("texts")).alias("texts"),
+        slots["pages"].alias("support"),
+        containers_where("list").alias("lists"),
+        containers_where("record").alias("records"),
     )

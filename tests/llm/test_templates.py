@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from hazeline.llm import templates
 from hazeline.llm.articles import article_blocks
 from hazeline.llm.markup import read_page
 from hazeline.llm.templates import extract_articles
@@ -45,6 +46,62 @@ def test_a_template_separates_articles_from_unmarked_surroundings(spark):
     assert {row.page_id: row.blocks for row in found} == dict(enumerate(articles))
 
 
+def story(n: int) -> list[str]:
+    return [sentence(10_000 + n, 4), *(sentence(20_000 + 9 * n + p, 30) for p in range(1 + n % 3))]
+
+
+def filled(layout: str, n: int) -> str:
+    title, *body = story(n)
+    paragraphs = "".join(f"<p>{text}</p>" for text in body)
+    return "<body>" + layout.format(title=title, body=paragraphs, other=sentence(30_000 + n, 6))
+
+
+def wrong_pages(spark, sources: list[str]) -> list[int]:
+    """The numbers of the pages of one host that do not give back their story."""
+    rows = [(n, f"https://news.test/{n}", source) for n, source in enumerate(sources)]
+    found = dict(extract_articles(frame(spark, rows, PAGES)).select("page_id", "blocks").collect())
+    return [n for n in range(len(sources)) if found[n] != story(n)]
+
+
+@pytest.mark.parametrize(
+    "common",
+    [
+        "<main><article><h1>{title}</h1>{body}</article></main>",
+        "<div>{other}</div><div><h1>{title}</h1>{body}<p>Follow us!</p></div>",
+    ],
+)
+def test_a_rare_layout_of_a_large_host_has_its_own_template(spark, common):
+    sources = [unmarked_page(n, story(n)) for n in range(16)]
+    assert wrong_pages(spark, sources + [filled(common, n) for n in range(16, 1000)]) == []
+
+
+def test_a_page_of_another_layout_lets_no_inserts_into_the_articles(spark):
+    top = "<header><h1>News</h1></header><div class=top>{other}</div><main>"
+    usual = top + "<article><h2>{title}</h2><div class=z>{other}</div>{body}</article>"
+    stray = top + "<article class=wide><h2>{title}</h2>{body}</article>"
+    assert wrong_pages(spark, [filled(usual if n else stray, n) for n in range(12)]) == []
+
+
+def test_a_lone_variant_of_a_layout_has_the_template_of_its_host(spark):
+    sources = [unmarked_page(n, story(n)) for n in range(16)]
+    sources[3] += "<section>Today only</section>"
+    assert wrong_pages(spark, sources) == []
+
+
+def test_rare_parts_count_and_a_page_is_sent_only_its_own(spark, monkeypatch):
+    sizes, build = [], templates._templates
+
+    def measured(*frames):
+        built = build(*frames)
+        sizes.extend(built.selectExpr("max(size(slots) + size(texts))").first())
+        return built
+
+    monkeypatch.setattr(templates, "_templates", measured)
+    layout = "<article><h1>{title}</h1>{body}<p class=s%d>Part of a series</p></article>"
+    assert wrong_pages(spark, [filled(layout % (n % 90), n) for n in range(360)]) == []
+    assert sizes[0] < 20
+
+
 # Each {other} is fresh prose that is no part of the article.
 LAYOUTS = [
     "<header><h1>{other}</h1></header><main><article><h2>{title}</h2>{body}</article>"
