@@ -38,9 +38,7 @@ THRESHOLD = 0.3
 # The weights are fitted on about so many toxic documents at most, and as many unlabelled ones.
 MAX_EXAMPLES = 30_000
 
-# The size of the model.
-MAX_CUES = 1024
-
+# Every cue is a hash bucket, so their number bounds the size of the model.
 _BUCKET_BITS = 22
 _STEM_LENGTHS = (4, 6, 8)
 
@@ -77,12 +75,11 @@ def train_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are known as toxic.
 
     ``prior`` is the share of toxic documents among all. Cues are chosen from counts over every
-    document, ties going to the lower bucket; only the weights are fitted on a sample, which is
+    document, and all that qualify are kept; only the weights are fitted on a sample, which is
     drawn by hash and bounded by ``max_examples``. Null ids confirm nothing, a null text is empty,
     repeated rows count each time towards the cues and once towards the weights, and other columns
     are ignored. Without toxic examples or cues, the model calls every text clean.
@@ -94,7 +91,7 @@ def train_toxicity(
     n_all, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
     cues = np.empty(0, np.int64)
     if 0 < n_toxic < n_all:
-        cues = _choose_cues(rows, n_toxic / n_all, prior, max_cues)
+        cues = _choose_cues(rows, n_toxic / n_all, prior)
     if not cues.size:
         return ToxicityModel(cues, np.empty(0), -5.0)
 
@@ -119,7 +116,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _choose_cues(rows: DataFrame, confirmed_share: float, prior: float, most: int) -> np.ndarray:
+def _choose_cues(rows: DataFrame, confirmed_share: float, prior: float) -> np.ndarray:
     """Each feature is in ``n`` documents, ``k`` of them confirmed, and has bits for contexts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +153,7 @@ def _choose_cues(rows: DataFrame, confirmed_share: float, prior: float, most: in
     evidence = independent * (surprise(k, confirmed_share) + surprise(n - k, 1 - confirmed_share))
     purity = prior * k / (n * confirmed_share)
     cues = counts.where((evidence >= _MIN_EVIDENCE) & (purity >= _MIN_PURITY))
-    best = cues.orderBy(evidence.desc(), "bucket").limit(most).select("bucket").toArrow()
-    return np.sort(best["bucket"].to_numpy())
+    return np.sort(cues.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _examples(drawn: DataFrame, cues: np.ndarray) -> pa.Table:

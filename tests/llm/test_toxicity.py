@@ -51,6 +51,23 @@ def test_the_words_of_a_copied_document_do_not_become_cues(spark, model):
     assert scores[1] == scores[2] < THRESHOLD
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
+    draw = random.Random(3)
+    insults = ["".join(draw.choices("jqvwxyz", k=9)) for _ in range(1200)]
+
+    def text(seed: int, *inserted: str) -> str:
+        words = prose(seed, 10, kinds=100)
+        return " ".join([*words[:5], *inserted, *words[5:]])
+
+    rows = [(n, text(n, insults[n % 1200])) for n in range(9600)]
+    docs = documents(spark, rows + [(n, text(n)) for n in range(9600, 48_000)])
+    wide = train_toxicity(docs, docs.where("doc_id < 9600"), prior=0.2)
+    unseen = [(n, text(50_000 + n, insult)) for n, insult in enumerate(insults)]
+    unseen += [(n, text(50_000 + n)) for n in range(1200, 1300)]
+    kept = drop_toxic(documents(spark, unseen), wide).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(1200, 1300))
+
+
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     long = " ".join(prose(1, 200_000, kinds=300))
     docs = documents(spark, [*ODD_ROWS, (1, long), (2, long + " zyxxer wozzq" * 2000)])
