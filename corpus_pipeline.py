@@ -16,6 +16,7 @@ from hazeline.llm.frames import Workspace
 from hazeline.llm.near_duplicates import drop_near_duplicates
 from hazeline.llm.secret_scan import redact, secret_spans
 from hazeline.llm.toxicity import drop_toxic
+from hazeline.llm.workers import limit_batches
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,16 +24,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Without confirmed toxic examples among the documents, all of them stay.
     """
+    limit_batches(spark)
     return drop_toxic(docs, learn_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 80 % of their five-word shingles; nulls last."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 

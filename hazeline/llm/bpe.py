@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from hazeline.lineage import checkpoint
 from hazeline.llm.frames import Workspace, row_key, texts_of
 from hazeline.llm.words import hash_strings, offsets_of, sliced, slices_of
-from hazeline.llm.workers import Task, frugal, release_memory
+from hazeline.llm.workers import Task, frugal, limit_batches, release_memory
 
 # The broadcast part of the word table takes at most this many bytes.
 COMMON_BYTES = 32 << 20
@@ -96,6 +96,7 @@ def _prepare_encoding(
     docs: DataFrame, tokenizer_file: str, common_bytes: int
 ) -> tuple[DataFrame, Task]:
     """Build the word table; return a row for each text, and the task that turns it into ids."""
+    limit_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = _load(definition)
     unit = np.min_scalar_type(max(tokenizer.get_vocab().values()) + 1)
