@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hazeline.lineage import checkpoint
 from hazeline.operators.calendar import distinct_days
 from hazeline.operators.series import with_local_date
-from hazeline.operators.spans import date_spans
 from hazeline.plans.targets import KeyedTable
 from hazeline.schema import READING_COLUMNS
 
@@ -23,7 +22,7 @@ def mirror_dates(dates: Collection[date], source: KeyedTable, copy: KeyedTable)
     compared = checkpoint(compare_dates(source.read_dates(dates), copy.read_dates(dates)))
     stale = distinct_days(compared.where("differs"), "local_date")
     if stale:
-        copy.replace_spans(source.read_dates(stale), date_spans(stale))
+        copy.copy_dates(source.read_dates(stale), stale)
     return compared
 
 
@@ -33,7 +32,8 @@ def compare_dates(source: DataFrame, copy: DataFrame) -> DataFrame:
     No reading is shuffled: each date is reduced to a fingerprint that ignores row order.
     """
     # Spark's hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(*READING_COLUMNS, *map(F.isnull, READING_COLUMNS))
+    nulls = [f"shiftleft(int(isnull({name})), {bit})" for bit, name in enumerate(READING_COLUMNS)]
+    row_hash = F.xxhash64(*READING_COLUMNS, F.expr(" | ".join(nulls)))
 
     def fingerprints(readings: DataFrame, side: str) -> DataFrame:
         dates = with_local_date(readings).groupBy("local_date")

@@ -114,6 +114,10 @@ class SqlTable:
         """The same for spans of ``ts_local``, which the primary key finds without a scan."""
         self._replace(rows, spans=spans)
 
+    def copy_dates(self, readings: DataFrame, dates: Collection[date]) -> None:
+        """Make the dates hold just these readings, as another keyed table has read them."""
+        self.replace_spans(readings, date_spans(dates))
+
     def creating_statements(self) -> list[str]:
         """The SQL that makes the table, and the index by which a day is deleted without a scan."""
         columns, key = _column_list(self._column_types()), ", ".join(KEY)
