@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.dedup import first_per_key, first_per_key_gathered
 from hazeline.plans.mirror import mirror_dates
+from hazeline.sources.journal import Journal
 from hazeline.sources.warehouse import Warehouse
 from tests.builders import SUMMER_DAY, WINTER_DAY, data_files, frame, reading, run_row, values_of
 from tests.test_physical_plans import plan_of
@@ -66,3 +67,16 @@ def test_a_mirror_replaces_only_the_misfiled_rows_of_its_dates(spark, lake):
     mirror_dates([SUMMER_DAY], lake.warehouse, copy)
     assert values_of(copy.read(), "day_local") == ["2020-01-01", "2020-01-02", str(SUMMER_DAY)]
     assert values_of(copy.read()) == values_of(lake.warehouse.read())
+
+
+def test_a_journalled_load_and_its_withdrawal_each_shuffle_once(lake, shuffles):
+    offered = [run_row(SUMMER_DAY, tag, aqi=aqi) for tag, aqi in zip("aabb", (2, 1, 4, 3))]
+    journal = Journal(lake.warehouse)
+    journal.replace_days(frame("processed_readings", offered), [SUMMER_DAY])
+    assert values_of(lake.warehouse.read(), "aqi") == [3]
+    # The other shuffle is that of the list of runs.
+    assert len(shuffles) == 2
+    shuffles.clear()
+    journal.withdraw([(SUMMER_DAY, "b")])
+    assert values_of(lake.warehouse.read(), "aqi") == [1]
+    assert len(shuffles) == 1
