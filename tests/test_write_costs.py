@@ -1,5 +1,7 @@
 """How often a job shuffles the rows that it writes, and how large its files are."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -7,8 +9,18 @@ from pyspark.sql import functions as F
 from hazeline.operators.dedup import first_per_key, first_per_key_gathered
 from hazeline.plans.mirror import mirror_dates
 from hazeline.sources.journal import Journal
+from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.warehouse import Warehouse
-from tests.builders import SUMMER_DAY, WINTER_DAY, data_files, frame, reading, run_row, values_of
+from tests.builders import (
+    SUMMER_DAY,
+    WINTER_DAY,
+    data_files,
+    document,
+    frame,
+    reading,
+    run_row,
+    values_of,
+)
 from tests.test_physical_plans import plan_of
 
 
@@ -80,3 +92,14 @@ def test_a_journalled_load_and_its_withdrawal_each_shuffle_once(lake, shuffles):
     journal.withdraw([(SUMMER_DAY, "b")])
     assert values_of(lake.warehouse.read(), "aqi") == [1]
     assert len(shuffles) == 1
+
+
+def test_a_sandbox_keeps_the_same_documents_in_far_smaller_files(spark, tmp_path, lake):
+    documents = frame("raw_documents", [document(SUMMER_DAY, site=(n / 2, 1.0)) for n in range(50)])
+    layers, sizes = (lake.raw, Sandbox(spark, str(tmp_path)).raw), []
+    for raw in layers:
+        raw.write_documents(documents)
+        sizes.append(sum(file.stat().st_size for file in Path(raw.folder.path).glob("*/part-*")))
+    plain, compressed = (raw.read([SUMMER_DAY]).orderBy("coord").collect() for raw in layers)
+    assert len(plain) == 50 and compressed == plain
+    assert 0 < sizes[1] < sizes[0] / 2
