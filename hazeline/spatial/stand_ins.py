@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import hour_start
 from hazeline.functions.geo import on_earth
 from hazeline.lineage import checkpoint
-from hazeline.operators.series import hourly_values
+from hazeline.operators.series import valid_values
 from hazeline.schema import SITE
 from hazeline.spatial.nearest import OTHER, nearest_neighbours
 
@@ -20,10 +20,10 @@ def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
     """Each site's nearest sites, and how closely their hourly fine particles track its own."""
     pairs = _nearest_pairs(readings, count)
     tracking = (
-        _side_by_side(readings, pairs, "inner")
+        _by_hour(_side_by_side(readings, pairs, "inner"))
         .groupBy(*SITE, *OTHER)
         .agg(
-            F.count("*").alias("n_shared_hours"),
+            F.count("value").alias("n_shared_hours"),
             F.avg(F.abs(F.col("value") - F.col("other_value"))).alias("mean_abs_difference"),
         )
     )
@@ -44,7 +44,8 @@ def fill_from_neighbours(readings: DataFrame, count: int = 3) -> DataFrame:
     pair = Window.partitionBy(*SITE, *OTHER)
     difference = F.log1p("value") - F.log1p("other_value")
     shared_hour = F.when(F.isnotnull("value"), F.col("hour"))
-    offers = _side_by_side(readings, _nearest_pairs(readings, count), "left").withColumns(
+    days = _side_by_side(readings, _nearest_pairs(readings, count), "left")
+    offers = _by_hour(days.repartition(*SITE, *OTHER)).withColumns(
         {
             "level": F.log1p("other_value") + F.avg(difference).over(pair),
             "weight": 1 / (F.var_pop(difference).over(pair) + _MIN_VARIANCE),
@@ -70,7 +71,32 @@ def _nearest_pairs(readings: DataFrame, count: int) -> DataFrame:
 
 
 def _side_by_side(readings: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-    """Each hourly ``other_value`` of a pair's stand-in, joined to the site's own ``value``."""
-    own = hourly_values(readings.where(on_earth()))
-    others = own.toDF(*OTHER, "hour", "other_value")
-    return pairs.select(*SITE, *OTHER).join(others, list(OTHER)).join(own, [*SITE, "hour"], how)
+    """Each day's ``other_values`` of a pair's stand-in, joined to the site's own ``values``.
+
+    A day travels as one row, so a pair's four coordinates are not shuffled with every hour.
+    """
+    own = _days_of_hours(readings.where(on_earth()))
+    others = own.toDF(*OTHER, "day", "other_values").hint("merge")
+    offered = pairs.select(*SITE, *OTHER).join(others, list(OTHER))
+    return offered.join(own.hint("merge"), [*SITE, "day"], how)
+
+
+def _days_of_hours(readings: DataFrame) -> DataFrame:
+    """Per site and numbered ``day``, its 24 hourly means of fine particles as ``values``.
+
+    The seconds of a day bound a site's readings, so these are gathered before they are averaged.
+    """
+    day, hour = F.unix_date(F.col("ts_local").cast("date")), F.hour("ts_local").alias("hour")
+    valid = valid_values(readings, "pm25_ugm3").where(day.isNotNull())
+    timed = valid.select(*SITE, day.alias("day"), hour, "value", F.hash(*SITE, day).alias("share"))
+    means = [F.avg(F.when(F.col("hour") == n, F.col("value"))) for n in range(24)]
+    days = timed.repartition("share").groupBy("share", *SITE, "day")
+    return days.agg(F.array(*means).alias("values")).drop("share")
+
+
+def _by_hour(days: DataFrame) -> DataFrame:
+    """Each numbered ``hour`` that has an ``other_value``, with the site's own ``value`` if any."""
+    hours = days.select("*", F.posexplode("other_values").alias("n", "other_value"))
+    return hours.where("other_value IS NOT NULL").selectExpr(
+        *SITE, *OTHER, "day * 24 + n AS hour", "other_value", "`values`[n] AS value"
+    )

@@ -12,6 +12,7 @@ from hazeline.operators.cleaning import clean_documents
 from hazeline.plans.load import preview_load
 from hazeline.reports import queries as reports
 from hazeline.spatial import queries as spatial
+from hazeline.spatial import stand_ins
 from tests.builders import SUMMER_DAY, WINTER_DAY, document, frame, reading, run_row
 
 SHUFFLES = {
@@ -74,3 +75,11 @@ def test_a_preview_prunes_the_dates_out_of_its_reach(lake):
     runs = frame("processed_readings", [run_row(WINTER_DAY)])
     plan = plan_of(preview_load(runs, lake.warehouse.read_partitioned()), "formatted")
     assert re.search(r"PartitionFilters: \[.*filed_under#\d+ IN \(2026-01-15,9999-12-31\)", plan)
+
+
+@pytest.mark.parametrize("compare", [stand_ins.nearest_sites, stand_ins.fill_from_neighbours])
+def test_neighbours_meet_by_whole_days_instead_of_single_hours(compare):
+    rows = [reading(SUMMER_DAY, (50.0, lon), pm25_ugm3=1.0) for lon in (30.0, 30.1)]
+    plan = plan_of(compare(frame("warehouse_readings", rows)))
+    assert re.search(r"Join .*\bday#", plan)
+    assert not re.search(r"(Join|Exchange) .*\bhour#", plan)

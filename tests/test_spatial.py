@@ -10,7 +10,7 @@ from hazeline.sources.snapshot import stored_readings
 from hazeline.spatial import queries, sql
 from hazeline.spatial.nearest import with_sure_radius
 from hazeline.spatial.neighbourhood import neighbour_check
-from hazeline.spatial.stand_ins import fill_from_neighbours
+from hazeline.spatial.stand_ins import fill_from_neighbours, nearest_sites
 from tests.awkward import write_snapshot
 from tests.builders import frame, reading, values_of
 from tests.compare import assert_matches_sql
@@ -71,3 +71,10 @@ def test_stand_ins_bridge_held_out_days_better_than_a_straight_line(spark, snaps
     filled = fill_from_neighbours(kept).join(actual, key).join(line, key)
     errors = filled.selectExpr("avg(abs(pm25 - actual))", "avg(abs(line - actual))").first()
     assert errors[0] < errors[1]
+
+
+def test_only_the_hours_that_both_sites_have_are_shared():
+    observed = [(30.0, 1, 1.0), (30.0, 2, 2.0), (30.1, 2, 5.0), (30.1, 3, 9.0)]
+    rows = [reading(f"2025-09-05 0{h}:00", (50.0, lon), pm25_ugm3=pm) for lon, h, pm in observed]
+    found = nearest_sites(frame("warehouse_readings", rows))
+    assert values_of(found, "n_shared_hours", "mean_abs_difference") == [(1, 3.0)] * 2
