@@ -11,6 +11,8 @@ from hazeline.plans.mirror import mirror_dates
 from hazeline.sources.journal import Journal
 from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.warehouse import Warehouse
+from hazeline.streaming.control import StreamSettings
+from hazeline.streaming.stages import follow_days
 from tests.builders import (
     SUMMER_DAY,
     WINTER_DAY,
@@ -103,3 +105,14 @@ def test_a_sandbox_keeps_the_same_documents_in_far_smaller_files(spark, tmp_path
     plain, compressed = (raw.read([SUMMER_DAY]).orderBy("coord").collect() for raw in layers)
     assert len(plain) == 50 and compressed == plain
     assert 0 < sizes[1] < sizes[0] / 2
+
+
+def test_followed_days_reach_the_journal_and_the_table_without_being_rebalanced(lake, shuffles):
+    settings = StreamSettings(lake.folder / "checkpoint")
+    layers = lake.raw, lake.processed, lake.warehouse, lake.quarantine
+    for hours, aqi in (([1, 2], 3), ([2, 3], 1)):
+        arrived = frame("raw_documents", [document(SUMMER_DAY, hours, aqi=aqi)])
+        lake.raw.write_documents(arrived, append=True)
+        follow_days(*layers, settings).awaitTermination()
+    assert values_of(lake.warehouse.read(), "aqi") == [1, 1, 3]
+    assert shuffles and not any("local_date" in line or "filed_under" in line for line in shuffles)
