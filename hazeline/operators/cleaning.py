@@ -1,5 +1,9 @@
 """The cleaning rules: local time, believable values and index labels."""
 
+import operator
+import sys
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,10 @@ def clean_documents(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def reclean(stored: DataFrame) -> DataFrame:
     """Apply the rules to stored rows, NaN and infinity included, and mark the ``changed`` ones."""
-    rules = {**_texts(), "aqi": valid_aqi(), **{name: valid_amount(name) for name in POLLUTANTS}}
-    cleaned = F.struct(*[rule.alias(name) for name, rule in rules.items()])
-    return stored.withColumns({**rules, "changed": cleaned != F.struct(*rules)})
+    rules = {**_texts(), "aqi": valid_aqi()}
+    amounts = {name: valid_amount(name) for name in POLLUTANTS}
+    # NaN is the greatest of all numbers, so the two extremes tell whether any amount is invalid.
+    invalid = (F.least(*POLLUTANTS) < 0) | (F.greatest(*POLLUTANTS) > sys.float_info.max)
+    differences = [~rule.eqNullSafe(F.col(name)) for name, rule in rules.items()]
+    changed = reduce(operator.or_, differences, invalid.eqNullSafe(True))
+    return stored.withColumns({**rules, **amounts, "changed": changed})

@@ -21,6 +21,9 @@ BLOCK_ROWS = 1000
 # would be, blocks grow until the other keys fit into one, a hundred-thousandth of the rows at most.
 MAX_CUT_KEYS = 100_000
 
+# A sieve of keys has at most this many words of 64 bits, which bounds it for a broadcast.
+SIEVE_WORDS = 1 << 19
+
 
 def join_lookup(
     rows: DataFrame,
@@ -44,6 +47,23 @@ def join_lookup(
     return cut.join(repeated.hint("merge"), [*on, "_block"], how).drop("_block")
 
 
+def join_sparse(
+    rows: DataFrame, few: DataFrame, on: Sequence[str], sieve_words: int = SIEVE_WORDS
+) -> DataFrame:
+    """A left join for rows that mostly have no match, on columns of the same types.
+
+    Each key of the ``few`` sets one bit of a sieve, and only the rows whose bit is set are
+    shuffled. Both sides are read twice, so they should be stored.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(64 * sieve_words))
+    word, bit = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int").alias("_bit")
+    sieve = few.select(word, bit).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) _bits"))
+    sifted = rows.select("*", word, bit).join(F.broadcast(sieve), "_word", "left")
+    passes = F.expr("getbit(_bits, _bit) <=> 1")
+    joined = sifted.where(passes).select(*rows.columns).join(few, list(on), "left")
+    return joined.unionByName(sifted.where(~passes).select(*rows.columns), allowMissingColumns=True)
+
+
 def join_in_blocks(
     left: DataFrame,
     right: DataFrame,

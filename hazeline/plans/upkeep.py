@@ -32,8 +32,9 @@ def reclean_table(target: Warehouse) -> DataFrame:
     to the partition of its own date.
     """
     target.ensure()
-    changed = checkpoint(reclean(target.table.read()).where("changed"))
-    target.upsert(changed)
+    cleaned = reclean(target.table.read()).where("changed")
+    changed = checkpoint(cleaned.select(*KEY, "day_local", *target.table.partition_by))
+    target.amend(reclean, changed)
     return changed.select(*KEY)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeline.operators.dedup import first_per_key, first_per_key_gathered
+from hazeline.operators.skew import join_sparse
 from hazeline.plans.mirror import mirror_dates
+from hazeline.plans.upkeep import reclean_table
 from hazeline.sources.journal import Journal
 from hazeline.sources.sandbox import Sandbox
 from hazeline.sources.warehouse import Warehouse
@@ -116,3 +118,23 @@ def test_followed_days_reach_the_journal_and_the_table_without_being_rebalanced(
         follow_days(*layers, settings).awaitTermination()
     assert values_of(lake.warehouse.read(), "aqi") == [1, 1, 3]
     assert shuffles and not any("local_date" in line or "filed_under" in line for line in shuffles)
+
+
+def test_recleaning_rewrites_and_refiles_rows_without_a_shuffle(lake, shuffles):
+    clean = [reading(f"{SUMMER_DAY} 0{hour}:00", aqi_category="Fair") for hour in range(4)]
+    faults = [{}, {"co_ugm3": float("nan")}, {"no_ugm3": -1.0}, {"day_local": str(WINTER_DAY)}]
+    stored = [row | fault for row, fault in zip(clean, faults, strict=True)]
+    lake.warehouse.restore(frame("warehouse_readings", stored))
+    shuffles.clear()
+    changed = reclean_table(lake.warehouse)
+    assert shuffles == []
+    assert values_of(changed, "ts_local") == [row["ts_local"] for row in clean[1:]]
+    assert values_of(lake.warehouse.read()) == values_of(frame("warehouse_readings", clean))
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_a_sparse_join_equals_a_left_join_however_full_its_sieve(spark, sieve_words):
+    rows = spark.range(500).selectExpr("nullif(id % 400, 7) AS key", "id")
+    few = spark.range(60).selectExpr("nullif(id % 50 * 7, 7) AS key", "id AS mark")
+    found = join_sparse(rows, few, ["key"], sieve_words)
+    assert values_of(found) == values_of(rows.join(few, "key", "left"))
