@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import format_day, format_time, local_clock
 from hazeline.functions.values import aqi_category, null_if_negative, valid_amount, valid_aqi
+from hazeline.operators.dedup import distinct_gathered
 from hazeline.operators.documents import flat_readings
-from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, POLLUTANTS, READING_COLUMNS
+from hazeline.operators.shares import Sampler
+from hazeline.schema import KEY, LOCAL_ZONE, MEASURES, POLLUTANTS, READING_COLUMNS, SITE
 
 
 def clean_values(readings: DataFrame) -> DataFrame:
@@ -39,13 +41,25 @@ def local_readings(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return readings.withColumn("ts_local", local_clock(F.col("dt"), zone))
 
 
-def clean_documents(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def clean_documents(
+    documents: DataFrame, zone: str = LOCAL_ZONE, sample: Sampler | None = None
+) -> DataFrame:
     """The distinct cleaned readings of each batch day.
 
     Repeats are dropped after cleaning, so readings that differ only in invalid values merge.
-    The texts are derived afterwards, which keeps them out of the shuffle.
+    The texts are derived afterwards, which keeps them out of the shuffle. Given a way to
+    ``sample`` the documents, that shuffle also gathers each day's readings for writing.
     """
-    distinct = local_readings(documents, zone).select("batch_day", *KEY, *MEASURES).distinct()
+
+    def readings(some: DataFrame) -> DataFrame:
+        return local_readings(some, zone).select("batch_day", *KEY, *MEASURES)
+
+    if sample is None:
+        distinct = readings(documents).distinct()
+    else:
+        distinct = distinct_gathered(
+            readings(documents), ["batch_day"], SITE, lambda fraction: readings(sample(fraction))
+        )
     return with_texts(distinct).select("batch_day", *READING_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, datetime, time, timezone
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from hazeline.operators.cleaning import clean_documents
@@ -43,7 +44,8 @@ def clean_days(
     missing = sorted(set(days) - set(raw.days(days)))
     if missing:
         raise FileNotFoundError(f"no raw documents for {', '.join(map(str, missing))}")
-    processed.write_run(clean_documents(raw.read(days), zone), run_tags(days, run_tag), days)
+    readings = clean_documents(raw.read(days), zone, partial(raw.sample, days))
+    processed.write_run(readings, run_tags(days, run_tag), days, gathered=True)
 
 
 def clean_ready_days(

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hazeline.lineage import checkpoint
+from hazeline.operators.cleaning import clean_documents
 from hazeline.operators.dedup import first_per_key, first_per_key_gathered
 from hazeline.operators.skew import join_sparse
+from hazeline.plans.clean import clean_days
 from hazeline.plans.mirror import mirror_dates
 from hazeline.plans.upkeep import reclean_table
 from hazeline.sources.journal import Journal
 from hazeline.sources.sandbox import Sandbox
+from hazeline.sources.table import ParquetTable
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming.control import StreamSettings
 from hazeline.streaming.stages import follow_days
@@ -120,6 +124,74 @@ def test_followed_days_reach_the_journal_and_the_table_without_being_rebalanced(
     assert shuffles and not any("local_date" in line or "filed_under" in line for line in shuffles)
 
 
+def test_days_are_cleaned_with_one_shuffle_into_one_file_each(lake, shuffles, many_tasks):
+    days, amounts = [SUMMER_DAY, WINTER_DAY], (0.0, -0.0, -1.0, None, 2.0, 2.0)
+    sites = [(None, None), (0.0, 1.0), (-0.0, 1.0), (2.0, 1.0)]
+    landed = [document(day, [1, 2], at, co=co) for day in days for at in sites for co in amounts]
+    lake.raw.write_documents(frame("raw_documents", landed))
+    clean_days(days, "a", lake.raw, lake.processed)
+    assert len(shuffles) == 1
+    assert len(lake.processed.files(days)) == 2
+    stored = lake.processed.read(days).drop("run_tag")
+    assert stored.count() == 36
+    assert clean_documents(lake.raw.read(days)).exceptAll(stored).isEmpty()
+
+
+def test_a_flood_of_copies_is_reduced_before_its_day_is_gathered(spark):
+    landed = [document(SUMMER_DAY, hours) for hours in ([1], [1], [1, 2], [2, 3])]
+    flood = frame("raw_documents", landed[:1] * 500)
+    readings = clean_documents(frame("raw_documents", landed), sample=lambda _: flood)
+    assert "HashAggregate" in plan_of(readings).rpartition(" Exchange ")[2]
+    assert [time.hour for time in values_of(readings, "ts_local")] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("n_groups", [3, 600])
+def test_more_rows_are_gathered_in_more_tasks_instead_of_larger_ones(spark, n_groups):
+    rows = spark.range(12_000).selectExpr(f"id % {n_groups} AS part", "id")
+    found = first_per_key_gathered(rows, ["part"], ["id"], ["id"], share_rows=400)
+    sizes = values_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 12_000 and max(sizes) < 500
+
+
+def test_a_site_stays_in_one_share_unless_it_would_crowd_it(spark):
+    rows = spark.range(4000).selectExpr("0 AS part", "least(id DIV 10, 200) AS site", "id")
+    found = first_per_key_gathered(rows, ["part"], ["site", "id"], ["id"], 400, together=["site"])
+    tasks = found.select("site", F.spark_partition_id()).distinct().groupBy("site").count()
+    assert dict(tasks.collect()) == dict.fromkeys(range(200), 1) | {200: 10}
+
+
+def test_gathered_rows_are_read_in_small_tasks_and_the_session_is_left_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    noise = session.range(0, 1_500_000, 1, 2).selectExpr("1 AS part", "xxhash64(id) AS value")
+    noise.write.parquet(str(tmp_path / "source"))
+    rows = session.read.parquet(str(tmp_path / "source"))
+    table = ParquetTable(session, str(tmp_path / "table"), rows.schema, ["part"])
+    table.overwrite(rows, gathered=True)
+    assert len(table.read().inputFiles()) == 2 and table.read().count() == 1_500_000
+    assert rows.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_offered_keys_are_shuffled_only_where_other_rows_may_hold_them(lake, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("hazeline.sources.journal.checkpoint", recorded)
+    stored = [reading(time, aqi=1) for time in (SUMMER_DAY, WINTER_DAY, f"{WINTER_DAY} 01:00")]
+    lake.warehouse.restore(frame("warehouse_readings", stored))
+    journal = Journal(lake.warehouse)
+    for time, expected in ((WINTER_DAY, [1, 3]), (SUMMER_DAY, [1, 1, 3])):
+        offered = frame("processed_readings", [run_row(time, day=SUMMER_DAY, aqi=3)])
+        journal.replace_days(offered, [SUMMER_DAY])
+        assert values_of(lake.warehouse.read(), "aqi") == expected
+    journal.replace_days(frame("processed_readings", [run_row(WINTER_DAY)]), [WINTER_DAY])
+    assert values_of(lake.warehouse.read(), "aqi") == [2, 3]
+    assert " Exchange " in plans[0] and " Exchange " not in plans[-1]
+
+
 def test_recleaning_rewrites_and_refiles_rows_without_a_shuffle(lake, shuffles):
     clean = [reading(f"{SUMMER_DAY} 0{hour}:00", aqi_category="Fair") for hour in range(4)]
     faults = [{}, {"co_ugm3": float("nan")}, {"no_ugm3": -1.0}, {"day_local": str(WINTER_DAY)}]
